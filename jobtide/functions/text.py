@@ -42,12 +42,12 @@ def strip(text: ColumnOrName) -> Column:
 def title_case(text: ColumnOrName) -> Column:
     """Capitalise each run of cased letters: "d'arc BI/etl 3rd" gives "D'Arc Bi/Etl 3Rd".
 
-    `initcap` starts a word only after a space, so each run borrows one. Most names arrive in
-    title case and skip that work.
+    `initcap` starts a word only after a space, so a marker that ends in one goes before each run.
+    Being a word itself, the marker cannot be confused with the text when it is taken out again.
+    Most names arrive in title case and skip all that.
     """
-    capitalised = F.initcap(F.regexp_replace(text, f"{_CASED}+", " $0"))
-    # U+0149 is the one letter whose capital form, U+02BC and N, starts with an uncased character.
-    restored = F.regexp_replace(capitalised, f" (?={_CASED}|ʼN)", "")
+    capitalised = F.initcap(F.regexp_replace(text, f"{_CASED}+", " X $0"))
+    restored = F.replace(capitalised, F.lit(" X "))
     return F.when(matches(text, _ASCII_TITLE_CASE), as_column(text)).otherwise(restored)
 
 

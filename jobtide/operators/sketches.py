@@ -62,7 +62,8 @@ def approx_frequent_titles(jobs: DataFrame, min_share: float = 0.0015) -> DataFr
             F.expr(f"approx_top_k_accumulate(title, {TRACKED_TITLES})").alias("sketch"),
         )
     )
-    merged = partial.agg(
+    # Grouping by a constant gives no row for empty input, where a plain aggregate would fail.
+    merged = partial.groupBy(F.lit("all")).agg(
         F.sum("titles").alias("titles"),
         F.expr(f"approx_top_k_combine(sketch, {TRACKED_TITLES})").alias("sketch"),
     )

@@ -133,7 +133,8 @@ def classify_with_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 EXTRACT_DICTIONARY_SKILLS_SQL = f"""
 SELECT run_id, ingest_seq, skill, count(DISTINCT lower(phrase)) AS phrases_found
-FROM raw_listings JOIN skill_terms ON {sql.has_phrase("summary", "lower(phrase)")}
+FROM (SELECT *, {sql.fenced("summary")} AS advert FROM raw_listings)
+    JOIN (SELECT *, {sql.fenced("phrase")} AS wanted FROM skill_terms) ON contains(advert, wanted)
 WHERE phrase <> ''
 GROUP BY ALL
 """

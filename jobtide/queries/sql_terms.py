@@ -20,13 +20,9 @@ def tidy_name(text: str) -> str:
     return f"array_to_string([upper(run[1]) || lower(run[2:]) FOR run IN {runs}], '')"
 
 
-def has_phrase(text: str, phrase: str) -> str:
-    """Whether the lower-cased text holds the phrase as whole words."""
-    pattern = f"'(^|{_BOUNDARY})' || regexp_escape({phrase}) || '($|{_BOUNDARY})'"
-    return (
-        f"CASE WHEN contains(lower({text}), {phrase}) "
-        f"THEN regexp_matches(lower({text}), {pattern}) ELSE false END"
-    )
+def fenced(text: str) -> str:
+    """The text in lower case with a capital X at every word edge, so `contains` finds whole words."""
+    return rf"'X' || regexp_replace(lower({text}), '{_BOUNDARY}', 'X\0X', 'g') || 'X'"
 
 
 def _first_label(text: str, patterns: dict[str, str], default: str) -> str:
@@ -80,7 +76,11 @@ _SKILLS = (
     "pandas, scikit-learn, tensorflow, pytorch, snowflake, databricks, spark"
 )
 SKILLS_MENTIONED = f"""array_to_string(
-    [skill FOR skill IN split('{_SKILLS}', ', ') IF {has_phrase("summary", "skill")}], ', '
+    [
+        [skill FOR skill IN split('{_SKILLS}', ', ') IF contains(advert, {fenced("skill")})]
+        FOR advert IN [{fenced("summary")}]
+    ][1],
+    ', '
 )"""
 SALARY_CLEAN = f"""if(
     regexp_matches(lower(salary), '€|£|k|per|year|annual|000'),

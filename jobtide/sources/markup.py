@@ -24,7 +24,8 @@ _MARKUP = re.compile(
       | script(?=[\s/>]){_IN_TAG}(?<!/)>.*?(?:</script\s*>|\Z)
       | style(?=[\s/>]){_IN_TAG}(?<!/)>.*?(?:</style\s*>|\Z)
       | (/?[a-z]{_IN_TAG})>
-      | [a-z/!?][^>]*+>?
+      | /?[a-z].*+       # a tag that the end of the page cuts off
+      | [/!?][^>]*+>?    # a declaration
     )""",
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
