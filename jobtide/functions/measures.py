@@ -22,7 +22,6 @@ def whole_percent(part: ColumnOrName, whole: ColumnOrName) -> Column:
     return F.round(as_column(part) / as_column(whole) * 100)
 
 
-def comma_list(value: ColumnOrName) -> Column:
-    """Aggregate: the distinct values, sorted and joined by commas; null if all are null."""
-    values = F.sort_array(F.collect_set(value))
-    return F.when(F.size(values) > 0, F.array_join(values, ","))
+def comma_list(values: ColumnOrName) -> Column:
+    """An array's values, sorted and joined by commas; null if there are none."""
+    return F.when(F.size(values) > 0, F.array_join(F.sort_array(values), ","))

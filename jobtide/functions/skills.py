@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from jobtide.functions.text import WHITE_SPACE, ColumnOrName, matches, whole_phrases
+from jobtide.functions.text import SPACE_CHARS, ColumnOrName, matches, whole_phrases
 
 # The skills that are looked for by default, in the order in which a listing names them.
 KNOWN_SKILLS = (
@@ -30,7 +30,7 @@ KNOWN_SKILLS = (
 )
 SKILL_SEPARATOR = ", "
 
-_STRIPPED_PIECE = f"[^,{WHITE_SPACE}](?:[^,]*[^,{WHITE_SPACE}])?"
+_STRIPPED_PIECE = f"[^,{SPACE_CHARS}](?:[^,]*[^,{SPACE_CHARS}])?"
 
 
 def extract_skills(summary: ColumnOrName, skills: Sequence[str] = KNOWN_SKILLS) -> Column:
@@ -56,4 +56,4 @@ def skill_set(stored: ColumnOrName) -> Column:
 
 def has_skills(stored: ColumnOrName) -> Column:
     """Whether the `skill_set` of a stored list has any member; null for null."""
-    return matches(stored, f"[^,{WHITE_SPACE}]")
+    return matches(stored, f"[^,{SPACE_CHARS}]")

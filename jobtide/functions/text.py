@@ -13,7 +13,8 @@ ColumnOrName = Column | str
 
 # Unicode white space and U+001C to U+001F. The highest of them is U+3000.
 WHITE_SPACE = "".join(char for char in map(chr, range(0x3001)) if char.isspace())
-
+# The same characters, for use inside a class of a Java regular expression.
+SPACE_CHARS = r"\t-\r\x1c-\x20\x85\p{Z}"
 WORD_CHAR = r"[\p{L}\p{N}_]"
 _CASED = r"[\p{IsLowercase}\p{IsUppercase}\p{IsTitlecase}]"
 _ASCII_TITLE_CASE = r"^(?:[A-Z][a-z]*+(?![A-Z])|[ -@]++)*+\z"

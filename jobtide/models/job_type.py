@@ -18,6 +18,8 @@ log = logging.getLogger(__name__)
 
 # Words are hashed, so the model has this size per label however large the vocabulary grows.
 FEATURES = 1 << 16
+# Most hash slots stay empty. The usual smoothing of 1 for each would drown the words that do occur.
+SMOOTHING = 0.01
 
 
 def predict_job_type(jobs: DataFrame, cutoff: date) -> Predictions:
@@ -40,7 +42,7 @@ def predict_job_type(jobs: DataFrame, cutoff: date) -> Predictions:
     labels = StringIndexer(inputCol="job_type", outputCol="label").fit(training)
     hashing = HashingTF(inputCol="words", outputCol="features", numFeatures=FEATURES, binary=True)
     examples = labels.transform(training.select("job_type", "summary").distinct())
-    model = Pipeline(stages=[hashing, NaiveBayes()]).fit(_with_words(examples))
+    model = Pipeline(stages=[hashing, NaiveBayes(smoothing=SMOOTHING)]).fit(_with_words(examples))
     predicted = materialize(
         model.transform(_with_words(unseen)).select(
             "id",

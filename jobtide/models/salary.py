@@ -13,6 +13,7 @@ from jobtide.functions.labels import extract_city
 from jobtide.functions.pay import MAX_YEARLY_PAY, MIN_YEARLY_PAY, yearly_pay
 from jobtide.functions.text import words
 from jobtide.models.holdout import Predictions, seen_before
+from jobtide.operators.scaling import with_costly_column
 from jobtide.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
@@ -31,7 +32,7 @@ def estimate_salary(jobs: DataFrame, cutoff: date) -> Predictions:
     lowers the estimate by a percentage. An offer is learned once however often it was seen. The
     score is the mean absolute error, and the baseline always answers the mean training pay.
     """
-    priced = jobs.withColumn("stated_pay", yearly_pay())
+    priced = with_costly_column(jobs, "stated_pay", yearly_pay())
     is_training = seen_before(cutoff) & F.isnotnull("stated_pay")
     unseen = priced.where(~is_training)
     offers = materialize(

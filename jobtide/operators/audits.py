@@ -31,13 +31,13 @@ FIELD_DEFAULTS = {"company": NOT_SPECIFIED, "location": DEFAULT_LOCATION, "salar
 _union_all = partial(reduce, partial(DataFrame.unionByName, allowMissingColumns=True))
 
 
-def page_counts(paged: DataFrame, sites: Sequence[Site] = SITES) -> DataFrame:
-    """What each page of `apply_paging` adds to an ingest, as counts that can be summed."""
+def page_counts(sites: Sequence[Site] = SITES) -> dict[str, Column]:
+    """What a page of `apply_paging` adds to an ingest, as counts that can be summed."""
 
     def if_usable(cards: Column | str) -> Column:
         return F.when(F.col("usable"), F.size(cards)).otherwise(0)
 
-    counts = {
+    return {
         "pages": F.lit(1),
         "failed_pages": is_failed().cast("int"),
         "unreadable_pages": F.isnotnull("error").cast("int"),
@@ -45,7 +45,6 @@ def page_counts(paged: DataFrame, sites: Sequence[Site] = SITES) -> DataFrame:
         "unreadable_cards": if_usable(F.array_compact("cards.error")),
         "listings": if_usable(F.filter("cards", lambda card: yields_listing(card, sites))),
     }
-    return paged.select(*PAGE_KEY, *(count.alias(name) for name, count in counts.items()))
 
 
 def ingest_stats(pages: DataFrame, sites: Sequence[Site] = SITES) -> DataFrame:
@@ -58,7 +57,7 @@ def ingest_stats(pages: DataFrame, sites: Sequence[Site] = SITES) -> DataFrame:
     )
     figures = ("pages", "failed_pages", "cards", "listings")
     by_level = (
-        page_counts(paged, sites)
+        paged.withColumns(page_counts(sites))
         .groupingSets([PAGE_KEY, SEQUENCE_KEY, ["run_id"]], *PAGE_KEY)
         .agg(*(F.sum(name).alias(name) for name in figures))
         .select(level.alias("level"), "*")
@@ -162,7 +161,7 @@ def search_yield(raw: DataFrame) -> DataFrame:
         "greatest_source": F.max("source"),
     }
     return (
-        with_group_totals(materialize(finds), ADVERT_KEY, of_advert)
+        with_group_totals(finds, ADVERT_KEY, of_advert)
         .groupBy("source", "search_term")
         .agg(
             F.sum("listings").alias("listings"),

@@ -17,7 +17,7 @@ from jobtide.functions.labels import (
 from jobtide.functions.pay import NOT_SPECIFIED, PAY_MARKERS, clean_salary
 from jobtide.functions.skills import KNOWN_SKILLS, extract_skills
 from jobtide.functions.text import strip, title_case
-from jobtide.operators.scaling import number_rows, with_group_totals
+from jobtide.operators.scaling import hash_first, number_rows, with_group_totals
 from jobtide.sources.sites import DEFAULT_LOCATION
 
 # Raw rows that agree in these are copies of one row, or showings of one advert, respectively.
@@ -70,7 +70,7 @@ def dedup_listings(
 
     Spark applies the limit before the shuffle too, so a hot advert sends one row per task.
     """
-    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    place = F.row_number().over(Window.partitionBy(*hash_first(keys)).orderBy(*order))
     return raw.withColumn("_place", place).where(F.col("_place") == 1).drop("_place")
 
 
@@ -144,7 +144,7 @@ def dedup_normalized(raw: DataFrame) -> DataFrame:
     titled = drop_untitled(raw).select(*ADVERT_KEY, *shown).distinct()
     return (
         normalize_names(fill_company(titled))
-        .groupBy(*ADVERT_KEY)
+        .groupBy(*hash_first(ADVERT_KEY))
         .agg(F.min(F.struct(*shown)).alias("first"), F.count("*").alias("sightings"))
         .select(*ADVERT_KEY, "first.*", "sightings")
     )

@@ -3,7 +3,7 @@
 import re
 from dataclasses import asdict, dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from jobtide.functions.dates import day_of
@@ -88,17 +88,15 @@ def kpis(jobs: DataFrame, facets: Facets = EVERYTHING) -> DataFrame:
 
 def kpis_all_selections(jobs: DataFrame) -> DataFrame:
     """The headline numbers of every selection that has rows, so that filtering needs no query."""
-    # Listings are counted per company first, so the cube multiplies counts and not rows.
-    cells = _kpi_cells(jobs, "company", *FACETS).withColumn("stored_source", F.col("source"))
-    for facet in FACETS:
-        choices = F.array_distinct(F.array(F.lit(ALL), F.coalesce(facet, F.lit(ALL))))
-        cells = cells.withColumn(facet, F.explode(choices))
-    figures = cells.groupBy(*FACETS).agg(
-        *_kpi_sums(),
-        F.count_distinct("company").alias("unique_companies"),
-        F.count_distinct("stored_source").alias("sources_scraped"),
+    # Listings are reduced before they are multiplied by the selections that they belong to.
+    cells = _kpi_cells(jobs, *FACETS).withColumn("stored_source", F.col("source"))
+    figures = _per_selection(cells).agg(
+        *_kpi_sums(), F.count_distinct("stored_source").alias("sources_scraped")
     )
-    return figures.select(*FACETS, *KPI_NAMES)
+    # Partitioned by company, the distinct count needs no shuffle of the multiplied rows.
+    presences = jobs.select("company", *FACETS).distinct().repartition("company")
+    companies = _per_selection(presences).agg(F.count_distinct("company").alias("unique_companies"))
+    return figures.join(companies, list(FACETS)).select(*FACETS, *KPI_NAMES)
 
 
 def facet_counts(jobs: DataFrame, facets: Facets = EVERYTHING) -> DataFrame:
@@ -205,6 +203,15 @@ def _kpi_cells(jobs: DataFrame, *by: str) -> DataFrame:
     )
 
 
+def _per_selection(rows: DataFrame) -> GroupedData:
+    """Group rows under each selection that matches them. Null and 'All' cannot be chosen."""
+    for facet in FACETS:
+        can_be_chosen = F.col(facet) != ALL
+        choices = F.when(can_be_chosen, F.array(F.lit(ALL), facet)).otherwise(F.lit([ALL]))
+        rows = rows.withColumn(facet, F.explode(choices))
+    return rows.groupBy(*FACETS)
+
+
 def _kpi_sums() -> list[Column]:
     additive = ("total_listings", "internship_roles", "roles_with_salary")
     return [total(name).alias(name) for name in additive]

@@ -3,6 +3,9 @@
 Every stored row counts, so an advert seen in five runs counts five times. Text is compared as
 stored, and null is a value of its own. Ties at a limit go to the lower name, so results do not
 depend on partitioning. Windows run only over grouped rows, never over listings.
+
+All reports but the two that need titles start from one of the `summaries`, and accept that
+summary in place of the history.
 """
 
 from collections.abc import Callable
@@ -10,12 +13,19 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from jobtide.functions.dates import day_of, week_num
-from jobtide.functions.labels import JUNIOR, SENIOR, is_internship, location_bucket, work_model
-from jobtide.functions.measures import comma_list, share_of_total, total, whole_percent
-from jobtide.functions.pay import may_state_salary, states_salary
+from jobtide.functions.labels import JUNIOR, SENIOR, is_internship
+from jobtide.functions.measures import comma_list, share_of_total, whole_percent
 from jobtide.functions.skills import split_at_separator
 from jobtide.operators.scaling import top
+from jobtide.operators.summaries import (
+    company_figures,
+    company_summary,
+    market_summary,
+    skill_summary,
+    tally,
+)
+
+Report = Summary = Callable[[DataFrame], DataFrame]
 
 
 def overview(jobs: DataFrame) -> DataFrame:
@@ -31,23 +41,23 @@ def overview(jobs: DataFrame) -> DataFrame:
 
 def source_share(jobs: DataFrame) -> DataFrame:
     """How many listings each source gave, and its share of all."""
-    return _shares(jobs, F.col("source"), "total_listings", "pct_of_total")
+    return _shares(jobs, "source").toDF("source", "total_listings", "pct_of_total")
 
 
 def job_type_share(jobs: DataFrame) -> DataFrame:
     """Listings per stored job type, with shares."""
-    return _shares(jobs, F.col("job_type"), "total")
+    return _shares(jobs, "job_type").withColumnRenamed("listings", "total")
 
 
 def top_companies(jobs: DataFrame, limit: int = 20) -> DataFrame:
     """The companies with the most listings, and the job types they hire for."""
-    companies = role_tally(jobs).groupBy("company")
-    figures = companies.agg(
-        F.sum("listings").alias("open_roles"),
-        F.count("job_type").alias("role_types"),
-        comma_list("job_type").alias("types_hiring"),
+    companies = company_figures(jobs, "job_type").select(
+        "company",
+        F.col("total_roles").alias("open_roles"),
+        _number_of("job_type_values").alias("role_types"),
+        comma_list("job_type_values").alias("types_hiring"),
     )
-    return top(figures, "open_roles", "company", limit)
+    return top(companies, "open_roles", "company", limit)
 
 
 def intern_companies(jobs: DataFrame, limit: int = 20) -> DataFrame:
@@ -62,18 +72,19 @@ def intern_companies(jobs: DataFrame, limit: int = 20) -> DataFrame:
     return (
         titles.join(F.broadcast(leaders), F.equal_null("employer", "company"))
         .groupBy("company", "intern_roles")
-        .agg(comma_list("title").alias("intern_titles"))
+        .agg(comma_list(F.collect_set("title")).alias("intern_titles"))
         .transform(top, "intern_roles", "company", limit)
     )
 
 
 def seniority_breadth(jobs: DataFrame, min_levels: int = 2, limit: int = 20) -> DataFrame:
     """The companies that hire across the most seniority levels, a sign of a large data team."""
-    companies = jobs.select("company", "seniority").distinct().groupBy("company")
-    figures = companies.agg(
-        F.count("seniority").alias("seniority_levels"), comma_list("seniority").alias("levels")
+    companies = company_figures(jobs, "seniority").select(
+        "company",
+        _number_of("seniority_values").alias("seniority_levels"),
+        comma_list("seniority_values").alias("levels"),
     )
-    broad = figures.where(F.col("seniority_levels") >= min_levels)
+    broad = companies.where(F.col("seniority_levels") >= min_levels)
     return top(broad, "seniority_levels", "company", limit)
 
 
@@ -94,35 +105,30 @@ def skill_gap(jobs: DataFrame, limit: int = 20) -> DataFrame:
         F.max((F.col("seniority") == level).cast("long")).alias(name)
         for name, level in sides.items()
     ]
-    mentions = _mentions(jobs.where(F.col("seniority").isin(SENIOR, JUNIOR)), "seniority")
+    mentions = explode_skills(jobs.where(F.col("seniority").isin(SENIOR, JUNIOR)), "seniority")
     return top(mentions.groupBy("skill").agg(*flags), "senior_demand", "skill", limit)
 
 
 def location_share(jobs: DataFrame) -> DataFrame:
     """How listings spread over cities, remote and hybrid work."""
-    return _shares(jobs, location_bucket("location").alias("city"))
+    return _shares(jobs, "city")
 
 
 def work_model_split(jobs: DataFrame) -> DataFrame:
     """Listings whose text offers remote work, hybrid work or neither."""
-    models = jobs.groupBy(work_model("title", "summary").alias("work_model"))
-    return models.agg(F.count("*").alias("listings")).orderBy(F.desc("listings"), "work_model")
+    return _shares(jobs, "work_model").drop("pct")
 
 
 def salary_disclosure(jobs: DataFrame) -> DataFrame:
     """The share of listings that state a salary."""
-    label = F.when(may_state_salary(), "Salary Listed").otherwise("No Salary Listed")
-    return _shares(jobs, label.alias("salary_transparency"))
+    return _shares(jobs, "salary_transparency")
 
 
 def salary_transparency(jobs: DataFrame, min_roles: int = 3, limit: int = 20) -> DataFrame:
     """The companies that most often state a salary."""
     return (
-        jobs.groupBy("company")
-        .agg(
-            F.count("*").alias("total_roles"),
-            F.count_if(states_salary()).alias("roles_with_salary"),
-        )
+        company_figures(jobs)
+        .select("company", "total_roles", "roles_with_salary")
         .where(F.col("total_roles") >= min_roles)
         .withColumn("salary_transparency_pct", whole_percent("roles_with_salary", "total_roles"))
         .transform(top, "salary_transparency_pct", "company", limit)
@@ -130,8 +136,12 @@ def salary_transparency(jobs: DataFrame, min_roles: int = 3, limit: int = 20) ->
 
 
 def daily_trend(jobs: DataFrame) -> DataFrame:
-    """Listings collected per day, with a running total."""
-    return with_running_total(daily_counts(jobs))
+    """Listings collected per day, with a running total. Those without a time come first."""
+    so_far = F.sum("listings").over(Window.orderBy("scrape_date"))
+    days = tally(jobs, "scrape_date").select(
+        "scrape_date", F.col("listings").alias("new_listings"), so_far.alias("cumulative_total")
+    )
+    return days.orderBy("scrape_date")
 
 
 def weekly_change(jobs: DataFrame) -> DataFrame:
@@ -142,17 +152,17 @@ def weekly_change(jobs: DataFrame) -> DataFrame:
     """
     weeks = Window.partitionBy("job_type").orderBy("week_num")
     return (
-        jobs.groupBy("job_type", week_num("scraped_at").alias("week_num"))
-        .agg(F.count("*").alias("listings"))
+        tally(jobs, "job_type", "week_num")
+        .drop("with_salary")
         .withColumn("prev_week", F.lag("listings").over(weeks))
         .withColumn("week_on_week_change", F.col("listings") - F.col("prev_week"))
         .orderBy("job_type", "week_num")
     )
 
 
-def internship_targets(jobs: DataFrame, **scoring: int) -> DataFrame:
-    """The companies most worth an internship application; `shortlist` explains the score."""
-    return shortlist(role_tally(jobs), **scoring)
+def internship_targets(jobs: DataFrame, limit: int = 20, **scoring: int) -> DataFrame:
+    """The companies most worth an internship application, by their `target_scores`."""
+    return top(target_scores(jobs, **scoring), "internship_target_score", "company", limit)
 
 
 def hiring_rank(jobs: DataFrame, limit: int = 25) -> DataFrame:
@@ -165,45 +175,37 @@ def hiring_rank(jobs: DataFrame, limit: int = 25) -> DataFrame:
     )
 
 
-REPORTS: dict[str, Callable[[DataFrame], DataFrame]] = {
-    report.__name__: report
-    for report in (
-        overview,
-        source_share,
-        job_type_share,
-        top_companies,
-        intern_companies,
-        seniority_breadth,
-        skill_demand,
-        intern_skill_demand,
-        skill_gap,
-        location_share,
-        work_model_split,
-        salary_disclosure,
-        salary_transparency,
-        daily_trend,
-        weekly_change,
-        internship_targets,
-        hiring_rank,
-    )
+# Every report, with the summary that it can share with others.
+SHARED_SUMMARY: dict[Report, Summary | None] = {
+    overview: None,
+    source_share: market_summary,
+    job_type_share: market_summary,
+    top_companies: company_summary,
+    intern_companies: None,
+    seniority_breadth: company_summary,
+    skill_demand: skill_summary,
+    intern_skill_demand: skill_summary,
+    skill_gap: skill_summary,
+    location_share: market_summary,
+    work_model_split: market_summary,
+    salary_disclosure: market_summary,
+    salary_transparency: company_summary,
+    daily_trend: market_summary,
+    weekly_change: market_summary,
+    internship_targets: company_summary,
+    hiring_rank: company_summary,
 }
-
-
-def role_tally(jobs: DataFrame, *by: Column | str) -> DataFrame:
-    """Listings, and listings with a salary, per company and job type. Works on a stream too."""
-    return jobs.groupBy("company", "job_type", *by).agg(
-        F.count("*").alias("listings"), F.count_if(states_salary()).alias("with_salary")
-    )
+REPORTS: dict[str, Report] = {report.__name__: report for report in SHARED_SUMMARY}
 
 
 def target_scores(
-    tally: DataFrame,
+    jobs: DataFrame,
     min_roles: int = 2,
     intern_weight: int = 3,
     diversity_weight: int = 2,
     percent_per_point: int = 20,
 ) -> DataFrame:
-    """Score every company of a `role_tally` as an internship target.
+    """Score every company as an internship target.
 
     It earns points per internship listing, per job type that it hires for, and for the percentage
     of its listings that state a salary.
@@ -214,51 +216,39 @@ def target_scores(
         + F.round(F.col("salary_transparency") / percent_per_point)
     )
     return (
-        tally.groupBy("company")
-        .agg(
-            F.sum("listings").alias("total_roles"),
-            total("listings", where=is_internship()).alias("intern_roles"),
-            F.count("job_type").alias("role_diversity"),
-            whole_percent(F.sum("with_salary"), F.sum("listings")).alias("salary_transparency"),
+        company_figures(jobs, "job_type")
+        .select(
+            "company",
+            "total_roles",
+            "intern_roles",
+            _number_of("job_type_values").alias("role_diversity"),
+            whole_percent("roles_with_salary", "total_roles").alias("salary_transparency"),
         )
         .where(F.col("total_roles") >= min_roles)
         .withColumn("internship_target_score", score)
     )
 
 
-def shortlist(tally: DataFrame, limit: int = 20, **scoring: int) -> DataFrame:
-    """The companies of a `role_tally` with the highest `target_scores`."""
-    return top(target_scores(tally, **scoring), "internship_target_score", "company", limit)
-
-
-def daily_counts(jobs: DataFrame) -> DataFrame:
-    """Listings per day, with one null day for those without a time. Works on a stream too."""
-    days = jobs.groupBy(day_of("scraped_at").alias("scrape_date"))
-    return days.agg(F.count("*").alias("new_listings"))
-
-
-def with_running_total(days: DataFrame) -> DataFrame:
-    """Add `cumulative_total` to `daily_counts`, the null day first."""
-    so_far = F.sum("new_listings").over(Window.orderBy("scrape_date"))
-    return days.withColumn("cumulative_total", so_far).orderBy("scrape_date")
-
-
-def _shares(jobs: DataFrame, label: Column, count: str = "listings", pct: str = "pct") -> DataFrame:
-    counts = jobs.groupBy(label).agg(F.count("*").alias(count))
-    return counts.withColumn(pct, share_of_total(count)).orderBy(F.desc(count), counts.columns[0])
+def explode_skills(jobs: DataFrame, *by: str) -> DataFrame:
+    """One row per mention of a `skill` in a distinct stored list, with that list's `listings`."""
+    lists = tally(jobs.where(F.col("skills_mentioned") != ""), "skills_mentioned", *by)
+    return lists.withColumn("skill", F.explode(split_at_separator("skills_mentioned")))
 
 
-def _mentions(jobs: DataFrame, *by: str) -> DataFrame:
-    """Skills with a `count`. Equal lists are counted first, so that each is split only once."""
-    lists = jobs.where(F.col("skills_mentioned") != "").groupBy("skills_mentioned", *by).count()
-    return lists.withColumn("skill", F.explode(split_at_separator("skills_mentioned")))
+def _shares(jobs: DataFrame, by: str) -> DataFrame:
+    shares = tally(jobs, by).select(by, "listings", share_of_total("listings").alias("pct"))
+    return shares.orderBy(F.desc("listings"), by)
 
 
 def _most_mentioned(jobs: DataFrame, limit: int) -> DataFrame:
-    mentions = _mentions(jobs).groupBy("skill").agg(F.sum("count").alias("mentions"))
+    mentions = explode_skills(jobs).groupBy("skill").agg(F.sum("listings").alias("mentions"))
     return top(mentions, "mentions", "skill", limit)
 
 
+def _number_of(values: str) -> Column:
+    return F.size(values).cast("long")
+
+
 def _rank_by(measure: str) -> Column:
     """The rank among rows already cut to the top, which is also their rank among all rows."""
     return F.rank().over(Window.orderBy(F.desc(measure))).cast("long")

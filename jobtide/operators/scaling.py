@@ -8,13 +8,15 @@ from pyspark.sql import functions as F
 
 from jobtide.sources.scratch import materialize
 
-# A group with more rows than this is never brought together in one task.
-HOT_GROUP_ROWS = 200_000
+# A group with more than about this many rows is never brought together in one task.
+HOT_GROUP_ROWS = 25_000
 # The most rows that are ever broadcast on purpose.
 MAX_BROADCAST_ROWS = 100_000
 
 # `monotonically_increasing_id` counts a partition's rows in this many low bits.
 _ROW_BITS = 33
+# Hot groups are found in a probe so thin that one at the threshold shows about this many rows.
+_PROBED_ROWS = 100
 
 
 def if_small(rows: DataFrame, max_rows: int) -> pa.Table | None:
@@ -24,13 +26,25 @@ def if_small(rows: DataFrame, max_rows: int) -> pa.Table | None:
 
 
 def broadcast_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """The rows, marked for broadcast if they prove few enough; else left to a shuffle join."""
+    """The rows, computed once and marked for broadcast if they prove few enough.
+
+    More rows are stored instead, for a shuffle join whose hot keys adaptive execution can split.
+    """
     small = if_small(rows, max_rows)
     if small is None:
-        return rows
+        return materialize(rows)
     return F.broadcast(rows.sparkSession.createDataFrame(small, rows.schema))
 
 
+def hash_first(keys: Sequence[str]) -> list[Column | str]:
+    """The keys behind their hash, for grouping that Spark does by sorting.
+
+    The groups are the same, but a sort compares only the first eight bytes of its keys quickly,
+    and those are much alike in titles, addresses and run ids.
+    """
+    return [F.xxhash64(*keys), *keys]
+
+
 def with_group_totals(
     rows: DataFrame,
     keys: Sequence[str],
@@ -39,35 +53,25 @@ def with_group_totals(
 ) -> DataFrame:
     """Give each row aggregates of its group, like a window over `keys` that hot keys cannot skew.
 
-    The largest groups are aggregated map-side and their totals broadcast, so their rows can be
-    scattered; all other groups go through the window. The rows should be distinct, since they are
-    scattered by their content.
+    Hot groups are aggregated map-side and their totals broadcast, so their rows can be scattered.
+    All other groups go through the window. Either way the totals are exact. The rows should be
+    distinct, since they are scattered by their content.
     """
+    keyed = rows.withColumns({"_group": F.struct(*keys), "_scatter": F.xxhash64(*rows.columns)})
     hot = (
-        rows.groupBy(*keys)
-        .agg(
-            F.count("*").alias("_rows"),
-            F.struct(*(value.alias(name) for name, value in totals.items())).alias("_hot"),
-        )
-        .where(F.col("_rows") > hot_rows)
-        .orderBy(F.desc("_rows"), *keys)
-        .limit(MAX_BROADCAST_ROWS)
-        .select(F.struct(*keys).alias("_group"), "_hot")
+        keyed.join(F.broadcast(_hot_groups(keyed, hot_rows)), "_group")
+        .groupBy("_group")
+        .agg(F.struct(*(value.alias(name) for name, value in totals.items())).alias("_hot"))
     )
     is_hot = F.isnotnull("_hot")
-    salted = (
-        rows.withColumn("_group", F.struct(*keys))
-        .join(F.broadcast(hot), "_group", "left")
-        .withColumn("_salt", F.when(is_hot, F.xxhash64(*rows.columns)).otherwise(F.xxhash64(*keys)))
-    )
+    salt = F.when(is_hot, F.col("_scatter")).otherwise(F.xxhash64(*keys))
     group = Window.partitionBy("_salt", *keys)
-    return salted.select(
-        *rows.columns,
-        *(
-            F.when(is_hot, F.col(f"_hot.{name}")).otherwise(value.over(group)).alias(name)
-            for name, value in totals.items()
-        ),
-    )
+    results = {
+        name: F.when(is_hot, F.col(f"_hot.{name}")).otherwise(value.over(group))
+        for name, value in totals.items()
+    }
+    salted = keyed.join(F.broadcast(hot), "_group", "left").withColumn("_salt", salt)
+    return salted.withColumns(results).select(*rows.columns, *totals)
 
 
 def number_rows(rows: DataFrame, order: Sequence[str], name: str, start: int = 1) -> DataFrame:
@@ -90,6 +94,22 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str, start: int = 1
     )
 
 
+def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a column that is computed once per row, even if it is filtered on.
+
+    Spark copies an ordinary column's expression into every filter that names it. It cannot do so
+    with the output of a generator.
+    """
+    return rows.withColumn(name, F.explode(F.array(value)))
+
+
 def top(rows: DataFrame, measure: str, key: str, limit: int) -> DataFrame:
     """The first rows by `measure` descending. Ties go to the lower `key`, null first."""
     return rows.orderBy(F.desc(measure), F.asc_nulls_first(key)).limit(limit)
+
+
+def _hot_groups(keyed: DataFrame, hot_rows: int) -> DataFrame:
+    one_in = max(hot_rows // _PROBED_ROWS, 1)
+    probe = keyed.where(F.col("_scatter") % one_in == 0).groupBy("_group").count()
+    large = probe.where(F.col("count") * one_in > hot_rows)
+    return top(large, "count", "_group", MAX_BROADCAST_ROWS).select("_group")

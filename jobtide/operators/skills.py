@@ -4,14 +4,17 @@ A listing counts once for each of its distinct skills, and shares are taken of t
 name any skill. Equal skill lists are counted before they are split.
 """
 
-from pyspark.ml.fpm import FPGrowth
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobtide.functions.labels import JUNIOR, SENIOR
 from jobtide.functions.measures import total
 from jobtide.functions.skills import SKILL_SEPARATOR, has_skills, skill_set
+from jobtide.operators.scaling import broadcast_if_small
 from jobtide.operators.trends import with_week
+from jobtide.sources.scratch import materialize
 
 
 def skill_lists(jobs: DataFrame, *by: str) -> DataFrame:
@@ -138,16 +141,28 @@ def skill_pairs(jobs: DataFrame) -> DataFrame:
 
 
 def frequent_skill_sets(jobs: DataFrame, min_support_pct: int = 2) -> DataFrame:
-    """Every set of skills that at least `min_support_pct` percent of listings ask for in full."""
-    with_skills = jobs.where(has_skills("skills_mentioned"))
-    listings = max(with_skills.count(), 1)
-    needed = -(-listings * min_support_pct // 100)
-    # MLlib rounds its threshold up in doubles; half a listing of slack makes that come out exact.
-    miner = FPGrowth(minSupport=(needed - 0.5) / listings)
-    model = miner.fit(with_skills.select(skill_set("skills_mentioned").alias("items")))
-    return model.freqItemsets.select(
-        F.array_join(F.sort_array("items"), SKILL_SEPARATOR).alias("skills"),
-        F.size("items").alias("set_size"),
-        F.col("freq").alias("listings"),
-        (F.col("freq") / listings).alias("support"),
+    """Every set of skills that at least `min_support_pct` percent of listings ask for in full.
+
+    Sets grow by one skill per pass, in sorted order, and only frequent ones grow further. The
+    passes read the distinct lists with their counts, which MLlib's FP-growth cannot take.
+    """
+    lists = materialize(skill_lists(jobs))
+    all_listings = lists.agg(total("listings")).first()[0]
+    growing = lists.withColumn("chosen", F.array().cast("array<string>"))
+    found = []
+    while not found or not found[-1].isEmpty():
+        grown = growing.select("*", F.posexplode("skills").alias("position", "skill")).selectExpr(
+            "array_append(chosen, skill) AS chosen",
+            "slice(skills, position + 2, size(skills)) AS skills",
+            "listings",
+        )
+        counts = grown.groupBy("chosen").agg(F.sum("listings").alias("listings"))
+        is_frequent = F.col("listings") * 100 >= all_listings * min_support_pct
+        found.append(broadcast_if_small(counts.where(is_frequent)))
+        growing = grown.join(found[-1], "chosen", "left_semi")
+    return reduce(DataFrame.union, found).select(
+        F.array_join("chosen", SKILL_SEPARATOR).alias("skills"),
+        F.size("chosen").alias("set_size"),
+        "listings",
+        (F.col("listings") / all_listings).alias("support"),
     )

@@ -11,8 +11,7 @@ from jobtide.functions.dates import day_of, posted_date, week_start
 from jobtide.functions.measures import total
 from jobtide.functions.urls import advert_address
 from jobtide.operators.components import connected_components
-from jobtide.operators.scaling import with_group_totals
-from jobtide.sources.scratch import materialize
+from jobtide.operators.scaling import hash_first, with_group_totals
 
 VACANCY_KEY = ("title", "company")
 # How a missing company reads once it is cleaned.
@@ -38,7 +37,7 @@ def first_sightings(jobs: DataFrame) -> DataFrame:
     sighting = F.struct(F.isnull("scraped_at").alias("undated"), "scraped_at", "id", *carried)
     shown = ("id", "run_id", "scraped_at", "source", "location", "job_type")
     return (
-        jobs.groupBy(*VACANCY_KEY)
+        jobs.groupBy(*hash_first(VACANCY_KEY))
         .agg(
             F.min(sighting).alias("first"),
             F.count("*").alias("sightings"),
@@ -71,7 +70,7 @@ def merge_vacancies(vacancies: DataFrame) -> DataFrame:
     """
     in_one_input = F.min("seen_in") == F.max("seen_in")
     return (
-        vacancies.groupBy(*VACANCY_KEY)
+        vacancies.groupBy(*hash_first(VACANCY_KEY))
         .agg(
             F.min("first_seen").alias("first_seen"),
             F.max(F.struct(*_LATEST)).alias("latest"),
@@ -112,7 +111,7 @@ def vacancy_churn(jobs: DataFrame) -> DataFrame:
     Weeks without any sighting are stepped over, since they mean that no run took place.
     """
     seen = dated_sightings(jobs).select(*VACANCY_KEY, week_start("scraped_at").alias("week_start"))
-    of_vacancy = Window.partitionBy(*VACANCY_KEY).orderBy("week_start")
+    of_vacancy = Window.partitionBy(*hash_first(VACANCY_KEY)).orderBy("week_start")
     moves = (
         seen.distinct()
         .withColumn("last_seen", F.lag("week_start").over(of_vacancy))
@@ -168,4 +167,4 @@ def vacancy_clusters(jobs: DataFrame) -> DataFrame:
         "id", F.coalesce("component", "node").alias("component")
     )
     figures = {"cluster_id": F.min("id"), "cluster_rows": F.count("*")}
-    return with_group_totals(materialize(grouped), ["component"], figures).drop("component")
+    return with_group_totals(grouped, ["component"], figures).drop("component")

@@ -4,7 +4,7 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from jobtide import schemas
@@ -61,18 +61,20 @@ def ingest_pages(
     history = History(spark, history_path)
     history.create()
     pages = spark.read.schema(schemas.LISTING_PAGES).parquet(pages_path)
-    paged = materialize(apply_paging(scan_pages(spread(history.unstored(pages), *PAGE_KEY), sites)))
+    scanned = scan_pages(spread(history.unstored(pages), *PAGE_KEY), sites)
 
-    counts = page_counts(paged, sites).drop(*PAGE_KEY)
-    totals = counts.agg(*(total(name).alias(name) for name in counts.columns)).first()
-    if totals.unreadable_pages or totals.unreadable_cards:
+    observed = Observation()
+    sums = (total(count).alias(name) for name, count in page_counts(sites).items())
+    paged = materialize(apply_paging(scanned).observe(observed, *sums))
+    totals = observed.get
+    if totals["unreadable_pages"] or totals["unreadable_cards"]:
         _log_unreadable(paged)
 
     raw = collected_listings(paged, sites)
     added = history.append(history_rows(raw, history.next_id(), COLLECTION_ORDER, labelling))
     from_pages = history.read(runs_of(pages)).where(F.isnotnull("card_pos"))
     snapshots = complete_snapshots(from_pages, snapshot_dir, rewrite=added)
-    report = IngestReport(added, snapshots, **totals.asDict(), clean_rows=history.count(added))
+    report = IngestReport(added, snapshots, **totals, clean_rows=history.count(added))
     log.info("Collected %d raw listings and saved %d clean ones", report.listings, report.clean_rows)
     return report
 
@@ -95,8 +97,7 @@ def append_jobs(
 
 def import_history(jobs: DataFrame, history_path: str) -> list[int]:
     """Store rows that already have ids and labels, unchanged; return the runs that were new."""
-    # Adaptive execution splits large runs and merges small ones, which keeps files evenly sized.
-    return History(jobs.sparkSession, history_path).append(jobs.hint("rebalance", "run_id"))
+    return History(jobs.sparkSession, history_path).append(spread(jobs, "run_id"))
 
 
 def _log_unreadable(paged: DataFrame) -> None:

@@ -7,6 +7,7 @@ from jobtide.operators.cleaning import DEFAULT_LABELLING, Labelling, label_chang
 from jobtide.operators.vacancies import VACANCY_KEY, as_vacancies, merge_vacancies
 from jobtide.sources.history import HISTORY, RunTable
 from jobtide.sources.results import VersionedTable
+from jobtide.sources.tables import spread
 
 RELABELLED_HISTORY = schemas.struct_of(HISTORY, previous_labels=schemas.LABELS)
 
@@ -20,7 +21,7 @@ def relabel_history(
     so the log cannot disagree with the table. After a stop, a rerun copies the missing runs.
     """
     copy = RunTable(jobs.sparkSession, target_path, RELABELLED_HISTORY, schemas.CARD_ORIGIN.names)
-    copy.append(relabel(jobs, labelling))
+    copy.append(relabel(spread(jobs, "run_id"), labelling))
     return label_changes(copy.read())
 
 

@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from jobtide.operators import dashboard
 from jobtide.operators.dashboard import EVERYTHING, Facets
-from jobtide.operators.reports import REPORTS
+from jobtide.operators.reports import SHARED_SUMMARY
 from jobtide.plans.snapshots import load_jobs
 from jobtide.sources.csv_files import read_csv, write_csv
 from jobtide.sources.folders import Folder
 from jobtide.sources.history import scan_jobs
-from jobtide.sources.results import publish
+from jobtide.sources.results import concurrently, publish
+from jobtide.sources.scratch import materialize
 
 
 class NoDataError(RuntimeError):
@@ -21,10 +22,17 @@ class NoDataError(RuntimeError):
 def publish_reports(spark: SparkSession, history_path: str, output_dir: str) -> dict[str, DataFrame]:
     """Store each of the seventeen reports in a folder of its name; return them as read back.
 
+    Fifteen of them come from three shared summaries, each of which takes one pass to make.
     The history is left registered as the view `jobs`, for follow-up questions in SQL.
     """
     jobs = scan_jobs(spark, history_path)
-    return publish(spark, {name: report(jobs) for name, report in REPORTS.items()}, output_dir)
+    shared = set(SHARED_SUMMARY.values()) - {None}
+    stored = concurrently(spark, lambda summary: materialize(summary(jobs)), shared)
+    reports = {
+        report.__name__: report(stored.get(summary, jobs))
+        for report, summary in SHARED_SUMMARY.items()
+    }
+    return publish(spark, reports, output_dir)
 
 
 def refresh_dashboard(

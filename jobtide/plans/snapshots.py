@@ -12,7 +12,7 @@ from jobtide.operators.snapshots import RESTORED, check_records, name_snapshots,
 from jobtide.sources.csv_files import SnapshotFolder
 from jobtide.sources.history import History, RunTable, in_runs, runs_of
 from jobtide.sources.scratch import materialize
-from jobtide.sources.tables import literal_table
+from jobtide.sources.tables import literal_table, spread
 
 log = logging.getLogger(__name__)
 
@@ -83,7 +83,7 @@ def _write(jobs: DataFrame, names: DataFrame, snapshot_dir: str) -> list[str]:
     owed = names.collect()
     if not owed:
         return []
-    rows = jobs.where(in_runs([row.run_id for row in owed])).hint("rebalance", "run_id")
+    rows = spread(jobs.where(in_runs([row.run_id for row in owed])), "run_id")
     named = rows.join(F.broadcast(literal_table(spark, owed, names.schema)), "run_id")
     return SnapshotFolder(spark, snapshot_dir).write(named)
 

@@ -5,7 +5,7 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobtide.operators.reports import role_tally, target_scores
+from jobtide.operators.reports import target_scores
 from jobtide.plans.ingest import ingest_pages
 from jobtide.plans.publishing import publish_reports
 from jobtide.sources.history import in_runs
@@ -30,7 +30,7 @@ def shortlist_moves(
     names = F.broadcast(shortlist.select(F.col("company").alias("name")))
     earlier = jobs.where(~in_runs(added_runs)).join(names, F.equal_null("company", "name"), "semi")
     score = F.when(F.col("total_roles") >= min_roles, F.col("internship_target_score"))
-    before = target_scores(role_tally(earlier), min_roles=1).select(
+    before = target_scores(earlier, min_roles=1).select(
         F.col("company").alias("name"),
         F.col("total_roles").alias("earlier_roles"),
         score.alias("previous_score"),

@@ -10,7 +10,7 @@ from jobtide.queries.cleaning import CLEAN_LISTINGS_SQL
 from jobtide.sources.csv_files import SnapshotFolder
 from jobtide.sources.history import History
 from jobtide.sources.scratch import scratch_path
-from jobtide.sources.tables import read_jobs, read_table, spread, table_path
+from jobtide.sources.tables import read_jobs, read_table, table_path
 
 INGESTED_COLUMNS = ("run_id", *schemas.CARD_ORIGIN.names, *schemas.LISTING.names)
 
@@ -142,8 +142,7 @@ WHERE old_value IS DISTINCT FROM new_value
 
 def relabel_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labels that change when a copy of `job_history` is brought in line with today's rules."""
-    jobs = spread(read_jobs(spark, data_dir), "run_id")
-    return maintenance.relabel_history(jobs, f"{scratch_path(spark)}/history")
+    return maintenance.relabel_history(read_jobs(spark, data_dir), f"{scratch_path(spark)}/history")
 
 
 UPSERT_VACANCIES_SQL = f"""

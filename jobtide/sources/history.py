@@ -17,7 +17,8 @@ _PARTITION = "run_id="
 
 def in_runs(run_ids: Collection[int]) -> Column:
     """Whether a row belongs to one of the runs. On a run table this prunes partitions."""
-    return F.col("run_id").isin(list(run_ids))
+    listed = ", ".join(f"{run_id:d}" for run_id in run_ids)
+    return F.expr(f"run_id IN ({listed})" if listed else "false")
 
 
 def runs_of(rows: DataFrame) -> list[int]:
@@ -98,10 +99,9 @@ class History(RunTable):
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path, HISTORY, optional=schemas.CARD_ORIGIN.names)
 
-    def next_id(self, replacing: Collection[int] = ()) -> int:
-        """One above the greatest id, not counting runs that are about to be replaced."""
-        staying = set(self.run_ids()).difference(replacing)
-        return self.read(staying).agg(F.max("id")).first()[0] + 1 if staying else 1
+    def next_id(self) -> int:
+        """One above the greatest stored id, or 1 for an empty history."""
+        return self.read().agg(F.max("id")).first()[0] + 1 if self.run_ids() else 1
 
 
 class RunJournal(RunTable):
@@ -110,8 +110,8 @@ class RunJournal(RunTable):
     def add(self, rows: DataFrame) -> list[int]:
         """Add rows to their runs, stored or not, and return the ids of those runs."""
         touched = Observation()
-        rows = schemas.conform(rows, self.schema).hint("rebalance", "run_id")
-        observed = rows.observe(touched, F.collect_set("run_id").alias("run_ids"))
+        run_ids = F.collect_set("run_id").alias("run_ids")
+        observed = schemas.conform(rows, self.schema).observe(touched, run_ids)
         observed.write.mode("append").partitionBy("run_id").parquet(self.folder.path)
         return sorted(touched.get["run_ids"])
 

@@ -7,34 +7,35 @@ import re
 from bisect import bisect_right
 from collections import defaultdict
 from collections.abc import Callable, Collection, Sequence
+from dataclasses import dataclass
 from functools import lru_cache
 from html import unescape
-from typing import NamedTuple
 
 # The HTML elements that never have content.
 VOID_ELEMENTS = frozenset(
     "area base br col embed hr img input link meta param source track wbr".split()
 )
 
-_IN_TAG = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+"""
+_IN_TAG = r"""[^>=]*+(?:=\s*+(?:"[^"]*+"|'[^']*+'|)[^>=]*+)*+"""
 # Only real tags are captured. The other forms separate text nodes and are otherwise skipped.
 _MARKUP = re.compile(
     rf"""<(?:
         !--.*?(?:-->|\Z)
-      | script(?=[\s/>]){_IN_TAG}(?<!/)>.*?(?:</script\s*>|\Z)
-      | style(?=[\s/>]){_IN_TAG}(?<!/)>.*?(?:</style\s*>|\Z)
-      | (/?[a-z]{_IN_TAG})>
-      | /?[a-z].*+       # a tag that the end of the page cuts off
+      | (?i:script)(?=[\s/>]){_IN_TAG}(?<!/)>.*?(?:</(?i:script)\s*>|\Z)
+      | (?i:style)(?=[\s/>]){_IN_TAG}(?<!/)>.*?(?:</(?i:style)\s*>|\Z)
+      | (/?[a-zA-Z]{_IN_TAG})>
+      | /?[a-zA-Z].*+    # a tag that the end of the page cuts off
       | [/!?][^>]*+>?    # a declaration
     )""",
-    re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
+    re.ASCII | re.DOTALL | re.VERBOSE,
 )
 _TAG_NAME = re.compile(r"/?([^\s/]+)")
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?|(/\Z)""")
 _OPENS, _CLOSES, _EMPTY = range(3)
 
 
-class Selector(NamedTuple):
+@dataclass(frozen=True, eq=False)
+class Selector:
     """Elements named `tag`, whose class contains one of `class_parts` and that have `attribute`."""
 
     tag: str

@@ -1,6 +1,6 @@
 """Stored results that are replaced as a whole: published datasets and merged tables."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
@@ -9,7 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from jobtide.sources.folders import Folder
 
 # Reports end in small stages, so running several at once keeps a cluster busy.
-CONCURRENT_WRITES = 8
+CONCURRENT_JOBS = 8
+
+
+def concurrently(spark: SparkSession, action: Callable, items: Iterable) -> dict:
+    """Run a Spark action for each item, several at a time, and return the results by item."""
+    with ThreadPoolExecutor(CONCURRENT_JOBS) as pool:
+        runs = {item: pool.submit(inheritable_thread_target(spark)(action), item) for item in items}
+    return {item: run.result() for item, run in runs.items()}
 
 
 def publish(
@@ -21,16 +28,9 @@ def publish(
     """
     folder = Folder(spark, path)
     with folder.staging() as staged:
-
-        def write(name: str) -> None:
-            datasets[name].write.parquet(f"{staged.path}/{name}")
-
-        with ThreadPoolExecutor(CONCURRENT_WRITES) as pool:
-            writes = [
-                pool.submit(inheritable_thread_target(spark)(write), name) for name in datasets
-            ]
-        for finished in writes:
-            finished.result()
+        concurrently(
+            spark, lambda name: datasets[name].write.parquet((staged / name).path), datasets
+        )
         for name in datasets:
             folder.install(staged / name, name)
     return {

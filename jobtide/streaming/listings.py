@@ -53,12 +53,16 @@ def incremental_ingest(
     history = History(spark, history_path)
     history.create()
     journal = RunJournal(spark, f"{feed.checkpoint_dir}/journal", scanned_schema())
+    next_id = history.next_id()
 
     def take_in(pages: DataFrame) -> None:
-        touched = journal.add(scan_pages(spread(pages, *PAGE_KEY), sites))
+        nonlocal next_id
+        # Scanning shrinks pages tenfold; rebalancing keeps the journal's files from being tiny.
+        scanned = scan_pages(spread(pages, *PAGE_KEY), sites).hint("rebalance", "run_id")
+        touched = journal.add(scanned)
         raw = collected_listings(apply_paging(journal.read(touched)), sites)
-        first_id = history.next_id(replacing=touched)
-        history.replace(history_rows(raw, first_id, COLLECTION_ORDER, labelling), touched)
+        history.replace(history_rows(raw, next_id, COLLECTION_ORDER, labelling), touched)
+        next_id += history.count(touched)
 
     return feed.drain(feed.read(spark, schemas.LISTING_PAGES), take_in)
 

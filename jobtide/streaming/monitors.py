@@ -12,17 +12,20 @@ from jobtide import schemas
 from jobtide.functions.labels import INTERNSHIP, classify_job_type
 from jobtide.operators.audits import fetch_health
 from jobtide.operators.cleaning import drop_untitled, fill_company, normalize_names
-from jobtide.operators.reports import daily_counts, role_tally, shortlist, with_running_total
+from jobtide.operators.reports import daily_trend, internship_targets
+from jobtide.operators.scaling import with_costly_column
+from jobtide.operators.summaries import tally
 from jobtide.operators.vacancies import VACANCY_KEY
 from jobtide.sources.results import VersionedTable
+from jobtide.sources.scratch import materialize
 from jobtide.streaming.feed import Feed
 
 
 def stream_daily_trend(spark: SparkSession, feed: Feed, table_path: str) -> StreamingQuery:
-    """Keep `daily_trend` current from a feed of history rows. The state is one count per day."""
+    """Keep `daily_trend` current from a feed of history rows. The state is one row per day."""
     table = VersionedTable(spark, table_path)
-    counts = daily_counts(feed.read(spark, schemas.JOB_HISTORY))
-    return feed.drain(counts, lambda days: table.write(with_running_total(days)), "complete")
+    counts = tally(feed.read(spark, schemas.JOB_HISTORY), "scrape_date")
+    return feed.drain(counts, lambda days: table.write(daily_trend(days)), "complete")
 
 
 def stream_internship_targets(spark: SparkSession, feed: Feed, table_path: str) -> StreamingQuery:
@@ -32,8 +35,8 @@ def stream_internship_targets(spark: SparkSession, feed: Feed, table_path: str)
     shortlist is drawn from all of it after each batch.
     """
     table = VersionedTable(spark, table_path)
-    tally = role_tally(feed.read(spark, schemas.JOB_HISTORY))
-    return feed.drain(tally, lambda companies: table.write(shortlist(companies)), "complete")
+    counts = tally(feed.read(spark, schemas.JOB_HISTORY), "company", "job_type")
+    return feed.drain(counts, lambda roles: table.write(internship_targets(roles)), "complete")
 
 
 def stream_fetch_health(spark: SparkSession, feed: Feed, table_path: str) -> StreamingQuery:
@@ -53,18 +56,16 @@ def stream_new_internships(jobs: DataFrame, feed: Feed, alerts_path: str) -> Str
     spark = jobs.sparkSession
     alerts = VersionedTable(spark, alerts_path)
     names_an_internship = classify_job_type("title") == INTERNSHIP
-    known = jobs.where(names_an_internship).select(*VACANCY_KEY).distinct().persist()
+    known = materialize(jobs.where(names_an_internship).select(*VACANCY_KEY).distinct())
 
     def raise_alerts(raw: DataFrame) -> None:
-        titled = fill_company(drop_untitled(raw)).withColumnRenamed("scraped_at", "first_seen")
-        internships = _earliest(normalize_names(titled).where(names_an_internship))
+        named = normalize_names(fill_company(drop_untitled(raw)))
+        sightings = with_costly_column(named, "title", F.col("title")).where(names_an_internship)
+        internships = _earliest(sightings.withColumnRenamed("scraped_at", "first_seen"))
         alerts.merge(internships.join(known, list(VACANCY_KEY), "left_anti"), _earliest)
 
-    try:
-        sightings = feed.read(spark, schemas.RAW_LISTINGS).select(*VACANCY_KEY, "scraped_at")
-        return feed.drain(sightings, raise_alerts)
-    finally:
-        known.unpersist()
+    landed = feed.read(spark, schemas.RAW_LISTINGS).select(*VACANCY_KEY, "scraped_at")
+    return feed.drain(landed, raise_alerts)
 
 
 def _earliest(sightings: DataFrame) -> DataFrame:

@@ -40,7 +40,10 @@ def test_title_case_agrees_with_python(spark, values):
 def test_title_case_knows_every_long_established_character(spark):
     known = [chr(n) for n in range(0x2000) if unicodedata.ucd_3_2_0.category(chr(n)) != "Cn"]
     values = [f"{char}x{char}X" for char in known]
-    assert evaluate(spark, text.title_case, values) == [value.title() for value in values]
+    # Unicode 16 gave two of them a capital, which Spark knows and older Pythons do not.
+    newer = {"ƛ": "\ua7dc", "ɤ": "\ua7cb"}
+    expected = [newer.get(title[0], title[0]) + title[1:] for title in map(str.title, values)]
+    assert evaluate(spark, text.title_case, values) == expected
 
 
 @few_batches

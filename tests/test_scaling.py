@@ -24,7 +24,7 @@ def skewed(spark):
     return spark.range(9_000).withColumn("key", F.expr("if(id % 3 = 0, NULL, id div 3)"))
 
 
-@pytest.mark.parametrize("hot_rows", [0, 100, 10_000])
+@pytest.mark.parametrize("hot_rows", [0, 1_000, 10_000])
 def test_group_totals_do_not_depend_on_what_counts_as_hot(skewed, hot_rows):
     totals = {"first": F.min("id"), "rows": F.count("*")}
     found = tuples(scaling.with_group_totals(skewed, ["key"], totals, hot_rows), "id", *totals)
@@ -34,7 +34,7 @@ def test_group_totals_do_not_depend_on_what_counts_as_hot(skewed, hot_rows):
 def test_a_hot_group_is_spread_over_all_tasks(spark, skewed):
     spark.conf.set("spark.sql.adaptive.enabled", False)
     try:
-        rows = scaling.with_group_totals(skewed, ["key"], {"first": F.min("id")}, hot_rows=100)
+        rows = scaling.with_group_totals(skewed, ["key"], {"first": F.min("id")}, hot_rows=1_000)
         tasks = rows.groupBy(F.spark_partition_id()).agg(F.count("first").alias("rows")).collect()
     finally:
         spark.conf.unset("spark.sql.adaptive.enabled")
@@ -54,10 +54,12 @@ def test_rows_are_numbered_across_partitions(spark):
     assert tuples(numbered, "n", "seq") == list(enumerate(in_order, 10))
 
 
-def test_only_rows_that_prove_few_enough_are_broadcast(spark):
-    rows = spark.range(10)
-    assert scaling.broadcast_if_small(rows, max_rows=9) is rows
-    assert tuples(scaling.broadcast_if_small(rows, max_rows=10)) == tuples(rows)
+@pytest.mark.parametrize("max_rows, is_broadcast", [(9, False), (10, True)])
+def test_only_rows_that_prove_few_enough_are_broadcast(spark, capsys, max_rows, is_broadcast):
+    rows = scaling.broadcast_if_small(spark.range(10), max_rows)
+    rows.explain("extended")
+    assert ("strategy=broadcast" in capsys.readouterr().out) == is_broadcast
+    assert tuples(rows) == tuples(spark.range(10))
 
 
 def test_input_with_enough_splits_is_not_shuffled(spark):

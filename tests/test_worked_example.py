@@ -137,6 +137,13 @@ def test_report(jobs, name):
     assert [tuple(row) for row in reports.REPORTS[name](jobs).collect()] == REPORTS[name]
 
 
+@pytest.mark.parametrize("name", [n for n, r in reports.REPORTS.items() if reports.SHARED_SUMMARY[r]])
+def test_report_from_its_shared_summary(jobs, name):
+    report = reports.REPORTS[name]
+    summary = reports.SHARED_SUMMARY[report](jobs)
+    assert [tuple(row) for row in report(summary).collect()] == REPORTS[name]
+
+
 def test_a_limit_inside_a_tie_keeps_the_lower_name(jobs):
     assert tuples(reports.hiring_rank(jobs, limit=3), "hiring_rank", "company")[-1] == (3, "Birch")
 
