@@ -9,6 +9,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from jobtide import schemas
+from jobtide.operators import manifests
 from jobtide.operators.cleaning import clean_listings
 from jobtide.operators.dashboard import ALL, FACETS, Facets, display_headers, search_listings
 from jobtide.plans import ingest, maintenance, publishing, snapshots, weekly
@@ -26,6 +27,7 @@ STREAMS = {
     "fetch-health": monitors.stream_fetch_health,
 }
 LOCATIONS = {
+    "terms": "Parquet table of searches; default: the six standard ones",
     "pages": "Parquet table of landed result pages",
     "raw": "Parquet table of raw listings",
     "jobs": "Parquet table of listings that already have ids and labels",
@@ -74,14 +76,18 @@ def build_parser() -> ArgumentParser:
             sub.add_argument(f"--{facet.replace('_', '-')}", default=ALL, help="default: All")
         return sub
 
-    def with_batch_size(sub: ArgumentParser) -> ArgumentParser:
+    def with_stream_sizes(sub: ArgumentParser) -> ArgumentParser:
         sub.add_argument("--files-per-batch", type=int, help="default: all that have landed")
+        sub.add_argument("--state-partitions", type=int, help="default: the shuffle partitions")
         return sub
 
     def with_rows(sub: ArgumentParser) -> ArgumentParser:
         sub.add_argument("--rows", type=int, default=50, help="rows to print without --output")
         return sub
 
+    manifest = with_rows(command("manifest", _manifest, optional=["terms", "pages", "output"]))
+    manifest.add_argument("--depth", type=int, default=manifests.PAGES_PER_SEARCH)
+
     command("weekly", _weekly, "pages", "history", "snapshots", "output")
     command("ingest", _ingest, "pages", "history", "snapshots")
     command("append", _append, "raw", "history")
@@ -100,9 +106,9 @@ def build_parser() -> ArgumentParser:
     with_rows(with_facets(search)).add_argument("pattern", nargs="?", default="")
     search.add_argument("--literal", action="store_true", help="take the pattern as plain text")
 
-    stream = with_batch_size(command("stream", _stream, "landing", "checkpoint", "output"))
+    stream = with_stream_sizes(command("stream", _stream, "landing", "checkpoint", "output"))
     stream.add_argument("job", choices=STREAMS)
-    with_batch_size(command("alerts", _alerts, "landing", "checkpoint", "history", "output"))
+    with_stream_sizes(command("alerts", _alerts, "landing", "checkpoint", "history", "output"))
 
     with_rows(command("sql", _sql, "history", optional=["output"])).add_argument("statement")
     query = with_rows(command("query", _query, "data", optional=["output"]))
@@ -110,6 +116,19 @@ def build_parser() -> ArgumentParser:
     return parser
 
 
+def _manifest(spark: SparkSession, args: Namespace) -> None:
+    """List the result pages to request or, given the landed pages, those that are still owed."""
+    if args.terms:
+        terms = spark.read.schema(schemas.SEARCH_TERMS).parquet(args.terms)
+    else:
+        terms = manifests.search_terms(spark)
+    if args.pages:
+        pages = spark.read.schema(schemas.LISTING_PAGES).parquet(args.pages)
+        _deliver(manifests.refetch_manifest(pages, terms, args.depth), args)
+    else:
+        _deliver(manifests.request_manifest(terms, args.depth), args)
+
+
 def _weekly(spark: SparkSession, args: Namespace) -> None:
     """Ingest new runs, republish the reports and show how the internship shortlist moved."""
     moves = weekly.weekly_refresh(spark, args.pages, args.history, args.snapshots, args.output)
@@ -209,7 +228,7 @@ def _facets(args: Namespace) -> Facets:
 
 
 def _feed(args: Namespace) -> Feed:
-    return Feed(args.landing, args.checkpoint, args.files_per_batch)
+    return Feed(args.landing, args.checkpoint, args.files_per_batch, args.state_partitions)
 
 
 def _deliver(result: DataFrame, args: Namespace) -> None:

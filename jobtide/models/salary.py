@@ -50,7 +50,8 @@ def estimate_salary(jobs: DataFrame, cutoff: date) -> Predictions:
     )
     regression = LinearRegression(solver="normal", regParam=RIDGE)
     model = Pipeline(stages=[encoding, regression]).fit(offers)
-    estimate = F.least(F.greatest(F.exp("prediction"), F.lit(MIN_YEARLY_PAY)), F.lit(MAX_YEARLY_PAY))
+    lowest, highest = F.lit(MIN_YEARLY_PAY), F.lit(MAX_YEARLY_PAY)
+    estimate = F.least(F.greatest(F.exp("prediction"), lowest), highest)
     estimated = materialize(
         model.transform(unseen.select("id", "stated_pay", _traits())).select(
             "id", "stated_pay", estimate.alias("estimated_pay")

@@ -65,11 +65,12 @@ def segment_employers(jobs: DataFrame, segments: int = 6, min_listings: int = 10
 
 
 def _assign(profiles: DataFrame, segments: int) -> DataFrame:
-    usage = profiles.select(F.explode(F.map_keys("profile")).alias("skill")).groupBy("skill").count()
-    skills = [row.skill for row in top(usage, "count", "skill", CLUSTERING_SKILLS).collect()]
+    used = profiles.select(F.explode(F.map_keys("profile")).alias("skill"))
+    commonest = top(used.groupBy("skill").count(), "count", "skill", CLUSTERING_SKILLS)
+    skills = [row.skill for row in commonest.collect()]
     if not skills:
         return profiles.withColumn("segment", F.lit(0))
-    point = F.transform(F.lit(skills), lambda skill: F.coalesce(F.col("profile")[skill], F.lit(0.0)))
+    point = F.transform(F.lit(skills), lambda name: F.coalesce(F.col("profile")[name], F.lit(0.0)))
     points = profiles.withColumn("features", array_to_vector(point))
-    model = KMeans(k=segments, seed=SEED, maxIter=30, tol=0.005, predictionCol="segment").fit(points)
-    return model.transform(points).drop("features")
+    k_means = KMeans(k=segments, seed=SEED, maxIter=30, tol=0.005, predictionCol="segment")
+    return k_means.fit(points).transform(points).drop("features")

@@ -23,6 +23,7 @@ from jobtide.operators.extraction import (
     yields_listing,
 )
 from jobtide.operators.scaling import with_group_totals
+from jobtide.schemas import LISTING
 from jobtide.sources.scratch import materialize
 from jobtide.sources.sites import DEFAULT_LOCATION, SITES, Site
 
@@ -171,3 +172,23 @@ def search_yield(raw: DataFrame) -> DataFrame:
             F.count_if(F.col("least_source") == F.col("greatest_source")).alias("only_source"),
         )
     )
+
+
+def stored_repeats(jobs: DataFrame) -> DataFrame:
+    """Per stored run, the rows that repeat another in all but their id.
+
+    `times_appended` is above 1 if every listing of the run is there that often, which means that
+    the run was stored again and inflates every report.
+    """
+    # Only a digest of each row is shuffled. JSON keeps null apart from empty text.
+    values = F.array(*(F.col(name).cast("string") for name in LISTING.names))
+    return (
+        jobs.groupBy("run_id", F.md5(F.to_json(values)))
+        .count()
+        .groupBy("run_id")
+        .agg(
+            F.sum("count").alias("stored_rows"),
+            F.sum(F.col("count") - 1).alias("repeated_rows"),
+            F.min("count").alias("times_appended"),
+        )
+    )

@@ -24,7 +24,7 @@ def connected_components(
     links, passes = materialize(links.where(F.col("a") != F.col("b"))), []
     while links.count() > max_links_per_task:
         leaders = materialize(_leaders(links, seed=len(passes)))
-        links = materialize(_contract(links, leaders))
+        links = materialize(_links_between_leaders(links, leaders))
         passes.append(leaders)
     components = _finish(links)
     for leaders in reversed(passes):
@@ -48,7 +48,7 @@ def _leaders(links: DataFrame, seed: int) -> DataFrame:
     )
 
 
-def _contract(links: DataFrame, leaders: DataFrame) -> DataFrame:
+def _links_between_leaders(links: DataFrame, leaders: DataFrame) -> DataFrame:
     """The links between leaders. Both inputs are stored, so adaptive execution can split hubs."""
     for end in ("a", "b"):
         moved = links.join(leaders.withColumnRenamed("node", end), end)

@@ -69,7 +69,7 @@ def facet_options(jobs: DataFrame) -> DataFrame:
 
 
 def last_updated(jobs: DataFrame) -> DataFrame:
-    """The day of the latest listing as text, or 'N/A' if the rows do not say when they were seen."""
+    """The day of the latest listing as text, or 'N/A' if there is no `scraped_at` column."""
     if "scraped_at" not in jobs.columns:
         return literal_table(jobs.sparkSession, [("N/A",)], struct_of(last_updated=TEXT))
     return jobs.agg(day_of(F.max("scraped_at")).cast("string").alias("last_updated"))
@@ -157,6 +157,12 @@ def skill_counts(jobs: DataFrame, facets: Facets = EVERYTHING, limit: int = 15)
     )
 
 
+def intern_skill_counts(jobs: DataFrame, facets: Facets = EVERYTHING, limit: int = 15) -> DataFrame:
+    """The 'intern' chart of `skill_counts` alone, for which only internships are read."""
+    charts = skill_counts(jobs.where(is_internship()), facets, limit)
+    return charts.where(F.col("audience") == "intern").drop("audience")
+
+
 def with_city(jobs: DataFrame) -> DataFrame:
     """Add the `city` under which each location is shown."""
     return jobs.withColumn("city", extract_city("location"))

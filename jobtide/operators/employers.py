@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from jobtide.functions.dates import month_start
 from jobtide.functions.labels import is_internship
 from jobtide.operators.components import connected_components
-from jobtide.operators.reports import internship_targets
+from jobtide.operators.reports import internship_targets, top_companies
 from jobtide.operators.scaling import broadcast_if_small, with_group_totals
 from jobtide.operators.skills import skill_tally
+from jobtide.operators.summaries import tally
 from jobtide.sources.scratch import materialize
 
 # Legal forms that may or may not be written after a company's name.
@@ -57,29 +58,31 @@ def similar_employers(jobs: DataFrame, limit: int = 10, min_listings: int = 5) -
     Similarity is the cosine of the skill counts. Only the shortlist is compared with all
     companies, so the work grows in step with their number.
     """
+    # Sums of whole numbers are exact in doubles, so ties do not depend on the order of rows.
     count = F.col("listings").cast("double")
-    length = F.sqrt(F.sum(count * count).over(Window.partitionBy("company")))
-    weights = materialize(
+    squares = F.sum(count * count).over(Window.partitionBy("company"))
+    profiles = materialize(
         skill_profiles(jobs, min_listings).select(
-            "company", "skill", (count / length).alias("weight")
+            "company", squares.alias("squares"), "skill", count.alias("count")
         )
     )
     shortlisted = F.broadcast(internship_targets(jobs).select("company"))
-    targets = weights.join(shortlisted, "company", "left_semi")
+    targets = profiles.join(shortlisted, "company", "left_semi")
     # Companies without a common skill tie at zero, so only the first few by name can be listed.
-    # An empty skill of no weight lets the join find them.
-    first_by_name = weights.select("company").distinct().orderBy("company").limit(limit + 1)
-    candidates = _with_empty_skill(weights, first_by_name).withColumnsRenamed(
-        {"company": "similar_company", "weight": "other_weight"}
+    # An empty skill that counts for nothing lets the join find them.
+    targets = broadcast_if_small(targets.union(_empty_skills(targets)))
+    first_by_name = _empty_skills(profiles).orderBy("company").limit(limit + 1)
+    others = profiles.union(first_by_name).toDF(
+        "similar_company", "its_squares", "skill", "its_count"
     )
-    targets = broadcast_if_small(_with_empty_skill(targets, targets.select("company").distinct()))
 
+    cosine = F.expr("sum(count * its_count) / sqrt(max(squares * its_squares))")
     ranking = Window.partitionBy("company").orderBy(F.desc("similarity"), "similar_company")
     return (
-        candidates.join(targets, "skill")
+        others.join(targets, "skill")
         .where(F.col("company") != F.col("similar_company"))
         .groupBy("company", "similar_company")
-        .agg(F.round(F.sum(F.col("weight") * F.col("other_weight")), 6).alias("similarity"))
+        .agg(F.round(cosine, 6).alias("similarity"))
         .withColumn("position", F.row_number().over(ranking))
         .where(F.col("position") <= limit)
         .select("company", "similar_company", "position", "similarity")
@@ -123,8 +126,15 @@ def employer_name_clusters(jobs: DataFrame) -> DataFrame:
     )
 
 
-def _with_empty_skill(weights: DataFrame, companies: DataFrame) -> DataFrame:
-    return weights.unionByName(companies.withColumns({"skill": F.lit(""), "weight": F.lit(0.0)}))
+def merged_top_companies(jobs: DataFrame, limit: int = 20) -> DataFrame:
+    """`top_companies`, with all spellings of an employer counted under its most used one."""
+    canonical = employer_name_clusters(jobs).select("company", "canonical_company")
+    roles = tally(jobs, "company", "job_type").join(canonical, "company", "left")
+    return top_companies(roles.withColumn("company", F.col("canonical_company")), limit)
+
+
+def _empty_skills(profiles: DataFrame) -> DataFrame:
+    return profiles.withColumns({"skill": F.lit(""), "count": F.lit(0.0)}).distinct()
 
 
 def _one_edit_links(forms: DataFrame) -> DataFrame:

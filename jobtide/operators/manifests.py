@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from string import Formatter
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobtide.functions.urls import url_quote
@@ -14,11 +14,18 @@ from jobtide.operators.extraction import (
     is_http_error,
     scan_pages,
 )
-from jobtide.sources.sites import DEFAULT_LOCATION, SITES, Site
+from jobtide.schemas import SEARCH_TERMS
+from jobtide.sources.sites import DEFAULT_LOCATION, DEFAULT_TERMS, SITES, Site
+from jobtide.sources.tables import literal_table
 
 PAGES_PER_SEARCH = 3
 
 
+def search_terms(spark: SparkSession, texts: Sequence[str] = DEFAULT_TERMS) -> DataFrame:
+    """A table of searches, numbered in the given order."""
+    return literal_table(spark, enumerate(texts), SEARCH_TERMS)
+
+
 def request_manifest(
     terms: DataFrame,
     depth: int = PAGES_PER_SEARCH,
@@ -53,7 +60,7 @@ def refetch_manifest(
         .when(ends_sequence(), "last")
         .otherwise("fetched")
     )
-    is_expected = F.col("page_no") <= depth
+    is_expected = (F.col("page_no") <= depth) & F.col("source").isin([site.name for site in sites])
     # A search that landed only deeper pages has still begun, but those need no scanning.
     relevant = pages.withColumn("html", F.when(is_expected, F.col("html")))
     landed = F.when(is_expected, F.struct("source", "page_no", outcome.alias("outcome")))

@@ -73,7 +73,6 @@ def extract_dictionary_skills(
     return (
         texts.select(*LISTING_KEY, F.explode(candidates).alias("phrase"))
         .join(spellings, "phrase")
-        .repartition(*LISTING_KEY)
         .groupBy(*LISTING_KEY, "skill")
         .agg(F.count_distinct("phrase").alias("phrases_found"))
     )

@@ -5,9 +5,13 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from jobtide.functions.dates import day_of
 from jobtide.functions.measures import total
 from jobtide.functions.pay import states_salary, yearly_pay
+from jobtide.functions.skills import has_skills, skill_set
 from jobtide.functions.text import any_of
+from jobtide.operators.scaling import hash_first
+from jobtide.operators.vacancies import VACANCY_KEY, dated_sightings
 
 QUARTILES = {"pay_p25": 0.25, "pay_median": 0.5, "pay_p75": 0.75}
 
@@ -32,6 +36,59 @@ def salary_benchmarks(jobs: DataFrame) -> DataFrame:
     )
 
 
+def skill_pay_premium(jobs: DataFrame) -> DataFrame:
+    """What listings with each skill pay, against the average of listings in the same roles.
+
+    Comparing within job type and seniority keeps a skill from looking valuable only because senior
+    listings name it. Listings count if they have both a yearly pay and a skill.
+    """
+    role = ("job_type", "seniority")
+    lists = (
+        jobs.where(states_salary() & has_skills("skills_mentioned"))
+        .withColumn("pay", yearly_pay())
+        .groupBy(*role, "skills_mentioned")
+        .agg(F.count("pay").alias("listings"), F.sum("pay").alias("pay"))
+        .where(F.col("listings") > 0)
+    )
+    # A null skill, which every list is given, carries the totals of its role.
+    with_totals = F.explode(F.array_prepend(skill_set("skills_mentioned"), F.lit(None)))
+    role_mean = F.max(F.when(F.isnull("skill"), F.col("pay") / F.col("listings")))
+    return (
+        lists.withColumn("skill", with_totals)
+        .groupBy(*role, "skill")
+        .agg(F.sum("listings").alias("listings"), F.sum("pay").alias("pay"))
+        .withColumn("expected", F.col("listings") * role_mean.over(Window.partitionBy(*role)))
+        .where(F.isnotnull("skill"))
+        .groupBy("skill")
+        .agg(
+            F.sum("listings").alias("listings"),
+            (F.sum("pay") / F.sum("listings")).alias("mean_pay"),
+            (F.sum("pay") / F.sum("expected") - 1).alias("premium"),
+        )
+    )
+
+
+def pay_changes(jobs: DataFrame) -> DataFrame:
+    """The vacancies whose latest advertised yearly pay differs from their first."""
+    offer = F.when(F.isnotnull("pay"), F.struct("scraped_at", "id", "pay"))
+    return (
+        dated_sightings(jobs)
+        .where(states_salary())
+        .withColumn("pay", yearly_pay())
+        .groupBy(*hash_first(VACANCY_KEY))
+        .agg(F.min(offer).alias("first"), F.max(offer).alias("last"))
+        .where(F.col("first.pay") != F.col("last.pay"))
+        .select(
+            *VACANCY_KEY,
+            day_of("first.scraped_at").alias("first_day"),
+            F.col("first.pay").alias("first_pay"),
+            day_of("last.scraped_at").alias("last_day"),
+            F.col("last.pay").alias("last_pay"),
+            (F.col("last.pay") / F.col("first.pay") - 1).alias("change"),
+        )
+    )
+
+
 def pay_quantiles(counted: DataFrame, group: str, quantiles: Mapping[str, float]) -> DataFrame:
     """Exact, linearly interpolated quantiles per group, from rows of `pay` and its `count`.
 
@@ -53,7 +110,8 @@ def pay_quantiles(counted: DataFrame, group: str, quantiles: Mapping[str, float]
         )
         return lower + (upper - lower) * (exact - F.floor(exact))
 
-    banded = counted.select(group, "pay", "count", F.floor(F.col("pay") / _BAND_WIDTH).alias("band"))
+    band = F.floor(F.col("pay") / _BAND_WIDTH)
+    banded = counted.select(group, "pay", "count", band.alias("band"))
     of_group = Window.partitionBy(group)
     wanted = [nearest(position(q)) for q in quantiles.values() for nearest in (F.floor, F.ceil)]
     bands = (

@@ -8,7 +8,7 @@ from jobtide.functions.labels import location_bucket
 from jobtide.functions.measures import total
 from jobtide.functions.pay import states_salary, yearly_pay
 
-# 2^15 registers take 16 KB and give a standard error of 0.6%.
+# 2^15 registers take 32 KB and give a standard error of 0.6%.
 HLL_BITS = 15
 # The count of a tracked title is off by less than 0.05% of all titles.
 TRACKED_TITLES = 6_000

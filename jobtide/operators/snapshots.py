@@ -10,7 +10,7 @@ from jobtide.sources.csv_files import NEVER_NULL, SNAPSHOT_SUFFIX, snapshot_name
 
 RESTORED, BAD_TIME, MALFORMED = "restored", "bad_time", "malformed"
 
-_HEADER = ",".join(LISTING.names)
+_HEADER = "^" + ",".join(f'(?:{name}|"{name}")' for name in LISTING.names) + r"\z"
 # Spark's CSV parser repairs broken quoting without a word, so records are held to the grammar.
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^,"\r\n]*+)'
 _RECORD = rf"^(?:{_FIELD},){{{len(LISTING) - 1}}}+{_FIELD}\z"
@@ -31,7 +31,7 @@ def check_records(lines: DataFrame) -> DataFrame:
     Headers and empty records are skipped. A record is malformed if its quoting is broken or it has
     the wrong number of fields, and then has no values. One with a bad time lacks only that.
     """
-    records = _finished(lines).where(~F.col("csv_text").isin("", _HEADER))
+    records = _finished(lines).where((F.col("csv_text") != "") & ~matches("csv_text", _HEADER))
     terminated = F.concat("csv_text", F.lit(","))
     fields = F.regexp_extract_all(terminated, F.lit(f"({_FIELD}),"), 1)
     texts = records.withColumn("fields", F.when(matches("csv_text", _RECORD), fields)).withColumns(

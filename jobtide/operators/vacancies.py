@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobtide.functions.dates import day_of, posted_date, week_start
+from jobtide.functions.labels import classify_job_type
 from jobtide.functions.measures import total
 from jobtide.functions.urls import advert_address
 from jobtide.operators.components import connected_components
@@ -105,6 +106,52 @@ def vacancy_spells(jobs: DataFrame, max_gap_days: int = MAX_GAP_DAYS) -> DataFra
     )
 
 
+def vacancy_survival(jobs: DataFrame, max_gap_days: int = MAX_GAP_DAYS) -> DataFrame:
+    """How long there is to apply: the share of spells that outlast each week, per job type.
+
+    This is the Kaplan-Meier estimate, so spells that are still open count for as long as they have
+    been watched, without being taken for closed.
+    """
+    weeks = (
+        vacancy_spells(jobs, max_gap_days)
+        .groupBy(
+            classify_job_type("title").alias("job_type"),
+            F.ceil(F.col("days_open") / 7).alias("week"),
+        )
+        .agg(F.count("*").alias("spells"), F.count_if(~F.col("still_open")).alias("closed"))
+    )
+    of_type = Window.partitionBy("job_type")
+    surviving = F.product(1 - F.col("closed") / F.col("at_risk")).over(of_type.orderBy("week"))
+    return weeks.withColumn(
+        "at_risk", F.sum("spells").over(of_type.orderBy(F.desc("week")))
+    ).select("job_type", "week", "at_risk", "closed", surviving.alias("open_share"))
+
+
+def source_lead(jobs: DataFrame) -> DataFrame:
+    """Which source to watch: how many vacancies each has alone, and how soon it has shared ones.
+
+    `shown_first` counts the shared vacancies that no other source showed on an earlier day.
+    """
+    firsts = (
+        dated_sightings(jobs)
+        .where(F.isnotnull("source"))
+        .groupBy(*VACANCY_KEY, "source")
+        .agg(day_of(F.min("scraped_at")).alias("day"))
+    )
+    sources = Window.partitionBy(*hash_first(VACANCY_KEY))
+    lag = F.when(F.count("*").over(sources) > 1, F.datediff("day", F.min("day").over(sources)))
+    return (
+        firsts.withColumn("lag", lag)
+        .groupBy("source")
+        .agg(
+            F.count_if(F.isnull("lag")).alias("exclusive"),
+            F.count("lag").alias("shared"),
+            F.count_if(F.col("lag") == 0).alias("shown_first"),
+            F.avg("lag").alias("mean_lag_days"),
+        )
+    )
+
+
 def vacancy_churn(jobs: DataFrame) -> DataFrame:
     """Per week, the vacancies that opened, continued, returned and closed.
 

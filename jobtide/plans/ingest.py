@@ -75,13 +75,11 @@ def ingest_pages(
     from_pages = history.read(runs_of(pages)).where(F.isnotnull("card_pos"))
     snapshots = complete_snapshots(from_pages, snapshot_dir, rewrite=added)
     report = IngestReport(added, snapshots, **totals, clean_rows=history.count(added))
-    log.info("Collected %d raw listings and saved %d clean ones", report.listings, report.clean_rows)
+    log.info("Found %d raw listings and saved %d clean ones", report.listings, report.clean_rows)
     return report
 
 
-def append_jobs(
-    raw: DataFrame, history_path: str, labelling: Labelling = DEFAULT_LABELLING
-) -> int:
+def append_jobs(raw: DataFrame, history_path: str, labelling: Labelling = DEFAULT_LABELLING) -> int:
     """Clean and store the runs of a raw feed that are not stored yet; return the rows saved.
 
     Ids go on from the greatest stored one, by run and then in collection order.

@@ -19,7 +19,9 @@ class NoDataError(RuntimeError):
     """There is neither a history with rows nor a snapshot to fall back on."""
 
 
-def publish_reports(spark: SparkSession, history_path: str, output_dir: str) -> dict[str, DataFrame]:
+def publish_reports(
+    spark: SparkSession, history_path: str, output_dir: str
+) -> dict[str, DataFrame]:
     """Store each of the seventeen reports in a folder of its name; return them as read back.
 
     Fifteen of them come from three shared summaries, each of which takes one pass to make.
@@ -48,7 +50,7 @@ def refresh_dashboard(
     """
     jobs = load_jobs(spark, history_path, snapshot_dir)
     if jobs.isEmpty():
-        raise NoDataError(f"No listings in {history_path} or in a snapshot; ingest some pages first")
+        raise NoDataError(f"No listings in {history_path} or a snapshot; ingest some pages first")
     datasets = {
         "facet_options": dashboard.facet_options(jobs),
         "last_updated": dashboard.last_updated(jobs),

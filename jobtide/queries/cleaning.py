@@ -13,17 +13,33 @@ def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "raw_listings")
 
 
+DEDUP_LISTINGS_SQL = f"""
+SELECT DISTINCT ON (run_id, title, company) * FROM {sql.TITLED} ORDER BY ingest_seq
+"""
+
+
+def dedup_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows that cleaning keeps, before their text is tidied."""
+    return cleaning.distinct_adverts(_raw(spark, data_dir))
+
+
+_TIDIED = f"""* REPLACE (
+    {sql.tidy_name("title")} AS title,
+    {sql.tidy_name("company")} AS company,
+    {sql.stripped("ifnull(location, 'Ireland')")} AS location
+)"""
+NORMALIZE_LISTINGS_SQL = f"SELECT {_TIDIED} FROM raw_listings"
+
+
+def normalize_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every raw row with its title, company and location tidied."""
+    return cleaning.normalize_location(cleaning.normalize_names(_raw(spark, data_dir)))
+
+
 CLEAN_LISTINGS_SQL = f"""
 SELECT *, {sql.JOB_TYPE} AS job_type, {sql.SENIORITY} AS seniority,
     {sql.SKILLS_MENTIONED} AS skills_mentioned, {sql.SALARY_CLEAN} AS salary_clean
-FROM (
-    SELECT * REPLACE (
-        {sql.tidy_name("title")} AS title,
-        {sql.tidy_name("company")} AS company,
-        {sql.stripped("ifnull(location, 'Ireland')")} AS location
-    )
-    FROM (SELECT DISTINCT ON (run_id, title, company) * FROM {sql.TITLED} ORDER BY ingest_seq)
-)
+FROM (SELECT {_TIDIED} FROM ({DEDUP_LISTINGS_SQL}))
 """
 
 

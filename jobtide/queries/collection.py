@@ -158,3 +158,16 @@ GROUP BY ALL
 def search_yield(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which searches find adverts that no other finds, and which only repeat."""
     return audits.search_yield(read_table(spark, data_dir, "raw_listings"))
+
+
+STORED_REPEATS_SQL = """
+SELECT run_id, sum(copies)::BIGINT AS stored_rows, stored_rows - count(*) AS repeated_rows,
+    min(copies) AS times_appended
+FROM (SELECT * EXCLUDE id, count(*) AS copies FROM job_history GROUP BY ALL)
+GROUP BY run_id
+"""
+
+
+def stored_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The repeated rows of every stored run, which reveal runs that were appended twice."""
+    return audits.stored_repeats(read_table(spark, data_dir, "job_history"))

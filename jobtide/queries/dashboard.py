@@ -2,11 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from jobtide.functions.labels import JUNIOR
+from jobtide.functions.labels import JUNIOR, extract_city, location_bucket, work_model
 from jobtide.operators import dashboard
 from jobtide.operators.dashboard import EVERYTHING, Facets
 from jobtide.queries import sql_terms as sql
-from jobtide.sources.tables import read_jobs, spread
+from jobtide.sources.tables import read_jobs
 
 JUNIOR_ROLES = Facets(seniority=JUNIOR)
 SAVED_SEARCH = "power ?bi|^senior.*engineer|SONRAÍ|galway"
@@ -33,6 +33,14 @@ def facet_options(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.facet_options(read_jobs(spark, data_dir))
 
 
+LAST_UPDATED_SQL = "SELECT strftime(max(scraped_at), '%Y-%m-%d') AS last_updated FROM job_history"
+
+
+def last_updated(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The date of the latest data."""
+    return dashboard.last_updated(read_jobs(spark, data_dir))
+
+
 KPIS_SQL = f"""
 SELECT {_KPIS}, strftime(max(scraped_at), '%Y-%m-%d') AS last_updated FROM job_history AS jobs
 """
@@ -70,6 +78,38 @@ def facet_counts(spark: SparkSession, data_dir: str, facets: Facets = EVERYTHING
     return dashboard.facet_counts(read_jobs(spark, data_dir), facets)
 
 
+def _counts_of(facet: str, name: str) -> str:
+    return f"""
+        SELECT value AS {facet}, listings AS {name}
+        FROM ({FACET_COUNTS_SQL})
+        WHERE facet = '{facet}'
+    """
+
+
+JOB_TYPE_COUNTS_SQL = _counts_of("job_type", "count")
+
+
+def job_type_counts(spark: SparkSession, data_dir: str, facets: Facets = EVERYTHING) -> DataFrame:
+    """The chart of listings per job type."""
+    return dashboard.job_type_counts(read_jobs(spark, data_dir), facets)
+
+
+SENIORITY_COUNTS_SQL = _counts_of("seniority", "count")
+
+
+def seniority_counts(spark: SparkSession, data_dir: str, facets: Facets = EVERYTHING) -> DataFrame:
+    """The chart of listings per seniority level."""
+    return dashboard.seniority_counts(read_jobs(spark, data_dir), facets)
+
+
+SOURCE_COUNTS_SQL = _counts_of("source", "listings")
+
+
+def source_counts(spark: SparkSession, data_dir: str, facets: Facets = EVERYTHING) -> DataFrame:
+    """The chart of listings per source."""
+    return dashboard.source_counts(read_jobs(spark, data_dir), facets)
+
+
 def company_counts_where(condition: str) -> str:
     """SQL for the companies with the most listings that meet a condition."""
     return f"""
@@ -107,6 +147,18 @@ def skill_counts(spark: SparkSession, data_dir: str, facets: Facets = EVERYTHING
     return dashboard.skill_counts(read_jobs(spark, data_dir), facets)
 
 
+INTERN_SKILL_COUNTS_SQL = f"""
+SELECT skill, mentions FROM ({SKILL_COUNTS_SQL}) WHERE audience = 'intern'
+"""
+
+
+def intern_skill_counts(
+    spark: SparkSession, data_dir: str, facets: Facets = EVERYTHING
+) -> DataFrame:
+    """The chart of the top fifteen skills for internships."""
+    return dashboard.intern_skill_counts(read_jobs(spark, data_dir), facets)
+
+
 CITY_COUNTS_SQL = f"""
 SELECT {sql.DASHBOARD_CITY} AS city, count(*) AS listings FROM job_history GROUP BY ALL
 """
@@ -117,6 +169,38 @@ def city_counts(spark: SparkSession, data_dir: str, facets: Facets = EVERYTHING)
     return dashboard.city_counts(read_jobs(spark, data_dir), facets)
 
 
+CLASSIFY_PLACES_SQL = f"""
+SELECT id, location, {sql.DASHBOARD_CITY} AS city, {sql.REPORT_CITY} AS location_bucket,
+    {sql.WORK_MODEL} AS work_model
+FROM job_history
+"""
+
+
+def classify_places(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each listing is counted: its dashboard city, report bucket and work model."""
+    return read_jobs(spark, data_dir).select(
+        "id",
+        "location",
+        extract_city("location").alias("city"),
+        location_bucket("location").alias("location_bucket"),
+        work_model("title", "summary").alias("work_model"),
+    )
+
+
+BROWSE_LISTINGS_SQL = """
+SELECT title AS "Title", company AS "Company", location AS "Location", job_type AS "Job Type",
+    seniority AS "Seniority", salary_clean AS "Salary Clean",
+    skills_mentioned AS "Skills Mentioned", source AS "Source", posted AS "Posted"
+FROM job_history
+WHERE seniority = 'Junior / Entry'
+"""
+
+
+def browse_listings(spark: SparkSession, data_dir: str, facets: Facets = JUNIOR_ROLES) -> DataFrame:
+    """The listing table of a selection, by default of junior roles, under display headers."""
+    return dashboard.display_headers(dashboard.browse(read_jobs(spark, data_dir), facets))
+
+
 _SHOWN = (
     "title, company, location, job_type, seniority, salary_clean, skills_mentioned, source, posted"
 )
@@ -131,4 +215,4 @@ def search_listings(
     spark: SparkSession, data_dir: str, pattern: str = SAVED_SEARCH, facets: Facets = EVERYTHING
 ) -> DataFrame:
     """The listings in which a regular expression matches any displayed column."""
-    return dashboard.search_listings(spread(read_jobs(spark, data_dir), "id"), pattern, facets)
+    return dashboard.search_listings(read_jobs(spark, data_dir), pattern, facets)

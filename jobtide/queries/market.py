@@ -205,3 +205,36 @@ GROUP BY ALL
 def salary_benchmarks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Salary disclosure and the quartiles of yearly pay for every role."""
     return pay.salary_benchmarks(read_jobs(spark, data_dir))
+
+
+SKILL_PAY_PREMIUM_SQL = f"""
+SELECT skill, count(*) AS listings, avg(pay) AS mean_pay, sum(pay) / sum(role_mean) - 1 AS premium
+FROM (
+    SELECT unnest(skills) AS skill, pay,
+        avg(pay) OVER (PARTITION BY job_type, seniority) AS role_mean
+    FROM {sql.WITH_SKILLS} JOIN (SELECT id, pay FROM {sql.WITH_PAY} WHERE pay NOTNULL) USING (id)
+)
+GROUP BY skill
+"""
+
+
+def skill_pay_premium(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much more or less listings pay when they ask for each skill, role for role."""
+    return pay.skill_pay_premium(read_jobs(spark, data_dir))
+
+
+PAY_CHANGES_SQL = f"""
+SELECT title, company,
+    min(scraped_at)::DATE AS first_day, first(pay ORDER BY scraped_at, id) AS first_pay,
+    max(scraped_at)::DATE AS last_day, last(pay ORDER BY scraped_at, id) AS last_pay,
+    last_pay / first_pay - 1 AS change
+FROM {sql.WITH_PAY} SEMI JOIN {sql.SIGHTINGS} USING (id)
+WHERE pay NOTNULL
+GROUP BY title, company
+HAVING first_pay <> last_pay
+"""
+
+
+def pay_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The vacancies that have been advertised at a different pay since they first appeared."""
+    return pay.pay_changes(read_jobs(spark, data_dir))

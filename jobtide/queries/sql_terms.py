@@ -21,7 +21,7 @@ def tidy_name(text: str) -> str:
 
 
 def fenced(text: str) -> str:
-    """The text in lower case with a capital X at every word edge, so `contains` finds whole words."""
+    """The lower-cased text with an X at every word edge, so that `contains` finds whole words."""
     return rf"'X' || regexp_replace(lower({text}), '{_BOUNDARY}', 'X\0X', 'g') || 'X'"
 
 

@@ -44,6 +44,53 @@ def vacancy_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     return vacancies.vacancy_spells(read_jobs(spark, data_dir))
 
 
+VACANCY_SURVIVAL_SQL = f"""
+WITH spells AS (
+    SELECT {sql.JOB_TYPE} AS job_type, (days_open + 6) // 7 AS weeks, still_open
+    FROM ({VACANCY_SPELLS_SQL})
+), steps AS (
+    SELECT job_type, week, count(*) AS at_risk,
+        count(*) FILTER (weeks = week AND NOT still_open) AS closed
+    FROM (SELECT DISTINCT job_type, weeks AS week FROM spells) JOIN spells USING (job_type)
+    WHERE weeks >= week
+    GROUP BY ALL
+)
+SELECT *, product(1 - closed / at_risk) OVER (PARTITION BY job_type ORDER BY week) AS open_share
+FROM steps
+"""
+
+
+def vacancy_survival(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of each job type's adverts that is still up after each week."""
+    return vacancies.vacancy_survival(read_jobs(spark, data_dir))
+
+
+SOURCE_LEAD_SQL = f"""
+WITH firsts AS (
+    SELECT title, company, source, min(scraped_at::DATE) AS day
+    FROM {sql.SIGHTINGS}
+    WHERE source NOTNULL
+    GROUP BY ALL
+), compared AS (
+    SELECT source, day, (
+        SELECT min(day) FROM firsts AS other
+        WHERE title = firsts.title AND company = firsts.company AND source <> firsts.source
+    ) AS elsewhere
+    FROM firsts
+)
+SELECT source, count(*) - count(elsewhere) AS exclusive, count(elsewhere) AS shared,
+    count(*) FILTER (day <= elsewhere) AS shown_first,
+    avg(greatest(day - elsewhere, 0)) FILTER (elsewhere NOTNULL) AS mean_lag_days
+FROM compared
+GROUP BY source
+"""
+
+
+def source_lead(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which sources have vacancies to themselves, and which show shared ones first."""
+    return vacancies.source_lead(read_jobs(spark, data_dir))
+
+
 VACANCY_CHURN_SQL = f"""
 WITH seen AS (
     SELECT DISTINCT (title, company) AS vacancy, {sql.WEEK_START} AS week_start,
@@ -99,6 +146,11 @@ def employer_name_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return employers.employer_name_clusters(read_jobs(spark, data_dir))
 
 
+def merged_top_companies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty employers with the most listings, once their spellings are merged."""
+    return employers.merged_top_companies(read_jobs(spark, data_dir))
+
+
 INTERN_HIRING_STREAKS_SQL = f"""
 WITH RECURSIVE active AS (
     SELECT DISTINCT company, date_trunc('month', scraped_at)::DATE AS month
@@ -133,7 +185,7 @@ WITH mentioned AS (
     HAVING count(*) >= 5
 ), profiles AS MATERIALIZED (
     SELECT company,
-        [len([mention FOR mention IN mentions IF mention = skill]) FOR skill IN vocabulary] AS counts
+        [len([1 FOR mention IN mentions IF mention = skill]) FOR skill IN vocabulary] AS counts
     FROM mentioned
 ), scored AS (
     SELECT target.company, other.company AS similar_company,

@@ -1,6 +1,7 @@
 """A folder in which Parquet files land, read as a stream."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,11 +14,14 @@ class Feed:
     """A landing folder, and the folder in which one job saves how far it has read.
 
     `files_per_batch` bounds the work that a failure can undo; by default there is no bound.
+    `state_partitions` is the number of tasks that share a job's state, by default the session's
+    shuffle partitions. Spark fixes it when the job first starts.
     """
 
     landing_dir: str
     checkpoint_dir: str
     files_per_batch: int | None = None
+    state_partitions: int | None = None
 
     def read(self, spark: SparkSession, schema: StructType) -> DataFrame:
         """The rows of all files in the landing folder and below, as a stream."""
@@ -33,12 +37,25 @@ class Feed:
 
         A batch that was interrupted is passed again, so storing it twice must do no harm.
         """
-        query = (
+        writer = (
             stream.writeStream.outputMode(output_mode)
             .option("checkpointLocation", self.checkpoint_dir)
             .trigger(availableNow=True)
             .foreachBatch(lambda batch, _: store(batch))
-            .start()
         )
+        with _shuffle_partitions(stream.sparkSession, self.state_partitions):
+            query = writer.start()
         query.awaitTermination()
         return query
+
+
+@contextmanager
+def _shuffle_partitions(spark: SparkSession, partitions: int | None) -> Iterator[None]:
+    """A stream copies the session's settings as it starts, so they need to hold only that long."""
+    setting = "spark.sql.shuffle.partitions"
+    usual = spark.conf.get(setting)
+    spark.conf.set(setting, partitions or usual)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, usual)

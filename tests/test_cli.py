@@ -28,6 +28,8 @@ def test_from_landed_pages_to_answers(spark, tmp_path, jobtide):
         raw_listings=[raw_row(1, "engineer", run_id=2, source="Network")],
         scrape_runs=[{"run_id": 2, "started_at": MONDAY, "finished_at": MONDAY.replace(hour=9)}],
     )
+    assert jobtide("manifest").count("https://") == 36
+    assert jobtide("manifest --pages ~/listing_pages.parquet --depth 2").count("missing") == 3
     landed = "--pages ~/listing_pages.parquet --history ~/h --snapshots ~/s"
     assert "clean_rows=2" in jobtide(f"ingest {landed}")
     jobtide("append --raw ~/raw_listings.parquet --history ~/h")

@@ -12,7 +12,8 @@ from jobtide.operators import employers
 from jobtide.operators.components import connected_components
 from jobtide.operators.vacancies import vacancy_clusters
 from jobtide.queries import vacancies as queries
-from tests.support import assert_rows, jobs_of, read_rows, tuples
+from jobtide.queries.reports import TOP_COMPANIES_SQL
+from tests.support import assert_rows, jobs_of, read_rows, run_sql, tuples, write_tables
 
 
 def components_of(nodes, links):
@@ -96,6 +97,15 @@ def test_employer_name_clusters(spark, data_dir):
     assert_rows(queries.employer_name_clusters(spark, data_dir), expected)
 
 
+def test_merged_ranking_is_the_ranking_of_a_renamed_history(spark, data_dir, tmp_path):
+    clusters = queries.employer_name_clusters(spark, data_dir)
+    canonical = dict(tuples(clusters, "company", "canonical_company"))
+    rows = read_rows(data_dir, "job_history")
+    renamed = [row | {"company": canonical.get(row["company"])} for row in rows]
+    expected = run_sql(write_tables(tmp_path, job_history=renamed), TOP_COMPANIES_SQL)
+    assert_rows(queries.merged_top_companies(spark, data_dir), expected)
+
+
 @pytest.mark.parametrize(
     "one, other, linked",
     [
@@ -111,5 +121,6 @@ def test_employer_name_clusters(spark, data_dir):
     ids=["replaced", "inserted", "short", "swapped", "shifted", "astral", "no suffix", "long"],
 )
 def test_which_names_are_linked(spark, one, other, linked):
-    clusters = employers.employer_name_clusters(jobs_of(spark, {"company": one}, {"company": other}))
+    jobs = jobs_of(spark, {"company": one}, {"company": other})
+    clusters = employers.employer_name_clusters(jobs)
     assert tuples(clusters, "cluster_listings") == [(2 if linked else 1,)] * 2

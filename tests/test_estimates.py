@@ -54,8 +54,8 @@ def test_approx_frequent_titles(spark, data_dir):
 
 
 def test_frequent_titles_among_far_more_than_a_sketch_can_track(spark):
-    title = F.expr("if(id % 500 = 0, '', if(id % 1100 = 1, 'rare', if(id < 1e5, 'hot', string(id))))")
-    jobs = spark.range(300_000, numPartitions=5).select(title.alias("title"))
+    title = "if(id % 500 = 0, '', if(id % 1100 = 1, 'rare', if(id < 1e5, 'hot', string(id))))"
+    jobs = spark.range(300_000, numPartitions=5).select(F.expr(title).alias("title"))
     counts = Counter(jobs.toArrow()["title"].to_pylist())
     assert_frequent_titles(sketches.approx_frequent_titles(jobs), counts)
 
@@ -129,7 +129,8 @@ def test_held_out_rows_do_not_influence_the_models(spark):
     held_out = {"summary": "🚀", "job_type": "B", "salary_clean": "90k"} | LATER
     jobs = jobs_of(spark, learned, held_out)
     assert tuples(predict_job_type(jobs, TRAINING_CUTOFF).rows) == [(2, "B", "A", 1.0)]
-    assert tuples(estimate_salary(jobs, TRAINING_CUTOFF).rows) == [(2, 90_000, pytest.approx(40_000))]
+    estimated = estimate_salary(jobs, TRAINING_CUTOFF).rows
+    assert tuples(estimated) == [(2, 90_000, pytest.approx(40_000))]
 
 
 def test_without_training_rows_the_answers_are_null(spark):

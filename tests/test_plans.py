@@ -188,7 +188,8 @@ def test_any_text_survives_csv_for_us_and_for_other_tools(spark, snapshot_dir):
 
     expected = [(text, text) for text in texts]
     assert tuples(SnapshotFolder(spark, snapshot_dir).read(), "title", "salary_clean") == expected
-    assert tuples(snapshots.load_jobs(spark, None, snapshot_dir), "title", "salary_clean") == expected
+    loaded = snapshots.load_jobs(spark, None, snapshot_dir)
+    assert tuples(loaded, "title", "salary_clean") == expected
     records = []
     for path in data_files(snapshot_dir):
         with path.open(newline="", encoding="utf-8") as file:

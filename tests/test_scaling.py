@@ -79,7 +79,7 @@ def test_input_with_enough_splits_is_not_shuffled(spark):
     ],
     ids=["rules", "dictionary"],
 )
-def test_tables_too_large_to_compile_give_the_same_rows(spark, data_dir, operator, table, statement):
+def test_tables_too_large_to_compile_match_the_same(spark, data_dir, operator, table, statement):
     raw, entries = read_table(spark, data_dir, "raw_listings"), read_table(spark, data_dir, table)
     assert_rows(operator(raw, entries, max_compiled=0), run_sql(data_dir, statement))
 

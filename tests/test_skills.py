@@ -22,7 +22,8 @@ def greedy_order(rows):
     popularity = Counter(skill for needs in wanted for skill in needs)
     learned, reached, steps = set(), 0, []
     while len(learned) < len(popularity):
-        reach = {s: sum(needs <= learned | {s} for needs in wanted) for s in {*popularity} - learned}
+        unlearned = popularity.keys() - learned
+        reach = {s: sum(needs <= learned | {s} for needs in wanted) for s in unlearned}
         skill = min(reach, key=lambda s: (-reach[s], -popularity[s], s))
         learned.add(skill)
         now = reach[skill]
@@ -81,7 +82,8 @@ def test_discovery_finds_phrases_that_are_withheld_from_the_dictionary(spark, sa
     withheld = {"snowflake", "airflow", "kanban", "time series", "c++", "git", "rest apis", "dbt"}
     dictionary = read_table(spark, sample_dir, "skill_terms")
     reduced = dictionary.where(~F.lower("phrase").isin(withheld))
-    proposed = {row.phrase for row in discover_skills(read_jobs(spark, sample_dir), reduced).collect()}
+    jobs = read_jobs(spark, sample_dir)
+    proposed = {row.phrase for row in discover_skills(jobs, reduced).collect()}
     usual = {row.phrase for row in market.discover_skills(spark, sample_dir).collect()}
     assert proposed - usual == withheld
 

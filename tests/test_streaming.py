@@ -42,7 +42,8 @@ class Deliveries:
 
     def deliver(self, *batches):
         for rows in batches:
-            write_parquet(f"{self.feed.landing_dir}/{next(self.numbers)}.parquet", self.schema, rows)
+            path = f"{self.feed.landing_dir}/{next(self.numbers)}.parquet"
+            write_parquet(path, self.schema, rows)
         self.job(self.feed, self.output)
 
     def deliver_and_crash(self, rows):

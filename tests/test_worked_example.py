@@ -1,6 +1,6 @@
 """Ten raw rows, followed by hand through cleaning, the reports and the dashboard."""
 
-from datetime import date, datetime
+from datetime import datetime
 
 import pytest
 
@@ -64,7 +64,7 @@ REPORTS = {
     "work_model_split": [("On-site / Not Specified", 4), ("Remote", 2), ("Hybrid", 1)],
     "salary_disclosure": [("No Salary Listed", 4, 57.1), ("Salary Listed", 3, 42.9)],
     "salary_transparency": [("Acme", 3, 2, 67.0)],
-    "daily_trend": [(date(2024, 12, 23), 3, 3), (date(2025, 1, 2), 3, 6), (date(2025, 1, 13), 1, 7)],
+    "daily_trend": [(DAYS[1].date(), 3, 3), (DAYS[2].date(), 3, 6), (DAYS[3].date(), 1, 7)],
     "weekly_change": [
         (BI, "52", 1, None, None),
         (ANALYST, "00", 2, None, None),
@@ -137,11 +137,10 @@ def test_report(jobs, name):
     assert [tuple(row) for row in reports.REPORTS[name](jobs).collect()] == REPORTS[name]
 
 
-@pytest.mark.parametrize("name", [n for n, r in reports.REPORTS.items() if reports.SHARED_SUMMARY[r]])
-def test_report_from_its_shared_summary(jobs, name):
-    report = reports.REPORTS[name]
+@pytest.mark.parametrize("report", [r for r, shared in reports.SHARED_SUMMARY.items() if shared])
+def test_report_from_its_shared_summary(jobs, report):
     summary = reports.SHARED_SUMMARY[report](jobs)
-    assert [tuple(row) for row in report(summary).collect()] == REPORTS[name]
+    assert [tuple(row) for row in report(summary).collect()] == REPORTS[report.__name__]
 
 
 def test_a_limit_inside_a_tie_keeps_the_lower_name(jobs):
