@@ -20,7 +20,7 @@ from jobtide.schemas import DOUBLE, INT, LONG, TEXT, struct_of
 from jobtide.sources.scratch import materialize
 from jobtide.sources.tables import literal_table
 
-REQUIREMENTS_PER_PASS = 200_000
+REQUIREMENTS_PER_PASS = 50_000
 
 _STEPS = struct_of(step=INT, skill=TEXT, newly_reached=LONG, reached=LONG, reached_share=DOUBLE)
 

@@ -10,7 +10,7 @@ from jobtide.functions.measures import total
 from jobtide.functions.pay import states_salary, yearly_pay
 from jobtide.functions.skills import has_skills, skill_set
 from jobtide.functions.text import any_of
-from jobtide.operators.scaling import hash_first
+from jobtide.operators.scaling import hash_first, with_costly_column
 from jobtide.operators.vacancies import VACANCY_KEY, dated_sightings
 
 QUARTILES = {"pay_p25": 0.25, "pay_median": 0.5, "pay_p75": 0.75}
@@ -21,10 +21,12 @@ _BAND_WIDTH = 250
 
 def salary_benchmarks(jobs: DataFrame) -> DataFrame:
     """Salary disclosure and the exact quartiles of yearly pay, per job type and seniority."""
+    # Equal salary texts are counted first, so that each is read only once.
     texts = (
         jobs.groupBy("job_type", "seniority", "salary_clean")
         .count()
-        .withColumns({"role": F.struct("job_type", "seniority"), "pay": yearly_pay()})
+        .withColumn("role", F.struct("job_type", "seniority"))
+        .transform(with_costly_column, "pay", yearly_pay())
     )
     disclosure = texts.groupBy("role").agg(
         total("count").alias("listings"),

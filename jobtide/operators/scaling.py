@@ -103,6 +103,19 @@ def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(value)))
 
 
+def thin_copies(rows: DataFrame) -> DataFrame:
+    """Drop the copies that lie close together, without a shuffle.
+
+    On a stream `dropDuplicates` has no map-side step, so a much repeated row would swamp one task.
+    """
+
+    def distinct(batches):
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names).aggregate([]).to_batches()
+
+    return rows.mapInArrow(distinct, rows.schema)
+
+
 def top(rows: DataFrame, measure: str, key: str, limit: int) -> DataFrame:
     """The first rows by `measure` descending. Ties go to the lower `key`, null first."""
     return rows.orderBy(F.desc(measure), F.asc_nulls_first(key)).limit(limit)

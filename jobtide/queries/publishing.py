@@ -100,11 +100,11 @@ WHERE job_type = 'Data Analyst' AND source = 'Board' AND seniority = 'Mid-Level'
 
 
 def export_filtered(
-    spark: SparkSession, data_dir: str, facets: Facets = BOARD_ANALYSTS
+    spark: SparkSession, data_dir: str, facets: Facets = BOARD_ANALYSTS, day: date | None = None
 ) -> DataFrame:
-    """Today's CSV export of a selection, with each listing's city."""
+    """The CSV export of a selection, with each listing's city, dated today unless told the day."""
     jobs = read_jobs(spark, data_dir)
-    return publishing.export_filtered(jobs, scratch_path(spark), date.today(), facets)
+    return publishing.export_filtered(jobs, scratch_path(spark), day or date.today(), facets)
 
 
 def weekly_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

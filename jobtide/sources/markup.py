@@ -17,12 +17,15 @@ VOID_ELEMENTS = frozenset(
 )
 
 _IN_TAG = r"""[^>=]*+(?:=\s*+(?:"[^"]*+"|'[^']*+'|)[^>=]*+)*+"""
+_SCRIPT_OR_STYLE = "|".join(
+    rf"{name}(?=[\s/>]){_IN_TAG}(?<!/)>(?:[^<]++|<(?!/{name}\s*>))*+(?:<[^>]*+>)?"
+    for name in ("script", "style")
+)
 # Only real tags are captured. The other forms separate text nodes and are otherwise skipped.
 _MARKUP = re.compile(
     rf"""<(?:
         !--.*?(?:-->|\Z)
-      | (?i:script)(?=[\s/>]){_IN_TAG}(?<!/)>.*?(?:</(?i:script)\s*>|\Z)
-      | (?i:style)(?=[\s/>]){_IN_TAG}(?<!/)>.*?(?:</(?i:style)\s*>|\Z)
+      | (?=[sS])(?i:{_SCRIPT_OR_STYLE})
       | (/?[a-zA-Z]{_IN_TAG})>
       | /?[a-zA-Z].*+    # a tag that the end of the page cuts off
       | [/!?][^>]*+>?    # a declaration

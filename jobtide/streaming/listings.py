@@ -48,7 +48,8 @@ def incremental_ingest(
     """Bring the history up to date with the result pages that have landed, then end.
 
     The journal holds scanned pages, so HTML is read only once. A late page can withdraw or displace
-    listings of its run, whose rows then get new ids; other runs are not touched.
+    listings of its run, whose rows then get new ids; other runs are not touched. A run that
+    is already stored is replaced too, so the feed must bring all of its pages.
     """
     history = History(spark, history_path)
     history.create()

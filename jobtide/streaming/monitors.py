@@ -12,8 +12,9 @@ from jobtide import schemas
 from jobtide.functions.labels import INTERNSHIP, classify_job_type
 from jobtide.operators.audits import fetch_health
 from jobtide.operators.cleaning import drop_untitled, fill_company, normalize_names
+from jobtide.operators.extraction import PAGE_KEY
 from jobtide.operators.reports import daily_trend, internship_targets
-from jobtide.operators.scaling import with_costly_column
+from jobtide.operators.scaling import thin_copies, with_costly_column
 from jobtide.operators.summaries import tally
 from jobtide.operators.vacancies import VACANCY_KEY
 from jobtide.sources.results import VersionedTable
@@ -44,29 +45,35 @@ def stream_fetch_health(spark: SparkSession, feed: Feed, table_path: str) -> Str
 
     The state is the key of every page, to recognise copies, and three counts per source and hour.
     """
-    hours = fetch_health(feed.read(spark, schemas.LISTING_PAGES))
+    fetches = feed.read(spark, schemas.LISTING_PAGES).select(*PAGE_KEY, "status", "fetched_at")
+    hours = fetch_health(thin_copies(fetches))
     return feed.drain(hours, VersionedTable(spark, table_path).write, "complete")
 
 
 def stream_new_internships(jobs: DataFrame, feed: Feed, alerts_path: str) -> StreamingQuery:
     """Keep one alert per internship in a raw feed that the history `jobs` has never seen.
 
-    The alert table is its own state: a vacancy that comes again can only move `first_seen` back.
+    The alert table is its own state. A vacancy that comes again can move `first_seen` back, but
+    keeps its `raised_at`, by which a notifier can tell the alerts that it has not sent yet.
     """
     spark = jobs.sparkSession
     alerts = VersionedTable(spark, alerts_path)
     names_an_internship = classify_job_type("title") == INTERNSHIP
     known = materialize(jobs.where(names_an_internship).select(*VACANCY_KEY).distinct())
 
-    def raise_alerts(raw: DataFrame) -> None:
-        named = normalize_names(fill_company(drop_untitled(raw)))
-        sightings = with_costly_column(named, "title", F.col("title")).where(names_an_internship)
-        internships = _earliest(sightings.withColumnRenamed("scraped_at", "first_seen"))
-        alerts.merge(internships.join(known, list(VACANCY_KEY), "left_anti"), _earliest)
+    def raise_alerts(internships: DataFrame) -> None:
+        found = _earliest(internships.withColumn("raised_at", F.current_timestamp()))
+        alerts.merge(found.join(known, list(VACANCY_KEY), "left_anti"), _earliest)
 
-    landed = feed.read(spark, schemas.RAW_LISTINGS).select(*VACANCY_KEY, "scraped_at")
-    return feed.drain(landed, raise_alerts)
+    named = normalize_names(fill_company(drop_untitled(feed.read(spark, schemas.RAW_LISTINGS))))
+    internships = (
+        with_costly_column(named, "title", F.col("title"))
+        .where(names_an_internship)
+        .select(*VACANCY_KEY, F.col("scraped_at").alias("first_seen"))
+    )
+    return feed.drain(internships, raise_alerts)
 
 
-def _earliest(sightings: DataFrame) -> DataFrame:
-    return sightings.groupBy(*VACANCY_KEY).agg(F.min("first_seen").alias("first_seen"))
+def _earliest(alerts: DataFrame) -> DataFrame:
+    times = (F.min(name).alias(name) for name in ("first_seen", "raised_at"))
+    return alerts.groupBy(*VACANCY_KEY).agg(*times)

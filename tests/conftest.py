@@ -9,6 +9,8 @@ from pyspark.sql import SparkSession
 from tests import awkward_tables
 from tests.support import write_tables
 
+JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -17,6 +19,10 @@ def spark(tmp_path_factory):
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "4g")
+        # These three only cut the fixed cost of the many tiny jobs.
+        .config("spark.driver.extraJavaOptions", JVM_OPTIONS)
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.sql.codegen.cache.maxEntries", "5000")
         .config("spark.sql.shuffle.partitions", "8")
         # A zone with clock changes shows up any accidental conversion of local times.
         .config("spark.sql.session.timeZone", "Europe/Dublin")

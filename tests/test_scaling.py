@@ -62,6 +62,11 @@ def test_only_rows_that_prove_few_enough_are_broadcast(spark, capsys, max_rows,
     assert tuples(rows) == tuples(spark.range(10))
 
 
+def test_copies_are_thinned_where_they_lie(spark):
+    rows = spark.range(3_000, numPartitions=2).selectExpr("if(id % 2 = 0, NULL, 'copy') AS key")
+    assert tuples(scaling.thin_copies(rows)) == [(None,), (None,), ("copy",), ("copy",)]
+
+
 def test_input_with_enough_splits_is_not_shuffled(spark):
     rows = spark.range(1_000, numPartitions=spark.sparkContext.defaultParallelism)
     assert spread(rows, "id") is rows

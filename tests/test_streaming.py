@@ -130,12 +130,15 @@ def test_each_unseen_internship_is_alerted_once(spark, tmp_path):
     history = jobs_of(spark, {"title": "Known Intern", "company": "Acme", "job_type": "Other"})
     job = partial(monitors.stream_new_internships, history)
     stream, earlier = Deliveries(tmp_path, schemas.RAW_LISTINGS, job), MONDAY - timedelta(days=9)
+    alerts = VersionedTable(spark, stream.output)
 
     stream.deliver([raw_row(1, " known INTERN"), raw_row(2, "new intern"), raw_row(3, "analyst")])
-    assert tuples(VersionedTable(spark, stream.output).read()) == [("New Intern", "Acme", MONDAY)]
+    (first,) = alerts.read().collect()
+    assert (first.title, first.first_seen) == ("New Intern", MONDAY)
+
     stream.deliver_and_crash([raw_row(4, "NEW INTERN ", scraped_at=earlier), raw_row(5, None)])
     stream.deliver([raw_row(6, "graduate", None), raw_row(2, "new intern")])
-    assert tuples(VersionedTable(spark, stream.output).read()) == [
-        ("Graduate", "Not Specified", MONDAY),
-        ("New Intern", "Acme", earlier),
-    ]
+    later, again = tuples(alerts.read())
+    assert again == ("New Intern", "Acme", earlier, first.raised_at)
+    assert later[:3] == ("Graduate", "Not Specified", MONDAY)
+    assert later[3] > first.raised_at
