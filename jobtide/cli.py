@@ -1,6 +1,5 @@
 """The command line: one subcommand per job. Spark settings come from `spark-submit` as usual."""
 
-import argparse
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
@@ -15,7 +14,7 @@ from jobtide.operators.dashboard import ALL, FACETS, Facets, display_headers, se
 from jobtide.plans import ingest, maintenance, publishing, snapshots, weekly
 from jobtide.queries import catalog
 from jobtide.sources.csv_files import SnapshotFolder
-from jobtide.sources.history import History, scan_jobs
+from jobtide.sources.history import History, create_jobs_table, scan_jobs
 from jobtide.streaming import listings, monitors
 from jobtide.streaming.feed import Feed
 
@@ -47,7 +46,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("jobtide").setLevel(logging.INFO)
-    spark = SparkSession.builder.appName(f"jobtide {args.command}").getOrCreate()
+    builder = SparkSession.builder.appName(f"jobtide {args.command}")
+    spark = builder.config("spark.ui.enabled", args.spark_ui).getOrCreate()
     try:
         args.run(spark, args)
     except (publishing.NoDataError, schemas.SchemaError) as problem:
@@ -56,7 +56,8 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def build_parser() -> ArgumentParser:
     """The parser for all subcommands; each stores the function that runs it as `run`."""
-    parser = argparse.ArgumentParser(prog="jobtide", description="Job-market analytics on Spark.")
+    parser = ArgumentParser(prog="jobtide", description="Job-market analytics on Spark.")
+    parser.add_argument("--spark-ui", action="store_true", help="serve Spark's web page meanwhile")
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
 
     def command(name: str, run: Callable, *required: str, optional: Sequence[str] = ()):
@@ -92,6 +93,7 @@ def build_parser() -> ArgumentParser:
     command("ingest", _ingest, "pages", "history", "snapshots")
     command("append", _append, "raw", "history")
     command("import", _import, "jobs", "history")
+    command("register", _register, "history").add_argument("table")
     command("snapshot", _snapshot, "history", "runs", "snapshots")
     command("restore", _restore, "snapshots", "history", "quarantine")
     command("relabel", _relabel, "history", "output")
@@ -150,6 +152,11 @@ def _import(spark: SparkSession, args: Namespace) -> None:
     ingest.import_history(spark.read.parquet(args.jobs), args.history)
 
 
+def _register(spark: SparkSession, args: Namespace) -> None:
+    """Enter the history in the catalog under a table name, or bring that entry up to date."""
+    create_jobs_table(spark, args.table, args.history)
+
+
 def _snapshot(spark: SparkSession, args: Namespace) -> None:
     """Save every finished run of the history as a CSV snapshot."""
     runs = spark.read.schema(schemas.SCRAPE_RUNS).parquet(args.runs)

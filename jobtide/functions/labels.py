@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from jobtide.functions.text import ColumnOrName, any_of, matches
+from jobtide.functions.text import ColumnOrName, any_of, contains_any, matches
 
 INTERNSHIP = "Internship / Graduate"
 JUNIOR = "Junior / Entry"
@@ -30,15 +30,16 @@ class KeywordRules:
 
     def label(self, text: ColumnOrName) -> Column:
         """The first label that has a keyword in the text."""
-        choice = F.when(F.isnull(text), self.null_label or self.default)
+        compared = text if self.ascii_case else F.lower(text)
+        choice = F.when(F.isnull(compared), self.null_label or self.default)
         for label, keywords in self.keywords.items():
-            choice = choice.when(any_of(self._holds(text, word) for word in keywords), label)
+            choice = choice.when(self._holds_any(compared, keywords), label)
         return choice.otherwise(self.default)
 
-    def _holds(self, text: ColumnOrName, keyword: str) -> Column:
+    def _holds_any(self, compared: ColumnOrName, keywords: Sequence[str]) -> Column:
         if self.ascii_case:
-            return matches(text, f"(?i){re.escape(keyword)}")
-        return F.contains(F.lower(text), F.lit(keyword.lower()))
+            return any_of(matches(compared, f"(?i){re.escape(keyword)}") for keyword in keywords)
+        return contains_any(compared, [keyword.lower() for keyword in keywords])
 
 
 # The default rules, for data roles in Ireland: title keywords first, then place names.

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from jobtide.functions.text import ColumnOrName, any_of, as_column, strip
+from jobtide.functions.text import ColumnOrName, as_column, contains_any, strip
 
 NOT_SPECIFIED = "Not specified"
 
@@ -21,7 +21,7 @@ _AMOUNT = r"[0-9]+(?:\.[0-9]+)?k?"
 
 def clean_salary(salary: ColumnOrName, markers: Sequence[str] = PAY_MARKERS) -> Column:
     """The stripped text if it looks like pay, else 'Not specified'; never null."""
-    return F.when(_holds_any(F.lower(salary), markers), strip(salary)).otherwise(NOT_SPECIFIED)
+    return F.when(contains_any(F.lower(salary), markers), strip(salary)).otherwise(NOT_SPECIFIED)
 
 
 def states_salary(salary_clean: ColumnOrName = "salary_clean") -> Column:
@@ -45,9 +45,5 @@ def yearly_pay(salary_clean: ColumnOrName = "salary_clean") -> Column:
         lambda number: F.replace(number, F.lit("k"), F.lit("e3")).cast("double"),
     )
     amounts = F.filter(numbers, lambda number: number.between(MIN_YEARLY_PAY, MAX_YEARLY_PAY))
-    is_yearly = states_salary(salary_clean) & ~_holds_any(text, NOT_YEARLY_EUROS)
+    is_yearly = states_salary(salary_clean) & ~contains_any(text, NOT_YEARLY_EUROS)
     return F.when(is_yearly, (F.array_min(amounts) + F.array_max(amounts)) / 2)
-
-
-def _holds_any(text: Column, parts: Sequence[str]) -> Column:
-    return any_of(F.contains(text, F.lit(part)) for part in parts)

@@ -15,7 +15,8 @@ ColumnOrName = Column | str
 WHITE_SPACE = "".join(char for char in map(chr, range(0x3001)) if char.isspace())
 # The same characters, for use inside a class of a Java regular expression.
 SPACE_CHARS = r"\t-\r\x1c-\x20\x85\p{Z}"
-WORD_CHAR = r"[\p{L}\p{N}_]"
+# Java looks behind by whole code points only if the pattern holds one beyond U+FFFF, hence the 𝐀.
+WORD_CHAR = r"[\p{L}\p{N}_𝐀]"
 _CASED = r"[\p{IsLowercase}\p{IsUppercase}\p{IsTitlecase}]"
 _ASCII_TITLE_CASE = r"^(?:[A-Z][a-z]*+(?![A-Z])|[ -@]++)*+\z"
 
@@ -30,6 +31,11 @@ def any_of(conditions: Iterable[Column]) -> Column:
     return reduce(or_, list(conditions) or [F.lit(False)])
 
 
+def contains_any(text: ColumnOrName, parts: Iterable[str]) -> Column:
+    """Whether the text holds at least one of the literal parts."""
+    return any_of(F.contains(text, F.lit(part)) for part in parts)
+
+
 def matches(text: ColumnOrName, pattern: str) -> Column:
     """Whether a Java regular expression matches somewhere in the text."""
     return F.regexp_like(text, F.lit(pattern))
@@ -67,8 +73,9 @@ def whole_phrases(text: ColumnOrName, phrases: Sequence[str]) -> Column:
     phrases = list(dict.fromkeys(phrase.lower() for phrase in phrases if phrase))
     if not phrases:
         return F.array().cast("array<string>")
-    # Most characters are a-z, so testing for that first spares most of the Unicode lookups.
-    pattern = f"[^a-z](?<!{WORD_CHAR})(?=({_longest_of(phrases)})(?!{WORD_CHAR}))"
+    # A match is the one character before a phrase, so phrases can overlap. That character gets a
+    # quick test first, and the full Unicode one only once a phrase is known to follow.
+    pattern = f"[^a-z](?=({_longest_of(phrases)})(?!{WORD_CHAR}))(?<!{WORD_CHAR})"
     found = F.regexp_extract_all(F.concat_ws("", F.lit(" "), F.lower(text)), F.lit(pattern), 1)
     return F.array_intersect(F.lit(phrases), _with_leading_phrases(found, phrases))
 

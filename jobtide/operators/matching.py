@@ -16,8 +16,6 @@ from jobtide.operators.scaling import if_small
 MAX_COMPILED_ROWS = 500
 UNMATCHED_LABEL = "Other"
 
-# A keyword is looked up by this many of its first characters.
-_ANCHOR_LENGTH = 5
 _RULES = "array<struct<rule_id: bigint, rule_set: string, label: string, keyword: string>>"
 
 
@@ -80,14 +78,11 @@ def extract_dictionary_skills(
 
 def _joined_hits(titles: DataFrame, rules: DataFrame) -> DataFrame:
     """Per title that some rule hits, the winning rule of each rule set."""
-    anchored = rules.where("keyword != ''").select(
-        F.substring("keyword", 1, _ANCHOR_LENGTH).alias("anchor"), F.struct("*").alias("rule")
-    )
-    pieces = _pieces("text", anchored, F.length("anchor"), "(?s)(?=(.{%d}))")
+    keywords = rules.where("keyword != ''").select("keyword", F.struct("*").alias("rule"))
+    substrings = _pieces("text", keywords, F.length("keyword"), "(?s)(?=(.{%d}))")
     return (
-        titles.withColumn("anchor", F.explode(pieces))
-        .join(anchored, "anchor")
-        .where(F.contains("text", "rule.keyword"))
+        titles.select(*LISTING_KEY, F.explode(substrings).alias("keyword"))
+        .join(keywords, "keyword")
         .groupBy(*LISTING_KEY, "rule.rule_set")
         .agg(F.min("rule").alias("rule"))
         .groupBy(*LISTING_KEY)

@@ -10,8 +10,9 @@ from jobtide.sources.scratch import materialize
 
 # A group with more than about this many rows is never brought together in one task.
 HOT_GROUP_ROWS = 25_000
-# The most rows that are ever broadcast on purpose.
+# Data whose size depends on the input is broadcast only within both of these limits.
 MAX_BROADCAST_ROWS = 100_000
+MAX_BROADCAST_BYTES = 32 << 20
 
 # `monotonically_increasing_id` counts a partition's rows in this many low bits.
 _ROW_BITS = 33
@@ -20,9 +21,9 @@ _PROBED_ROWS = 100
 
 
 def if_small(rows: DataFrame, max_rows: int) -> pa.Table | None:
-    """All the rows if there are at most `max_rows` of them, else None."""
+    """All the rows if they are at most `max_rows` and small enough to broadcast, else None."""
     head = rows.limit(max_rows + 1).toArrow()
-    return head if head.num_rows <= max_rows else None
+    return head if head.num_rows <= max_rows and head.nbytes <= MAX_BROADCAST_BYTES else None
 
 
 def broadcast_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
@@ -122,7 +123,18 @@ def top(rows: DataFrame, measure: str, key: str, limit: int) -> DataFrame:
 
 
 def _hot_groups(keyed: DataFrame, hot_rows: int) -> DataFrame:
+    """The groups that look hot in a probe of the rows: the largest, as many as may be broadcast."""
     one_in = max(hot_rows // _PROBED_ROWS, 1)
-    probe = keyed.where(F.col("_scatter") % one_in == 0).groupBy("_group").count()
-    large = probe.where(F.col("count") * one_in > hot_rows)
-    return top(large, "count", "_group", MAX_BROADCAST_ROWS).select("_group")
+    bytes_so_far = F.sum(F.octet_length(F.to_json("_group"))).over(
+        Window.orderBy(F.desc("count"), "_group")
+    )
+    return (
+        keyed.where(F.col("_scatter") % one_in == 0)
+        .groupBy("_group")
+        .count()
+        .where(F.col("count") * one_in > hot_rows)
+        .transform(top, "count", "_group", MAX_BROADCAST_ROWS)
+        .withColumn("bytes", bytes_so_far)
+        .where(F.col("bytes") <= MAX_BROADCAST_BYTES)
+        .select("_group")
+    )

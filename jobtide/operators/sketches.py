@@ -15,7 +15,7 @@ TRACKED_TITLES = 6_000
 # Sketches of titles are merged in this many tasks before the last merge.
 MERGE_TASKS = 256
 # A quantile's rank is off by at most one part in this many.
-QUANTILE_ACCURACY = 2_000
+QUANTILE_ACCURACY = 500
 
 _DISTINCT = {"company": "unique_companies", "title": "unique_job_titles"}
 

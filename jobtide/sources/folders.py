@@ -37,6 +37,10 @@ class Folder:
     def _files(self):
         return self._hadoop_path.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
+    def uri(self) -> str:
+        """The absolute location, with its file system."""
+        return self._files.makeQualified(self._hadoop_path).toString()
+
     def exists(self) -> bool:
         """Whether there is anything at this location."""
         return self._files.exists(self._hadoop_path)

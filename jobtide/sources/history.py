@@ -116,6 +116,21 @@ class RunJournal(RunTable):
         return sorted(touched.get["run_ids"])
 
 
+def create_jobs_table(spark: SparkSession, name: str, path: str) -> None:
+    """Enter a history in the catalog, for SQL and BI clients; create both if they are absent.
+
+    The catalog keeps its own list of partitions, so call this again when runs have been added.
+    """
+    history = History(spark, path)
+    history.create()
+    spark.sql(
+        f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({HISTORY.toDDL()}) "
+        "USING parquet PARTITIONED BY (run_id) LOCATION :path",
+        {"name": name, "path": history.folder.uri()},
+    )
+    spark.sql("REPAIR TABLE IDENTIFIER(:name) SYNC PARTITIONS", {"name": name})
+
+
 def scan_jobs(spark: SparkSession, path: str, view: str = "jobs") -> DataFrame:
     """Read a history for analysis, and offer it to `spark.sql` under the name `view`."""
     jobs = schemas.conform(History(spark, path).read(), schemas.JOB_HISTORY)

@@ -25,7 +25,7 @@ SALARIES = [
     *("€400 per day", "1,000,000 or 1,000,001", "\xa060000.50\n"),
 ]
 SUMMARIES = [
-    *(None, "", "", "T-SQL, python; PYTHON", "MySQL, PySpark, excellent", "sql_x ésql sql2"),
+    *(None, "", "", "T-SQL, python; PYTHON", "MySQL, PySpark, excellent", "sql_x é𠀀sql sql2"),
     *("Power BI\nscikit-learn", "C++ and .NET, not ASP.NET", "SQL Server. Fully REMOTE"),
     *('"quoted", hybrid', "windows\r\nline", '"', '""', "# not a comment", " aws "),
 ]

@@ -54,8 +54,8 @@ def test_url_quote_agrees_with_python(spark, values):
 
 @settings(max_examples=25, deadline=None, database=None)
 @given(
-    st.lists(st.text("abÉ_ .+\\", max_size=10), min_size=40, max_size=60),
-    st.lists(st.text("abé .+\\", min_size=1, max_size=3), max_size=25, unique=True),
+    st.lists(st.text("abÉ_ .+\\𠀀🚀", max_size=10), min_size=40, max_size=60),
+    st.lists(st.text("abé .+\\𠀀🚀", min_size=1, max_size=3), max_size=25, unique=True),
 )
 def test_whole_phrases_agrees_with_one_search_per_phrase(spark, values, phrases):
     expected = [
@@ -138,6 +138,7 @@ def test_skills_are_whole_words_in_dictionary_order(spark):
     examples = {
         "Spark, T-SQL, python, SQL": "python, sql, spark",
         "PySpark, MySQL, excellent": "",
+        "𠀀sql aws𠀀 🚀gcp🚀": "gcp",
         "filler " * 20_000 + "dbt": "dbt",
         None: "",
     }

@@ -18,7 +18,7 @@ from jobtide.queries import reports as report_queries
 from jobtide.queries import storage
 from jobtide.sources.csv_files import SnapshotFolder
 from jobtide.sources.folders import Folder
-from jobtide.sources.history import History
+from jobtide.sources.history import History, create_jobs_table
 from jobtide.sources.results import publish
 from jobtide.sources.scratch import scratch_path
 from tests.expected_ingest import ingested
@@ -170,6 +170,17 @@ def test_a_table_without_run_partitions_is_not_appended_to(spark, history):
         ingest.append_jobs(raw_of(spark, raw_row(1, "a", run_id=2)), history)
 
 
+def test_the_catalog_table_follows_the_history(spark, history):
+    create_jobs_table(spark, "all_jobs", history)
+    assert sorted(spark.table("all_jobs").dtypes) == sorted(History(spark, history).read().dtypes)
+    for run_id in (1, 2):
+        ingest.append_jobs(raw_of(spark, raw_row(1, "a", run_id=run_id)), history)
+        create_jobs_table(spark, "all_jobs", history)
+    assert tuples(spark.table("all_jobs"), "id", "run_id") == [(1, 1), (2, 2)]
+    spark.sql("DROP TABLE all_jobs")
+    assert History(spark, history).run_ids() == [1, 2]
+
+
 def test_a_snapshot_replaces_only_its_namesake(spark, snapshot_dir):
     folder = SnapshotFolder(spark, snapshot_dir)
     for name, title in [(SNAPSHOTS[0], "first"), (SNAPSHOTS[1], "other"), (SNAPSHOTS[0], "again")]:
