@@ -3,8 +3,7 @@
 import logging
 from datetime import date
 
-from pyspark.ml import Pipeline
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +12,7 @@ from jobtide.functions.labels import extract_city
 from jobtide.functions.pay import MAX_YEARLY_PAY, MIN_YEARLY_PAY, yearly_pay
 from jobtide.functions.text import words
 from jobtide.models.holdout import Predictions, seen_before
-from jobtide.operators.scaling import with_costly_column
+from jobtide.operators.scaling import commonest, with_costly_column
 from jobtide.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
@@ -45,17 +44,15 @@ def estimate_salary(jobs: DataFrame, cutoff: date) -> Predictions:
     if mean_pay is None:
         return Predictions(unseen.selectExpr("id", "stated_pay", "double(NULL) AS estimated_pay"))
 
-    encoding = CountVectorizer(
-        inputCol="traits", outputCol="features", vocabSize=TRAITS, binary=True
+    encoding = CountVectorizerModel.from_vocabulary(
+        commonest(offers, "traits", TRAITS), inputCol="traits", outputCol="features", binary=True
     )
-    regression = LinearRegression(solver="normal", regParam=RIDGE)
-    model = Pipeline(stages=[encoding, regression]).fit(offers)
+    model = LinearRegression(solver="normal", regParam=RIDGE).fit(encoding.transform(offers))
+    described = encoding.transform(unseen.select("id", "stated_pay", _traits()))
     lowest, highest = F.lit(MIN_YEARLY_PAY), F.lit(MAX_YEARLY_PAY)
     estimate = F.least(F.greatest(F.exp("prediction"), lowest), highest)
     estimated = materialize(
-        model.transform(unseen.select("id", "stated_pay", _traits())).select(
-            "id", "stated_pay", estimate.alias("estimated_pay")
-        )
+        model.transform(described).select("id", "stated_pay", estimate.alias("estimated_pay"))
     )
 
     checked, error, baseline = estimated.agg(

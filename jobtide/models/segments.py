@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobtide.operators.employers import skill_profiles
-from jobtide.operators.scaling import broadcast_if_small, top
+from jobtide.operators.scaling import broadcast_if_small, commonest
 from jobtide.operators.vacancies import UNNAMED_COMPANY
 from jobtide.sources.scratch import materialize
 
@@ -65,9 +65,7 @@ def segment_employers(jobs: DataFrame, segments: int = 6, min_listings: int = 10
 
 
 def _assign(profiles: DataFrame, segments: int) -> DataFrame:
-    used = profiles.select(F.explode(F.map_keys("profile")).alias("skill"))
-    commonest = top(used.groupBy("skill").count(), "count", "skill", CLUSTERING_SKILLS)
-    skills = [row.skill for row in commonest.collect()]
+    skills = commonest(profiles, F.map_keys("profile"), CLUSTERING_SKILLS)
     if not skills:
         return profiles.withColumn("segment", F.lit(0))
     point = F.transform(F.lit(skills), lambda name: F.coalesce(F.col("profile")[name], F.lit(0.0)))

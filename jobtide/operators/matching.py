@@ -79,7 +79,7 @@ def extract_dictionary_skills(
 def _joined_hits(titles: DataFrame, rules: DataFrame) -> DataFrame:
     """Per title that some rule hits, the winning rule of each rule set."""
     keywords = rules.where("keyword != ''").select("keyword", F.struct("*").alias("rule"))
-    substrings = _pieces("text", keywords, F.length("keyword"), "(?s)(?=(.{%d}))")
+    substrings = _pieces("text", keywords, F.length("keyword"), "(.{%d})")
     return (
         titles.select(*LISTING_KEY, F.explode(substrings).alias("keyword"))
         .join(keywords, "keyword")
@@ -93,12 +93,12 @@ def _joined_hits(titles: DataFrame, rules: DataFrame) -> DataFrame:
 def _whole_spans(text: Column, spellings: DataFrame) -> Column:
     """Every stretch of whole words that has as many separators as some spelling."""
     separator = f"[^{WORD_CHAR}]"
-    pattern = f"(?<!{WORD_CHAR})(?=({WORD_CHAR}*+(?:{separator}{WORD_CHAR}*+){{%d}}))"
+    pattern = f"(?<!{WORD_CHAR})({WORD_CHAR}*+(?:{separator}{WORD_CHAR}*+){{%d}})"
     return _pieces(text, spellings, F.regexp_count("phrase", F.lit(separator)), pattern)
 
 
 def _pieces(text: Column | str, table: DataFrame, size: Column, pattern: str) -> Column:
-    """The distinct matches of `pattern` for each `size` that occurs in the table."""
+    """What `pattern` captures from every character on, for each `size` that occurs in the table."""
     sizes = [row[0] for row in table.select(size).distinct().collect()]
-    found = [F.regexp_extract_all(text, F.lit(pattern % size), 1) for size in sizes]
+    found = [F.regexp_extract_all(text, F.lit(f"(?s)(?={pattern % n})."), 1) for n in sizes]
     return F.array_distinct(F.concat(F.array().cast("array<string>"), *found))

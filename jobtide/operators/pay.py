@@ -113,7 +113,7 @@ def pay_quantiles(counted: DataFrame, group: str, quantiles: Mapping[str, float]
         return lower + (upper - lower) * (exact - F.floor(exact))
 
     band = F.floor(F.col("pay") / _BAND_WIDTH)
-    banded = counted.select(group, "pay", "count", band.alias("band"))
+    banded = counted.groupBy(group, band.alias("band"), "pay").agg(F.sum("count").alias("count"))
     of_group = Window.partitionBy(group)
     wanted = [nearest(position(q)) for q in quantiles.values() for nearest in (F.floor, F.ceil)]
     bands = (
@@ -125,7 +125,7 @@ def pay_quantiles(counted: DataFrame, group: str, quantiles: Mapping[str, float]
         .where(any_of(covers("size", index) for index in wanted))
     )
     in_band = Window.partitionBy(group, "band").orderBy("pay")
-    so_far = F.sum("count").over(in_band.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    so_far = F.sum("count").over(in_band)
     return (
         banded.join(bands, [group, "band"])
         .withColumn("before", F.col("before") + so_far - F.col("count"))

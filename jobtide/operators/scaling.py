@@ -122,6 +122,12 @@ def top(rows: DataFrame, measure: str, key: str, limit: int) -> DataFrame:
     return rows.orderBy(F.desc(measure), F.asc_nulls_first(key)).limit(limit)
 
 
+def commonest(rows: DataFrame, array: Column | str, limit: int) -> list:
+    """The `limit` most frequent elements of an array column, whatever the partitioning."""
+    counts = rows.select(F.explode(array).alias("element")).groupBy("element").count()
+    return [row.element for row in top(counts, "count", "element", limit).collect()]
+
+
 def _hot_groups(keyed: DataFrame, hot_rows: int) -> DataFrame:
     """The groups that look hot in a probe of the rows: the largest, as many as may be broadcast."""
     one_in = max(hot_rows // _PROBED_ROWS, 1)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from jobtide.operators.reports import target_scores
 from jobtide.plans.ingest import ingest_pages
 from jobtide.plans.publishing import publish_reports
-from jobtide.sources.history import in_runs
+from jobtide.sources.history import History, in_runs
 
 
 def weekly_refresh(
@@ -20,7 +20,8 @@ def weekly_refresh(
     """
     ingested = ingest_pages(spark, pages_path, history_path, snapshot_dir)
     reports = publish_reports(spark, history_path, output_dir)
-    return shortlist_moves(reports["internship_targets"], spark.table("jobs"), ingested.added_runs)
+    jobs = History(spark, history_path).read()
+    return shortlist_moves(reports["internship_targets"], jobs, ingested.added_runs)
 
 
 def shortlist_moves(

@@ -89,7 +89,7 @@ def build(seed=1):
             for index, (rule_set, word) in enumerate(
                 [("a", word) for word in ("analyst", "ANALYST", "(remote)", ".", "%", "a_", " bi")]
                 + [("b", word) for word in ("SONRAÍ", "🚀", "\\", '"', "\n")]
-                + [("unused", "")]
+                + [("unused", ""), ("unused", "?")]
             )
         ],
         "skill_terms": [

@@ -1,6 +1,7 @@
 """Building small inputs and comparing results."""
 
 from collections import Counter
+from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
 
@@ -84,6 +85,15 @@ def evaluate(spark, expression, values, kind=schemas.TEXT):
     return [row[0] for row in rows.select(expression("value")).collect()]
 
 
+@contextmanager
+def setting(spark, key, value):
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.unset(key)
+
+
 def tuples(result, *columns):
     """The rows of a DataFrame as tuples, sorted with nulls first."""
     rows = (result.select(*columns) if columns else result).collect()

@@ -16,7 +16,7 @@ from jobtide.queries import estimates
 from jobtide.queries import sql_terms as sql
 from jobtide.queries.estimates import TRAINING_CUTOFF
 from jobtide.sources.tables import read_jobs
-from tests.support import assert_rows, jobs_of, read_rows, run_sql, skills_of, tuples
+from tests.support import assert_rows, jobs_of, read_rows, run_sql, setting, skills_of, tuples
 
 LATER = {"scraped_at": datetime(2025, 10, 1)}
 
@@ -111,6 +111,14 @@ def test_salary_model_beats_the_mean(spark, sample_dir):
     assert error <= 0.4 * predictions.baseline
 
 
+def test_salary_estimates_do_not_depend_on_partitioning(spark, sample_dir):
+    jobs = read_jobs(spark, sample_dir)
+    whole = estimate_salary(jobs, TRAINING_CUTOFF)
+    with setting(spark, "spark.sql.adaptive.enabled", False):
+        split = estimate_salary(jobs.repartition(5), TRAINING_CUTOFF)
+    assert split.score == pytest.approx(whole.score)
+
+
 def test_every_unlearned_row_gets_a_plausible_pay(spark, data_dir):
     expected = run_sql(
         data_dir,

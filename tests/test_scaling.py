@@ -10,7 +10,7 @@ from jobtide.operators.reports import REPORTS
 from jobtide.queries import cleaning as cleaning_queries
 from jobtide.queries import collection
 from jobtide.sources.tables import read_jobs, read_table, spread
-from tests.support import assert_rows, run_sql, tuples
+from tests.support import assert_rows, run_sql, setting, tuples
 
 
 def plan_of(result, capsys):
@@ -32,23 +32,17 @@ def test_group_totals_do_not_depend_on_what_counts_as_hot(skewed, hot_rows):
 
 
 def test_a_hot_group_is_spread_over_all_tasks(spark, skewed):
-    spark.conf.set("spark.sql.adaptive.enabled", False)
-    try:
+    with setting(spark, "spark.sql.adaptive.enabled", False):
         rows = scaling.with_group_totals(skewed, ["key"], {"first": F.min("id")}, hot_rows=1_000)
         tasks = rows.groupBy(F.spark_partition_id()).agg(F.count("first").alias("rows")).collect()
-    finally:
-        spark.conf.unset("spark.sql.adaptive.enabled")
     assert max(task.rows for task in tasks) < 1.2 * 9_000 / 8
 
 
 def test_rows_are_numbered_across_partitions(spark):
     keys = Random(3).sample(range(-(2**61), 2**61), 2_000)
     rows = spark.createDataFrame([(key % 2, key) for key in keys], "run long, seq long")
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
-    try:
+    with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", False):
         numbered = scaling.number_rows(rows, ["run", "seq"], "n", start=10)
-    finally:
-        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     assert len(numbered.inputFiles()) == 8
     in_order = sorted(keys, key=lambda key: (key % 2, key))
     assert tuples(numbered, "n", "seq") == list(enumerate(in_order, 10))
