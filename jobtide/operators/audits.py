@@ -15,16 +15,14 @@ from jobtide.operators.extraction import (
     CARD_FIELDS,
     PAGE_KEY,
     SEQUENCE_KEY,
-    apply_paging,
     collected_listings,
     is_failed,
     is_http_error,
-    scan_pages,
+    page_through,
     yields_listing,
 )
 from jobtide.operators.scaling import with_group_totals
 from jobtide.schemas import LISTING
-from jobtide.sources.scratch import materialize
 from jobtide.sources.sites import DEFAULT_LOCATION, SITES, Site
 
 FIELD_DEFAULTS = {"company": NOT_SPECIFIED, "location": DEFAULT_LOCATION, "salary": NOT_SPECIFIED}
@@ -32,13 +30,13 @@ FIELD_DEFAULTS = {"company": NOT_SPECIFIED, "location": DEFAULT_LOCATION, "salar
 _union_all = partial(reduce, partial(DataFrame.unionByName, allowMissingColumns=True))
 
 
-def page_counts(sites: Sequence[Site] = SITES) -> dict[str, Column]:
-    """What a page of `apply_paging` adds to an ingest, as counts that can be summed."""
+def page_counts(paged: DataFrame, sites: Sequence[Site] = SITES) -> DataFrame:
+    """What each distinct page of `page_through` adds to an ingest, as counts that can be summed."""
 
     def if_usable(cards: Column | str) -> Column:
         return F.when(F.col("usable"), F.size(cards)).otherwise(0)
 
-    return {
+    counts = {
         "pages": F.lit(1),
         "failed_pages": is_failed().cast("int"),
         "unreadable_pages": F.isnotnull("error").cast("int"),
@@ -46,11 +44,12 @@ def page_counts(sites: Sequence[Site] = SITES) -> dict[str, Column]:
         "unreadable_cards": if_usable(F.array_compact("cards.error")),
         "listings": if_usable(F.filter("cards", lambda card: yields_listing(card, sites))),
     }
+    return paged.withColumns(counts).select(*PAGE_KEY, *counts).distinct()
 
 
 def ingest_stats(pages: DataFrame, sites: Sequence[Site] = SITES) -> DataFrame:
     """Pages, failures, cards and listings per page, search and run, and clean rows per run."""
-    paged = materialize(apply_paging(scan_pages(pages, sites)))
+    paged = page_through(pages, sites)
     level = (
         F.when(F.isnotnull("page_no"), "page")
         .when(F.isnotnull("source"), "sequence")
@@ -58,7 +57,7 @@ def ingest_stats(pages: DataFrame, sites: Sequence[Site] = SITES) -> DataFrame:
     )
     figures = ("pages", "failed_pages", "cards", "listings")
     by_level = (
-        paged.withColumns(page_counts(sites))
+        page_counts(paged, sites)
         .groupingSets([PAGE_KEY, SEQUENCE_KEY, ["run_id"]], *PAGE_KEY)
         .agg(*(F.sum(name).alias(name) for name in figures))
         .select(level.alias("level"), "*")

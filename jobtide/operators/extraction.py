@@ -8,17 +8,18 @@ from collections.abc import Callable, Sequence
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType, StructType
 
 from jobtide.functions.urls import absolute_url
-from jobtide.operators.scaling import number_rows
-from jobtide.schemas import LISTING_PAGES, TEXT, struct_of
+from jobtide.operators.scaling import broadcast_if_small, number_rows
+from jobtide.schemas import LISTING_PAGES, LONG, TEXT, struct_of
 from jobtide.sources import markup
 from jobtide.sources import sites as site_profiles
 from jobtide.sources.markup import Page, tag_reader
+from jobtide.sources.scratch import materialize
 from jobtide.sources.sites import SITES, Site
 
 # These two modules travel with the tasks, so executors need not have the package installed.
@@ -38,7 +39,7 @@ def scanned_schema(fields: Sequence[str] = CARD_FIELDS) -> StructType:
     """The schema of `scan_pages`."""
     card = struct_of(card_tag=TEXT, card_class=TEXT, error=TEXT, **dict.fromkeys(fields, TEXT))
     page = StructType([LISTING_PAGES[name] for name in _PAGE_COLUMNS])
-    return struct_of(page, cards=ArrayType(card), error=TEXT)
+    return struct_of(page, cards=ArrayType(card), card_count=LONG, error=TEXT)
 
 
 def is_http_error() -> Column:
@@ -53,7 +54,7 @@ def is_failed() -> Column:
 
 def ends_sequence() -> Column:
     """Whether a scanned page was fetched and read without trouble, and still has no cards."""
-    return ~is_failed() & F.isnull("error") & (F.size("cards") == 0)
+    return ~is_failed() & F.isnull("error") & (F.col("card_count") == 0)
 
 
 def scan_pages(
@@ -92,6 +93,7 @@ def scan_pages(
                 batch.drop_columns("html")
                 .take(pa.array(kept, pa.int64()))
                 .append_column("cards", pa.array(cards, cards_type))
+                .append_column("card_count", pa.array(map(len, cards), pa.int64()))
                 .append_column("error", pa.array(errors, pa.string()))
             )
 
@@ -101,20 +103,25 @@ def scan_pages(
 
 
 def apply_paging(scanned: DataFrame) -> DataFrame:
-    """Keep one copy of each scanned page, and say whether it is `usable`.
+    """Say of each scanned page whether it is `usable`. Copies of a page stay.
 
     A search stops at its first page without cards. Failed and unreadable pages are skipped and do
-    not stop it. The window holds one search's few pages, with at most one copy per scanning task.
+    not stop it. The pages are read twice, so they should come from a stored table.
     """
-    sequence = Window.partitionBy(*SEQUENCE_KEY).orderBy("page_no")
-    stopped = F.bool_or(ends_sequence()).over(sequence)
-    marked = scanned.withColumns(
-        {
-            "usable": (F.size("cards") > 0) & ~stopped,
-            "is_copy": F.lag("page_no").over(sequence).eqNullSafe(F.col("page_no")),
-        }
+    ends = scanned.where(ends_sequence()).groupBy(*SEQUENCE_KEY).agg(F.min("page_no").alias("end"))
+    is_before_end = F.isnull("end") | (F.col("page_no") < F.col("end"))
+    return (
+        scanned.join(broadcast_if_small(ends), list(SEQUENCE_KEY), "left")
+        .withColumn("usable", is_before_end & (F.col("card_count") > 0))
+        .drop("end")
     )
-    return marked.where(~F.col("is_copy")).drop("is_copy")
+
+
+def page_through(
+    pages: DataFrame, sites: Sequence[Site] = SITES, fields: Sequence[str] = CARD_FIELDS
+) -> DataFrame:
+    """Scan the pages, store the scan so that no HTML is read twice, and apply the paging rule."""
+    return apply_paging(materialize(scan_pages(pages, sites, fields)))
 
 
 def yields_listing(card: Column, sites: Sequence[Site] = SITES) -> Column:
@@ -146,9 +153,8 @@ def select_cards(pages: DataFrame, sites: Sequence[Site] = SITES) -> DataFrame:
 
 def usable_pages(pages: DataFrame, sites: Sequence[Site] = SITES) -> DataFrame:
     """The pages that the paging rule keeps, each with its number of cards."""
-    paged = apply_paging(scan_pages(pages, sites, fields=()))
-    cards = F.size("cards").cast("long").alias("cards")
-    return paged.where("usable").select(*PAGE_KEY, cards, "fetched_at")
+    usable = page_through(pages, sites, fields=()).where("usable")
+    return usable.select(*PAGE_KEY, F.col("card_count").alias("cards"), "fetched_at").distinct()
 
 
 def extract_listings(pages: DataFrame, site: Site) -> DataFrame:
@@ -171,7 +177,7 @@ def collected_listings(paged: DataFrame, sites: Sequence[Site] = SITES) -> DataF
 
 def combine_sources(pages: DataFrame, sites: Sequence[Site] = SITES) -> DataFrame:
     """The raw feed of all sites, in which `ingest_seq` rises in each run's collection order."""
-    listings = collected_listings(apply_paging(scan_pages(pages, sites)), sites)
+    listings = collected_listings(page_through(pages, sites).dropDuplicates(PAGE_KEY), sites)
     return number_rows(listings, ["run_id", *COLLECTION_ORDER], "ingest_seq").select(
         *("run_id", "ingest_seq", "term_idx", "page_no", "card_pos"),
         *CARD_FIELDS,

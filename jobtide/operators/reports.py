@@ -54,7 +54,7 @@ def top_companies(jobs: DataFrame, limit: int = 20) -> DataFrame:
     companies = company_figures(jobs, "job_type").select(
         "company",
         F.col("total_roles").alias("open_roles"),
-        _number_of("job_type_values").alias("role_types"),
+        F.col("job_type_count").alias("role_types"),
         comma_list("job_type_values").alias("types_hiring"),
     )
     return top(companies, "open_roles", "company", limit)
@@ -81,7 +81,7 @@ def seniority_breadth(jobs: DataFrame, min_levels: int = 2, limit: int = 20) ->
     """The companies that hire across the most seniority levels, a sign of a large data team."""
     companies = company_figures(jobs, "seniority").select(
         "company",
-        _number_of("seniority_values").alias("seniority_levels"),
+        F.col("seniority_count").alias("seniority_levels"),
         comma_list("seniority_values").alias("levels"),
     )
     broad = companies.where(F.col("seniority_levels") >= min_levels)
@@ -221,7 +221,7 @@ def target_scores(
             "company",
             "total_roles",
             "intern_roles",
-            _number_of("job_type_values").alias("role_diversity"),
+            F.col("job_type_count").alias("role_diversity"),
             whole_percent("roles_with_salary", "total_roles").alias("salary_transparency"),
         )
         .where(F.col("total_roles") >= min_roles)
@@ -245,10 +245,6 @@ def _most_mentioned(jobs: DataFrame, limit: int) -> DataFrame:
     return top(mentions, "mentions", "skill", limit)
 
 
-def _number_of(values: str) -> Column:
-    return F.size(values).cast("long")
-
-
 def _rank_by(measure: str) -> Column:
     """The rank among rows already cut to the top, which is also their rank among all rows."""
     return F.rank().over(Window.orderBy(F.desc(measure))).cast("long")

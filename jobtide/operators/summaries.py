@@ -39,13 +39,17 @@ def tally(jobs: DataFrame, *by: str) -> DataFrame:
 def company_figures(jobs: DataFrame, *labels: str) -> DataFrame:
     """One row per company, with its `total_roles` and `roles_with_salary`.
 
-    Each of the `labels` adds an array `..._values` of the company's distinct values, and job_type
-    also adds `intern_roles`. A hot company reaches its task as one count per label.
+    Each of the `labels` adds the company's distinct `..._values` and their `..._count`;
+    job_type also adds `intern_roles`. A hot company reaches its task as one row per label.
     """
     if "total_roles" in jobs.columns:
         return jobs
     figures = {"total_roles": F.sum("listings"), "roles_with_salary": F.sum("with_salary")}
-    figures |= {f"{label}_values": F.collect_set(label) for label in labels}
+    for label in labels:
+        values = F.collect_set(label)
+        # With a single label the tally has one row per value, so no set is needed to count them.
+        count = F.count(label) if len(labels) == 1 else F.size(values).cast("long")
+        figures |= {f"{label}_count": count, f"{label}_values": values}
     if "job_type" in labels:
         figures["intern_roles"] = total("listings", where=is_internship())
     companies = tally(jobs, "company", *labels).groupBy("company")

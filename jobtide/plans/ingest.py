@@ -4,7 +4,7 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobtide import schemas
@@ -14,13 +14,11 @@ from jobtide.operators.cleaning import DEFAULT_LABELLING, Labelling, history_row
 from jobtide.operators.extraction import (
     COLLECTION_ORDER,
     PAGE_KEY,
-    apply_paging,
     collected_listings,
-    scan_pages,
+    page_through,
 )
 from jobtide.plans.snapshots import complete_snapshots
 from jobtide.sources.history import History, runs_of
-from jobtide.sources.scratch import materialize
 from jobtide.sources.sites import SITES, Site
 from jobtide.sources.tables import spread
 
@@ -61,12 +59,10 @@ def ingest_pages(
     history = History(spark, history_path)
     history.create()
     pages = spark.read.schema(schemas.LISTING_PAGES).parquet(pages_path)
-    scanned = scan_pages(spread(history.unstored(pages), *PAGE_KEY), sites)
+    paged = page_through(spread(history.unstored(pages), *PAGE_KEY), sites)
 
-    observed = Observation()
-    sums = (total(count).alias(name) for name, count in page_counts(sites).items())
-    paged = materialize(apply_paging(scanned).observe(observed, *sums))
-    totals = observed.get
+    counts = page_counts(paged, sites).drop(*PAGE_KEY)
+    totals = counts.agg(*(total(name).alias(name) for name in counts.columns)).first().asDict()
     if totals["unreadable_pages"] or totals["unreadable_cards"]:
         _log_unreadable(paged)
 

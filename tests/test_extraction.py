@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from jobtide import schemas
-from jobtide.operators import extraction, manifests
+from jobtide.operators import audits, extraction, manifests
 from jobtide.queries import collection
 from jobtide.sources.markup import Page, tag_reader
 from jobtide.sources.sites import BOARD, NETWORK, Field, Site, element
@@ -193,6 +193,8 @@ def test_copies_in_different_tasks_count_once(spark):
     pages = pages_of(spark, *[page(board_cards("A", "B"))] * 12).repartition(6)
     assert extraction.combine_sources(pages).count() == 2
     assert extraction.select_cards(pages).count() == 2
+    assert extraction.usable_pages(pages).count() == 1
+    assert tuples(audits.ingest_stats(pages), "pages", "listings") == [(1, 2)] * 3
 
 
 def test_another_site_needs_only_a_profile(spark):

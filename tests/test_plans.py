@@ -13,14 +13,15 @@ from jobtide.operators.cleaning import clean_listings
 from jobtide.operators.dashboard import Facets
 from jobtide.operators.reports import REPORTS
 from jobtide.plans import ingest, maintenance, publishing, snapshots, weekly
+from jobtide.queries import catalog, storage
 from jobtide.queries import publishing as publishing_queries
 from jobtide.queries import reports as report_queries
-from jobtide.queries import storage
 from jobtide.sources.csv_files import SnapshotFolder
 from jobtide.sources.folders import Folder
 from jobtide.sources.history import History, create_jobs_table
 from jobtide.sources.results import publish
 from jobtide.sources.scratch import scratch_path
+from jobtide.sources.tables import table_path
 from tests.expected_ingest import ingested
 from tests.support import (
     MONDAY,
@@ -281,6 +282,15 @@ def test_the_vacancy_table_ignores_late_and_repeated_sightings(spark, output):
         ]
 
 
+def test_every_published_report_matches_its_sql(spark, awkward_dir, output):
+    stored = publishing.publish_reports(spark, table_path(awkward_dir, "job_history"), output)
+    assert list(stored) == list(REPORTS)
+    for name, report in stored.items():
+        expected = run_sql(awkward_dir, catalog.sql_of(catalog.queries()[name]))
+        assert report.columns == list(expected[0])
+        assert_rows(report, expected)
+
+
 def test_a_failed_publication_leaves_the_earlier_one(spark, output):
     publish(spark, {"a": spark.range(1), "b": spark.range(1)}, output)
     before = data_files(output)

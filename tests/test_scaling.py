@@ -9,8 +9,9 @@ from jobtide.operators import cleaning, dashboard, matching, scaling
 from jobtide.operators.reports import REPORTS
 from jobtide.queries import cleaning as cleaning_queries
 from jobtide.queries import collection
+from jobtide.sources.sites import Site
 from jobtide.sources.tables import read_jobs, read_table, spread
-from tests.support import assert_rows, run_sql, setting, tuples
+from tests.support import assert_rows, board_cards, page, run_sql, setting, tuples, write_tables
 
 
 def plan_of(result, capsys):
@@ -103,6 +104,18 @@ def test_facets_reach_the_scan(spark, sample_dir, capsys):
     assert "EqualTo(source,Board)" in plan_of(counts, capsys)
 
 
-@pytest.mark.parametrize("query", [collection.usable_pages, collection.refetch_manifest])
-def test_pages_are_scanned_once(spark, sample_dir, capsys, query):
-    assert plan_of(query(spark, sample_dir), capsys).count(") MapInArrow") == 1
+@pytest.mark.parametrize(
+    "query", [collection.usable_pages, collection.refetch_manifest, collection.ingest_stats]
+)
+def test_each_page_is_scanned_once(spark, tmp_path, monkeypatch, query):
+    scans, read_cards = spark.sparkContext.accumulator(0), Site.read_cards
+
+    def counted(*arguments):
+        scans.add(1)
+        return read_cards(*arguments)
+
+    monkeypatch.setattr(Site, "read_cards", counted)
+    pages = [page(board_cards("A"), 1), page(board_cards("A"), 1), page("", 2)]
+    terms = [{"term_idx": 0, "search_term": "data"}]
+    query(spark, write_tables(tmp_path, listing_pages=pages, search_terms=terms)).collect()
+    assert scans.value == 2
