@@ -5,19 +5,22 @@ from datetime import date
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, StringIndexer
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobtide.functions.text import words
 from jobtide.models.holdout import Predictions, seen_before
+from jobtide.operators.scaling import top
 from jobtide.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
-# Words are hashed, so the model has this size per label however large the vocabulary grows.
+# The model goes to every task. It has one weight per hashed word and label, for the commonest
+# labels, so its size does not grow with the history.
 FEATURES = 1 << 16
+MAX_LABELS = 100
 # Most hash slots stay empty. The usual smoothing of 1 for each would drown the words that do occur.
 SMOOTHING = 0.01
 
@@ -31,32 +34,34 @@ def predict_job_type(jobs: DataFrame, cutoff: date) -> Predictions:
     """
     texts = jobs.where(F.col("summary") != "")
     is_training = F.isnotnull("job_type") & seen_before(cutoff)
-    training, unseen = texts.where(is_training), texts.where(~is_training)
-    if training.isEmpty():
+    unseen = texts.where(~is_training)
+    examples = materialize(texts.where(is_training).groupBy("job_type", "summary").count())
+    per_label = examples.groupBy("job_type").agg(F.sum("count").alias("count"))
+    labels = [row.job_type for row in top(per_label, "count", "job_type", MAX_LABELS).collect()]
+    if not labels:
         return Predictions(
             unseen.selectExpr(
                 "id", "job_type", "string(NULL) AS predicted_job_type", "double(NULL) AS confidence"
             )
         )
 
-    labels = StringIndexer(inputCol="job_type", outputCol="label").fit(training)
+    label = F.array_position(F.lit(labels), F.col("job_type")) - 1
+    training = examples.withColumn("label", label).where(label >= 0)
     hashing = HashingTF(inputCol="words", outputCol="features", numFeatures=FEATURES, binary=True)
-    examples = labels.transform(training.select("job_type", "summary").distinct())
-    model = Pipeline(stages=[hashing, NaiveBayes(smoothing=SMOOTHING)]).fit(_with_words(examples))
+    model = Pipeline(stages=[hashing, NaiveBayes(smoothing=SMOOTHING)]).fit(_with_words(training))
     predicted = materialize(
         model.transform(_with_words(unseen)).select(
             "id",
             "job_type",
-            F.lit(labels.labels)[F.col("prediction").cast("int")].alias("predicted_job_type"),
+            F.lit(labels)[F.col("prediction").cast("int")].alias("predicted_job_type"),
             F.array_max(vector_to_array(F.col("probability"))).alias("confidence"),
         )
     )
 
-    commonest = labels.labels[0]
     checked, accuracy, baseline = predicted.agg(
         F.count("job_type"),
         F.avg((F.col("job_type") == F.col("predicted_job_type")).cast("int")),
-        F.avg((F.col("job_type") == commonest).cast("int")),
+        F.avg((F.col("job_type") == labels[0]).cast("int")),
     ).first()
     log.info("Accuracy on %d held-out rows: %s, baseline %s", checked, accuracy, baseline)
     return Predictions(predicted, checked, accuracy, baseline)

@@ -91,7 +91,11 @@ def append_jobs(raw: DataFrame, history_path: str, labelling: Labelling = DEFAUL
 
 def import_history(jobs: DataFrame, history_path: str) -> list[int]:
     """Store rows that already have ids and labels, unchanged; return the runs that were new."""
-    return History(jobs.sparkSession, history_path).append(spread(jobs, "run_id"))
+    history = History(jobs.sparkSession, history_path)
+    jobs = history.unstored(schemas.conform(jobs, history.schema, history.optional))
+    if history.run_ids() and not jobs.join(history.read(), "id", "left_semi").isEmpty():
+        raise schemas.SchemaError(f"Some of the ids are already in use in {history_path}")
+    return history.append(spread(jobs, "run_id"))
 
 
 def _log_unreadable(paged: DataFrame) -> None:

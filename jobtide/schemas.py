@@ -20,7 +20,7 @@ INT, LONG, DOUBLE = IntegerType(), LongType(), DoubleType()
 
 
 class SchemaError(ValueError):
-    """Rows do not have the columns and types that a table declares."""
+    """Rows do not have the columns, types or keys that a table declares."""
 
 
 def struct_of(*parts: StructType, **columns: DataType) -> StructType:

@@ -13,6 +13,7 @@ from jobtide.sources.tables import literal_table
 HISTORY = schemas.struct_of(schemas.JOB_HISTORY, schemas.CARD_ORIGIN)
 
 _PARTITION = "run_id="
+_NULL_PARTITION = f"{_PARTITION}__HIVE_DEFAULT_PARTITION__"
 
 
 def in_runs(run_ids: Collection[int]) -> Column:
@@ -67,7 +68,7 @@ class RunTable:
 
     def unstored(self, rows: DataFrame) -> DataFrame:
         """Those of the rows whose run is not stored yet."""
-        return rows.where(~in_runs(self.run_ids()))
+        return rows.where(F.isnull("run_id") | ~in_runs(self.run_ids()))
 
     def append(self, rows: DataFrame) -> list[int]:
         """Store the runs that are not stored yet, and return their ids.
@@ -140,6 +141,8 @@ def scan_jobs(spark: SparkSession, path: str, view: str = "jobs") -> DataFrame:
 
 def _runs_in(folder: Folder) -> list[int]:
     names = folder.names()
+    if _NULL_PARTITION in names:
+        raise schemas.SchemaError("run_id is null in some rows")
     if not all(name.startswith(_PARTITION) for name in names):
-        raise ValueError(f"{folder.path} is not partitioned by run_id; import it into a new table")
+        raise schemas.SchemaError(f"{folder.path} is not partitioned by run_id; import it first")
     return sorted(int(name.removeprefix(_PARTITION)) for name in names)

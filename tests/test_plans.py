@@ -165,6 +165,16 @@ def test_rows_that_do_not_fit_the_schema_are_refused(spark, history):
     assert not History(spark, history).exists()
 
 
+def test_rows_without_a_run_or_with_a_used_id_are_refused(spark, history):
+    ingest.import_history(jobs_of(spark, {"id": 7}), history)
+    with pytest.raises(schemas.SchemaError, match="already in use"):
+        ingest.import_history(jobs_of(spark, {"id": 7, "run_id": 2}), history)
+    raw = raw_of(spark, raw_row(1, "a", run_id=None), raw_row(1, "a", run_id=3))
+    with pytest.raises(schemas.SchemaError, match="run_id is null"):
+        ingest.append_jobs(raw, history)
+    assert History(spark, history).run_ids() == [1]
+
+
 def test_a_table_without_run_partitions_is_not_appended_to(spark, history):
     jobs_of(spark, {}).write.parquet(history)
     with pytest.raises(ValueError, match="not partitioned by run_id"):
