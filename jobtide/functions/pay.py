@@ -46,4 +46,6 @@ def yearly_pay(salary_clean: ColumnOrName = "salary_clean") -> Column:
     )
     amounts = F.filter(numbers, lambda number: number.between(MIN_YEARLY_PAY, MAX_YEARLY_PAY))
     is_yearly = states_salary(salary_clean) & ~contains_any(text, NOT_YEARLY_EUROS)
-    return F.when(is_yearly, (F.array_min(amounts) + F.array_max(amounts)) / 2)
+    # Binding the amounts to a lambda's argument has them parsed once, not once for each end.
+    midpoint = F.transform(F.array(amounts), lambda pay: (F.array_min(pay) + F.array_max(pay)) / 2)
+    return F.when(is_yearly, midpoint[0])

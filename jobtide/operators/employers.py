@@ -106,12 +106,13 @@ def employer_name_clusters(jobs: DataFrame) -> DataFrame:
         .groupBy("company")
         .agg(F.count("*").alias("listings"))
         .withColumn("form", match_form("company"))
+        .withColumn("node", _compact("form"))
     )
-    long_forms = names.where(F.length("form") >= MIN_FUZZY_LENGTH).select("form").distinct()
+    long_forms = names.where(F.length("form") >= MIN_FUZZY_LENGTH).select("form", "node").distinct()
     components = connected_components(_one_edit_links(long_forms))
     # A name without letters or digits is linked to nothing.
-    own_cluster = F.when(F.col("form") == "", F.col("company")).otherwise(F.col("form"))
-    clustered = names.join(components, F.col("form") == F.col("node"), "left").select(
+    own_cluster = F.when(F.col("form") == "", F.col("company")).otherwise(F.col("node"))
+    clustered = names.join(components, "node", "left").select(
         "company", "listings", F.coalesce("component", own_cluster).alias("cluster")
     )
     of_cluster = {
@@ -147,16 +148,17 @@ def _one_edit_links(forms: DataFrame) -> DataFrame:
     deleted = F.when(F.col("place") == 0, F.col("form")).otherwise(
         F.overlay("form", F.lit(""), "place", 1)
     )
-    # Digests keep the shuffle from growing with the square of a freak name's length.
-    variant = F.when(F.length("text") < _DIGEST_LENGTH, F.col("text")).otherwise(
-        F.sha2("text", 256)
-    )
-    whole_form = F.min(F.when(F.col("place") == 0, F.col("form")))
+    whole_form = F.min(F.when(F.col("place") == 0, F.col("node")))
     return (
         forms.withColumn("place", F.explode(F.sequence(F.lit(0), F.length("form"))))
-        .withColumn("text", deleted)
-        .withColumn("variant", variant)
+        .withColumn("variant", deleted)
+        .withColumn("variant", _compact("variant"))
         .withColumn("shorter", whole_form.over(Window.partitionBy("variant")))
-        .withColumn("peer", F.min("form").over(Window.partitionBy("variant", "place")))
-        .select(F.col("form").alias("a"), F.coalesce("shorter", "peer").alias("b"))
+        .withColumn("peer", F.min("node").over(Window.partitionBy("variant", "place")))
+        .select(F.col("node").alias("a"), F.coalesce("shorter", "peer").alias("b"))
     )
+
+
+def _compact(text: str) -> Column:
+    """Long text as its digest, or the shuffle would grow with the square of a freak name."""
+    return F.when(F.length(text) < _DIGEST_LENGTH, F.col(text)).otherwise(F.sha2(text, 256))

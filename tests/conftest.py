@@ -53,7 +53,7 @@ def empty_dir(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"))
 
 
-@pytest.fixture(params=["sample", "awkward", "empty"])
+@pytest.fixture(scope="module", params=["sample", "awkward", "empty"])
 def data_dir(request) -> str:
     """Each of the three data folders in turn."""
     return request.getfixturevalue(f"{request.param}_dir")

@@ -102,14 +102,17 @@ def tuples(result, *columns):
 
 def assert_rows(result, expected):
     """The DataFrame holds the same rows as the dictionaries, in any order."""
+    assert_same_rows(result.columns, result.collect(), expected)
 
-    def bag(rows):
+
+def assert_same_rows(columns, rows, expected):
+    def bag(records):
         return Counter(
-            tuple(round(row[c], 8) if isinstance(row[c], float) else row[c] for c in result.columns)
-            for row in rows
+            tuple(round(row[c], 8) if isinstance(row[c], float) else row[c] for c in columns)
+            for row in records
         )
 
-    found, wanted = bag(result.collect()), bag(expected)
+    found, wanted = bag(rows), bag(expected)
     assert (list(found - wanted)[:3], list(wanted - found)[:3]) == ([], [])
 
 

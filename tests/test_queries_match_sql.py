@@ -1,22 +1,36 @@
 """Every query that has SQL beside it returns what that SQL returns."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from jobtide.plans.publishing import NoDataError
 from jobtide.queries import catalog
-from tests.support import assert_rows, run_sql
+from tests.support import assert_same_rows, run_sql
 
 STATED = {name: query for name, query in catalog.queries().items() if catalog.sql_of(query)}
 
 
+@pytest.fixture(scope="module")
+def results(spark, data_dir):
+    """Each query's future columns and rows. A query this small cannot keep the cores busy alone."""
+
+    def run(query):
+        result = query(spark, data_dir)
+        return result.columns, result.collect()
+
+    pool = ThreadPoolExecutor(4)
+    yield {name: pool.submit(run, query) for name, query in STATED.items()}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", STATED)
-def test_query_matches_its_sql(spark, data_dir, empty_dir, name):
-    query = STATED[name]
+def test_query_matches_its_sql(results, data_dir, empty_dir, name):
     if name == "dashboard_refresh" and data_dir == empty_dir:
-        with pytest.raises(NoDataError):
-            query(spark, data_dir)
+        assert isinstance(results[name].exception(), NoDataError)
         return
-    result, expected = query(spark, data_dir), run_sql(data_dir, catalog.sql_of(query))
+    columns, rows = results[name].result()
+    expected = run_sql(data_dir, catalog.sql_of(STATED[name]))
     if data_dir != empty_dir:
-        assert result.columns == list(expected[0])
-    assert_rows(result, expected)
+        assert columns == list(expected[0])
+    assert_same_rows(columns, rows, expected)
