@@ -14,7 +14,7 @@ from jobtide.sources.scratch import materialize
 
 # The cluster centres are sent to every task, so they span only this many of the commonest skills.
 # Mean profiles and distances are then worked out exactly, over all skills.
-CLUSTERING_SKILLS = 512
+CLUSTERING_SKILLS = 128
 SEED = 7
 
 

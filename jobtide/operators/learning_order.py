@@ -1,20 +1,20 @@
 """The order in which to learn skills so as to qualify for the most internships soonest.
 
-The choice is greedy and so goes step by step. To spare a Spark job per step, each pass fetches a
-bounded number of the shortest outstanding requirements, with their counts. A requirement of k
-skills cannot matter for the next k - 1 steps, so those steps can be taken exactly from what was
-fetched. Usually one pass is enough.
+Spark reduces the listings to requirements: distinct sets of skills, with their counts. The choice
+among those is greedy and goes step by step. To spare a Spark job per step, each pass fetches a
+bounded number of requirements and takes as many steps as they decide for certain.
 """
 
 import heapq
 from collections import Counter, defaultdict
 from collections.abc import Iterator
-from itertools import accumulate, islice
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobtide.functions.labels import is_internship
+from jobtide.operators.scaling import broadcast_if_small, if_small
 from jobtide.operators.skills import skill_lists
 from jobtide.schemas import DOUBLE, INT, LONG, TEXT, struct_of
 from jobtide.sources.scratch import materialize
@@ -33,19 +33,12 @@ def skill_learning_order(jobs: DataFrame, per_pass: int = REQUIREMENTS_PER_PASS)
     """
     outstanding = _requirements(skill_lists(jobs.where(is_internship())))
     steps: list[tuple[str, int]] = []
-    while True:
-        shortest_first = outstanding.orderBy(
-            F.size("skills"), F.desc("listings"), F.desc("popularity"), "skills"
-        )
-        fetched = shortest_first.limit(per_pass + 1).toArrow().to_pylist()
-        if len(fetched) <= per_pass:
-            steps += _greedy_steps(fetched)
-            break
-        # The sort alone finds the first step, even if not every single skill was fetched.
-        certain = list(islice(_greedy_steps(fetched), max(len(fetched[-1]["skills"]) - 1, 1)))
-        steps += certain
+    while (remaining := if_small(outstanding, per_pass)) is None:
+        certain = list(_certain_steps(outstanding, per_pass))
         unlearned = F.array_except("skills", F.lit([skill for skill, _ in certain]))
         outstanding = materialize(_regroup(outstanding.withColumn("skills", unlearned)))
+        steps += certain
+    steps += _greedy_steps(remaining.to_pylist())
 
     reached = list(accumulate(gain for _, gain in steps))
     rows = [
@@ -71,6 +64,37 @@ def _regroup(requirements: DataFrame) -> DataFrame:
     )
 
 
+def _certain_steps(outstanding: DataFrame, limit: int) -> Iterator[tuple[str, int]]:
+    """The next steps, at least one, that can be taken exactly from `limit` of the requirements.
+
+    A requirement has no say until all but one of its skills are learned. So skills are ranked by
+    their promise so far, and requirements are fetched in the order of their last skill but one.
+    Those left behind cannot matter before a skill from beyond that cut has been learned.
+    """
+    ranks = outstanding.where(F.size("skills") == 1).selectExpr(
+        "skills[0] AS skill", "struct(-listings, -popularity, skills[0] AS skill) AS rank"
+    )
+    fetched = (
+        outstanding.withColumn("skill", F.explode("skills"))
+        .join(broadcast_if_small(ranks), "skill")
+        .groupBy(*outstanding.columns)
+        .agg(F.sort_array(F.collect_list("rank"), asc=False).alias("ranks"))
+        .orderBy(F.get("ranks", 1).asc_nulls_first(), "ranks")
+        .limit(limit)
+        .select(*outstanding.columns, F.get("ranks", 1)["skill"].alias("last_but_one"))
+        .toArrow()
+        .to_pylist()
+    )
+    # Single skills come first, best first. If the cut falls among them, only one step is certain.
+    cut = fetched[-1]["last_but_one"]
+    ranked = [row["skills"][0] for row in fetched if row["last_but_one"] is None]
+    before_cut = set(ranked[: ranked.index(cut)]) if cut else set()
+    for skill, gain in _greedy_steps(fetched):
+        yield skill, gain
+        if skill not in before_cut:
+            return
+
+
 def _greedy_steps(requirements: list[dict]) -> Iterator[tuple[str, int]]:
     """Each next skill to learn, with the number of listings that it brings within reach."""
     gain, popularity, waiting_on = Counter(), Counter(), defaultdict(list)

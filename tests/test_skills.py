@@ -2,6 +2,7 @@
 
 from collections import Counter
 from datetime import timedelta
+from random import Random
 
 import pytest
 from pyspark.sql import functions as F
@@ -37,13 +38,21 @@ def test_learning_order(spark, data_dir):
     assert tuples(market.skill_learning_order(spark, data_dir)) == expected
 
 
-@pytest.mark.parametrize("folder, per_pass", [("awkward_dir", 3), ("sample_dir", 100)])
+@pytest.mark.parametrize("folder, per_pass", [("awkward_dir", 3), ("sample_dir", 60)])
 def test_learning_order_is_the_same_in_several_passes(spark, request, folder, per_pass):
     data_dir = request.getfixturevalue(folder)
     expected = greedy_order(read_rows(data_dir, "job_history"))
     assert tuples(skill_learning_order(read_jobs(spark, data_dir), per_pass)) == expected
 
 
+def test_learning_order_is_exact_when_popularity_misleads(spark):
+    random = Random(8)
+    lists = [random.sample("abcdefghijklmnop", random.randint(1, 5)) for _ in range(150)]
+    internship = {"job_type": "Internship / Graduate"}
+    rows = [internship | {"skills_mentioned": ",".join(names)} for names in lists]
+    assert tuples(skill_learning_order(jobs_of(spark, *rows), per_pass=45)) == greedy_order(rows)
+
+
 def test_a_set_with_exactly_the_least_support_is_frequent(spark):
     lists = ["a, b"] * 7 + ["a, c"] * 6 + ["a"] * 337
     jobs = jobs_of(spark, *({"skills_mentioned": stored} for stored in lists))
