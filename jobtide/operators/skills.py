@@ -16,6 +16,9 @@ from jobtide.operators.scaling import broadcast_if_small
 from jobtide.operators.trends import with_week
 from jobtide.sources.scratch import materialize
 
+# Mining stores its progress this often, so that a pass does not repeat all those before it.
+_PASSES_PER_CUT = 3
+
 
 def skill_lists(jobs: DataFrame, *by: str) -> DataFrame:
     """The `listings` per group and non-empty array of `skills`. An array may occur repeatedly."""
@@ -160,6 +163,8 @@ def frequent_skill_sets(jobs: DataFrame, min_support_pct: int = 2) -> DataFrame:
         is_frequent = F.col("listings") * 100 >= all_listings * min_support_pct
         found.append(broadcast_if_small(counts.where(is_frequent)))
         growing = grown.join(found[-1], "chosen", "left_semi")
+        if len(found) % _PASSES_PER_CUT == 0:
+            growing = materialize(growing)
     return reduce(DataFrame.union, found).select(
         F.array_join("chosen", SKILL_SEPARATOR).alias("skills"),
         F.size("chosen").alias("set_size"),

@@ -2,6 +2,7 @@
 
 from collections import Counter
 from datetime import timedelta
+from math import comb
 from random import Random
 
 import pytest
@@ -60,6 +61,12 @@ def test_a_set_with_exactly_the_least_support_is_frequent(spark):
     assert tuples(found, "skills", "listings") == [("a", 350), ("a, b", 7), ("b", 7)]
 
 
+def test_every_subset_of_a_common_list_is_frequent(spark):
+    jobs = jobs_of(spark, {"skills_mentioned": ", ".join("abcdefg")})
+    sizes = Counter(row.set_size for row in skills.frequent_skill_sets(jobs).collect())
+    assert sizes == {size: comb(7, size) for size in range(1, 8)}
+
+
 def test_one_listing_with_every_skill_does_not_multiply_the_work(spark):
     names = [f"skill {n}" for n in range(40)]
     lists = [*names * 3, ", ".join(names)]
