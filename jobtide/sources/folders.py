@@ -56,12 +56,6 @@ class Folder:
         names = (entry.getPath().getName() for entry in entries)
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
-    def temporary(self, prefix: str) -> "Folder":
-        """Make a new folder inside this one, which is removed when the application ends."""
-        folder = (self / f"{prefix}-{uuid4().hex}").create()
-        self._files.deleteOnExit(folder._hadoop_path)
-        return folder
-
     @contextmanager
     def staging(self) -> Iterator["Folder"]:
         """A new hidden location inside this folder. What is left in it afterwards is removed."""
@@ -86,3 +80,18 @@ class Folder:
     def _rename(self, target: "Folder") -> None:
         if not self._files.rename(self._hadoop_path, target._hadoop_path):
             raise OSError(f"Could not rename {self.path} to {target.path}")
+
+
+class TemporaryFolder(Folder):
+    """A new folder inside `parent`, which is removed when the application ends at the latest."""
+
+    def __init__(self, parent: Folder, prefix: str):
+        super().__init__(parent.spark, f"{parent.path}/{prefix}-{uuid4().hex}")
+        self._files = parent._files
+        self.create()
+        self._files.deleteOnExit(self._hadoop_path)
+
+    def remove(self) -> None:
+        """Remove the folder now, with all that it holds."""
+        self._files.cancelDeleteOnExit(self._hadoop_path)
+        self._files.delete(self._hadoop_path, True)

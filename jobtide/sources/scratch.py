@@ -1,31 +1,86 @@
 """Working space that every executor can reach and that outlives any of them."""
 
-import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from jobtide.sources.folders import Folder
+from jobtide.sources.folders import Folder, TemporaryFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
-def scratch_path(spark: SparkSession) -> str:
+def scratch_folder(spark: SparkSession) -> TemporaryFolder:
     """A new, empty folder under `spark.checkpoint.dir` that lasts as long as the application.
 
-    Only a local session may leave the setting out; it then uses the machine's temporary folder.
+    A session without that setting uses its warehouse, which Spark also requires to be shared.
     """
-    context = spark.sparkContext
-    root = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
-    if not root:
-        if not context.master.startswith("local"):
-            raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        root = f"file:{tempfile.gettempdir()}"
-    return Folder(spark, root).temporary("jobtide").path
+    root = (
+        spark.conf.get(SHARED_FOLDER_SETTING, None)
+        or spark.sparkContext.getCheckpointDir()
+        or f"{spark.conf.get('spark.sql.warehouse.dir')}/_scratch"
+    )
+    return TemporaryFolder(Folder(spark, root), "jobtide")
+
+
+def scratch_path(spark: SparkSession) -> str:
+    """The path of a new `scratch_folder`."""
+    return scratch_folder(spark).path
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute the rows once into a shared table, which also cuts their lineage."""
-    spark = rows.sparkSession
-    path = f"{scratch_path(spark)}/rows"
+    """Compute the rows once into a shared table that lasts as long as the application.
+
+    This is for tables that a returned DataFrame still reads. Others belong in a `Workspace`.
+    """
+    return _write(rows, scratch_folder(rows.sparkSession))
+
+
+class Workspace:
+    """Intermediate tables in the shared folder, which are removed when the `with` block ends."""
+
+    def __init__(self, spark: SparkSession):
+        self._folder = scratch_folder(spark)
+        self._tables: dict[DataFrame, TemporaryFolder] = {}
+
+    def __enter__(self) -> "Workspace":
+        return self
+
+    def __exit__(self, *_) -> None:
+        self._folder.remove()
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Compute the rows once and cut their lineage. Their shuffle files are freed at once."""
+        folder = TemporaryFolder(self._folder, "table")
+        with _setting(rows.sparkSession, _SHUFFLE_CLEANUP_SETTING, "true"):
+            table = _write(rows, folder)
+        self._tables[table] = folder
+        return table
+
+    def replace(self, table: DataFrame, rows: DataFrame) -> DataFrame:
+        """Store rows that may be computed from a stored table, and then free that table."""
+        successor = self.store(rows)
+        self.free(table)
+        return successor
+
+    def free(self, *tables: DataFrame) -> None:
+        """Remove stored tables that nothing will read again."""
+        for table in tables:
+            self._tables.pop(table).remove()
+
+
+def _write(rows: DataFrame, folder: Folder) -> DataFrame:
+    path = f"{folder.path}/rows"
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def _setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    before = spark.conf.get(key)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
