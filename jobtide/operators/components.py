@@ -5,34 +5,29 @@ analysis", 2020). Each pass merges every node into the neighbour with the lowest
 shrinks the graph by a constant factor however long its chains are.
 """
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobtide.schemas import struct_of
-from jobtide.sources.scratch import materialize
+from jobtide.sources.scratch import Workspace, materialize
 
-# Once contraction has left no more links than this, one task finishes the job.
-MAX_LINKS_PER_TASK = 500_000
 
+def connected_components(links: DataFrame) -> DataFrame:
+    """One row per `node` of the links (`a`, `b`), with the node that stands for its `component`.
 
-def connected_components(
-    links: DataFrame, max_links_per_task: int = MAX_LINKS_PER_TASK
-) -> DataFrame:
-    """One row per `node` of the links (`a`, `b`), with the node that stands for its `component`."""
-    links, passes = materialize(links.where(F.col("a") != F.col("b"))), []
-    while links.count() > max_links_per_task:
-        leaders = materialize(_leaders(links, seed=len(passes)))
-        links = materialize(_links_between_leaders(links, leaders))
-        passes.append(leaders)
-    components = _finish(links)
-    for leaders in reversed(passes):
-        of_leaders = materialize(components).withColumnRenamed("node", "leader")
-        components = leaders.join(of_leaders, "leader", "left").select(
-            "node", F.coalesce("component", "leader").alias("component")
-        )
-    return materialize(components)
+    A link from a node to itself is ignored.
+    """
+    with Workspace(links.sparkSession) as work:
+        links, passes = work.store(links.select("a", "b").where("a != b")), []
+        while not links.isEmpty():
+            passes.append(work.store(_leaders(links, seed=len(passes))))
+            links = work.replace(links, _links_between_leaders(links, passes[-1]))
+        components = links.selectExpr("a AS node", "b AS component").limit(0)
+        for leaders in reversed(passes):
+            of_leaders = components.withColumnRenamed("node", "leader")
+            components = leaders.join(of_leaders, "leader", "left").select(
+                "node", F.coalesce("component", "leader").alias("component")
+            )
+        return materialize(components)
 
 
 def _leaders(links: DataFrame, seed: int) -> DataFrame:
@@ -58,24 +53,3 @@ def _links_between_leaders(links: DataFrame, leaders: DataFrame) -> DataFrame:
         .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
         .distinct()
     )
-
-
-def _finish(links: DataFrame) -> DataFrame:
-    """The components of a graph that is known to fit in one task."""
-
-    def solve(batches):
-        ends = [batch.columns for batch in batches]
-        if not ends:
-            return
-        nodes = pa.concat_arrays([a for a, _ in ends] + [b for _, b in ends]).dictionary_encode()
-        a, b = np.split(nodes.indices.to_numpy(), 2)
-        root = np.arange(len(nodes.dictionary))
-        while (root[a] != root[b]).any():
-            np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-            while (root[root] != root).any():
-                root = root[root]
-        yield pa.record_batch({"node": nodes.dictionary, "component": nodes.dictionary.take(root)})
-
-    node_type = links.schema["a"].dataType
-    schema = struct_of(node=node_type, component=node_type)
-    return links.select("a", "b").coalesce(1).mapInArrow(solve, schema)

@@ -32,8 +32,7 @@ def one_edit_apart(a, b):
     return a[1:] == b[1:] or a[1:] == b or a == b[1:]
 
 
-@pytest.mark.parametrize("max_links_per_task", [0, 200, 10_000])
-def test_components_of_a_long_chain_a_hub_and_random_links(spark, max_links_per_task):
+def test_components_of_a_long_chain_a_hub_and_random_links(spark):
     random = Random(5)
     links = [
         *pairwise(range(800)),
@@ -42,7 +41,7 @@ def test_components_of_a_long_chain_a_hub_and_random_links(spark, max_links_per_
     ]
     found = defaultdict(set)
     table = spark.createDataFrame([*links, *links[:50], (7, 7)], "a long, b long")
-    rows = connected_components(table, max_links_per_task).collect()
+    rows = connected_components(table).collect()
     for row in rows:
         found[row.component].add(row.node)
     nodes = {node for link in links for node in link}
