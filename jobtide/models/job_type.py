@@ -3,7 +3,7 @@
 import logging
 from datetime import date
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
@@ -12,15 +12,14 @@ from pyspark.sql import functions as F
 
 from jobtide.functions.text import words
 from jobtide.models.holdout import Predictions, seen_before
-from jobtide.operators.scaling import top
-from jobtide.sources.scratch import materialize
+from jobtide.sources.scratch import Workspace, materialize
 
 log = logging.getLogger(__name__)
 
-# The model goes to every task. It has one weight per hashed word and label, for the commonest
-# labels, so its size does not grow with the history.
+# The model goes to every task. It has one weight per label and hashed word. With very many labels
+# more words share a weight, so that the model keeps to this size and still learns every label.
 FEATURES = 1 << 16
-MAX_LABELS = 100
+MODEL_WEIGHTS = 1 << 23
 # Most hash slots stay empty. The usual smoothing of 1 for each would drown the words that do occur.
 SMOOTHING = 0.01
 
@@ -35,20 +34,15 @@ def predict_job_type(jobs: DataFrame, cutoff: date) -> Predictions:
     texts = jobs.where(F.col("summary") != "")
     is_training = F.isnotnull("job_type") & seen_before(cutoff)
     unseen = texts.where(~is_training)
-    examples = materialize(texts.where(is_training).groupBy("job_type", "summary").count())
-    per_label = examples.groupBy("job_type").agg(F.sum("count").alias("count"))
-    labels = [row.job_type for row in top(per_label, "count", "job_type", MAX_LABELS).collect()]
-    if not labels:
-        return Predictions(
-            unseen.selectExpr(
-                "id", "job_type", "string(NULL) AS predicted_job_type", "double(NULL) AS confidence"
-            )
-        )
+    with Workspace(jobs.sparkSession) as work:
+        examples = work.store(texts.where(is_training).groupBy("job_type", "summary").count())
+        per_label = examples.groupBy("job_type").agg(F.sum("count").alias("count"))
+        labels = [row.job_type for row in per_label.orderBy(F.desc("count"), "job_type").collect()]
+        if not labels:
+            unknown = "string(NULL) AS predicted_job_type", "double(NULL) AS confidence"
+            return Predictions(unseen.selectExpr("id", "job_type", *unknown))
+        model = _fit(examples, labels)
 
-    label = F.array_position(F.lit(labels), F.col("job_type")) - 1
-    training = examples.withColumn("label", label).where(label >= 0)
-    hashing = HashingTF(inputCol="words", outputCol="features", numFeatures=FEATURES, binary=True)
-    model = Pipeline(stages=[hashing, NaiveBayes(smoothing=SMOOTHING)]).fit(_with_words(training))
     predicted = materialize(
         model.transform(_with_words(unseen)).select(
             "id",
@@ -67,5 +61,12 @@ def predict_job_type(jobs: DataFrame, cutoff: date) -> Predictions:
     return Predictions(predicted, checked, accuracy, baseline)
 
 
+def _fit(examples: DataFrame, labels: list[str]) -> PipelineModel:
+    features = min(FEATURES, -(-MODEL_WEIGHTS // len(labels)))
+    hashing = HashingTF(inputCol="words", outputCol="features", numFeatures=features, binary=True)
+    training = examples.withColumn("label", F.array_position(F.lit(labels), F.col("job_type")) - 1)
+    return Pipeline(stages=[hashing, NaiveBayes(smoothing=SMOOTHING)]).fit(_with_words(training))
+
+
 def _with_words(rows: DataFrame) -> DataFrame:
     return rows.withColumn("words", words("summary"))

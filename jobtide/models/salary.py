@@ -3,7 +3,7 @@
 import logging
 from datetime import date
 
-from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,14 +12,15 @@ from jobtide.functions.labels import extract_city
 from jobtide.functions.pay import MAX_YEARLY_PAY, MIN_YEARLY_PAY, yearly_pay
 from jobtide.functions.text import words
 from jobtide.models.holdout import Predictions, seen_before
-from jobtide.operators.scaling import commonest, with_costly_column
-from jobtide.sources.scratch import materialize
+from jobtide.operators.scaling import with_costly_column
+from jobtide.sources.scratch import Workspace, materialize
 
 log = logging.getLogger(__name__)
 
-# Only the commonest traits get a weight. That few can be fitted in a single pass.
-TRAITS = 512
-RIDGE = 0.01
+# Every trait is hashed to one of this many weights, so the model does not grow with the history.
+FEATURES = 1 << 16
+# Each weight is drawn towards zero about as strongly as this many offers would draw it.
+RIDGE_OFFERS = 2
 
 _DESCRIBED_BY = ("title", "company", "location", "job_type", "seniority", "skills_mentioned")
 
@@ -34,20 +35,24 @@ def estimate_salary(jobs: DataFrame, cutoff: date) -> Predictions:
     priced = with_costly_column(jobs, "stated_pay", yearly_pay())
     is_training = seen_before(cutoff) & F.isnotnull("stated_pay")
     unseen = priced.where(~is_training)
-    offers = materialize(
-        priced.where(is_training)
-        .groupBy(*_DESCRIBED_BY, "stated_pay")
-        .count()
-        .select(_traits(), F.log("stated_pay").alias("label"), "stated_pay", "count")
-    )
-    mean_pay = offers.selectExpr("sum(stated_pay * count) / sum(count)").first()[0]
-    if mean_pay is None:
-        return Predictions(unseen.selectExpr("id", "stated_pay", "double(NULL) AS estimated_pay"))
+    encoding = HashingTF(inputCol="traits", outputCol="features", numFeatures=FEATURES, binary=True)
+    with Workspace(jobs.sparkSession) as work:
+        offers = work.store(
+            priced.where(is_training)
+            .groupBy(*_DESCRIBED_BY, "stated_pay")
+            .count()
+            .select(_traits(), F.log("stated_pay").alias("label"), "stated_pay", "count")
+        )
+        figures = "count(*)", "sum(stated_pay * count) / sum(count)", "stddev_pop(label)"
+        n, mean_pay, spread = offers.selectExpr(*figures).first()
+        if not n:
+            unknown = unseen.selectExpr("id", "stated_pay", "double(NULL) AS estimated_pay")
+            return Predictions(unknown)
+        # MLlib weighs the penalty against the mean loss, and divides it by the labels' spread.
+        penalty = RIDGE_OFFERS * spread / n
+        ridge = LinearRegression(solver="l-bfgs", regParam=penalty, standardization=False)
+        model = ridge.setMaxIter(300).setTol(1e-12).fit(encoding.transform(offers))
 
-    encoding = CountVectorizerModel.from_vocabulary(
-        commonest(offers, "traits", TRAITS), inputCol="traits", outputCol="features", binary=True
-    )
-    model = LinearRegression(solver="normal", regParam=RIDGE).fit(encoding.transform(offers))
     described = encoding.transform(unseen.select("id", "stated_pay", _traits()))
     lowest, highest = F.lit(MIN_YEARLY_PAY), F.lit(MAX_YEARLY_PAY)
     estimate = F.least(F.greatest(F.exp("prediction"), lowest), highest)

@@ -3,18 +3,16 @@
 from dataclasses import dataclass
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobtide.operators.employers import skill_profiles
-from jobtide.operators.scaling import broadcast_if_small, commonest
+from jobtide.operators.scaling import number_rows
 from jobtide.operators.vacancies import UNNAMED_COMPANY
-from jobtide.sources.scratch import materialize
+from jobtide.schemas import struct_of
+from jobtide.sources.scratch import Workspace, materialize
 
-# The cluster centres are sent to every task, so they span only this many of the commonest skills.
-# Mean profiles and distances are then worked out exactly, over all skills.
-CLUSTERING_SKILLS = 128
 SEED = 7
 
 
@@ -32,20 +30,17 @@ class Segmentation:
 
 def segment_employers(jobs: DataFrame, segments: int = 6, min_listings: int = 10) -> Segmentation:
     """Cluster named companies with k-means, by the share of their listings that have each skill."""
-    share = F.col("listings") / F.col("with_skills")
-    profiles = materialize(
-        skill_profiles(jobs.where(F.col("company") != UNNAMED_COMPANY), min_listings)
-        .groupBy("company")
-        .agg(
-            F.max("with_skills").alias("listings"),
-            F.map_from_entries(F.collect_list(F.struct("skill", share))).alias("profile"),
+    profiles = skill_profiles(jobs.where(F.col("company") != UNNAMED_COMPANY), min_listings)
+    with Workspace(jobs.sparkSession) as work:
+        shares = work.store(
+            profiles.selectExpr(
+                "company", "with_skills AS listings", "skill", "listings / with_skills AS share"
+            )
         )
-    )
-    assigned = materialize(_assign(profiles, segments))
-    shares = assigned.select("*", F.explode("profile").alias("skill", "share"))
+        shares = materialize(shares.join(_assign(work, shares, segments), "company"))
 
-    sizes = assigned.groupBy("segment").agg(F.count("*").alias("companies"))
-    means = broadcast_if_small(
+    sizes = shares.groupBy("segment").agg(F.count_distinct("company").alias("companies"))
+    means = materialize(
         shares.groupBy("segment", "skill")
         .agg(F.sum("share").alias("share"))
         .join(F.broadcast(sizes), "segment")
@@ -64,11 +59,30 @@ def segment_employers(jobs: DataFrame, segments: int = 6, min_listings: int = 10
     return Segmentation(members, means)
 
 
-def _assign(profiles: DataFrame, segments: int) -> DataFrame:
-    skills = commonest(profiles, F.map_keys("profile"), CLUSTERING_SKILLS)
-    if not skills:
-        return profiles.withColumn("segment", F.lit(0))
-    point = F.transform(F.lit(skills), lambda name: F.coalesce(F.col("profile")[name], F.lit(0.0)))
-    points = profiles.withColumn("features", array_to_vector(point))
+def _assign(work: Workspace, shares: DataFrame, segments: int) -> DataFrame:
+    """The `segment` of each company, from sparse vectors with a dimension for every skill."""
+    dimensions = number_rows(shares.select("skill").distinct(), ["skill"], "index", 0, work.store)
+    entry = F.struct(F.col("index").cast("int").alias("index"), "share")
+    profiles = work.store(
+        shares.join(dimensions, "skill")
+        .groupBy("company")
+        .agg(F.sort_array(F.collect_list(entry)).alias("entries"))
+    )
+    # k-means fails unless it has two different points.
+    if profiles.select("entries").distinct().limit(2).count() < 2:
+        return profiles.select("company", F.lit(0).alias("segment"))
+    points = profiles.withColumn("features", _sparse_vector(dimensions.count(), F.col("entries")))
     k_means = KMeans(k=segments, seed=SEED, maxIter=30, tol=0.005, predictionCol="segment")
-    return k_means.fit(points).transform(points).drop("features")
+    return k_means.fit(points).transform(points).select("company", "segment")
+
+
+def _sparse_vector(size: int, entries: Column) -> Column:
+    """Spark has no function that builds one, but it reads one from JSON without leaving the JVM."""
+    fields = F.struct(
+        F.lit(0).alias("type"),
+        F.lit(size).alias("size"),
+        entries["index"].alias("indices"),
+        entries["share"].alias("values"),
+    )
+    as_json = F.to_json(F.struct(fields.alias("vector")))
+    return F.from_json(as_json, struct_of(vector=VectorUDT()))["vector"]

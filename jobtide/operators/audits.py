@@ -65,8 +65,7 @@ def ingest_stats(pages: DataFrame, sites: Sequence[Site] = SITES) -> DataFrame:
     adverts = fill_company(drop_untitled(collected_listings(paged, sites)))
     kept = adverts.groupBy("run_id").agg(F.count_distinct("title", "company").alias("kept"))
     clean_rows = F.when(F.col("level") == "run", F.coalesce("kept", F.lit(0)))
-    # One row per run, and so per partition of the history.
-    return by_level.join(F.broadcast(kept), "run_id", "left").select(
+    return by_level.join(kept, "run_id", "left").select(
         "level", *PAGE_KEY, *figures, clean_rows.alias("clean_rows")
     )
 

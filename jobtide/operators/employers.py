@@ -7,9 +7,9 @@ from jobtide.functions.dates import month_start
 from jobtide.functions.labels import is_internship
 from jobtide.operators.components import connected_components
 from jobtide.operators.reports import internship_targets, top_companies
-from jobtide.operators.scaling import broadcast_if_small, with_group_totals
+from jobtide.operators.scaling import with_group_totals
 from jobtide.operators.skills import skill_tally
-from jobtide.operators.summaries import tally
+from jobtide.operators.summaries import Tally, tally
 from jobtide.sources.scratch import materialize
 
 # Legal forms that may or may not be written after a company's name.
@@ -70,7 +70,7 @@ def similar_employers(jobs: DataFrame, limit: int = 10, min_listings: int = 5) -
     targets = profiles.join(shortlisted, "company", "left_semi")
     # Companies without a common skill tie at zero, so only the first few by name can be listed.
     # An empty skill that counts for nothing lets the join find them.
-    targets = broadcast_if_small(targets.union(_empty_skills(targets)))
+    targets = materialize(targets.union(_empty_skills(targets)))
     first_by_name = _empty_skills(profiles).orderBy("company").limit(limit + 1)
     others = profiles.union(first_by_name).toDF(
         "similar_company", "its_squares", "skill", "its_count"
@@ -131,7 +131,7 @@ def merged_top_companies(jobs: DataFrame, limit: int = 20) -> DataFrame:
     """`top_companies`, with all spellings of an employer counted under its most used one."""
     canonical = employer_name_clusters(jobs).select("company", "canonical_company")
     roles = tally(jobs, "company", "job_type").join(canonical, "company", "left")
-    return top_companies(roles.withColumn("company", F.col("canonical_company")), limit)
+    return top_companies(Tally(roles.withColumn("company", F.col("canonical_company"))), limit)
 
 
 def _empty_skills(profiles: DataFrame) -> DataFrame:

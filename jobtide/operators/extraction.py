@@ -14,7 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType, StructType
 
 from jobtide.functions.urls import absolute_url
-from jobtide.operators.scaling import broadcast_if_small, number_rows
+from jobtide.operators.scaling import number_rows
 from jobtide.schemas import LISTING_PAGES, LONG, TEXT, struct_of
 from jobtide.sources import markup
 from jobtide.sources import sites as site_profiles
@@ -111,7 +111,7 @@ def apply_paging(scanned: DataFrame) -> DataFrame:
     ends = scanned.where(ends_sequence()).groupBy(*SEQUENCE_KEY).agg(F.min("page_no").alias("end"))
     is_before_end = F.isnull("end") | (F.col("page_no") < F.col("end"))
     return (
-        scanned.join(broadcast_if_small(ends), list(SEQUENCE_KEY), "left")
+        scanned.join(ends, list(SEQUENCE_KEY), "left")
         .withColumn("usable", is_before_end & (F.col("card_count") > 0))
         .drop("end")
     )

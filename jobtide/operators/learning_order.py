@@ -1,124 +1,61 @@
 """The order in which to learn skills so as to qualify for the most internships soonest.
 
-Spark reduces the listings to requirements: distinct sets of skills, with their counts. The choice
-among those is greedy and goes step by step. To spare a Spark job per step, each pass fetches a
-bounded number of requirements and takes as many steps as they decide for certain.
+The listings are reduced to requirements: distinct sets of skills, with their counts. The choice is
+greedy, so each step is one aggregate over those, of which only the winning skill is fetched.
 """
 
-import heapq
-from collections import Counter, defaultdict
-from collections.abc import Iterator
-from itertools import accumulate
-
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from jobtide.functions.labels import is_internship
-from jobtide.operators.scaling import broadcast_if_small, if_small
+from jobtide.functions.measures import total
 from jobtide.operators.skills import skill_lists
-from jobtide.schemas import DOUBLE, INT, LONG, TEXT, struct_of
-from jobtide.sources.scratch import materialize
+from jobtide.schemas import INT, LONG, TEXT, struct_of
+from jobtide.sources.scratch import Workspace
 from jobtide.sources.tables import literal_table
 
-REQUIREMENTS_PER_PASS = 200_000
-
-_STEPS = struct_of(step=INT, skill=TEXT, newly_reached=LONG, reached=LONG, reached_share=DOUBLE)
+_STEPS = struct_of(step=INT, skill=TEXT, newly_reached=LONG)
+# After this many steps the requirements are stored again, smaller by what has been learned.
+_STEPS_PER_CUT = 16
 
 
-def skill_learning_order(jobs: DataFrame, per_pass: int = REQUIREMENTS_PER_PASS) -> DataFrame:
+def skill_learning_order(jobs: DataFrame) -> DataFrame:
     """One row per step: the skill that brings the most further internships within reach.
 
     A listing is within reach once all its skills are learned. Ties go to the skill in more
     listings, then to the first by name.
     """
-    outstanding = _requirements(skill_lists(jobs.where(is_internship())))
-    steps: list[tuple[str, int]] = []
-    while (remaining := if_small(outstanding, per_pass)) is None:
-        certain = list(_certain_steps(outstanding, per_pass))
-        unlearned = F.array_except("skills", F.lit([skill for skill, _ in certain]))
-        outstanding = materialize(_regroup(outstanding.withColumn("skills", unlearned)))
-        steps += certain
-    steps += _greedy_steps(remaining.to_pylist())
-
-    reached = list(accumulate(gain for _, gain in steps))
-    rows = [
-        (index + 1, skill, gain, reached[index], reached[index] / reached[-1])
-        for index, (skill, gain) in enumerate(steps)
-    ]
-    return literal_table(jobs.sparkSession, rows, _STEPS)
-
-
-def _requirements(lists: DataFrame) -> DataFrame:
-    """Listings per set of skills. Each skill also has a set of its own, with its `popularity`."""
-    singles = lists.select(F.explode_outer("skills").alias("skill"), "listings").selectExpr(
-        "array(skill) AS skills", "0 AS listings", "listings AS popularity"
+    steps, recent = [], []
+    with Workspace(jobs.sparkSession) as work:
+        requirements = work.store(skill_lists(jobs.where(is_internship())))
+        while best := _best_skill(_without(requirements, recent)):
+            steps.append((len(steps) + 1, best.skill, best.gain))
+            recent.append(best.skill)
+            if len(recent) == _STEPS_PER_CUT:
+                alike = _without(requirements, recent).groupBy("skills")
+                merged = alike.agg(F.sum("listings").alias("listings"))
+                requirements, recent = work.replace(requirements, merged), []
+
+    reached = F.sum("newly_reached").over(Window.orderBy("step"))
+    return literal_table(jobs.sparkSession, steps, _STEPS).withColumns(
+        {"reached": reached, "reached_share": reached / sum(gain for *_, gain in steps)}
     )
-    return _regroup(lists.withColumn("popularity", F.lit(0)).unionByName(singles))
-
 
-def _regroup(requirements: DataFrame) -> DataFrame:
-    return (
-        requirements.groupBy("skills")
-        .agg(F.sum("listings").alias("listings"), F.sum("popularity").alias("popularity"))
-        .where(F.size("skills") > 0)
-    )
 
+def _without(requirements: DataFrame, learned: list[str]) -> DataFrame:
+    missing = F.array_except("skills", F.lit(learned).cast("array<string>"))
+    return requirements.withColumn("skills", missing)
 
-def _certain_steps(outstanding: DataFrame, limit: int) -> Iterator[tuple[str, int]]:
-    """The next steps, at least one, that can be taken exactly from `limit` of the requirements.
 
-    A requirement has no say until all but one of its skills are learned. So skills are ranked by
-    their promise so far, and requirements are fetched in the order of their last skill but one.
-    Those left behind cannot matter before a skill from beyond that cut has been learned.
-    """
-    ranks = outstanding.where(F.size("skills") == 1).selectExpr(
-        "skills[0] AS skill", "struct(-listings, -popularity, skills[0] AS skill) AS rank"
-    )
-    fetched = (
-        outstanding.withColumn("skill", F.explode("skills"))
-        .join(broadcast_if_small(ranks), "skill")
-        .groupBy(*outstanding.columns)
-        .agg(F.sort_array(F.collect_list("rank"), asc=False).alias("ranks"))
-        .orderBy(F.get("ranks", 1).asc_nulls_first(), "ranks")
-        .limit(limit)
-        .select(*outstanding.columns, F.get("ranks", 1)["skill"].alias("last_but_one"))
-        .toArrow()
-        .to_pylist()
+def _best_skill(requirements: DataFrame) -> Row | None:
+    """The `skill` that is the last one missing for the most listings, which are its `gain`."""
+    return (
+        requirements.withColumn("skill", F.explode("skills"))
+        .groupBy("skill")
+        .agg(
+            total("listings", where=F.size("skills") == 1).alias("gain"),
+            F.sum("listings").alias("popularity"),
+        )
+        .orderBy(F.desc("gain"), F.desc("popularity"), "skill")
+        .first()
     )
-    # Single skills come first, best first. If the cut falls among them, only one step is certain.
-    cut = fetched[-1]["last_but_one"]
-    ranked = [row["skills"][0] for row in fetched if row["last_but_one"] is None]
-    before_cut = set(ranked[: ranked.index(cut)]) if cut else set()
-    for skill, gain in _greedy_steps(fetched):
-        yield skill, gain
-        if skill not in before_cut:
-            return
-
-
-def _greedy_steps(requirements: list[dict]) -> Iterator[tuple[str, int]]:
-    """Each next skill to learn, with the number of listings that it brings within reach."""
-    gain, popularity, waiting_on = Counter(), Counter(), defaultdict(list)
-    for requirement in requirements:
-        missing = set(requirement["skills"])
-        for skill in missing:
-            waiting_on[skill].append((missing, requirement["listings"]))
-            if len(missing) == 1:
-                gain[skill] = requirement["listings"]
-                popularity[skill] = requirement["popularity"]
-
-    def priority(skill: str) -> tuple:
-        return -gain[skill], -popularity[skill], skill
-
-    # Gains only grow, so a skill's latest entry leaves the heap before its outdated ones.
-    queue = sorted(map(priority, waiting_on))
-    while queue:
-        *_, skill = heapq.heappop(queue)
-        if skill not in waiting_on:
-            continue
-        yield skill, gain[skill]
-        for missing, listings in waiting_on.pop(skill):
-            missing.remove(skill)
-            if len(missing) == 1:
-                (last,) = missing
-                gain[last] += listings
-                heapq.heappush(queue, priority(last))

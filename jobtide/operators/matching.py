@@ -1,49 +1,49 @@
 """Labelling listings with a user's own tables of keyword rules and skill spellings.
 
-A small table is compiled into the plan and applied as the listings are scanned. A large one is
-joined to pieces of the texts instead. Both ways give the same rows.
+Texts are joined to the entries that begin like some part of them, and each such pair is then
+checked exactly. Spark broadcasts a table that is small enough and shuffles any other.
 """
 
-import json
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from jobtide.functions.text import WORD_CHAR, whole_phrases
+from jobtide.functions.text import WORD_CHAR, matches
 from jobtide.operators.cleaning import LISTING_KEY
-from jobtide.operators.scaling import if_small
+from jobtide.sources.scratch import materialize
 
-MAX_COMPILED_ROWS = 500
 UNMATCHED_LABEL = "Other"
 
-_RULES = "array<struct<rule_id: bigint, rule_set: string, label: string, keyword: string>>"
+# A keyword is joined on this many of its first characters.
+_GRAM_CHARS = 3
+# A spelling is joined on its first word, or on its first character if that is in no word.
+_FIRST_TOKEN = f"(?:{WORD_CHAR}++|.)"
 
 
-def classify_with_rules(
-    raw: DataFrame, rules: DataFrame, max_compiled: int = MAX_COMPILED_ROWS
-) -> DataFrame:
+def classify_with_rules(raw: DataFrame, rules: DataFrame) -> DataFrame:
     """For each listing and rule set, the lowest `rule_id` whose keyword is in the title.
 
     Keywords are literal, and case is ignored. Without a hit the label is 'Other'.
     """
-    rules = rules.select("rule_id", "rule_set", "label", F.lower("keyword").alias("keyword"))
-    titles = raw.select(*LISTING_KEY, F.lower("title").alias("text")).distinct()
-    small = if_small(rules, max_compiled)
-    if small is None:
-        with_hits = titles.join(_joined_hits(titles, rules), list(LISTING_KEY), "left")
-        rule_sets = rules.agg(F.collect_set("rule_set")).scalar()
-    else:
-        ordered = [rule for rule in small.sort_by("rule_id").to_pylist() if rule["keyword"]]
-        compiled = F.from_json(F.lit(json.dumps(ordered)), _RULES)
-        hits = F.filter(compiled, lambda rule: F.contains("text", rule["keyword"]))
-        with_hits = titles.withColumn("hits", hits)
-        rule_sets = F.lit(small["rule_set"].unique().to_pylist()).cast("array<string>")
-
-    winner = F.get(F.filter("hits", lambda rule: rule["rule_set"] == F.col("rule_set")), 0)
+    titles = raw.select(*LISTING_KEY, F.lower("title").alias("text"))
+    keywords = (
+        rules.where("keyword != ''")
+        .withColumn("keyword", F.lower("keyword"))
+        .withColumn("gram", F.substring("keyword", 1, _GRAM_CHARS))
+    )
+    winners = (
+        titles.select("text")
+        .distinct()
+        .withColumn("gram", F.explode(_grams("text")))
+        .join(keywords, "gram")
+        .where(F.contains("text", F.col("keyword")))
+        .groupBy("text", "rule_set")
+        .agg(F.min(F.struct("rule_id", "label")).alias("rule"))
+    )
     return (
-        with_hits.withColumn("rule_sets", rule_sets)
+        titles.distinct()
+        .withColumn("rule_sets", rules.agg(F.collect_set("rule_set")).scalar())
         .withColumn("rule_set", F.explode("rule_sets"))
-        .withColumn("rule", winner)
+        .join(materialize(winners), ["text", "rule_set"], "left")
         .select(
             *LISTING_KEY,
             "rule_set",
@@ -53,52 +53,31 @@ def classify_with_rules(
     )
 
 
-def extract_dictionary_skills(
-    raw: DataFrame, dictionary: DataFrame, max_compiled: int = MAX_COMPILED_ROWS
-) -> DataFrame:
+def extract_dictionary_skills(raw: DataFrame, dictionary: DataFrame) -> DataFrame:
     """One row per listing and skill of which the summary holds a spelling as whole words.
 
     `phrases_found` is the number of the skill's distinct spellings that it holds.
     """
     spellings = dictionary.select(F.lower("phrase").alias("phrase"), "skill").where("phrase != ''")
-    texts = raw.where(F.col("summary") != "")
-    small = if_small(spellings, max_compiled)
-    if small is None:
-        candidates = _whole_spans(F.lower("summary"), spellings)
-    else:
-        candidates = whole_phrases("summary", small["phrase"].to_pylist())
-        spellings = F.broadcast(spellings)
+    longest = spellings.agg(F.max(F.length("phrase"))).first()[0] or 0
+    # From wherever a phrase may begin, enough text for any phrase and the character after it.
+    openings = f"(?s)(?<!{WORD_CHAR})(?=(.{{1,{longest + 1}}})){_FIRST_TOKEN}"
+    stretches = F.regexp_extract_all(F.lower("summary"), F.lit(openings), 1)
+    following = F.substring("stretch", F.length("phrase") + 1, 1)
     return (
-        texts.select(*LISTING_KEY, F.explode(candidates).alias("phrase"))
-        .join(spellings, "phrase")
+        raw.select(*LISTING_KEY, F.explode(stretches).alias("stretch"))
+        .join(spellings, _first_token("stretch") == _first_token("phrase"))
+        .where(F.startswith("stretch", F.col("phrase")) & ~matches(following, WORD_CHAR))
         .groupBy(*LISTING_KEY, "skill")
         .agg(F.count_distinct("phrase").alias("phrases_found"))
     )
 
 
-def _joined_hits(titles: DataFrame, rules: DataFrame) -> DataFrame:
-    """Per title that some rule hits, the winning rule of each rule set."""
-    keywords = rules.where("keyword != ''").select("keyword", F.struct("*").alias("rule"))
-    substrings = _pieces("text", keywords, F.length("keyword"), "(.{%d})")
-    return (
-        titles.select(*LISTING_KEY, F.explode(substrings).alias("keyword"))
-        .join(keywords, "keyword")
-        .groupBy(*LISTING_KEY, "rule.rule_set")
-        .agg(F.min("rule").alias("rule"))
-        .groupBy(*LISTING_KEY)
-        .agg(F.collect_list("rule").alias("hits"))
-    )
-
-
-def _whole_spans(text: Column, spellings: DataFrame) -> Column:
-    """Every stretch of whole words that has as many separators as some spelling."""
-    separator = f"[^{WORD_CHAR}]"
-    pattern = f"(?<!{WORD_CHAR})({WORD_CHAR}*+(?:{separator}{WORD_CHAR}*+){{%d}})"
-    return _pieces(text, spellings, F.regexp_count("phrase", F.lit(separator)), pattern)
+def _grams(text: str) -> Column:
+    """The distinct substrings of up to `_GRAM_CHARS` characters."""
+    patterns = (f"(?s)(?=(.{{{size}}}))." for size in range(1, _GRAM_CHARS + 1))
+    return F.array_distinct(F.concat(*(F.regexp_extract_all(text, F.lit(p), 1) for p in patterns)))
 
 
-def _pieces(text: Column | str, table: DataFrame, size: Column, pattern: str) -> Column:
-    """What `pattern` captures from every character on, for each `size` that occurs in the table."""
-    sizes = [row[0] for row in table.select(size).distinct().collect()]
-    found = [F.regexp_extract_all(text, F.lit(f"(?s)(?={pattern % n})."), 1) for n in sizes]
-    return F.array_distinct(F.concat(F.array().cast("array<string>"), *found))
+def _first_token(text: str) -> Column:
+    return F.regexp_extract(text, f"(?s){_FIRST_TOKEN}", 0)

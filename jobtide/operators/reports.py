@@ -18,6 +18,8 @@ from jobtide.functions.measures import comma_list, share_of_total, whole_percent
 from jobtide.functions.skills import split_at_separator
 from jobtide.operators.scaling import top
 from jobtide.operators.summaries import (
+    Listings,
+    Summary,
     company_figures,
     company_summary,
     market_summary,
@@ -25,7 +27,7 @@ from jobtide.operators.summaries import (
     tally,
 )
 
-Report = Summary = Callable[[DataFrame], DataFrame]
+Report = Callable[[Listings], DataFrame]
 
 
 def overview(jobs: DataFrame) -> DataFrame:
@@ -39,17 +41,17 @@ def overview(jobs: DataFrame) -> DataFrame:
     )
 
 
-def source_share(jobs: DataFrame) -> DataFrame:
+def source_share(jobs: Listings) -> DataFrame:
     """How many listings each source gave, and its share of all."""
     return _shares(jobs, "source").toDF("source", "total_listings", "pct_of_total")
 
 
-def job_type_share(jobs: DataFrame) -> DataFrame:
+def job_type_share(jobs: Listings) -> DataFrame:
     """Listings per stored job type, with shares."""
     return _shares(jobs, "job_type").withColumnRenamed("listings", "total")
 
 
-def top_companies(jobs: DataFrame, limit: int = 20) -> DataFrame:
+def top_companies(jobs: Listings, limit: int = 20) -> DataFrame:
     """The companies with the most listings, and the job types they hire for."""
     companies = company_figures(jobs, "job_type").select(
         "company",
@@ -77,7 +79,7 @@ def intern_companies(jobs: DataFrame, limit: int = 20) -> DataFrame:
     )
 
 
-def seniority_breadth(jobs: DataFrame, min_levels: int = 2, limit: int = 20) -> DataFrame:
+def seniority_breadth(jobs: Listings, min_levels: int = 2, limit: int = 20) -> DataFrame:
     """The companies that hire across the most seniority levels, a sign of a large data team."""
     companies = company_figures(jobs, "seniority").select(
         "company",
@@ -88,17 +90,17 @@ def seniority_breadth(jobs: DataFrame, min_levels: int = 2, limit: int = 20) ->
     return top(broad, "seniority_levels", "company", limit)
 
 
-def skill_demand(jobs: DataFrame, limit: int = 20) -> DataFrame:
+def skill_demand(jobs: Listings, limit: int = 20) -> DataFrame:
     """The most mentioned skills, ranked."""
     return _most_mentioned(jobs, limit).withColumn("demand_rank", _rank_by("mentions"))
 
 
-def intern_skill_demand(jobs: DataFrame, limit: int = 15) -> DataFrame:
+def intern_skill_demand(jobs: Listings, limit: int = 15) -> DataFrame:
     """The skills that internship listings mention most."""
     return _most_mentioned(jobs.where(is_internship()), limit)
 
 
-def skill_gap(jobs: DataFrame, limit: int = 20) -> DataFrame:
+def skill_gap(jobs: Listings, limit: int = 20) -> DataFrame:
     """Whether each skill occurs in senior and in junior listings, as flags of 1 and 0."""
     sides = {"senior_demand": SENIOR, "junior_demand": JUNIOR}
     flags = [
@@ -109,22 +111,22 @@ def skill_gap(jobs: DataFrame, limit: int = 20) -> DataFrame:
     return top(mentions.groupBy("skill").agg(*flags), "senior_demand", "skill", limit)
 
 
-def location_share(jobs: DataFrame) -> DataFrame:
+def location_share(jobs: Listings) -> DataFrame:
     """How listings spread over cities, remote and hybrid work."""
     return _shares(jobs, "city")
 
 
-def work_model_split(jobs: DataFrame) -> DataFrame:
+def work_model_split(jobs: Listings) -> DataFrame:
     """Listings whose text offers remote work, hybrid work or neither."""
     return _shares(jobs, "work_model").drop("pct")
 
 
-def salary_disclosure(jobs: DataFrame) -> DataFrame:
+def salary_disclosure(jobs: Listings) -> DataFrame:
     """The share of listings that state a salary."""
     return _shares(jobs, "salary_transparency")
 
 
-def salary_transparency(jobs: DataFrame, min_roles: int = 3, limit: int = 20) -> DataFrame:
+def salary_transparency(jobs: Listings, min_roles: int = 3, limit: int = 20) -> DataFrame:
     """The companies that most often state a salary."""
     return (
         company_figures(jobs)
@@ -135,7 +137,7 @@ def salary_transparency(jobs: DataFrame, min_roles: int = 3, limit: int = 20) ->
     )
 
 
-def daily_trend(jobs: DataFrame) -> DataFrame:
+def daily_trend(jobs: Listings) -> DataFrame:
     """Listings collected per day, with a running total. Those without a time come first."""
     so_far = F.sum("listings").over(Window.orderBy("scrape_date"))
     days = tally(jobs, "scrape_date").select(
@@ -144,7 +146,7 @@ def daily_trend(jobs: DataFrame) -> DataFrame:
     return days.orderBy("scrape_date")
 
 
-def weekly_change(jobs: DataFrame) -> DataFrame:
+def weekly_change(jobs: Listings) -> DataFrame:
     """Each job type's change from one numbered week to the next in which it has listings.
 
     Equal week numbers of different years are merged; `trends.weekly_change_calendar` keeps them
@@ -160,12 +162,12 @@ def weekly_change(jobs: DataFrame) -> DataFrame:
     )
 
 
-def internship_targets(jobs: DataFrame, limit: int = 20, **scoring: int) -> DataFrame:
+def internship_targets(jobs: Listings, limit: int = 20, **scoring: int) -> DataFrame:
     """The companies most worth an internship application, by their `target_scores`."""
     return top(target_scores(jobs, **scoring), "internship_target_score", "company", limit)
 
 
-def hiring_rank(jobs: DataFrame, limit: int = 25) -> DataFrame:
+def hiring_rank(jobs: Listings, limit: int = 25) -> DataFrame:
     """The companies with the greatest hiring volume, ranked."""
     return top_companies(jobs, limit).select(
         _rank_by("open_roles").alias("hiring_rank"),
@@ -176,7 +178,7 @@ def hiring_rank(jobs: DataFrame, limit: int = 25) -> DataFrame:
 
 
 # Every report, with the summary that it can share with others.
-SHARED_SUMMARY: dict[Report, Summary | None] = {
+SHARED_SUMMARY: dict[Report, Callable[[DataFrame], Summary] | None] = {
     overview: None,
     source_share: market_summary,
     job_type_share: market_summary,
@@ -199,7 +201,7 @@ REPORTS: dict[str, Report] = {report.__name__: report for report in SHARED_SUMMA
 
 
 def target_scores(
-    jobs: DataFrame,
+    jobs: Listings,
     min_roles: int = 2,
     intern_weight: int = 3,
     diversity_weight: int = 2,
@@ -229,18 +231,18 @@ def target_scores(
     )
 
 
-def explode_skills(jobs: DataFrame, *by: str) -> DataFrame:
+def explode_skills(jobs: Listings, *by: str) -> DataFrame:
     """One row per mention of a `skill` in a distinct stored list, with that list's `listings`."""
     lists = tally(jobs.where(F.col("skills_mentioned") != ""), "skills_mentioned", *by)
     return lists.withColumn("skill", F.explode(split_at_separator("skills_mentioned")))
 
 
-def _shares(jobs: DataFrame, by: str) -> DataFrame:
+def _shares(jobs: Listings, by: str) -> DataFrame:
     shares = tally(jobs, by).select(by, "listings", share_of_total("listings").alias("pct"))
     return shares.orderBy(F.desc("listings"), by)
 
 
-def _most_mentioned(jobs: DataFrame, limit: int) -> DataFrame:
+def _most_mentioned(jobs: Listings, limit: int) -> DataFrame:
     mentions = explode_skills(jobs).groupBy("skill").agg(F.sum("listings").alias("mentions"))
     return top(mentions, "mentions", "skill", limit)
 

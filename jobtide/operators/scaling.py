@@ -6,7 +6,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from jobtide.sources.scratch import materialize
+from jobtide.sources.scratch import Store, materialize
 
 # A group with more than about this many rows is never brought together in one task.
 HOT_GROUP_ROWS = 25_000
@@ -20,23 +20,6 @@ _ROW_BITS = 33
 _PROBED_ROWS = 100
 
 
-def if_small(rows: DataFrame, max_rows: int) -> pa.Table | None:
-    """All the rows if they are at most `max_rows` and small enough to broadcast, else None."""
-    head = rows.limit(max_rows + 1).toArrow()
-    return head if head.num_rows <= max_rows and head.nbytes <= MAX_BROADCAST_BYTES else None
-
-
-def broadcast_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """The rows, computed once and marked for broadcast if they prove few enough.
-
-    More rows are stored instead, for a shuffle join whose hot keys adaptive execution can split.
-    """
-    small = if_small(rows, max_rows)
-    if small is None:
-        return materialize(rows)
-    return F.broadcast(rows.sparkSession.createDataFrame(small, rows.schema))
-
-
 def hash_first(keys: Sequence[str]) -> list[Column | str]:
     """The keys behind their hash, for grouping that Spark does by sorting.
 
@@ -75,13 +58,15 @@ def with_group_totals(
     return salted.withColumns(results).select(*rows.columns, *totals)
 
 
-def number_rows(rows: DataFrame, order: Sequence[str], name: str, start: int = 1) -> DataFrame:
+def number_rows(
+    rows: DataFrame, order: Sequence[str], name: str, start: int = 1, store: Store = materialize
+) -> DataFrame:
     """Number the rows consecutively by `order`, a unique key, without a single-task sort.
 
     Rows are numbered within sorted ranges, and each range is shifted by the sizes of those before
     it. The ranges are stored first, because their bounds come from a sample.
     """
-    ranged = materialize(
+    ranged = store(
         rows.repartitionByRange(*order)
         .sortWithinPartitions(*order)
         .withColumn("_place", F.monotonically_increasing_id())
@@ -122,12 +107,6 @@ def top(rows: DataFrame, measure: str, key: str, limit: int) -> DataFrame:
     return rows.orderBy(F.desc(measure), F.asc_nulls_first(key)).limit(limit)
 
 
-def commonest(rows: DataFrame, array: Column | str, limit: int) -> list:
-    """The `limit` most frequent elements of an array column, whatever the partitioning."""
-    counts = rows.select(F.explode(array).alias("element")).groupBy("element").count()
-    return [row.element for row in top(counts, "count", "element", limit).collect()]
-
-
 def _hot_groups(keyed: DataFrame, hot_rows: int) -> DataFrame:
     """The groups that look hot in a probe of the rows: the largest, as many as may be broadcast."""
     one_in = max(hot_rows // _PROBED_ROWS, 1)

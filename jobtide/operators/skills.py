@@ -12,9 +12,8 @@ from pyspark.sql import functions as F
 from jobtide.functions.labels import JUNIOR, SENIOR
 from jobtide.functions.measures import total
 from jobtide.functions.skills import SKILL_SEPARATOR, has_skills, skill_set
-from jobtide.operators.scaling import broadcast_if_small
 from jobtide.operators.trends import with_week
-from jobtide.sources.scratch import materialize
+from jobtide.sources.scratch import Workspace, materialize
 
 # Mining stores its progress this often, so that a pass does not repeat all those before it.
 _PASSES_PER_CUT = 3
@@ -108,7 +107,7 @@ def skill_spikes(
         .groupBy("skill", "week_start")
         .agg(F.sum("listings").alias("listings"))
         .withColumn("before", F.coalesce(in_baseline("listings", "skill"), F.lit(0)))
-        .join(F.broadcast(weeks), "week_start")
+        .join(weeks, "week_start")
         .select(
             "skill",
             "week_start",
@@ -149,22 +148,23 @@ def frequent_skill_sets(jobs: DataFrame, min_support_pct: int = 2) -> DataFrame:
     Sets grow by one skill per pass, in sorted order, and only frequent ones grow further. The
     passes read the distinct lists with their counts, which MLlib's FP-growth cannot take.
     """
-    lists = materialize(skill_lists(jobs))
-    all_listings = lists.agg(total("listings")).first()[0]
-    growing = lists.withColumn("chosen", F.array().cast("array<string>"))
     found = []
-    while not found or not found[-1].isEmpty():
-        grown = growing.select("*", F.posexplode("skills").alias("position", "skill")).selectExpr(
-            "array_append(chosen, skill) AS chosen",
-            "slice(skills, position + 2, size(skills)) AS skills",
-            "listings",
-        )
-        counts = grown.groupBy("chosen").agg(F.sum("listings").alias("listings"))
-        is_frequent = F.col("listings") * 100 >= all_listings * min_support_pct
-        found.append(broadcast_if_small(counts.where(is_frequent)))
-        growing = grown.join(found[-1], "chosen", "left_semi")
-        if len(found) % _PASSES_PER_CUT == 0:
-            growing = materialize(growing)
+    with Workspace(jobs.sparkSession) as work:
+        nothing = F.array().cast("array<string>")
+        growing = stored = work.store(skill_lists(jobs).withColumn("chosen", nothing))
+        all_listings = stored.agg(total("listings")).first()[0]
+        while not found or not found[-1].isEmpty():
+            grown = growing.select("*", F.posexplode("skills").alias("place", "skill")).selectExpr(
+                "array_append(chosen, skill) AS chosen",
+                "slice(skills, place + 2, size(skills)) AS skills",
+                "listings",
+            )
+            counts = grown.groupBy("chosen").agg(F.sum("listings").alias("listings"))
+            is_frequent = F.col("listings") * 100 >= all_listings * min_support_pct
+            found.append(materialize(counts.where(is_frequent)))
+            growing = grown.join(found[-1], "chosen", "left_semi")
+            if len(found) % _PASSES_PER_CUT == 0:
+                growing = stored = work.replace(stored, growing)
     return reduce(DataFrame.union, found).select(
         F.array_join("chosen", SKILL_SEPARATOR).alias("skills"),
         F.size("chosen").alias("set_size"),

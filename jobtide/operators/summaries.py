@@ -5,6 +5,8 @@ reports share one pass, and lets a stream keep a summary from which reports are
 """
 
 from collections.abc import Callable
+from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,24 +28,50 @@ DERIVED_COLUMNS: dict[str, Callable[[], Column]] = {
 }
 
 
-def tally(jobs: DataFrame, *by: str) -> DataFrame:
+@dataclass(frozen=True)
+class Summary:
+    """Rows that stand in for listings. Their class says so; no column name is taken as a sign."""
+
+    rows: DataFrame
+
+    def transform(self, change: Callable[[DataFrame], DataFrame]) -> Self:
+        """The same kind of summary with other rows, such as a stored copy."""
+        return type(self)(change(self.rows))
+
+    def where(self, condition: Column) -> Self:
+        """The groups that meet a condition."""
+        return self.transform(lambda rows: rows.where(condition))
+
+
+class Tally(Summary):
+    """A result of `tally`."""
+
+
+class CompanyFigures(Summary):
+    """A result of `company_figures`."""
+
+
+Listings = DataFrame | Summary
+
+
+def tally(jobs: Listings, *by: str) -> DataFrame:
     """Per group, the number of `listings` and of those `with_salary`."""
-    if "with_salary" in jobs.columns:
-        keys, listings, with_salary = by, F.sum("listings"), F.sum("with_salary")
+    if isinstance(jobs, Tally):
+        jobs, keys, listings, with_salary = jobs.rows, by, F.sum("listings"), F.sum("with_salary")
     else:
         keys = [DERIVED_COLUMNS[key]().alias(key) if key in DERIVED_COLUMNS else key for key in by]
         listings, with_salary = F.count("*"), F.count_if(states_salary())
     return jobs.groupBy(*keys).agg(listings.alias("listings"), with_salary.alias("with_salary"))
 
 
-def company_figures(jobs: DataFrame, *labels: str) -> DataFrame:
+def company_figures(jobs: Listings, *labels: str) -> DataFrame:
     """One row per company, with its `total_roles` and `roles_with_salary`.
 
     Each of the `labels` adds the company's distinct `..._values` and their `..._count`;
     job_type also adds `intern_roles`. A hot company reaches its task as one row per label.
     """
-    if "total_roles" in jobs.columns:
-        return jobs
+    if isinstance(jobs, CompanyFigures):
+        return jobs.rows
     figures = {"total_roles": F.sum("listings"), "roles_with_salary": F.sum("with_salary")}
     for label in labels:
         values = F.collect_set(label)
@@ -56,16 +84,16 @@ def company_figures(jobs: DataFrame, *labels: str) -> DataFrame:
     return companies.agg(*(figure.alias(name) for name, figure in figures.items()))
 
 
-def market_summary(jobs: DataFrame) -> DataFrame:
+def market_summary(jobs: DataFrame) -> Tally:
     """The tally that serves every report on shares and trends."""
-    return tally(jobs, "source", "job_type", *DERIVED_COLUMNS)
+    return Tally(tally(jobs, "source", "job_type", *DERIVED_COLUMNS))
 
 
-def skill_summary(jobs: DataFrame) -> DataFrame:
+def skill_summary(jobs: DataFrame) -> Tally:
     """The tally that serves every report on skills."""
-    return tally(jobs, "skills_mentioned", "job_type", "seniority")
+    return Tally(tally(jobs, "skills_mentioned", "job_type", "seniority"))
 
 
-def company_summary(jobs: DataFrame) -> DataFrame:
+def company_summary(jobs: DataFrame) -> CompanyFigures:
     """The figures that serve every ranking of companies."""
-    return company_figures(jobs, "job_type", "seniority")
+    return CompanyFigures(company_figures(jobs, "job_type", "seniority"))

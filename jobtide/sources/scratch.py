@@ -1,15 +1,22 @@
 """Working space that every executor can reach and that outlives any of them."""
 
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
 from jobtide.sources.folders import Folder, TemporaryFolder
 
+# Either `materialize` or the `store` of a workspace.
+Store = Callable[[DataFrame], DataFrame]
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+_lock, _writers, _usual_cleanup = Lock(), Counter(), {}
+
 
 def scratch_folder(spark: SparkSession) -> TemporaryFolder:
     """A new, empty folder under `spark.checkpoint.dir` that lasts as long as the application.
@@ -53,7 +60,7 @@ class Workspace:
     def store(self, rows: DataFrame) -> DataFrame:
         """Compute the rows once and cut their lineage. Their shuffle files are freed at once."""
         folder = TemporaryFolder(self._folder, "table")
-        with _setting(rows.sparkSession, _SHUFFLE_CLEANUP_SETTING, "true"):
+        with _freeing_shuffles(rows.sparkSession):
             table = _write(rows, folder)
         self._tables[table] = folder
         return table
@@ -77,10 +84,18 @@ def _write(rows: DataFrame, folder: Folder) -> DataFrame:
 
 
 @contextmanager
-def _setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
-    before = spark.conf.get(key)
-    spark.conf.set(key, value)
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop a query's shuffle files when it ends, for as long as any thread is inside."""
+    with _lock:
+        if not _writers[spark]:
+            _usual_cleanup[spark] = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+            spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+        _writers[spark] += 1
     try:
         yield
     finally:
-        spark.conf.set(key, before)
+        with _lock:
+            _writers[spark] -= 1
+            if not _writers[spark]:
+                del _writers[spark]
+                spark.conf.set(_SHUFFLE_CLEANUP_SETTING, _usual_cleanup.pop(spark))

@@ -183,3 +183,33 @@ def test_segments_are_described_by_size_and_mean_profile(spark):
         (2, "dbt", 0.5),
         (2, "sql", 1.0),
     ]
+
+
+def test_a_rare_employer_moves_its_estimate(spark):
+    usual = [
+        {"company": f"Firm {n}", "location": place, "salary_clean": "40k"}
+        for n in range(600)
+        for place in "abc"
+    ]
+    rare = [{"company": "Rare", "location": place, "salary_clean": "90k"} for place in "ab"]
+    asked = [{"company": name} | LATER for name in ("Firm 1", "Rare")]
+    estimated = estimate_salary(jobs_of(spark, *usual, *rare, *asked), TRAINING_CUTOFF).rows
+    (_, of_usual), (_, of_rare) = tuples(estimated, "id", "estimated_pay")
+    assert of_usual == pytest.approx(40_000, rel=0.01)
+    assert of_rare > 55_000
+
+
+def test_the_rarest_of_many_labels_can_be_predicted(spark):
+    common = [{"summary": f"word{n}", "job_type": f"Type {n}"} for n in range(200)] * 2
+    rare = {"summary": "unusual duties", "job_type": "Rarest"}
+    predicted = predict_job_type(jobs_of(spark, *common, rare, rare | LATER), TRAINING_CUTOFF).rows
+    assert tuples(predicted, "predicted_job_type") == [("Rarest",)]
+
+
+@pytest.mark.parametrize("niches", [1, 6])
+def test_the_rarest_of_many_skills_separate_segments(spark, niches):
+    shared = ", ".join(f"skill {n}" for n in range(128))
+    rows = ({"company": f"Firm {n}", "skills_mentioned": f"{shared}, {n % niches}"} for n in range(12))
+    members = segment_employers(jobs_of(spark, *rows), min_listings=1).members.collect()
+    assert len({row.segment for row in members}) == niches
+    assert [row.distance for row in members] == pytest.approx([0] * 12, abs=1e-6)

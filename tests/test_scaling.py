@@ -9,6 +9,8 @@ from jobtide.operators import cleaning, dashboard, matching, scaling
 from jobtide.operators.reports import REPORTS
 from jobtide.queries import cleaning as cleaning_queries
 from jobtide.queries import collection
+from jobtide.sources.folders import Folder
+from jobtide.sources.scratch import Workspace
 from jobtide.sources.sites import Site
 from jobtide.sources.tables import read_jobs, read_table, spread
 from tests.support import assert_rows, board_cards, page, run_sql, setting, tuples, write_tables
@@ -49,12 +51,15 @@ def test_rows_are_numbered_across_partitions(spark):
     assert tuples(numbered, "n", "seq") == list(enumerate(in_order, 10))
 
 
-@pytest.mark.parametrize("max_rows, is_broadcast", [(9, False), (10, True)])
-def test_only_rows_that_prove_few_enough_are_broadcast(spark, capsys, max_rows, is_broadcast):
-    rows = scaling.broadcast_if_small(spark.range(10), max_rows)
-    rows.explain("extended")
-    assert ("strategy=broadcast" in capsys.readouterr().out) == is_broadcast
-    assert tuples(rows) == tuples(spark.range(10))
+def test_a_workspace_frees_its_tables_and_leaves_the_session_as_it_was(spark):
+    settings = spark.conf.get("spark.sql.classic.shuffleDependency.fileCleanup.enabled")
+    with Workspace(spark) as work:
+        first = work.store(spark.range(10, numPartitions=1))
+        second = work.replace(first, first.where("id < 3"))
+        files = [Folder(spark, table.inputFiles()[0]) for table in (first, second)]
+        assert ([file.exists() for file in files], second.count()) == ([False, True], 3)
+    assert not files[1].exists()
+    assert spark.conf.get("spark.sql.classic.shuffleDependency.fileCleanup.enabled") == settings
 
 
 def test_copies_are_thinned_where_they_lie(spark):
@@ -79,9 +84,10 @@ def test_input_with_enough_splits_is_not_shuffled(spark):
     ],
     ids=["rules", "dictionary"],
 )
-def test_tables_too_large_to_compile_match_the_same(spark, data_dir, operator, table, statement):
+def test_tables_too_large_to_broadcast_match_alike(spark, data_dir, operator, table, statement):
     raw, entries = read_table(spark, data_dir, "raw_listings"), read_table(spark, data_dir, table)
-    assert_rows(operator(raw, entries, max_compiled=0), run_sql(data_dir, statement))
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", -1):
+        assert_rows(operator(raw, entries), run_sql(data_dir, statement))
 
 
 @pytest.mark.parametrize("name", REPORTS)
