@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from jobtide.functions.measures import total
 from jobtide.functions.text import WORD_CHAR, matches, strip
-from jobtide.sources.scratch import materialize
+from jobtide.sources.scratch import Workspace, materialize
 
 _SENTENCE_END = r"[.?!:](?:\s|\z)|[\n•]"
 _LIST_SEPARATOR = r"[,;]\s+(?:(?:and|or)\s+)?|\s(?:/|and|or)\s+"
@@ -17,8 +17,7 @@ def discover_skills(
     """Phrases that adverts list among known skills, but that the dictionary lacks.
 
     Adverts name their skills in enumerations, so a phrase is judged by its neighbours there:
-    `known_share` is the share of them that the dictionary has. Only inner items are proposed,
-    since the first and last run into the sentence around the list. Equal texts count once.
+    `known_share` is the share of them that the dictionary has. Equal texts count once.
 
     `kind` says what to do with a phrase. A 'spelling' differs from a known phrase only in
     spacing, punctuation or a version number, a 'variant' has a known phrase among its words, and
@@ -26,17 +25,18 @@ def discover_skills(
     """
     known = dictionary.groupBy(F.lower("phrase").alias("known")).agg(F.min("skill").alias("skill"))
     beside_known = total("count", where=F.isnotnull("known"))
-    proposed = materialize(
-        _listed_neighbours(jobs)
-        .join(known, F.col("neighbour") == F.col("known"), "left")
-        .groupBy("phrase")
-        .agg(
-            F.expr("sum(count) div 2").alias("mentions"),
-            (beside_known / F.sum("count")).alias("known_share"),
+    with Workspace(jobs.sparkSession) as work:
+        proposed = materialize(
+            _listed_neighbours(work, jobs, known)
+            .join(known, F.col("neighbour") == F.col("known"), "left")
+            .groupBy("phrase")
+            .agg(
+                total("count", where=F.col("nth_neighbour") == 0).alias("mentions"),
+                (beside_known / F.sum("count")).alias("known_share"),
+            )
+            .where((F.col("mentions") >= min_mentions) & (F.col("known_share") >= min_known_share))
+            .join(known, F.col("phrase") == F.col("known"), "left_anti")
         )
-        .where((F.col("mentions") >= min_mentions) & (F.col("known_share") >= min_known_share))
-        .join(known, F.col("phrase") == F.col("known"), "left_anti")
-    )
 
     spellings = proposed.join(known, _bare("phrase") == _bare("known"))
     words = F.explode(F.regexp_extract_all("phrase", F.lit(f"{WORD_CHAR}+[+#]*"), 0))
@@ -56,24 +56,66 @@ def discover_skills(
     )
 
 
-def _listed_neighbours(jobs: DataFrame) -> DataFrame:
-    """How often each inner `phrase` of an enumeration has each `neighbour`, before or after it."""
+def _listed_neighbours(work: Workspace, jobs: DataFrame, known: DataFrame) -> DataFrame:
+    """Each `phrase` of an enumeration with each `neighbour`, and the `count` of its sentence."""
     texts = jobs.where(F.col("summary") != "").select("summary").distinct()
     # Adverts share most of their sentences, so those are counted before they are taken apart.
-    sentences = (
+    lists = work.store(
         texts.select(F.explode(F.split(F.lower("summary"), _SENTENCE_END)).alias("sentence"))
         .groupBy("sentence")
         .count()
+        .select("count", F.split(strip("sentence"), _LIST_SEPARATOR).alias("items"))
+        .where(F.size("items") > 1)
+        .withColumn("list", F.monotonically_increasing_id())
     )
-    inner = F.greatest(F.size("items") - 2, F.lit(0))
-    triples = F.arrays_zip(*(F.slice("items", start, inner) for start in (1, 2, 3)))
+    inner = F.slice("items", 2, F.size("items") - 2)
+    beside = F.array(F.get("items", F.col("place") - 1), F.get("items", F.col("place") + 1))
     return (
-        sentences.withColumn("items", F.split(strip("sentence"), _LIST_SEPARATOR))
-        .select("count", F.inline(triples).alias("before", "phrase", "after"))
+        lists.join(_end_items(lists, known, "first"), "list")
+        .join(_end_items(lists, known, "last"), "list")
+        .withColumn("items", F.concat(F.array("first"), inner, F.array("last")))
+        .select("count", "items", F.posexplode("items").alias("place", "phrase"))
         .where(matches("phrase", r"\p{L}"))
-        .withColumn("neighbour", F.explode(F.array("before", "after")))
-        .groupBy("phrase", "neighbour")
-        .agg(F.sum("count").alias("count"))
+        .select("*", F.posexplode(F.array_compact(beside)).alias("nth_neighbour", "neighbour"))
+    )
+
+
+def _end_items(lists: DataFrame, known: DataFrame, end: str) -> DataFrame:
+    """The "first" or "last" item of each list, without the sentence that it runs into.
+
+    An item such as "we use python" is cut to the known phrase that faces the list. A word that is
+    found just beyond several known phrases, as "use" is, also shows where to cut the other items.
+    """
+
+    def outwards(words: Column) -> Column:
+        return F.reverse(words) if end == "first" else words
+
+    def phrase(n_words: Column) -> Column:
+        return F.array_join(outwards(F.slice("words", 1, n_words)), " ")
+
+    item = F.element_at("items", 1 if end == "first" else -1)
+    items = lists.select("list", outwards(F.split(item, " ")).alias("words"))
+    longest = known.agg(F.max(F.size(F.split("known", " ")))).first()[0] or 1
+    recognised = (
+        items.withColumn("words", F.slice("words", 1, longest + 1))
+        .withColumn("n", F.explode(F.sequence(F.lit(1), F.size("words"))))
+        .join(known, phrase(F.col("n")) == F.col("known"))
+        .groupBy("list")
+        .agg(F.max(F.struct("n", "known", F.get("words", "n").alias("word"))).alias("found"))
+    )
+    fences = (
+        recognised.groupBy("found.word").agg(F.count_distinct("found.known").alias("n")).where("n > 1")
+    )
+    cuts = (
+        items.select("list", F.posexplode("words").alias("place", "word"))
+        .join(fences, "word", "semi")
+        .groupBy("list")
+        .agg(F.min("place").alias("cut"))
+    )
+    return (
+        items.join(recognised, "list", "left")
+        .join(cuts, "list", "left")
+        .select("list", phrase(F.coalesce("found.n", "cut", F.size("words"))).alias(end))
     )
 
 

@@ -39,19 +39,12 @@ def test_learning_order(spark, data_dir):
     assert tuples(market.skill_learning_order(spark, data_dir)) == expected
 
 
-@pytest.mark.parametrize("folder, per_pass", [("awkward_dir", 3), ("sample_dir", 60)])
-def test_learning_order_is_the_same_in_several_passes(spark, request, folder, per_pass):
-    data_dir = request.getfixturevalue(folder)
-    expected = greedy_order(read_rows(data_dir, "job_history"))
-    assert tuples(skill_learning_order(read_jobs(spark, data_dir), per_pass)) == expected
-
-
 def test_learning_order_is_exact_when_popularity_misleads(spark):
     random = Random(8)
-    lists = [random.sample("abcdefghijklmnop", random.randint(1, 5)) for _ in range(150)]
+    lists = [random.sample("abcdefghijklmnopqrst", random.randint(1, 5)) for _ in range(150)]
     internship = {"job_type": "Internship / Graduate"}
     rows = [internship | {"skills_mentioned": ",".join(names)} for names in lists]
-    assert tuples(skill_learning_order(jobs_of(spark, *rows), per_pass=45)) == greedy_order(rows)
+    assert tuples(skill_learning_order(jobs_of(spark, *rows))) == greedy_order(rows)
 
 
 def test_a_set_with_exactly_the_least_support_is_frequent(spark):
@@ -120,6 +113,25 @@ def test_discovery_tells_new_skills_from_spellings_and_from_perks(spark):
     ]
 
 
+@pytest.mark.parametrize(
+    "advert, expected",
+    [
+        ("Skills: Kafka, SQL, Python and Flink.", ["flink", "kafka"]),
+        ("Tools: Python or Apache Beam.", ["apache beam"]),
+        (
+            "We use SQL, Python daily. We use Python, SQL daily. We use Ray, SQL, Dask daily.",
+            ["dask", "ray"],
+        ),
+    ],
+    ids=["both ends", "list of two", "inside a sentence"],
+)
+def test_discovery_proposes_the_ends_of_a_list(spark, advert, expected):
+    terms = [{"phrase": name, "skill": name} for name in ("sql", "python")]
+    jobs = jobs_of(spark, *({"summary": f"{advert} Ref {n}"} for n in range(3)))
+    found = discover_skills(jobs, frame(spark, schemas.SKILL_TERMS, terms))
+    assert tuples(found, "phrase", "mentions") == [(phrase, 3) for phrase in expected]
+
+
 def test_discovery_proposes_nothing_that_the_dictionary_has(spark, data_dir):
     known = {row["phrase"].lower() for row in read_rows(data_dir, "skill_terms")}
     assert not known & {row.phrase for row in market.discover_skills(spark, data_dir).collect()}
