@@ -10,12 +10,14 @@ from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from functools import lru_cache
 from html import unescape
+from html.entities import html5
 
 # The HTML elements that never have content.
 VOID_ELEMENTS = frozenset(
     "area base br col embed hr img input link meta param source track wbr".split()
 )
 
+_REFERENCE = re.compile(r"&(#?[a-zA-Z0-9]++[;=]?)")
 _IN_TAG = r"""[^>=]*+(?:=\s*+(?:"[^"]*+"|'[^']*+'|)[^>=]*+)*+"""
 _SCRIPT_OR_STYLE = "|".join(
     rf"{name}(?=[\s/>]){_IN_TAG}(?<!/)>(?:[^<]++|<(?!/{name}\s*>))*+(?:<[^>]*+>)?"
@@ -75,7 +77,7 @@ def tag_reader(selectors: Collection[Selector]) -> Callable[[str | None], tuple]
             if self_closed:
                 kind = _EMPTY
             else:
-                attributes[key.lower()] = unescape(double or single or bare)
+                attributes[key.lower()] = _REFERENCE.sub(_in_attribute, double or single or bare)
         hits = [selector for selector in by_tag.get(name, ()) if selector.accepts(attributes)]
         return kind, name, attributes, hits
 
@@ -136,3 +138,8 @@ class Page:
         """The element's text nodes, each decoded and stripped, with nothing between them."""
         nodes = self._text_after[element : self._ends[element]]
         return "".join([unescape(node).strip() for node in nodes])
+
+
+def _in_attribute(reference: re.Match) -> str:
+    """Here only a whole name is a reference, so "?a=1&region=IE&copy=2" stays as it is."""
+    return unescape(reference[0]) if reference[1][0] == "#" else html5.get(reference[1], reference[0])

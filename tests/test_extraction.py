@@ -222,3 +222,10 @@ def test_another_site_needs_only_a_profile(spark):
         ("https://campus.example/Co%20Cork/c%2B%2B?from=0",),
         ("https://campus.example/Co%20Cork/c%2B%2B?from=10",),
     ]
+
+
+def test_a_link_keeps_parameters_that_begin_like_entities():
+    html = '<div class="job" href="?a=1&region=IE&copy=2&amp;b=&#51;"><h2>A</h2></div>'
+    scanned = Page(html, tag_reader(BOARD.selectors()))
+    (card,) = BOARD.cards(scanned)
+    assert scanned.attribute(card, "href") == "?a=1&region=IE&copy=2&b=3"
