@@ -87,12 +87,18 @@ def vacancy_spells(jobs: DataFrame, max_gap_days: int = MAX_GAP_DAYS) -> DataFra
     A gap of more than `max_gap_days` between sightings starts a new spell. Sightings are reduced
     to days first, so no window holds more rows than the calendar has days.
     """
-    sightings = dated_sightings(jobs).select(*VACANCY_KEY, day_of("scraped_at").alias("day"))
+    return _labelled_spells(jobs, max_gap_days).drop("job_type")
+
+
+def _labelled_spells(jobs: DataFrame, max_gap_days: int) -> DataFrame:
+    """The spells, each with the stored `job_type` of its latest sighting."""
+    sightings = dated_sightings(jobs).withColumn("day", day_of("scraped_at"))
     latest_day = sightings.agg(F.max("day")).scalar()
     in_order = Window.partitionBy(*VACANCY_KEY).orderBy("day")
     after_gap = F.datediff("day", F.lag("day").over(in_order)) > max_gap_days
     return (
-        sightings.distinct()
+        sightings.groupBy(*VACANCY_KEY, "day")
+        .agg(F.max(F.struct("scraped_at", "id", "job_type")).alias("latest"))
         .withColumn("after_gap", after_gap)
         .withColumn("spell_no", F.count_if("after_gap").over(in_order) + 1)
         .groupBy(*VACANCY_KEY, "spell_no")
@@ -100,6 +106,7 @@ def vacancy_spells(jobs: DataFrame, max_gap_days: int = MAX_GAP_DAYS) -> DataFra
             F.min("day").alias("first_day"),
             F.max("day").alias("last_day"),
             F.count("*").alias("days_seen"),
+            F.max("latest")["job_type"].alias("job_type"),
         )
         .withColumn("days_open", (F.datediff("last_day", "first_day") + 1).cast("long"))
         .withColumn("still_open", F.datediff(latest_day, "last_day") <= max_gap_days)
@@ -110,21 +117,24 @@ def vacancy_survival(jobs: DataFrame, max_gap_days: int = MAX_GAP_DAYS) -> DataF
     """How long there is to apply: the share of spells that outlast each week, per job type.
 
     This is the Kaplan-Meier estimate, so spells that are still open count for as long as they have
-    been watched, without being taken for closed.
+    been watched, without being taken for closed. A spell has the stored job type of its latest
+    sighting, and each type has a row for every week up to that of its longest spell.
     """
-    weeks = (
-        vacancy_spells(jobs, max_gap_days)
-        .groupBy(
-            classify_job_type("title").alias("job_type"),
-            F.ceil(F.col("days_open") / 7).alias("week"),
+    lengths = (
+        _labelled_spells(jobs, max_gap_days)
+        .groupBy("job_type", F.ceil(F.col("days_open") / 7).alias("last_week"))
+        .agg(F.count("*").alias("spells"), F.count_if(~F.col("still_open")).alias("ended"))
+    )
+    so_far = Window.partitionBy("job_type").orderBy("week")
+    return (
+        lengths.withColumn("week", F.explode(F.sequence(F.lit(1), "last_week")))
+        .groupBy("job_type", "week")
+        .agg(
+            F.sum("spells").alias("at_risk"),
+            total("ended", where=F.col("week") == F.col("last_week")).alias("closed"),
         )
-        .agg(F.count("*").alias("spells"), F.count_if(~F.col("still_open")).alias("closed"))
+        .withColumn("open_share", F.product(1 - F.col("closed") / F.col("at_risk")).over(so_far))
     )
-    of_type = Window.partitionBy("job_type")
-    surviving = F.product(1 - F.col("closed") / F.col("at_risk")).over(of_type.orderBy("week"))
-    return weeks.withColumn(
-        "at_risk", F.sum("spells").over(of_type.orderBy(F.desc("week")))
-    ).select("job_type", "week", "at_risk", "closed", surviving.alias("open_share"))
 
 
 def source_lead(jobs: DataFrame) -> DataFrame:

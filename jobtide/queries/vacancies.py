@@ -46,13 +46,15 @@ def vacancy_spells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 VACANCY_SURVIVAL_SQL = f"""
 WITH spells AS (
-    SELECT {sql.JOB_TYPE} AS job_type, (days_open + 6) // 7 AS weeks, still_open
-    FROM ({VACANCY_SPELLS_SQL})
+    SELECT DISTINCT ON (title, company, spell_no)
+        job_type, (days_open + 6) // 7 AS weeks, still_open
+    FROM ({VACANCY_SPELLS_SQL}) JOIN job_history USING (title, company)
+    WHERE scraped_at::DATE = last_day
+    ORDER BY scraped_at DESC, id DESC
 ), steps AS (
     SELECT job_type, week, count(*) AS at_risk,
         count(*) FILTER (weeks = week AND NOT still_open) AS closed
-    FROM (SELECT DISTINCT job_type, weeks AS week FROM spells) JOIN spells USING (job_type)
-    WHERE weeks >= week
+    FROM (SELECT *, unnest(generate_series(1, weeks)) AS week FROM spells)
     GROUP BY ALL
 )
 SELECT *, product(1 - closed / at_risk) OVER (PARTITION BY job_type ORDER BY week) AS open_share
