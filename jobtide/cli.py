@@ -3,18 +3,22 @@
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import date, datetime, timedelta
+from pathlib import Path
+from pkgutil import resolve_name
 
 from pyspark.sql import DataFrame, SparkSession
 
 from jobtide import schemas
 from jobtide.operators import manifests
-from jobtide.operators.cleaning import clean_listings
+from jobtide.operators.cleaning import DEFAULT_LABELLING, Labelling, clean_listings
 from jobtide.operators.dashboard import ALL, FACETS, Facets, display_headers, search_listings
 from jobtide.plans import ingest, maintenance, publishing, snapshots, weekly
 from jobtide.queries import catalog
 from jobtide.sources.csv_files import SnapshotFolder
+from jobtide.sources.folders import Folder
 from jobtide.sources.history import History, create_jobs_table, scan_jobs
+from jobtide.sources.sites import DEFAULT_LOCATION, SITES
 from jobtide.streaming import listings, monitors
 from jobtide.streaming.feed import Feed
 
@@ -82,22 +86,34 @@ def build_parser() -> ArgumentParser:
         sub.add_argument("--state-partitions", type=int, help="default: the shuffle partitions")
         return sub
 
+    def with_rules(sub: ArgumentParser) -> ArgumentParser:
+        about = "JSON file with your own rules for job type, seniority, skills or pay"
+        sub.add_argument("--rules", type=_read_rules, default=DEFAULT_LABELLING, help=about)
+        return sub
+
+    def with_sites(sub: ArgumentParser) -> ArgumentParser:
+        about = "your own list of site profiles, as MODULE:NAME"
+        sub.add_argument("--sites", type=resolve_name, default=SITES, help=about)
+        return sub
+
     def with_rows(sub: ArgumentParser) -> ArgumentParser:
         sub.add_argument("--rows", type=int, default=50, help="rows to print without --output")
         return sub
 
     manifest = with_rows(command("manifest", _manifest, optional=["terms", "pages", "output"]))
-    manifest.add_argument("--depth", type=int, default=manifests.PAGES_PER_SEARCH)
+    with_sites(manifest).add_argument("--depth", type=int, default=manifests.PAGES_PER_SEARCH)
+    manifest.add_argument("--location", default=DEFAULT_LOCATION, help="default: %(default)s")
 
-    command("weekly", _weekly, "pages", "history", "snapshots", "output")
-    command("ingest", _ingest, "pages", "history", "snapshots")
-    command("append", _append, "raw", "history")
+    with_sites(with_rules(command("weekly", _weekly, "pages", "history", "snapshots", "output")))
+    with_sites(with_rules(command("ingest", _ingest, "pages", "history", "snapshots")))
+    with_rules(command("append", _append, "raw", "history"))
     command("import", _import, "jobs", "history")
     command("register", _register, "history").add_argument("table")
     command("snapshot", _snapshot, "history", "runs", "snapshots")
-    command("restore", _restore, "snapshots", "history", "quarantine")
-    command("relabel", _relabel, "history", "output")
-    command("vacancies", _vacancies, "output", optional=["history", "raw"])
+    command("restore", _restore, "snapshots", "history", "quarantine", optional=["runs"])
+    with_rules(command("relabel", _relabel, "history", "output"))
+    with_rules(command("vacancies", _vacancies, "output", optional=["history", "raw"]))
+    command("expired", _expired, "output").add_argument("--days", type=float, default=30)
     command("reports", _reports, "history", "output")
     with_facets(command("dashboard", _dashboard, "history", "output", optional=["snapshots"]))
 
@@ -109,7 +125,7 @@ def build_parser() -> ArgumentParser:
     search.add_argument("--literal", action="store_true", help="take the pattern as plain text")
 
     stream = with_stream_sizes(command("stream", _stream, "landing", "checkpoint", "output"))
-    stream.add_argument("job", choices=STREAMS)
+    with_sites(with_rules(stream)).add_argument("job", choices=STREAMS)
     with_stream_sizes(command("alerts", _alerts, "landing", "checkpoint", "history", "output"))
 
     with_rows(command("sql", _sql, "history", optional=["output"])).add_argument("statement")
@@ -124,32 +140,38 @@ def _manifest(spark: SparkSession, args: Namespace) -> None:
         terms = spark.read.schema(schemas.SEARCH_TERMS).parquet(args.terms)
     else:
         terms = manifests.search_terms(spark)
+    requests = args.depth, args.location, args.sites
     if args.pages:
         pages = spark.read.schema(schemas.LISTING_PAGES).parquet(args.pages)
-        _deliver(manifests.refetch_manifest(pages, terms, args.depth), args)
+        _deliver(manifests.refetch_manifest(pages, terms, *requests), args)
     else:
-        _deliver(manifests.request_manifest(terms, args.depth), args)
+        _deliver(manifests.request_manifest(terms, *requests), args)
 
 
 def _weekly(spark: SparkSession, args: Namespace) -> None:
     """Ingest new runs, republish the reports and show how the internship shortlist moved."""
-    moves = weekly.weekly_refresh(spark, args.pages, args.history, args.snapshots, args.output)
-    moves.show(truncate=False)
+    locations = args.pages, args.history, args.snapshots, args.output
+    weekly.weekly_refresh(spark, *locations, args.sites, args.rules).show(truncate=False)
 
 
 def _ingest(spark: SparkSession, args: Namespace) -> None:
     """Extract, clean, store and snapshot the landed runs that are not stored yet."""
-    print(ingest.ingest_pages(spark, args.pages, args.history, args.snapshots))
+    locations = args.pages, args.history, args.snapshots
+    print(ingest.ingest_pages(spark, *locations, args.sites, args.rules))
 
 
 def _append(spark: SparkSession, args: Namespace) -> None:
     """Clean raw listings and append their runs to the history."""
-    ingest.append_jobs(spark.read.parquet(args.raw), args.history)
+    ingest.append_jobs(spark.read.parquet(args.raw), args.history, args.rules)
 
 
 def _import(spark: SparkSession, args: Namespace) -> None:
     """Start a history from an existing table of listings."""
-    ingest.import_history(spark.read.parquet(args.jobs), args.history)
+    jobs = spark.read.parquet(args.jobs)
+    # Spark takes the small run ids in the names of partitions for 32-bit integers.
+    if dict(jobs.dtypes).get("run_id") == "int":
+        jobs = jobs.withColumn("run_id", jobs["run_id"].cast("long"))
+    ingest.import_history(jobs, args.history)
 
 
 def _register(spark: SparkSession, args: Namespace) -> None:
@@ -166,13 +188,15 @@ def _snapshot(spark: SparkSession, args: Namespace) -> None:
 def _restore(spark: SparkSession, args: Namespace) -> None:
     """Rebuild a lost history from all CSV snapshots."""
     folder = SnapshotFolder(spark, args.snapshots)
-    records = snapshots.restore_history(folder.lines(folder.names()), args.history, args.quarantine)
+    runs = spark.read.schema(schemas.SCRAPE_RUNS).parquet(args.runs) if args.runs else None
+    records = snapshots.restore_folder(folder, args.history, args.quarantine, runs)
     records.groupBy("outcome").count().show()
 
 
 def _relabel(spark: SparkSession, args: Namespace) -> None:
     """Copy the history with labels by today's rules, and count the changes."""
-    changes = maintenance.relabel_history(History(spark, args.history).read(), args.output)
+    jobs = History(spark, args.history).read()
+    changes = maintenance.relabel_history(jobs, args.output, args.rules)
     changes.groupBy("field").count().show()
 
 
@@ -183,7 +207,13 @@ def _vacancies(spark: SparkSession, args: Namespace) -> None:
         table.add_history(scan_jobs(spark, args.history))
     if args.raw:
         raw = schemas.conform(spark.read.parquet(args.raw), schemas.RAW_LISTINGS)
-        table.upsert(clean_listings(raw))
+        table.upsert(clean_listings(raw, args.rules))
+
+
+def _expired(spark: SparkSession, args: Namespace) -> None:
+    """List the versions of an output that were replaced some days ago and can be deleted."""
+    for path in Folder(spark, args.output).superseded(datetime.now() - timedelta(args.days)):
+        print(path)
 
 
 def _reports(spark: SparkSession, args: Namespace) -> None:
@@ -211,7 +241,8 @@ def _search(spark: SparkSession, args: Namespace) -> None:
 
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Take in the files that have landed since the last time, then end."""
-    STREAMS[args.job](spark, _feed(args), args.output)
+    market = {"ingest": (args.sites, args.rules), "clean": (args.rules,)}.get(args.job, ())
+    STREAMS[args.job](spark, _feed(args), args.output, *market)
 
 
 def _alerts(spark: SparkSession, args: Namespace) -> None:
@@ -230,6 +261,10 @@ def _query(spark: SparkSession, args: Namespace) -> None:
     _deliver(catalog.queries()[args.name](spark, args.data), args)
 
 
+def _read_rules(path: str) -> Labelling:
+    return Labelling.from_json(Path(path).read_text(encoding="utf-8"))
+
+
 def _facets(args: Namespace) -> Facets:
     return Facets(args.job_type, args.source, args.seniority)
 

@@ -1,7 +1,9 @@
 """Validating, deduplicating, normalising and labelling raw listings."""
 
+import json
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
+from hashlib import sha256
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame, Window
@@ -18,6 +20,7 @@ from jobtide.functions.pay import NOT_SPECIFIED, PAY_MARKERS, clean_salary
 from jobtide.functions.skills import KNOWN_SKILLS, extract_skills
 from jobtide.functions.text import strip, title_case
 from jobtide.operators.scaling import hash_first, number_rows, with_group_totals
+from jobtide.sources.scratch import Store, materialize
 from jobtide.sources.sites import DEFAULT_LOCATION
 
 # Raw rows that agree in these are copies of one row, or showings of one advert, respectively.
@@ -35,6 +38,21 @@ class Labelling:
     skills: Sequence[str] = KNOWN_SKILLS
     pay_markers: Sequence[str] = PAY_MARKERS
 
+    @classmethod
+    def from_json(cls, text: str) -> "Labelling":
+        """Rules from a JSON object with any of the four fields. The others keep their defaults.
+
+        `job_type` and `seniority` are objects with the fields of `KeywordRules`.
+        """
+        fields = json.loads(text)
+        for name in {"job_type", "seniority"}.intersection(fields):
+            fields[name] = KeywordRules(**fields[name])
+        return cls(**fields)
+
+    def fingerprint(self) -> str:
+        """A digest that changes with any rule, and with their order."""
+        return sha256(json.dumps(asdict(self)).encode()).hexdigest()
+
     def columns(self) -> dict[str, Column]:
         """Each label by name, worked out from a row's title, summary and salary."""
         return {
@@ -123,9 +141,11 @@ def clean_listings(
     return standardize(adverts, labelling)
 
 
-def assign_ids(listings: DataFrame, start: int = 1, order: Sequence[str] = FEED_ORDER) -> DataFrame:
+def assign_ids(
+    listings: DataFrame, start: int = 1, order: Sequence[str] = FEED_ORDER, store: Store = materialize
+) -> DataFrame:
     """Give listings consecutive ids from `start`, by run and then by `order`."""
-    return number_rows(listings, ["run_id", *order], "id", start)
+    return number_rows(listings, ["run_id", *order], "id", start, store)
 
 
 def history_rows(
@@ -133,9 +153,10 @@ def history_rows(
     first_id: int,
     order: Sequence[str] = FEED_ORDER,
     labelling: Labelling = DEFAULT_LABELLING,
+    store: Store = materialize,
 ) -> DataFrame:
     """`clean_listings` with ids. Numbering reads its input twice, so labels are added after it."""
-    return standardize(assign_ids(distinct_adverts(raw, order), first_id, order), labelling)
+    return standardize(assign_ids(distinct_adverts(raw, order), first_id, order, store), labelling)
 
 
 def dedup_normalized(raw: DataFrame) -> DataFrame:

@@ -6,14 +6,12 @@ from pyspark.sql import functions as F
 from jobtide.functions.dates import parse_time
 from jobtide.functions.text import matches
 from jobtide.schemas import LISTING
-from jobtide.sources.csv_files import NEVER_NULL, SNAPSHOT_SUFFIX, snapshot_name
+from jobtide.sources.csv_files import FIELD, NEVER_NULL, RECORD, SNAPSHOT_SUFFIX, snapshot_name
 
 RESTORED, BAD_TIME, MALFORMED = "restored", "bad_time", "malformed"
 
 _HEADER = "^" + ",".join(f'(?:{name}|"{name}")' for name in LISTING.names) + r"\z"
-# Spark's CSV parser repairs broken quoting without a word, so records are held to the grammar.
-_FIELD = r'(?:"(?:[^"]++|"")*+"|[^,"\r\n]*+)'
-_RECORD = rf"^(?:{_FIELD},){{{len(LISTING) - 1}}}+{_FIELD}\z"
+_RECORD = rf"^{RECORD}\z"
 
 
 def name_snapshots(runs: DataFrame) -> DataFrame:
@@ -33,7 +31,7 @@ def check_records(lines: DataFrame) -> DataFrame:
     """
     records = _finished(lines).where((F.col("csv_text") != "") & ~matches("csv_text", _HEADER))
     terminated = F.concat("csv_text", F.lit(","))
-    fields = F.regexp_extract_all(terminated, F.lit(f"({_FIELD}),"), 1)
+    fields = F.regexp_extract_all(terminated, F.lit(f"({FIELD}),"), 1)
     texts = records.withColumn("fields", F.when(matches("csv_text", _RECORD), fields)).withColumns(
         {name: _field_text(index, name) for index, name in enumerate(LISTING.names)}
     )

@@ -1,7 +1,7 @@
 """Adding runs to the history: from landed pages, from a raw feed or from another table."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,11 +14,15 @@ from jobtide.operators.cleaning import DEFAULT_LABELLING, Labelling, history_row
 from jobtide.operators.extraction import (
     COLLECTION_ORDER,
     PAGE_KEY,
+    apply_paging,
     collected_listings,
-    page_through,
+    scan_pages,
+    scanned_schema,
 )
 from jobtide.plans.snapshots import complete_snapshots
-from jobtide.sources.history import History, runs_of
+from jobtide.sources.history import JOURNAL_FILES, History, RunJournal, in_runs, runs_of
+from jobtide.sources.results import concurrently
+from jobtide.sources.scratch import Workspace
 from jobtide.sources.sites import SITES, Site
 from jobtide.sources.tables import spread
 
@@ -43,6 +47,43 @@ class IngestReport:
     clean_rows: int
 
 
+class PageIntake:
+    """Builds the runs of a history from their pages, for the batch job and the stream alike.
+
+    Scanned pages are kept in a journal inside the history. Whichever job brings a late page, its
+    run can therefore be rebuilt from all its pages, and no HTML is read for that.
+    """
+
+    def __init__(self, history: History, sites: Sequence[Site], labelling: Labelling):
+        self.history, self.sites, self.labelling = history, sites, labelling
+        folder = history.folder.create() / "_pages"
+        self.journal = RunJournal(folder.spark, folder.path, scanned_schema())
+
+    def take_in(self, pages: DataFrame, run_ids: Collection[int]) -> None:
+        """Journal the new pages of these runs, and rebuild the runs that have some.
+
+        A run that was stored in another way has no pages here to be rebuilt from, and stays as it is.
+        """
+        notes = self.history.notes(run_ids)
+        if closed := [run_id for run_id, note in notes.items() if JOURNAL_FILES not in note]:
+            log.warning("Ignored the pages of runs that were not stored from pages: %s", closed)
+        if not (run_ids := sorted(set(run_ids).difference(closed))):
+            return
+        scanned = scan_pages(spread(pages.where(in_runs(run_ids)), *PAGE_KEY), self.sites)
+        self.journal.add(scanned.join(self.journal.read(run_ids), list(PAGE_KEY), "left_anti"))
+
+        if outdated := self.journal.ahead_of(self.history, run_ids):
+            raw = collected_listings(self.paged(outdated), self.sites)
+            first_id = self.history.next_id()
+            with Workspace(pages.sparkSession) as work:
+                rows = history_rows(raw, first_id, COLLECTION_ORDER, self.labelling, work.store)
+                self.history.replace(rows, outdated)
+
+    def paged(self, run_ids: Collection[int]) -> DataFrame:
+        """The journalled pages of these runs, with the paging rule applied."""
+        return apply_paging(self.journal.read(run_ids))
+
+
 def ingest_pages(
     spark: SparkSession,
     pages_path: str,
@@ -53,23 +94,23 @@ def ingest_pages(
 ) -> IngestReport:
     """Extract and clean every landed run that is not stored yet, store it, and snapshot it.
 
-    Stored runs are skipped before their pages are scanned. A run without a clean listing leaves no
-    trace. After a stop, a rerun adds the runs and the snapshots that are still missing.
+    Stored runs are skipped before their pages are scanned. A run without a clean listing gets no
+    rows and no snapshot. After a stop, a rerun adds the runs and snapshots that are still missing.
     """
     history = History(spark, history_path)
-    history.create()
-    pages = spark.read.schema(schemas.LISTING_PAGES).parquet(pages_path)
-    paged = page_through(spread(history.unstored(pages), *PAGE_KEY), sites)
-
-    counts = page_counts(paged, sites).drop(*PAGE_KEY)
-    totals = counts.agg(*(total(name).alias(name) for name in counts.columns)).first().asDict()
-    if totals["unreadable_pages"] or totals["unreadable_cards"]:
-        _log_unreadable(paged)
-
-    raw = collected_listings(paged, sites)
-    added = history.append(history_rows(raw, history.next_id(), COLLECTION_ORDER, labelling))
-    from_pages = history.read(runs_of(pages)).where(F.isnotnull("card_pos"))
-    snapshots = complete_snapshots(from_pages, snapshot_dir, rewrite=added)
+    intake = PageIntake(history, sites, labelling)
+    pages = history.unstored(spark.read.schema(schemas.LISTING_PAGES).parquet(pages_path))
+    landed = runs_of(pages)
+    intake.take_in(pages, landed)
+    notes = history.notes()
+    added = [run_id for run_id in landed if run_id in notes]
+    from_pages = [run_id for run_id, note in notes.items() if JOURNAL_FILES in note]
+
+    steps = {
+        "snapshots": lambda: complete_snapshots(history, from_pages, snapshot_dir),
+        "totals": lambda: _page_totals(intake.paged(landed), sites),
+    }
+    snapshots, totals = concurrently(spark, lambda name: steps[name](), steps).values()
     report = IngestReport(added, snapshots, **totals, clean_rows=history.count(added))
     log.info("Found %d raw listings and saved %d clean ones", report.listings, report.clean_rows)
     return report
@@ -83,8 +124,10 @@ def append_jobs(raw: DataFrame, history_path: str, labelling: Labelling = DEFAUL
     raw = schemas.conform(raw, schemas.RAW_LISTINGS)
     history = History(raw.sparkSession, history_path)
     history.create()
-    rows = history_rows(history.unstored(raw), history.next_id(), labelling=labelling)
-    saved = history.count(history.append(rows))
+    with Workspace(raw.sparkSession) as work:
+        new = history.unstored(raw)
+        rows = history_rows(new, history.next_id(), labelling=labelling, store=work.store)
+        saved = history.count(history.put(rows))
     log.info("Saved %d rows to %s", saved, history_path)
     return saved
 
@@ -95,7 +138,15 @@ def import_history(jobs: DataFrame, history_path: str) -> list[int]:
     jobs = history.unstored(schemas.conform(jobs, history.schema, history.optional))
     if history.run_ids() and not jobs.join(history.read(), "id", "left_semi").isEmpty():
         raise schemas.SchemaError(f"Some of the ids are already in use in {history_path}")
-    return history.append(spread(jobs, "run_id"))
+    return history.put(jobs.hint("rebalance", "run_id"))
+
+
+def _page_totals(paged: DataFrame, sites: Sequence[Site]) -> dict[str, int]:
+    counts = page_counts(paged, sites).drop(*PAGE_KEY)
+    totals = counts.agg(*(total(name).alias(name) for name in counts.columns)).first().asDict()
+    if totals["unreadable_pages"] or totals["unreadable_cards"]:
+        _log_unreadable(paged)
+    return totals
 
 
 def _log_unreadable(paged: DataFrame) -> None:

@@ -1,13 +1,13 @@
 """Tables that are derived from the history and have to be kept in step with it."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from jobtide import schemas
 from jobtide.operators.cleaning import DEFAULT_LABELLING, Labelling, label_changes, relabel
 from jobtide.operators.vacancies import VACANCY_KEY, as_vacancies, merge_vacancies
-from jobtide.sources.history import HISTORY, RunTable
-from jobtide.sources.results import VersionedTable
-from jobtide.sources.tables import spread
+from jobtide.sources.history import HISTORY, History, in_runs
+from jobtide.sources.results import MergedTable
 
 RELABELLED_HISTORY = schemas.struct_of(HISTORY, previous_labels=schemas.LABELS)
 
@@ -18,23 +18,30 @@ def relabel_history(
     """Store a copy of the history with labels by today's rules, and return the change log.
 
     The copy is a history in its own right. Each row is stored together with its previous labels,
-    so the log cannot disagree with the table. After a stop, a rerun copies the missing runs.
+    so the log cannot disagree with the table. A rerun writes only the runs that the copy lacks or
+    has under other rules.
     """
-    copy = RunTable(jobs.sparkSession, target_path, RELABELLED_HISTORY, schemas.CARD_ORIGIN.names)
-    copy.append(relabel(spread(jobs, "run_id"), labelling))
+    copy = History(jobs.sparkSession, target_path, RELABELLED_HISTORY)
+    rules = labelling.fingerprint()
+    current = [run_id for run_id, note in copy.notes().items() if note.get("rules") == rules]
+    outdated = jobs.where(F.isnull("run_id") | ~in_runs(current)).hint("rebalance", "run_id")
+    copy.put(relabel(outdated, labelling), rules=rules)
     return label_changes(copy.read())
 
 
-class VacancyTable(VersionedTable):
+class VacancyTable(MergedTable):
     """One current row per vacancy. Sightings may be merged in any order, and more than once."""
 
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path, VACANCY_KEY, merge_vacancies)
+
     def add_history(self, jobs: DataFrame) -> None:
         """Merge in stored sightings, which is how the table is first built."""
-        self.merge(as_vacancies(jobs, new=False), merge_vacancies)
+        self.merge(as_vacancies(jobs, new=False))
 
     def upsert(self, listings: DataFrame) -> None:
         """Merge in a cleaned feed: insert new vacancies and bring known ones up to date."""
-        self.merge(as_vacancies(listings, new=True), merge_vacancies)
+        self.merge(as_vacancies(listings, new=True))
 
     def vacancies(self) -> DataFrame:
         """The current rows, without the columns that only serve to order later merges."""

@@ -3,16 +3,17 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from jobtide.operators import dashboard
-from jobtide.operators.dashboard import EVERYTHING, Facets
+from jobtide.operators.dashboard import EVERYTHING, FACETS, Facets
 from jobtide.operators.reports import SHARED_SUMMARY
 from jobtide.plans.snapshots import load_jobs
 from jobtide.sources.csv_files import read_csv, write_csv
 from jobtide.sources.folders import Folder
 from jobtide.sources.history import scan_jobs
-from jobtide.sources.results import concurrently, publish
-from jobtide.sources.scratch import materialize
+from jobtide.sources.results import concurrently, publication, publish, read_back
+from jobtide.sources.scratch import Workspace
 
 
 class NoDataError(RuntimeError):
@@ -29,12 +30,13 @@ def publish_reports(
     """
     jobs = scan_jobs(spark, history_path)
     shared = set(SHARED_SUMMARY.values()) - {None}
-    stored = concurrently(spark, lambda summary: materialize(summary(jobs)), shared)
-    reports = {
-        report.__name__: report(stored.get(summary, jobs))
-        for report, summary in SHARED_SUMMARY.items()
-    }
-    return publish(spark, reports, output_dir)
+    with Workspace(spark) as work:
+        stored = concurrently(spark, lambda summary: summary(jobs).transform(work.store), shared)
+        reports = {
+            report.__name__: report(stored.get(summary, jobs))
+            for report, summary in SHARED_SUMMARY.items()
+        }
+        return publish(spark, reports, output_dir)
 
 
 def refresh_dashboard(
@@ -46,22 +48,33 @@ def refresh_dashboard(
 ) -> dict[str, DataFrame]:
     """Store every dataset that the dashboard shows for a selection; return them as read back.
 
-    The filter choices and the date of the latest data do not depend on the selection.
+    The history is read twice: for the filter choices and the date of the latest data, which do not
+    depend on the selection, and for the listing table. All charts are drawn from that table.
     """
     jobs = load_jobs(spark, history_path, snapshot_dir)
-    if jobs.isEmpty():
-        raise NoDataError(f"No listings in {history_path} or a snapshot; ingest some pages first")
-    datasets = {
-        "facet_options": dashboard.facet_options(jobs),
-        "last_updated": dashboard.last_updated(jobs),
-        "listings": dashboard.browse(jobs, facets),
-        "kpis": dashboard.kpis(jobs, facets),
-        "facet_counts": dashboard.facet_counts(jobs, facets),
-        "company_counts": dashboard.company_counts(jobs, facets),
-        "skill_counts": dashboard.skill_counts(jobs, facets),
-        "city_counts": dashboard.city_counts(jobs, facets),
-    }
-    return publish(spark, datasets, output_dir)
+    with Workspace(spark) as work:
+        cells = work.store(jobs.groupBy(*FACETS).agg(F.max("scraped_at").alias("scraped_at")))
+        if cells.isEmpty():
+            raise NoDataError(f"No listings in {history_path} or a snapshot; ingest some pages first")
+        with publication(spark, output_dir) as write:
+            first = write(
+                {
+                    "facet_options": dashboard.facet_options(cells),
+                    "last_updated": dashboard.last_updated(cells),
+                    "listings": dashboard.browse(jobs, facets),
+                }
+            )
+            listings, date_shown = first["listings"], first["last_updated"].scalar()
+            charts = write(
+                {
+                    "kpis": dashboard.kpis(listings).withColumn("last_updated", date_shown),
+                    "facet_counts": dashboard.facet_counts(listings),
+                    "company_counts": dashboard.company_counts(listings),
+                    "skill_counts": dashboard.skill_counts(listings),
+                    "city_counts": dashboard.city_counts(listings),
+                }
+            )
+    return read_back(spark, first | charts, output_dir)
 
 
 def export_filtered(

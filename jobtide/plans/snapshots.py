@@ -1,7 +1,9 @@
 """Writing CSV snapshots, and falling back on them when the history is missing."""
 
 import logging
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
+from datetime import datetime, timedelta
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,32 +11,40 @@ from pyspark.sql import functions as F
 from jobtide import schemas
 from jobtide.operators.cleaning import assign_ids
 from jobtide.operators.snapshots import RESTORED, check_records, name_snapshots, newest_listings
-from jobtide.sources.csv_files import SnapshotFolder
-from jobtide.sources.history import History, RunTable, in_runs, runs_of
-from jobtide.sources.scratch import materialize
-from jobtide.sources.tables import literal_table, spread
+from jobtide.sources.csv_files import SNAPSHOT_SUFFIX, SnapshotFolder
+from jobtide.sources.history import History, RunTable, in_runs
+from jobtide.sources.scratch import Workspace, materialize
+from jobtide.sources.tables import literal_table
 
 log = logging.getLogger(__name__)
 
 QUARANTINE = schemas.struct_of(schemas.SNAPSHOT_LINES, outcome=schemas.TEXT, run_id=schemas.LONG)
 
+_RUN_NAMES = schemas.struct_of(snapshot_name=schemas.TEXT, run_id=schemas.LONG)
+
 
 def write_snapshots(jobs: DataFrame, runs: DataFrame, snapshot_dir: str) -> list[str]:
     """Save each run that has rows and a logged end as a snapshot named after that end."""
-    return _write(jobs, name_snapshots(runs.where(in_runs(runs_of(jobs)))), snapshot_dir)
+    with_rows = runs.join(jobs.select("run_id").distinct(), "run_id")
+    notes = {name: {"run_id": run_id} for name, run_id in name_snapshots(with_rows).collect()}
+    return _write(jobs, notes, snapshot_dir)
 
 
-def complete_snapshots(
-    jobs: DataFrame, snapshot_dir: str, rewrite: Collection[int] = ()
-) -> list[str]:
-    """Save the runs that have no snapshot yet, and those in `rewrite`.
+def complete_snapshots(history: History, run_ids: Collection[int], snapshot_dir: str) -> list[str]:
+    """Save those of the runs that have no snapshot, or that have changed since theirs.
 
-    A snapshot is named after its run's latest listing, so that every attempt gives the same name.
+    A run keeps the name that it has. A new one is named after the minute of its latest listing or,
+    if that is taken, the next free minute.
     """
-    existing = SnapshotFolder(jobs.sparkSession, snapshot_dir).names()
-    runs = jobs.groupBy("run_id").agg(F.max("scraped_at").alias("finished_at"))
-    owed = name_snapshots(runs).where(in_runs(rewrite) | ~F.col("snapshot_name").isin(existing))
-    return _write(jobs, owed, snapshot_dir)
+    existing = SnapshotFolder(history.folder.spark, snapshot_dir).notes()
+    name_of, owed = {note.get("run_id"): name for name, note in existing.items()}, {}
+    dated = {run: note for run, note in history.notes(run_ids).items() if note["finished_at"]}
+    for run_id in sorted(dated, key=lambda run: (dated[run]["finished_at"], run)):
+        name = name_of.get(run_id) or _free_name(dated[run_id]["finished_at"], existing | owed)
+        note = {"run_id": run_id, "last_id": dated[run_id]["last_id"]}
+        if existing.get(name) != note:
+            owed[name] = note
+    return _write(history.read([note["run_id"] for note in owed.values()]), owed, snapshot_dir)
 
 
 def load_jobs(
@@ -54,41 +64,69 @@ def load_jobs(
     return newest_listings(folder.lines(folder.names()[-1:]))
 
 
-def restore_history(lines: DataFrame, history_path: str, quarantine_path: str) -> DataFrame:
+def restore_folder(
+    snapshots: SnapshotFolder, history_path: str, quarantine_path: str, runs: DataFrame | None = None
+) -> DataFrame:
+    """`restore_history` from a snapshot folder, with every run under the id that it had.
+
+    Pages that are still landed are then known to be stored. Snapshots from other tools do not name
+    their run, but the run log `runs` can. Of several snapshots of one run the last is taken.
+    """
+    logged = {} if runs is None else dict(name_snapshots(runs).collect())
+    run_of = {name: note.get("run_id", logged.get(name)) for name, note in snapshots.notes().items()}
+    last_of = {run_id: name for name, run_id in run_of.items()}
+    names = [name for name, run_id in run_of.items() if run_id is None or last_of[run_id] == name]
+    return restore_history(snapshots.lines(names), history_path, quarantine_path, run_of)
+
+
+def restore_history(
+    lines: DataFrame,
+    history_path: str,
+    quarantine_path: str,
+    run_of: Mapping[str, int | None] | None = None,
+) -> DataFrame:
     """Rebuild a lost history from the records of all snapshots; return each with its `outcome`.
 
-    Every snapshot becomes one run. Records that cannot be restored go to the quarantine table with
-    their text. Snapshots that were taken in before are skipped in both tables.
+    Every snapshot becomes one run, with the id that `run_of` has for its name. Records that cannot
+    be restored go to the quarantine table with their text. Runs that were taken in before are
+    skipped in both tables.
     """
     spark = lines.sparkSession
     is_restored = F.col("outcome") == RESTORED
     if_restored = {name: F.when(is_restored, F.col(name)) for name in schemas.LISTING.names}
+    known_runs = literal_table(spark, (run_of or {}).items(), _RUN_NAMES).toDF("file_name", "run_id")
     checked = materialize(
         check_records(lines)
-        .withColumns(if_restored)
-        .withColumns({"csv_text": F.when(~is_restored, F.col("csv_text")), "run_id": _run_id()})
+        .withColumns(if_restored | {"csv_text": F.when(~is_restored, F.col("csv_text"))})
+        .join(known_runs, "file_name", "left")
+        .withColumn("run_id", F.coalesce("run_id", _run_id()))
     )
     RunTable(spark, quarantine_path, QUARANTINE).append(checked.where(~is_restored))
 
     history = History(spark, history_path)
-    restored = history.unstored(checked.where(is_restored))
-    added = history.append(assign_ids(restored, history.next_id(), order=["line_id"]))
+    with Workspace(spark) as work:
+        restored = history.unstored(checked.where(is_restored))
+        added = history.put(assign_ids(restored, history.next_id(), ["line_id"], work.store))
     log.info("Restored %d snapshots to %s", len(added), history_path)
-    return checked.drop("csv_text", "run_id")
+    return checked.select("line_id", "file_name", "outcome", *schemas.LISTING.names)
 
 
-def _write(jobs: DataFrame, names: DataFrame, snapshot_dir: str) -> list[str]:
-    spark = jobs.sparkSession
-    # One row per snapshot to be written.
-    owed = names.collect()
-    if not owed:
+def _write(jobs: DataFrame, notes: Mapping[str, dict], snapshot_dir: str) -> list[str]:
+    if not notes:
         return []
-    rows = spread(jobs.where(in_runs([row.run_id for row in owed])), "run_id")
-    named = rows.join(F.broadcast(literal_table(spark, owed, names.schema)), "run_id")
-    return SnapshotFolder(spark, snapshot_dir).write(named)
+    spark, run_of = jobs.sparkSession, {name: note["run_id"] for name, note in notes.items()}
+    names = literal_table(spark, run_of.items(), _RUN_NAMES)
+    named = jobs.where(in_runs(run_of.values())).join(names, "run_id")
+    return SnapshotFolder(spark, snapshot_dir).write(named, notes)
+
+
+def _free_name(finished_at: str, taken: Collection[str]) -> str:
+    times = (datetime.fromisoformat(finished_at) + timedelta(minutes=later) for later in count())
+    names = (f"jobs_{time.year:04d}{time:%m%d_%H%M}{SNAPSHOT_SUFFIX}" for time in times)
+    return next(name for name in names if name not in taken)
 
 
 def _run_id() -> Column:
-    """Snapshots do not record their run, so it is numbered yyyyMMddHHmm after the file's name."""
+    """A run whose id is not known is numbered yyyyMMddHHmm after its file's name."""
     stamp = F.regexp_replace("file_name", r"^jobs_(\d{8})_(\d{4})\.csv\z", "$1$2")
     return F.coalesce(stamp.try_cast("long"), F.xxhash64("file_name"))

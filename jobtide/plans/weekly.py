@@ -1,27 +1,48 @@
 """The weekly cycle, for a scheduler to start once the week's pages have landed."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from jobtide.operators.cleaning import DEFAULT_LABELLING, Labelling
 from jobtide.operators.reports import target_scores
 from jobtide.plans.ingest import ingest_pages
 from jobtide.plans.publishing import publish_reports
+from jobtide.sources.folders import Folder
 from jobtide.sources.history import History, in_runs
+from jobtide.sources.scratch import materialize
+from jobtide.sources.sites import SITES, Site
+
+# Beside the reports while a cycle is unfinished. It notes the runs that were stored before it.
+_OPEN_CYCLE = "_open_cycle"
 
 
 def weekly_refresh(
-    spark: SparkSession, pages_path: str, history_path: str, snapshot_dir: str, output_dir: str
+    spark: SparkSession,
+    pages_path: str,
+    history_path: str,
+    snapshot_dir: str,
+    output_dir: str,
+    sites: Sequence[Site] = SITES,
+    labelling: Labelling = DEFAULT_LABELLING,
 ) -> DataFrame:
     """Ingest new runs, republish the reports, and return how the internship shortlist moved.
 
-    Each step can be repeated, so a rerun after a stop finishes the cycle.
+    A rerun after a stop finishes the cycle, and returns what an unbroken one would have.
     """
-    ingested = ingest_pages(spark, pages_path, history_path, snapshot_dir)
+    history, output = History(spark, history_path), Folder(spark, output_dir)
+    if not (output / _OPEN_CYCLE).exists():
+        with output.staging() as staged:
+            staged.write_note({"earlier_runs": history.run_ids()})
+            output.install(staged, _OPEN_CYCLE)
+
+    ingest_pages(spark, pages_path, history_path, snapshot_dir, sites, labelling)
     reports = publish_reports(spark, history_path, output_dir)
-    jobs = History(spark, history_path).read()
-    return shortlist_moves(reports["internship_targets"], jobs, ingested.added_runs)
+    added = set(history.run_ids()).difference((output / _OPEN_CYCLE).note()["earlier_runs"])
+    moves = materialize(shortlist_moves(reports["internship_targets"], history.read(), added))
+    output.supersede(_OPEN_CYCLE)
+    return moves.orderBy(F.desc("internship_target_score"), "company")
 
 
 def shortlist_moves(
@@ -37,8 +58,5 @@ def shortlist_moves(
         score.alias("previous_score"),
     )
     added = F.col("total_roles") - F.coalesce("earlier_roles", F.lit(0))
-    return (
-        shortlist.join(F.broadcast(before), F.equal_null("company", "name"), "left")
-        .select(*shortlist.columns, added.alias("added_roles"), "previous_score")
-        .orderBy(F.desc("internship_target_score"), "company")
-    )
+    compared = shortlist.join(F.broadcast(before), F.equal_null("company", "name"), "left")
+    return compared.select(*shortlist.columns, added.alias("added_roles"), "previous_score")

@@ -1,6 +1,6 @@
 """The CSV dialect of snapshots and exports, and the folder that holds the snapshots."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 from jobtide import schemas
 from jobtide.functions.text import ColumnOrName, as_column
 from jobtide.sources.folders import Folder
+from jobtide.sources.results import concurrently
 from jobtide.sources.tables import literal_table
 
 SNAPSHOT_SUFFIX = ".csv"
@@ -16,6 +17,12 @@ SNAPSHOT_SUFFIX = ".csv"
 # CSV cannot tell null from empty text. These columns come back empty, all others null.
 NEVER_NULL = ("summary", "skills_mentioned")
 
+# Spark's CSV parser repairs broken quoting without a word, so records are held to this grammar.
+FIELD = r'(?:"(?:[^"]++|"")*+"|[^,"\r\n]*+)'
+RECORD = rf"(?:{FIELD},){{{len(schemas.LISTING) - 1}}}+{FIELD}"
+_RECORD_OR_LINE = rf"(?!\z)(?:\A\uFEFF)?+({RECORD}|[^\n]*?)(?:\r?\n|\z)"
+_RECORDS_PER_FILE = 50_000
+
 # RFC 4180 in UTF-8: quotes are doubled, backslashes are plain and nothing is trimmed.
 _DIALECT = {
     "encoding": "UTF-8",
@@ -30,7 +37,8 @@ _READING = _WRITING | {"multiLine": "true", "mode": "FAILFAST"}
 
 def write_csv(rows: DataFrame, path: str, *partition_by: str) -> None:
     """Write a folder of part files, each of which starts with the header."""
-    rows.write.options(**_WRITING).partitionBy(*partition_by).csv(path)
+    writer = rows.write.options(**_WRITING, maxRecordsPerFile=_RECORDS_PER_FILE)
+    writer.partitionBy(*partition_by).csv(path)
 
 
 def read_csv(spark: SparkSession, paths: Sequence[str], schema: StructType) -> DataFrame:
@@ -56,18 +64,25 @@ class SnapshotFolder:
         """The finished snapshots, oldest first."""
         return [name for name in self.folder.names() if name.endswith(SNAPSHOT_SUFFIX)]
 
-    def write(self, listings: DataFrame) -> list[str]:
+    def notes(self) -> dict[str, dict]:
+        """What is noted about each snapshot, above all its `run_id`. Other tools note nothing."""
+        return {name: (self.folder / name).note() for name in self.names()}
+
+    def write(self, listings: DataFrame, notes: Mapping[str, dict] | None = None) -> list[str]:
         """Write one snapshot per `snapshot_name`, all in one pass, and return the names.
 
-        A snapshot of the same name is replaced; the others stay as they are.
+        A snapshot of the same name is replaced; the others stay as they are. A large one is written
+        by several tasks.
         """
         with self.folder.staging() as staged:
             named = listings.select("snapshot_name", *schemas.LISTING.names)
-            write_csv(named, staged.path, "snapshot_name")
-            names = [partition.removeprefix("snapshot_name=") for partition in staged.names()]
-            for name in names:
-                self.folder.install(staged / f"snapshot_name={name}", name)
-        return names
+            write_csv(named.hint("rebalance", "snapshot_name"), staged.path, "snapshot_name")
+            parts = {part.removeprefix("snapshot_name="): staged / part for part in staged.names()}
+            if notes:
+                concurrently(staged.spark, lambda name: parts[name].write_note(notes[name]), parts)
+            for name, part in parts.items():
+                self.folder.install(part, name)
+        return list(parts)
 
     def read(self) -> DataFrame:
         """The listings of all snapshots that `write` made, each with its `snapshot_name`."""
@@ -79,20 +94,21 @@ class SnapshotFolder:
         return listings.select(_snapshot_being_read().alias("snapshot_name"), "*")
 
     def lines(self, names: Sequence[str]) -> DataFrame:
-        """The records of the named snapshots as text, for files that may be damaged."""
+        """The records of the named snapshots as text, for files that may be damaged.
+
+        Where no well-formed record begins, one line is taken as a record and reading resumes at the
+        next, so damage never spreads. Quotes can be paired only from the start of a file, so each
+        file is one task's work.
+        """
         spark = self.folder.spark
         if not names:
             return literal_table(spark, [], schemas.SNAPSHOT_LINES)
-        fields = dict.fromkeys(schemas.LISTING.names, schemas.TEXT)
-        records = (
-            spark.read.options(**_DIALECT, multiLine=True, columnNameOfCorruptRecord="damaged")
-            .schema(schemas.struct_of(**fields, damaged=schemas.TEXT))
-            .csv(self._paths(names))
-        )
-        return records.select(
-            F.monotonically_increasing_id().alias("line_id"),
-            _snapshot_being_read().alias("file_name"),
-            F.coalesce("damaged", F.to_csv(F.struct(*fields), _DIALECT)).alias("csv_text"),
+        files = spark.read.text(self._paths(names), wholetext=True)
+        records = F.regexp_extract_all("value", F.lit(_RECORD_OR_LINE), 1)
+        return (
+            files.withColumn("file_name", _snapshot_being_read())
+            .select("file_name", F.explode(records).alias("csv_text"))
+            .select(F.monotonically_increasing_id().alias("line_id"), "*")
         )
 
     def _paths(self, names: Sequence[str]) -> list[str]:

@@ -5,16 +5,23 @@ stopped job leaves nothing half written. That takes a file system that renames f
 step, and one writer per folder at a time.
 """
 
-from collections.abc import Iterator
-from contextlib import contextmanager
+import json
+from collections.abc import Iterator, Mapping
+from contextlib import closing, contextmanager
 from datetime import UTC, datetime
 from functools import cached_property
+from urllib.parse import quote, unquote
 from uuid import uuid4
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 # Replaced output is kept under this name. Spark skips names that start with an underscore.
 SUPERSEDED = "_superseded"
+# Finished output waits under this prefix while what it replaces is moved away.
+_INCOMING = "_incoming-"
+_NOTE = "_note.json"
+_ARCHIVE_TIME = "%Y%m%dT%H%M%S%f"
 
 
 class Folder:
@@ -52,9 +59,29 @@ class Folder:
 
     def names(self) -> list[str]:
         """The names in the folder, sorted and without hidden ones; none if it is absent."""
+        return sorted(name for name in self.recover() if not name.startswith(("_", ".")))
+
+    def recover(self) -> set[str]:
+        """Complete any `install` that was stopped half way, and return all names in the folder."""
         entries = self._files.listStatus(self._hadoop_path) if self.exists() else []
-        names = (entry.getPath().getName() for entry in entries)
-        return sorted(name for name in names if not name.startswith(("_", ".")))
+        names = {entry.getPath().getName() for entry in entries}
+        waiting = {unquote(name[len(_INCOMING) :]) for name in names if name.startswith(_INCOMING)}
+        for name in waiting - names:
+            self._admit(name)
+        return names | waiting
+
+    def note(self) -> dict:
+        """What `write_note` recorded about the folder's content; nothing if it never did."""
+        file = self / _NOTE
+        if not file.exists():
+            return {}
+        with closing(self._files.open(file._hadoop_path)) as stream:
+            return json.loads(stream.readAllBytes())
+
+    def write_note(self, facts: Mapping) -> None:
+        """Record a few facts in a staged folder, so that they become visible with its content."""
+        with closing(self._files.create((self / _NOTE)._hadoop_path, False)) as stream:
+            stream.write(json.dumps(dict(facts)).encode())
 
     @contextmanager
     def staging(self) -> Iterator["Folder"]:
@@ -65,21 +92,44 @@ class Folder:
         finally:
             self._files.delete(staged._hadoop_path, True)
 
+    def adopt(self, staged: "Folder", name: str) -> None:
+        """Move a finished file or folder in under a `name` that is free."""
+        if not self._files.rename(staged._hadoop_path, (self / name)._hadoop_path):
+            raise OSError(f"Could not rename {staged.path} to {self.path}/{name}")
+
     def install(self, staged: "Folder", name: str) -> None:
         """Show finished output under `name`, in place of any earlier output of that name."""
-        self.supersede(name)
-        staged._rename(self / name)
+        if not (self / name).exists():
+            self.adopt(staged, name)
+            return
+        self._archive(_incoming(name))
+        self.adopt(staged, _incoming(name))
+        self._archive(name)
+        self._admit(name)
 
     def supersede(self, name: str) -> None:
         """Take the named output, if there is any, out of view. It is kept for recovery."""
+        self._archive(_incoming(name))
+        self._archive(name)
+
+    def superseded(self, before: datetime) -> list[str]:
+        """The paths of what was taken out of view before a time. Nothing reads them any more."""
+        archive, limit = self / SUPERSEDED, f"{before.astimezone(UTC):{_ARCHIVE_TIME}}"
+        return [(archive / stamp).path for stamp in archive.names() if stamp < limit]
+
+    def _archive(self, name: str) -> None:
         current = self / name
         if current.exists():
-            archive = self / f"{SUPERSEDED}/{datetime.now(UTC):%Y%m%dT%H%M%S%f}"
-            current._rename(archive.create() / name)
+            archive = self / f"{SUPERSEDED}/{datetime.now(UTC):{_ARCHIVE_TIME}}"
+            archive.create().adopt(current, name)
 
-    def _rename(self, target: "Folder") -> None:
-        if not self._files.rename(self._hadoop_path, target._hadoop_path):
-            raise OSError(f"Could not rename {self.path} to {target.path}")
+    def _admit(self, name: str) -> None:
+        """Move waiting output into view, unless a reader and the writer both try and one is first."""
+        try:
+            self.adopt(self / _incoming(name), name)
+        except (OSError, Py4JJavaError):
+            if not (self / name).exists():
+                raise
 
 
 class TemporaryFolder(Folder):
@@ -95,3 +145,8 @@ class TemporaryFolder(Folder):
         """Remove the folder now, with all that it holds."""
         self._files.cancelDeleteOnExit(self._hadoop_path)
         self._files.delete(self._hadoop_path, True)
+
+
+def _incoming(name: str) -> str:
+    """The name is quoted, since Spark does not skip one with an equals sign in it."""
+    return f"{_INCOMING}{quote(name)}"

@@ -1,16 +1,20 @@
 """Parquet tables with one partition per collection run, above all the listing history."""
 
-from collections.abc import Collection
+from collections import defaultdict
+from collections.abc import Collection, Mapping
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from jobtide import schemas
 from jobtide.sources.folders import Folder
+from jobtide.sources.results import concurrently
 from jobtide.sources.tables import literal_table
 
 HISTORY = schemas.struct_of(schemas.JOB_HISTORY, schemas.CARD_ORIGIN)
+# In the note of a run that was built from a journal: how many files it had there at the time.
+JOURNAL_FILES = "journal_files"
 
 _PARTITION = "run_id="
 _NULL_PARTITION = f"{_PARTITION}__HIVE_DEFAULT_PARTITION__"
@@ -24,11 +28,17 @@ def in_runs(run_ids: Collection[int]) -> Column:
 
 def runs_of(rows: DataFrame) -> list[int]:
     """The runs that occur in the rows: one number per table partition that they belong in."""
-    return sorted(row.run_id for row in rows.select("run_id").distinct().collect())
+    run_ids = [row.run_id for row in rows.select("run_id").distinct().collect()]
+    if None in run_ids:
+        raise schemas.SchemaError("run_id is null in some rows")
+    return sorted(run_ids)
 
 
 class RunTable:
-    """A table partitioned by `run_id`, in which a run is either stored whole or not at all."""
+    """A table partitioned by `run_id`, in which a run is either stored whole or not at all.
+
+    A writer can leave a note with each run, which becomes visible together with its rows.
+    """
 
     def __init__(
         self, spark: SparkSession, path: str, schema: StructType, optional: Collection[str] = ()
@@ -49,11 +59,17 @@ class RunTable:
         """The stored runs, found without reading any rows."""
         return _runs_in(self.folder)
 
+    def notes(self, run_ids: Collection[int] | None = None) -> dict[int, dict]:
+        """The note of every stored run, or of those among the given runs."""
+        stored = [run for run in self.run_ids() if run_ids is None or run in run_ids]
+        return {run_id: (self.folder / f"{_PARTITION}{run_id}").note() for run_id in stored}
+
     def read(self, run_ids: Collection[int] | None = None) -> DataFrame:
         """All stored rows, or those of the given runs, whose files alone are then listed."""
         spark, path = self.folder.spark, self.folder.path
         reader = spark.read.schema(self.schema)
         if run_ids is None:
+            self.folder.recover()
             rows = reader.parquet(path)
         elif stored := sorted(set(run_ids).intersection(self.run_ids())):
             partitions = (f"{path}/{_PARTITION}{run_id}" for run_id in stored)
@@ -62,59 +78,98 @@ class RunTable:
             rows = literal_table(spark, [], self.schema)
         return schemas.conform(rows, self.schema)
 
-    def count(self, run_ids: Collection[int]) -> int:
-        """The number of rows that are stored for the given runs."""
-        return self.read(run_ids).count()
-
     def unstored(self, rows: DataFrame) -> DataFrame:
         """Those of the rows whose run is not stored yet."""
         return rows.where(F.isnull("run_id") | ~in_runs(self.run_ids()))
 
-    def append(self, rows: DataFrame) -> list[int]:
+    def append(self, rows: DataFrame, **note) -> list[int]:
         """Store the runs that are not stored yet, and return their ids.
 
         Runs become visible one by one in rising order, so a rerun takes up where a stop left off.
         """
-        return self._write(self.unstored(schemas.conform(rows, self.schema, self.optional)))
+        return self.put(self.unstored(schemas.conform(rows, self.schema, self.optional)), **note)
 
-    def replace(self, rows: DataFrame, run_ids: Collection[int]) -> None:
-        """Make `rows` the content of the given runs. A run without rows leaves the table."""
-        rows = schemas.conform(rows, self.schema, self.optional)
-        written = self._write(rows.where(in_runs(run_ids)))
-        for run_id in set(run_ids).difference(written):
+    def put(self, rows: DataFrame, **note) -> list[int]:
+        """Store the runs of these rows in place of any stored ones, and return their ids."""
+        return self._write(rows, defaultdict(lambda: note))
+
+    def replace(self, rows: DataFrame, notes: Mapping[int, dict]) -> None:
+        """Make `rows` the content of the runs in `notes`. A run without rows leaves the table."""
+        written = self._write(rows.where(in_runs(notes)), notes)
+        for run_id in set(notes).difference(written):
             self.folder.supersede(f"{_PARTITION}{run_id}")
 
-    def _write(self, rows: DataFrame) -> list[int]:
+    def _write(self, rows: DataFrame, notes: Mapping[int, dict]) -> list[int]:
+        spark, rows = self.folder.spark, schemas.conform(rows, self.schema, self.optional)
         with self.folder.staging() as staged:
             rows.write.partitionBy("run_id").parquet(staged.path)
-            run_ids = _runs_in(staged)
-            for run_id in run_ids:
-                partition = f"{_PARTITION}{run_id}"
-                self.folder.install(staged / partition, partition)
-        return run_ids
+            parts = {run_id: staged / f"{_PARTITION}{run_id}" for run_id in _runs_in(staged)}
+            figures = self._figures(RunTable(spark, staged.path, self.schema), parts)
+            full = {run_id: notes[run_id] | figures.get(run_id, {}) for run_id in parts}
+            concurrently(spark, lambda run: parts[run].write_note(full[run]), filter(full.get, full))
+            for run_id, part in parts.items():
+                self.folder.install(part, f"{_PARTITION}{run_id}")
+        return list(parts)
+
+    def _figures(self, table: "RunTable", run_ids: Collection[int]) -> dict[int, dict]:
+        """What this kind of table notes about the rows of each run."""
+        return {}
 
 
 class History(RunTable):
-    """The stored listings: one row per sighting of an advert in a run, each with its own id."""
+    """The stored listings: one row per sighting of an advert in a run, each with its own id.
 
-    def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path, HISTORY, optional=schemas.CARD_ORIGIN.names)
+    Each run's note has its number of `rows`, its `last_id` and the time it was `finished_at`, so
+    adding to the history reads none of its rows.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType = HISTORY):
+        super().__init__(spark, path, schema, optional=schemas.CARD_ORIGIN.names)
+
+    def notes(self, run_ids: Collection[int] | None = None) -> dict[int, dict]:
+        """The runs' notes. The figures of a run that was stored without one come from its rows."""
+        notes = super().notes(run_ids)
+        figures = self._figures(self, [run for run, note in notes.items() if "rows" not in note])
+        return {run_id: note | figures.get(run_id, {}) for run_id, note in notes.items()}
 
     def next_id(self) -> int:
         """One above the greatest stored id, or 1 for an empty history."""
-        return self.read().agg(F.max("id")).first()[0] + 1 if self.run_ids() else 1
+        return max((note["last_id"] for note in self.notes().values()), default=0) + 1
+
+    def count(self, run_ids: Collection[int]) -> int:
+        """The number of rows that are stored for the given runs."""
+        return sum(note["rows"] for note in self.notes(run_ids).values())
+
+    def _figures(self, table: RunTable, run_ids: Collection[int]) -> dict[int, dict]:
+        if not run_ids:
+            return {}
+        figures = F.struct(
+            F.count("*").alias("rows"),
+            F.coalesce(F.max("id"), F.lit(0)).alias("last_id"),
+            F.max("scraped_at").cast("string").alias("finished_at"),
+        )
+        runs = table.read(run_ids).groupBy("run_id").agg(figures).collect()
+        return {run_id: found.asDict() for run_id, found in runs}
 
 
 class RunJournal(RunTable):
     """A run table whose runs grow piece by piece. Its readers must count copies of a row once."""
 
-    def add(self, rows: DataFrame) -> list[int]:
-        """Add rows to their runs, stored or not, and return the ids of those runs."""
-        touched = Observation()
-        run_ids = F.collect_set("run_id").alias("run_ids")
-        observed = schemas.conform(rows, self.schema).observe(touched, run_ids)
-        observed.write.mode("append").partitionBy("run_id").parquet(self.folder.path)
-        return sorted(touched.get["run_ids"])
+    def add(self, rows: DataFrame) -> None:
+        """Add rows to their runs, stored or not."""
+        clustered = schemas.conform(rows, self.schema).hint("rebalance", "run_id")
+        with self.folder.staging() as staged:
+            clustered.write.partitionBy("run_id").parquet(staged.path)
+            for partition in (f"{_PARTITION}{run_id}" for run_id in _runs_in(staged)):
+                source, target = staged / partition, (self.folder / partition).create()
+                for name in source.names():
+                    target.adopt(source / name, name)
+
+    def ahead_of(self, table: RunTable, run_ids: Collection[int]) -> dict[int, dict]:
+        """Those of the runs that `table` must rebuild, with the notes that will say it has."""
+        built = {run: note.get(JOURNAL_FILES) for run, note in table.notes(run_ids).items()}
+        files = {run: len((self.folder / f"{_PARTITION}{run}").names()) for run in run_ids}
+        return {run: {JOURNAL_FILES: n} for run, n in files.items() if n != built.get(run, 0)}
 
 
 def create_jobs_table(spark: SparkSession, name: str, path: str) -> None:

@@ -1,7 +1,8 @@
-"""Stored results that are replaced as a whole: published datasets and merged tables."""
+"""Stored results that change in one step: published datasets, versioned and merged tables."""
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +11,11 @@ from jobtide.sources.folders import Folder
 
 # Reports end in small stages, so running several at once keeps a cluster busy.
 CONCURRENT_JOBS = 8
+CHANGES_PER_VERSION = 24
+
+_CHANGE = "-change"
+
+Datasets = dict[str, DataFrame]
 
 
 def concurrently(spark: SparkSession, action: Callable, items: Iterable) -> dict:
@@ -19,22 +25,38 @@ def concurrently(spark: SparkSession, action: Callable, items: Iterable) -> dict
     return {item: run.result() for item, run in runs.items()}
 
 
-def publish(
-    spark: SparkSession, datasets: Mapping[str, DataFrame], path: str
-) -> dict[str, DataFrame]:
-    """Store each dataset as Parquet in a folder of its name, and return them as read back.
+@contextmanager
+def publication(spark: SparkSession, path: str) -> Iterator[Callable[[Datasets], Datasets]]:
+    """Yields a function that writes datasets and returns them as written, for others to build on.
 
-    Earlier datasets of those names are replaced only when all the new ones are written.
+    Earlier datasets of those names are replaced only when the block ends with all of them written.
     """
-    folder = Folder(spark, path)
-    with folder.staging() as staged:
+    folder, names = Folder(spark, path), []
+
+    def write(datasets: Datasets) -> Datasets:
         concurrently(
             spark, lambda name: datasets[name].write.parquet((staged / name).path), datasets
         )
-        for name in datasets:
+        names.extend(datasets)
+        return read_back(spark, datasets, staged.path)
+
+    with folder.staging() as staged:
+        yield write
+        for name in names:
             folder.install(staged / name, name)
+
+
+def publish(spark: SparkSession, datasets: Datasets, path: str) -> Datasets:
+    """Store each dataset as Parquet in a folder of its name, and return them as read back."""
+    with publication(spark, path) as write:
+        write(datasets)
+    return read_back(spark, datasets, path)
+
+
+def read_back(spark: SparkSession, datasets: Datasets, path: str) -> Datasets:
+    """The stored form of published datasets."""
     return {
-        name: spark.read.schema(rows.schema).parquet(f"{folder.path}/{name}")
+        name: spark.read.schema(rows.schema).parquet(f"{path}/{name}")
         for name, rows in datasets.items()
     }
 
@@ -42,7 +64,8 @@ def publish(
 class VersionedTable:
     """A table kept as numbered Parquet folders, of which readers take the highest.
 
-    A new version can be computed from the current one, and readers always find a whole one.
+    A new version can be computed from the current one, and readers always find a whole one. The
+    version before it stays in place for readers that are under way; older ones are superseded.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -54,18 +77,68 @@ class VersionedTable:
 
     def read(self) -> DataFrame:
         """The current version."""
-        versions = self.folder.names()
-        if not versions:
-            raise FileNotFoundError(f"Nothing has been written to {self.folder.path} yet")
-        return self.folder.spark.read.parquet(f"{self.folder.path}/{versions[-1]}")
+        return self._read(self._current())
 
-    def write(self, rows: DataFrame) -> None:
+    def note(self) -> dict:
+        """What was noted with the latest write; nothing before the first."""
+        return (self.folder / self._current()[-1]).note() if self.exists() else {}
+
+    def write(self, rows: DataFrame, **note) -> None:
         """Make the rows the current version."""
-        latest = max((int(name.removeprefix("v")) for name in self.folder.names()), default=0)
+        older = self.folder.names()[: -len(self._current())] if self.exists() else []
+        self._add(rows, note)
+        for name in older:
+            self.folder.supersede(name)
+
+    def _current(self) -> list[str]:
+        """The names of the latest whole version and of the changes after it."""
+        names = self.folder.names()
+        if not names:
+            raise FileNotFoundError(f"Nothing has been written to {self.folder.path} yet")
+        return names[max(n for n, name in enumerate(names) if not name.endswith(_CHANGE)) :]
+
+    def _read(self, names: list[str]) -> DataFrame:
+        return self.folder.spark.read.parquet(*((self.folder / name).path for name in names))
+
+    def _add(self, rows: DataFrame, note: dict, suffix: str = "") -> None:
+        numbers = (int(name.removeprefix("v").removesuffix(_CHANGE)) for name in self.folder.names())
         with self.folder.staging() as staged:
             rows.write.parquet(staged.path)
-            self.folder.install(staged, f"v{latest + 1:010d}")
+            if note:
+                staged.write_note(note)
+            self.folder.install(staged, f"v{max(numbers, default=0) + 1:010d}{suffix}")
+
 
-    def merge(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
-        """Write what `combine` makes of the current and the given rows taken together."""
-        self.write(combine(self.read().unionByName(rows) if self.exists() else rows))
+class MergedTable(VersionedTable):
+    """A table with one row per value of `keys`, in which a merge costs only as much as its rows.
+
+    A merge is stored as a change beside the latest whole version. Readers `combine` the rows of the
+    changed keys and take all others as they are. `combine` must reduce rows to one per key, and must
+    not mind their order or copies. Keys are never null.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: Sequence[str],
+        combine: Callable[[DataFrame], DataFrame],
+    ):
+        super().__init__(spark, path)
+        self.keys, self.combine = list(keys), combine
+
+    def read(self) -> DataFrame:
+        """The current rows."""
+        version, *changed = self._current()
+        whole = self._read([version])
+        if not changed:
+            return whole
+        changes = self._read(changed)
+        touched = whole.join(changes, self.keys, "left_semi").unionByName(changes)
+        return self.combine(touched).unionByName(whole.join(changes, self.keys, "left_anti"))
+
+    def merge(self, rows: DataFrame, **note) -> None:
+        """Merge rows in. Every so often the changes are also folded into a new whole version."""
+        self._add(self.combine(rows), note, _CHANGE if self.exists() else "")
+        if len(self._current()) > CHANGES_PER_VERSION:
+            self.write(self.read(), **note)

@@ -1,8 +1,8 @@
 """Keeping stored listings right while the parts of a run arrive late, twice and out of order.
 
 Paging and deduplication need a whole run, and nothing is ever too late, so no watermark could
-bound their state. Instead each batch is reduced and appended to a journal, and the runs that it
-touches are rebuilt from there. Copies in the journal count once, which makes replays harmless.
+bound their state. Instead what is new in a batch is appended to a journal, and the runs that gained
+something are rebuilt from there. A batch of copies changes nothing, which makes replays harmless.
 """
 
 from collections.abc import Sequence
@@ -17,20 +17,11 @@ from jobtide.operators.cleaning import (
     Labelling,
     dedup_listings,
     distinct_adverts,
-    history_rows,
     standardize,
 )
-from jobtide.operators.extraction import (
-    COLLECTION_ORDER,
-    PAGE_KEY,
-    apply_paging,
-    collected_listings,
-    scan_pages,
-    scanned_schema,
-)
-from jobtide.sources.history import History, RunJournal, RunTable
+from jobtide.plans.ingest import PageIntake
+from jobtide.sources.history import History, RunJournal, RunTable, runs_of
 from jobtide.sources.sites import SITES, Site
-from jobtide.sources.tables import spread
 from jobtide.streaming.feed import Feed
 
 _CANDIDATES = schemas.struct_of(
@@ -47,25 +38,13 @@ def incremental_ingest(
 ) -> StreamingQuery:
     """Bring the history up to date with the result pages that have landed, then end.
 
-    The journal holds scanned pages, so HTML is read only once. A late page can withdraw or displace
-    listings of its run, whose rows then get new ids; other runs are not touched. A run that
-    is already stored is replaced too, so the feed must bring all of its pages.
+    A late page can withdraw or displace listings of its run, whose rows then get new ids; other
+    runs are not touched. That also holds for a run that `ingest_pages` stored. Pages of a run that
+    was imported, appended or restored are ignored with a warning.
     """
-    history = History(spark, history_path)
-    history.create()
-    journal = RunJournal(spark, f"{feed.checkpoint_dir}/journal", scanned_schema())
-    next_id = history.next_id()
-
-    def take_in(pages: DataFrame) -> None:
-        nonlocal next_id
-        # Scanning shrinks pages tenfold; rebalancing keeps the journal's files from being tiny.
-        scanned = scan_pages(spread(pages, *PAGE_KEY), sites).hint("rebalance", "run_id")
-        touched = journal.add(scanned)
-        raw = collected_listings(apply_paging(journal.read(touched)), sites)
-        history.replace(history_rows(raw, next_id, COLLECTION_ORDER, labelling), touched)
-        next_id += history.count(touched)
-
-    return feed.drain(feed.read(spark, schemas.LISTING_PAGES), take_in)
+    intake = PageIntake(History(spark, history_path), sites, labelling)
+    pages = feed.read(spark, schemas.LISTING_PAGES)
+    return feed.drain(pages, lambda batch: intake.take_in(batch, runs_of(batch)))
 
 
 def cleaned_table(spark: SparkSession, path: str) -> RunTable:
@@ -78,7 +57,7 @@ def stream_clean_listings(
 ) -> StreamingQuery:
     """Bring a table of cleaned listings up to date with the raw rows that have landed, then end.
 
-    The journal holds each batch's first showing of every advert, already labelled. A late row that
+    The journal holds the earliest showings of every advert so far, labelled. A late row that
     was collected earlier replaces the stored one.
     """
     table = cleaned_table(spark, table_path)
@@ -86,8 +65,14 @@ def stream_clean_listings(
     journal = RunJournal(spark, f"{feed.checkpoint_dir}/journal", _CANDIDATES)
 
     def take_in(raw: DataFrame) -> None:
+        run_ids = runs_of(raw)
         raw_names = {"raw_title": F.col("title"), "raw_company": F.col("company")}
-        touched = journal.add(standardize(distinct_adverts(raw).withColumns(raw_names), labelling))
-        table.replace(dedup_listings(journal.read(touched), ["run_id", *raw_names]), touched)
+        advert = ["run_id", *raw_names]
+        shown, known = distinct_adverts(raw).withColumns(raw_names), journal.read(run_ids)
+        no_earlier = [shown[name] == known[name] for name in advert]
+        no_earlier.append(shown["ingest_seq"] >= known["ingest_seq"])
+        journal.add(standardize(shown.join(known, no_earlier, "left_anti"), labelling))
+        if outdated := journal.ahead_of(table, run_ids):
+            table.replace(dedup_listings(journal.read(outdated), advert), outdated)
 
     return feed.drain(feed.read(spark, schemas.RAW_LISTINGS), take_in)

@@ -4,40 +4,73 @@ Late rows always count, so there are no watermarks. Counts live in Spark's state
 commits together with the stream's progress and so never counts a batch twice.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from jobtide import schemas
-from jobtide.functions.labels import INTERNSHIP, classify_job_type
+from jobtide.functions.labels import INTERNSHIP, classify_job_type, is_internship
+from jobtide.functions.pay import states_salary
 from jobtide.operators.audits import fetch_health
 from jobtide.operators.cleaning import drop_untitled, fill_company, normalize_names
 from jobtide.operators.extraction import PAGE_KEY
-from jobtide.operators.reports import daily_trend, internship_targets
-from jobtide.operators.scaling import thin_copies, with_costly_column
-from jobtide.operators.summaries import tally
+from jobtide.operators.reports import daily_trend, target_scores
+from jobtide.operators.scaling import thin_copies, top, with_costly_column
+from jobtide.operators.summaries import CompanyFigures, Tally, tally
 from jobtide.operators.vacancies import VACANCY_KEY
-from jobtide.sources.results import VersionedTable
-from jobtide.sources.scratch import materialize
+from jobtide.sources.history import in_runs
+from jobtide.sources.results import MergedTable, VersionedTable
+from jobtide.sources.scratch import Workspace
 from jobtide.streaming.feed import Feed
 
+_SCORE = "internship_target_score"
+# What a company scores for stating pay in all its listings.
+_PAY_POINTS = 5
+
 
 def stream_daily_trend(spark: SparkSession, feed: Feed, table_path: str) -> StreamingQuery:
     """Keep `daily_trend` current from a feed of history rows. The state is one row per day."""
     table = VersionedTable(spark, table_path)
     counts = tally(feed.read(spark, schemas.JOB_HISTORY), "scrape_date")
-    return feed.drain(counts, lambda days: table.write(daily_trend(days)), "complete")
+    return feed.drain(counts, lambda days: table.write(daily_trend(Tally(days))), "complete")
 
 
-def stream_internship_targets(spark: SparkSession, feed: Feed, table_path: str) -> StreamingQuery:
+def stream_internship_targets(
+    spark: SparkSession, feed: Feed, table_path: str, limit: int = 20
+) -> StreamingQuery:
     """Keep `internship_targets` current from a feed of history rows.
 
-    The state is two counts per company and job type. Scores can fall as well as rise, so the
-    shortlist is drawn from all of it after each batch.
+    The state has the figures of every company, and a batch emits only those that it changed. A
+    score can lose no more than its points for stating pay. So a company that is further than that
+    behind the shortlist cannot enter it until it changes, and only the others need to be at hand.
     """
     table = VersionedTable(spark, table_path)
-    counts = tally(feed.read(spark, schemas.JOB_HISTORY), "company", "job_type")
-    return feed.drain(counts, lambda roles: table.write(internship_targets(roles)), "complete")
+    contenders = VersionedTable(spark, f"{feed.checkpoint_dir}/contenders")
+    figures = (
+        feed.read(spark, schemas.JOB_HISTORY)
+        .groupBy("company")
+        .agg(
+            F.count("*").alias("total_roles"),
+            F.count_if(is_internship()).alias("intern_roles"),
+            F.count_if(states_salary()).alias("roles_with_salary"),
+            F.size(F.collect_set("job_type")).cast("long").alias("job_type_count"),
+        )
+    )
+
+    def publish(changed: DataFrame) -> None:
+        scores = target_scores(CompanyFigures(changed))
+        if contenders.exists():
+            scores = scores.unionByName(contenders.read())
+        latest = scores.groupBy("company").agg(F.max_by(F.struct("*"), "total_roles").alias("row"))
+        with Workspace(spark) as work:
+            scores = work.store(latest.select("row.*"))
+            shortlist = top(scores, _SCORE, "company", limit)
+            n_listed, lowest = shortlist.agg(F.count("*"), F.min(_SCORE)).first()
+            safe_lead = lowest - _PAY_POINTS if n_listed == limit else 0
+            contenders.write(scores.where(F.col(_SCORE) >= safe_lead))
+            table.write(shortlist)
+
+    return feed.drain(figures, publish, "update")
 
 
 def stream_fetch_health(spark: SparkSession, feed: Feed, table_path: str) -> StreamingQuery:
@@ -50,30 +83,53 @@ def stream_fetch_health(spark: SparkSession, feed: Feed, table_path: str) -> Str
     return feed.drain(hours, VersionedTable(spark, table_path).write, "complete")
 
 
+def alerts_table(spark: SparkSession, path: str) -> MergedTable:
+    """The table that `stream_new_internships` keeps."""
+    return MergedTable(spark, path, VACANCY_KEY, _earliest)
+
+
 def stream_new_internships(jobs: DataFrame, feed: Feed, alerts_path: str) -> StreamingQuery:
     """Keep one alert per internship in a raw feed that the history `jobs` has never seen.
 
-    The alert table is its own state. A vacancy that comes again can move `first_seen` back, but
-    keeps its `raised_at`, by which a notifier can tell the alerts that it has not sent yet.
+    Each batch appends to the `alerts_table`. A vacancy that comes again can move `first_seen` back,
+    but keeps its `raised_at`, by which a notifier can tell the alerts that it has not sent yet.
     """
     spark = jobs.sparkSession
-    alerts = VersionedTable(spark, alerts_path)
-    names_an_internship = classify_job_type("title") == INTERNSHIP
-    known = materialize(jobs.where(names_an_internship).select(*VACANCY_KEY).distinct())
+    alerts = alerts_table(spark, alerts_path)
+    known = _known_internships(jobs, f"{feed.checkpoint_dir}/known")
 
     def raise_alerts(internships: DataFrame) -> None:
         found = _earliest(internships.withColumn("raised_at", F.current_timestamp()))
-        alerts.merge(found.join(known, list(VACANCY_KEY), "left_anti"), _earliest)
+        alerts.merge(found.join(known, list(VACANCY_KEY), "left_anti"))
 
     named = normalize_names(fill_company(drop_untitled(feed.read(spark, schemas.RAW_LISTINGS))))
     internships = (
         with_costly_column(named, "title", F.col("title"))
-        .where(names_an_internship)
+        .where(_names_an_internship())
         .select(*VACANCY_KEY, F.col("scraped_at").alias("first_seen"))
     )
     return feed.drain(internships, raise_alerts)
 
 
+def _names_an_internship() -> Column:
+    return classify_job_type("title") == INTERNSHIP
+
+
+def _known_internships(jobs: DataFrame, path: str) -> DataFrame:
+    """The history's internships, from a table that takes in only rows stored since the last time."""
+    known = MergedTable(jobs.sparkSession, path, VACANCY_KEY, DataFrame.distinct)
+    seen = known.note() or {"runs": [], "last_id": 0}
+    new = jobs.where(~in_runs(seen["runs"]) | (F.col("id") > seen["last_id"]))
+    runs, last_id = new.agg(F.collect_set("run_id"), F.max("id")).first()
+    if runs or not known.exists():
+        known.merge(
+            new.where(_names_an_internship()).select(*VACANCY_KEY).dropna(),
+            runs=sorted({*seen["runs"], *runs}),
+            last_id=max(seen["last_id"], last_id or 0),
+        )
+    return known.read()
+
+
 def _earliest(alerts: DataFrame) -> DataFrame:
     times = (F.min(name).alias(name) for name in ("first_seen", "raised_at"))
     return alerts.groupBy(*VACANCY_KEY).agg(*times)

@@ -1,14 +1,20 @@
 """The command line, through the life of one small history."""
 
+import json
+from dataclasses import replace
+
 import pytest
 
 from jobtide.cli import main
+from jobtide.plans.maintenance import VacancyTable
 from jobtide.sources.folders import Folder
 from jobtide.sources.history import History
-from jobtide.sources.results import VersionedTable
+from jobtide.sources.sites import SITES
 from jobtide.sources.tables import TABLES
 from tests.support import MONDAY, board_cards, page, raw_row, tuples, write_parquet, write_tables
 
+OWN_SITES = [replace(site, name="Kitchen Jobs") for site in SITES if site.name == "Board"]
+
 
 @pytest.fixture
 def jobtide(spark, tmp_path, capsys):
@@ -41,7 +47,7 @@ def test_from_landed_pages_to_answers(spark, tmp_path, jobtide):
     jobtide("export --history ~/h --output ~/exports --date 2025-02-03")
     assert Folder(spark, tmp_path / "exports").names() == ["listings_20250203.csv"]
     jobtide("vacancies --history ~/h --raw ~/raw_listings.parquet --output ~/vacancies")
-    assert VersionedTable(spark, tmp_path / "vacancies").read().count() == 3
+    assert VacancyTable(spark, tmp_path / "vacancies").read().count() == 3
 
     jobtide("snapshot --history ~/h --runs ~/scrape_runs.parquet --snapshots ~/s")
     jobtide("restore --snapshots ~/s --history ~/restored --quarantine ~/q")
@@ -65,3 +71,19 @@ def test_streams_and_ready_made_queries(spark, tmp_path, jobtide):
 def test_missing_data_ends_with_a_message(jobtide):
     with pytest.raises(SystemExit, match="No listings in"):
         jobtide("dashboard --history ~/absent --output ~/out")
+
+
+def test_the_weekly_cycle_with_a_users_own_rules_and_site(spark, tmp_path, jobtide):
+    rules = {"job_type": {"keywords": {"Cook": ["chef"]}, "default": "Service"}}
+    (tmp_path / "rules.json").write_text(json.dumps(rules))
+    write_tables(tmp_path, listing_pages=[page(board_cards("chef", "host"), source="Kitchen Jobs")])
+    sites = f"--sites {__name__}:OWN_SITES"
+    assert jobtide(f"manifest {sites} --depth 1").count("Kitchen Jobs") == 6
+    assert "location=Isle%20of%20Man" in jobtide("manifest --location", "Isle of Man")
+
+    landed = "--pages ~/listing_pages.parquet --history ~/h --snapshots ~/s"
+    jobtide(f"weekly {landed} --output ~/reports --rules ~/rules.json {sites}")
+    shares = spark.read.parquet(str(tmp_path / "reports" / "job_type_share"))
+    assert tuples(shares) == [("Cook", 1, 50.0), ("Service", 1, 50.0)]
+    assert jobtide("expired --output ~/reports") == ""
+    assert "_superseded" in jobtide("expired --output ~/reports --days 0")

@@ -4,18 +4,22 @@ import csv
 from contextlib import contextmanager
 from datetime import date, datetime, timedelta
 from itertools import count, product
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from jobtide import schemas
-from jobtide.operators.cleaning import clean_listings
+from jobtide.functions.labels import KeywordRules
+from jobtide.operators.cleaning import Labelling, clean_listings
 from jobtide.operators.dashboard import Facets
 from jobtide.operators.reports import REPORTS
+from jobtide.operators.snapshots import check_records
 from jobtide.plans import ingest, maintenance, publishing, snapshots, weekly
 from jobtide.queries import catalog, storage
 from jobtide.queries import publishing as publishing_queries
 from jobtide.queries import reports as report_queries
+from jobtide.sources import results
 from jobtide.sources.csv_files import SnapshotFolder
 from jobtide.sources.folders import Folder
 from jobtide.sources.history import History, create_jobs_table
@@ -29,12 +33,14 @@ from tests.support import (
     assert_rows,
     board_cards,
     data_files,
+    frame,
     jobs_of,
     page,
     raw_of,
     raw_row,
     read_rows,
     run_sql,
+    setting,
     tuples,
     write_parquet,
     write_tables,
@@ -50,17 +56,17 @@ class Stopped(Exception):
 
 
 @contextmanager
-def stop_after(installs):
-    """Let a job put that many outputs in place, then stop it."""
-    install, calls = Folder.install, count()
+def stop_after(steps, step="install"):
+    """Let a job put that many outputs in place, or take another step that often, then stop it."""
+    method, calls = getattr(Folder, step), count()
 
     def limited(folder, staged, name):
-        if next(calls) >= installs:
+        if next(calls) >= steps:
             raise Stopped
-        install(folder, staged, name)
+        method(folder, staged, name)
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Stopped):
-        patch.setattr(Folder, "install", limited)
+        patch.setattr(Folder, step, limited)
         yield
 
 
@@ -206,7 +212,7 @@ def test_any_text_survives_csv_for_us_and_for_other_tools(spark, snapshot_dir):
     pieces = ["", '"', ",", "\\", "\n", "\r", " ", "#", "é", "NA"]
     texts = sorted({"".join(parts) for parts in product(pieces, repeat=3)} - {""})
     jobs = jobs_of(spark, *({"title": text, "salary_clean": text} for text in texts))
-    snapshots.complete_snapshots(jobs, snapshot_dir)
+    SnapshotFolder(spark, snapshot_dir).write(jobs.withColumn("snapshot_name", F.lit(SNAPSHOTS[0])))
 
     expected = [(text, text) for text in texts]
     assert tuples(SnapshotFolder(spark, snapshot_dir).read(), "title", "salary_clean") == expected
@@ -355,19 +361,170 @@ def test_weekly_refresh(spark, data_dir, tmp_path):
     assert_rows(publishing_queries.weekly_refresh(spark, data_dir), expected)
 
 
-def test_a_rerun_finishes_a_stopped_weekly_cycle(spark, landed, history, snapshot_dir, output):
-    with stop_after(6):
+@pytest.mark.parametrize("installs", [0, 2, 4, 7], ids=["start", "runs", "snapshots", "reports"])
+def test_a_rerun_finishes_a_stopped_weekly_cycle(
+    spark, landed, history, snapshot_dir, output, installs
+):
+    earlier = {"run_id": 0, "company": "Not Specified", "job_type": "Data Analyst"}
+    ingest.import_history(jobs_of(spark, earlier, earlier), history)
+    with stop_after(installs):
         weekly.weekly_refresh(spark, landed, history, snapshot_dir, output)
     stored = data_files(history)
     moves = weekly.weekly_refresh(spark, landed, history, snapshot_dir, output)
-    assert tuples(moves, "company", "total_roles") == [("Not Specified", 3)]
-    assert data_files(history) == stored
+    assert tuples(moves, "total_roles", "added_roles", "previous_score") == [(5, 3, 2.0)]
+    assert stored.items() <= data_files(history).items()
     assert Folder(spark, output).names() == sorted(REPORTS)
     assert Folder(spark, snapshot_dir).names() == SNAPSHOTS
-    assert spark.sql("SELECT count(*) FROM jobs").first()[0] == 3
+    assert spark.sql("SELECT count(*) FROM jobs").first()[0] == 5
 
 
 def test_scratch_space_is_in_the_shared_folder(spark):
     first, second = scratch_path(spark), scratch_path(spark)
     assert first != second
     assert first.startswith(spark.conf.get("spark.checkpoint.dir"))
+
+
+def test_a_finished_weekly_cycle_is_not_reported_again(spark, landed, history, snapshot_dir, output):
+    for added in (3, 0):
+        moves = weekly.weekly_refresh(spark, landed, history, snapshot_dir, output)
+        assert tuples(moves, "total_roles", "added_roles") == [(3, added)]
+
+
+def test_two_runs_of_one_minute_get_a_snapshot_each(spark, tmp_path, history, snapshot_dir):
+    later = {"run_id": 2, "fetched_at": MONDAY + timedelta(seconds=20)}
+    pages = [page(board_cards("first")), page(board_cards("second"), **later)]
+    landed = write_parquet(tmp_path / "pages.parquet", schemas.LISTING_PAGES, pages)
+    with stop_after(3):
+        ingest.ingest_pages(spark, landed, history, snapshot_dir)
+    for written in (["jobs_20250106_0601.csv"], []):
+        assert ingest.ingest_pages(spark, landed, history, snapshot_dir).snapshots == written
+    assert tuples(SnapshotFolder(spark, snapshot_dir).read(), "snapshot_name", "title") == [
+        ("jobs_20250106_0600.csv", "First"),
+        ("jobs_20250106_0601.csv", "Second"),
+    ]
+
+
+def test_ingesting_after_a_restore_adds_nothing(spark, tmp_path, landed, history, snapshot_dir):
+    ingest.ingest_pages(spark, landed, history, snapshot_dir)
+    log = frame(spark, schemas.SCRAPE_RUNS, [{"run_id": 1, "finished_at": MONDAY.replace(hour=9)}])
+    snapshots.write_snapshots(History(spark, history).read(), log, snapshot_dir)
+
+    restored, quarantine = str(tmp_path / "restored"), str(tmp_path / "quarantine")
+    snapshots.restore_folder(SnapshotFolder(spark, snapshot_dir), restored, quarantine)
+    assert ingest.ingest_pages(spark, landed, restored, snapshot_dir).added_runs == []
+    assert tuples(History(spark, restored).read(), "run_id", "title") == [
+        (1, "Analyst"),
+        (1, "Intern"),
+        (2, "Intern"),
+    ]
+
+
+def test_the_run_log_names_the_runs_of_foreign_snapshots(spark, history, old_snapshots, output):
+    log = frame(spark, schemas.SCRAPE_RUNS, [{"run_id": 7, "finished_at": MONDAY}])
+    snapshots.restore_folder(SnapshotFolder(spark, old_snapshots), history, output, log)
+    assert History(spark, history).run_ids() == [7, 202501130600]
+
+
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"], ids=["lf", "crlf"])
+def test_a_damaged_record_in_a_file_affects_no_other(spark, tmp_path, line_end):
+    rest = "," * 11
+    # The damage is made up for the test.
+    records = {
+        'cut,Acme,"Dublin, Ire': "malformed",
+        f"plain,Acme,Cork{rest}": "restored",
+        f'quoted,Acme,"Cork, Ireland"{rest}': "restored",
+        f'"ab"cd,Acme,Cork{rest}': "malformed",
+        f'x"y,Acme,Cork{rest}': "malformed",
+        f'"two{line_end}lines",Acme,Cork{rest}': "restored",
+    }
+    text = line_end.join([HEADER, *records])
+    (tmp_path / SNAPSHOTS[0]).write_text(text, encoding="utf-8-sig", newline="")
+    checked = check_records(SnapshotFolder(spark, tmp_path).lines(SNAPSHOTS[:1]))
+    found = tuples(checked, "line_id", "csv_text", "outcome")
+    assert [row[1:] for row in found] == list(records.items())
+
+
+@pytest.mark.parametrize("renames", [1, 2])
+def test_a_stop_between_the_renames_of_a_replacement_loses_no_run(spark, history, renames):
+    table = History(spark, history)
+    table.put(jobs_of(spark, {"title": "old"}))
+    with stop_after(renames, "adopt"):
+        table.put(jobs_of(spark, {"title": "new"}))
+    assert tuples(table.read(), "title") == [("old" if renames == 1 else "new",)]
+    table.put(jobs_of(spark, {"title": "newer"}))
+    assert tuples(table.read(), "title") == [("newer",)]
+
+
+def test_relabelling_with_other_rules_changes_the_stored_copy(spark, history):
+    jobs = jobs_of(spark, {"title": "Chef", "job_type": "Other"})
+    maintenance.relabel_history(jobs, history)
+    kitchen = Labelling(job_type=KeywordRules({"Cook": ["chef"]}, default="Other"))
+    assert (1, "job_type", "Other", "Cook") in tuples(
+        maintenance.relabel_history(jobs, history, kitchen)
+    )
+    assert tuples(History(spark, history).read(), "job_type") == [("Cook",)]
+    stored = data_files(history)
+    maintenance.relabel_history(jobs, history, kitchen)
+    assert data_files(history) == stored
+
+
+def test_appending_reads_no_stored_rows(spark, history):
+    ingest.import_history(jobs_of(spark, {"id": 40}), history)
+    for path in data_files(history):
+        path.write_bytes(b"made up for the test: no longer Parquet")
+    assert ingest.append_jobs(raw_of(spark, raw_row(1, "a", run_id=2)), history) == 1
+    assert tuples(History(spark, history).read([2]), "id") == [(41,)]
+
+
+def test_a_history_without_notes_is_appended_to(spark, history):
+    jobs_of(spark, {"id": 40}).write.partitionBy("run_id").parquet(history)
+    ingest.append_jobs(raw_of(spark, raw_row(1, "a", run_id=2)), history)
+    assert tuples(History(spark, history).read(), "id") == [(40,), (41,)]
+
+
+def test_one_large_run_is_written_by_several_tasks(spark, history, snapshot_dir):
+    ids = spark.range(6_000, numPartitions=3).withColumn("run_id", F.lit(1).cast("long"))
+    jobs = ids.join(jobs_of(spark, {}).drop("id"), "run_id")
+    log = frame(spark, schemas.SCRAPE_RUNS, [{"run_id": 1, "finished_at": MONDAY}])
+    with setting(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k"):
+        ingest.import_history(jobs, history)
+        snapshots.write_snapshots(jobs, log, snapshot_dir)
+    assert (len(data_files(history)), len(data_files(snapshot_dir))) == (3, 3)
+
+
+def test_a_merge_writes_only_its_own_rows_until_changes_are_folded(spark, output, monkeypatch):
+    monkeypatch.setattr(results, "CHANGES_PER_VERSION", 2)
+    table = maintenance.VacancyTable(spark, output)
+    table.add_history(jobs_of(spark, *({"title": f"T{n}", "company": "Acme"} for n in range(50))))
+    stored = data_files(output)
+    table.upsert(clean_listings(raw_of(spark, raw_row(1, "t0"))))
+    assert stored.items() <= data_files(output).items()
+    assert spark.read.parquet(*map(str, data_files(output).keys() - stored)).count() == 1
+
+    for title in ("t1", "t1", "fresh"):
+        table.upsert(clean_listings(raw_of(spark, raw_row(1, title))))
+    counts = table.vacancies().groupBy("seen_in").count()
+    assert tuples(counts) == [("both", 2), ("new", 1), ("stored", 48)]
+    retired = table.folder.superseded(datetime.now())
+    assert len(retired) == 3 and all(Path(path).exists() for path in retired)
+    assert table.folder.superseded(datetime.now() - timedelta(days=1)) == []
+
+
+def test_the_dashboard_reads_the_history_twice(spark, history, output, monkeypatch):
+    scans = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        scans.add(1)
+        yield from batches
+
+    jobs = jobs_of(spark, {"source": "Board"})
+    monkeypatch.setattr(publishing, "load_jobs", lambda *_: jobs.mapInArrow(counted, jobs.schema))
+    publishing.refresh_dashboard(spark, history, output)
+    assert scans.value == 2
+
+
+def test_reports_ignore_columns_that_are_named_like_summaries(spark):
+    jobs = jobs_of(spark, {"company": "Acme"}, {"company": "Acme"})
+    extended = jobs.withColumns({"with_salary": F.lit("yes"), "total_roles": F.lit(9)})
+    for name in ("top_companies", "source_share"):
+        assert tuples(REPORTS[name](extended)) == tuples(REPORTS[name](jobs))

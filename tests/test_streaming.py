@@ -8,8 +8,10 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from jobtide import schemas
+from jobtide.plans.ingest import import_history, ingest_pages
 from jobtide.queries import cleaning, collection, reports
 from jobtide.queries.storage import INGESTED_COLUMNS
+from jobtide.sources.csv_files import SnapshotFolder
 from jobtide.sources.folders import Folder
 from jobtide.sources.history import History
 from jobtide.sources.results import VersionedTable
@@ -130,7 +132,7 @@ def test_each_unseen_internship_is_alerted_once(spark, tmp_path):
     history = jobs_of(spark, {"title": "Known Intern", "company": "Acme", "job_type": "Other"})
     job = partial(monitors.stream_new_internships, history)
     stream, earlier = Deliveries(tmp_path, schemas.RAW_LISTINGS, job), MONDAY - timedelta(days=9)
-    alerts = VersionedTable(spark, stream.output)
+    alerts = monitors.alerts_table(spark, stream.output)
 
     stream.deliver([raw_row(1, " known INTERN"), raw_row(2, "new intern"), raw_row(3, "analyst")])
     (first,) = alerts.read().collect()
@@ -142,3 +144,61 @@ def test_each_unseen_internship_is_alerted_once(spark, tmp_path):
     assert again == ("New Intern", "Acme", earlier, first.raised_at)
     assert later[:3] == ("Graduate", "Not Specified", MONDAY)
     assert later[3] > first.raised_at
+
+
+def test_a_late_page_joins_a_run_that_the_batch_job_stored(spark, tmp_path, ingest):
+    pages = [page(board_cards("a", "b", "c"))]
+    landed = write_parquet(tmp_path / "pages.parquet", schemas.LISTING_PAGES, pages)
+    batch = partial(ingest_pages, spark, landed, ingest.output, str(tmp_path / "snapshots"))
+    batch()
+    ingest.deliver([page(board_cards("late", "a"), 2)])
+    expected = [("A",), ("B",), ("C",), ("Late",)]
+    assert tuples(History(spark, ingest.output).read(), "title") == expected
+    batch()
+    assert tuples(SnapshotFolder(spark, tmp_path / "snapshots").read(), "title") == expected
+
+
+def test_a_page_cannot_replace_a_run_that_came_without_pages(spark, ingest, caplog):
+    import_history(jobs_of(spark, {"title": "Imported"}), ingest.output)
+    ingest.deliver([page(board_cards("late")), page(board_cards("new"), run_id=2)])
+    assert tuples(History(spark, ingest.output).read(), "title") == [("Imported",), ("New",)]
+    assert "not stored from pages: [1]" in caplog.text
+
+
+@pytest.mark.parametrize(
+    "job, table, rows",
+    [
+        (listings.incremental_ingest, "listing_pages", [page(board_cards("a"), n) for n in (1, 2)]),
+        (listings.stream_clean_listings, "raw_listings", [raw_row(n, "a") for n in (1, 2)]),
+    ],
+    ids=["pages", "raw listings"],
+)
+def test_a_batch_of_copies_rewrites_no_run(spark, tmp_path, job, table, rows):
+    stream = Deliveries(tmp_path, TABLES[table], partial(job, spark))
+    stream.deliver(rows)
+    stored = data_files(stream.output)
+    stream.deliver(rows[1:])
+    assert stored and data_files(stream.output) == stored
+
+
+def test_an_unchanged_company_enters_the_shortlist_when_the_leader_falls(spark, tmp_path):
+    job = partial(monitors.stream_internship_targets, spark, limit=1)
+    stream = Deliveries(tmp_path, schemas.JOB_HISTORY, job)
+    paying = {"company": "Leader", "job_type": "A", "salary_clean": "40k"}
+    stream.deliver([paying, paying, *({"company": "Second", "job_type": kind} for kind in "AB")])
+    assert tuples(VersionedTable(spark, stream.output).read(), "company") == [("Leader",)]
+    stream.deliver([paying | {"salary_clean": None}] * 30)
+    assert tuples(VersionedTable(spark, stream.output).read(), "company") == [("Second",)]
+
+
+def test_alerts_follow_a_growing_history(spark, tmp_path):
+    stored = [{"title": "Old Intern", "company": "Acme"}]
+
+    def job(feed, output):
+        monitors.stream_new_internships(jobs_of(spark, *stored), feed, output)
+
+    stream = Deliveries(tmp_path, schemas.RAW_LISTINGS, job)
+    stream.deliver([raw_row(1, "old intern")])
+    stored.append({"title": "Recent Intern", "company": "Acme", "run_id": 2})
+    stream.deliver([raw_row(n, f"{age} intern") for n, age in enumerate(["old", "recent", "new"])])
+    assert tuples(monitors.alerts_table(spark, stream.output).read(), "title") == [("New Intern",)]
