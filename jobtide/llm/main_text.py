@@ -29,7 +29,7 @@ WEIGHTS = MappingProxyType(
         "ends_sentence": 1.0,
         "heading": 0.8,
         "title": 1.5,
-        "link_share": -7.0,
+        "link_share": -5.5,
         "reads_as_notice": -5.0,
         "in_article": 3.0,
         "outside_article": -3.5,
@@ -58,6 +58,10 @@ NOTICE = re.compile(
     r"|all rights reserved|\buses? cookies|subscribe to our|sign up for our",
     re.IGNORECASE,
 )
+# Headings that announce readers' comments.
+REPLIES = re.compile(
+    r"(\d+ |reader )?(comments?|responses|replies)( \(\d+\))?|leave a (comment|reply)", re.IGNORECASE
+)
 
 _NAME_WORDS = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 # Classes such as "has-sidebar" and "tag-social" say what goes with an element, not what it is.
@@ -108,81 +112,101 @@ class _Layout:
     """Which elements of a page lie in its `furniture`, and which in its `article`."""
 
     def __init__(self, blocks: list[Block], elements: list[Element]):
-        root, prose = elements[0], _prose_inside(blocks, elements)
-        landmarks = {element for element in elements if element.tag in ("main", "h1")}
-        for element in reversed(elements):
-            if element in landmarks:
-                landmarks.add(element.parent)
-
-        self.furniture, marked, tagged = set(), set(), set()
-        for element in elements[1:]:
+        self._elements, self._root = elements, elements[0]
+        self.furniture = self._inside({*self._marked_furniture(blocks), *self._replies(blocks)})
+        rest = [block for block in blocks if block.element not in self.furniture]
+        self.article = self._inside({self._article_root(rest)})
+
+    def _marked_furniture(self, blocks: list[Block]) -> Iterator[Element]:
+        """The elements whose tag or names say that they are no part of the article."""
+        prose = self._prose(blocks)
+        landmarks = self._around({e for e in self._elements if e.tag in ("main", "h1")})
+        in_article = set()
+        for element in self._elements:
             names = _name_words(element) if element.names else set()
-            # Some pages wrap everything in a form, or in a class such as "sidebar-layout".
-            is_wrapper = element.tag in ("html", "body", "main") or (
-                element in landmarks and 2 * prose[element] > prose[root]
-            )
-            is_header = element.tag == "header" or "header" in names
-            looks_like_furniture = (
-                element.tag == "form"
-                or names & FURNITURE_NAMES
-                or (is_header and element.parent not in marked and not names & ARTICLE_NAMES)
-            )
-            if (
-                element.parent in self.furniture
-                or element.tag in FURNITURE_TAGS
-                or (looks_like_furniture and not is_wrapper)
-            ):
-                self.furniture.add(element)
-            elif element.tag in ARTICLE_TAGS:
-                tagged.add(element)
-                marked.add(element)
-            elif names & ARTICLE_NAMES or element.parent in marked:
-                marked.add(element)
-
-        candidates = [block for block in blocks if block.element not in self.furniture]
-        self.article = {_article_root(candidates, elements, tagged)}
-        for element in elements:
-            if element.parent in self.article:
-                self.article.add(element)
+            if element.tag in ARTICLE_TAGS or element.parent in in_article or names & ARTICLE_NAMES:
+                in_article.add(element)
+            is_page_header = "header" in (element.tag, *names) and element not in in_article
+            if element.tag in FURNITURE_TAGS:
+                yield element
+            elif element.tag == "form" or is_page_header or names & FURNITURE_NAMES:
+                # Some pages wrap everything in a form, or in a class such as "sidebar-layout".
+                wraps = element in landmarks and 2 * prose[element] > prose[self._root]
+                if element.tag == "header" or not (wraps or element.tag in ("html", "body", "main")):
+                    yield element
+
+    def _replies(self, blocks: list[Block]) -> Iterator[Element]:
+        """Each heading that announces readers' comments, and the siblings after it."""
+        headings = {
+            block.element.block
+            for block in blocks
+            if block.element.block.tag in HEADINGS - {"h1"} and REPLIES.fullmatch(block.text)
+        }
+        parents = set()
+        for element in self._elements if headings else ():
+            if element in headings or element.parent in parents:
+                parents.add(element.parent)
+                yield element
+
+    def _article_root(self, blocks: list[Block]) -> Element:
+        """The innermost element that holds the title and the longest run of paragraphs.
+
+        Without a title it must hold most of the prose instead. Where elements are tagged as the
+        article and have a fair part of the prose, it is one of them or lies around them.
+        """
+        tagged = self._inside({e for e in self._elements if e.tag in ARTICLE_TAGS})
+        in_tagged = [block for block in blocks if block.element in tagged]
+        if _titles(in_tagged) or 10 * sum(map(_unlinked, in_tagged)) > sum(map(_unlinked, blocks)):
+            blocks = in_tagged
+
+        if titles := _titles(blocks):
+            runs = Counter()
+            for block in blocks:
+                if block.element.block.tag != "h1":
+                    runs[block.element.block.parent or self._root] += _unlinked(block)
+            longest = max(runs, key=runs.get, default=titles[0])
+            holders = self._around({longest}) & self._around(set(titles))
+        else:
+            prose, one_block = self._prose(blocks), max(map(_unlinked, blocks), default=0)
+            most = (element for element in prose if 4 * prose[element] > 3 * prose[self._root])
+            holders = {element for element in most if element in tagged or prose[element] > one_block}
+        suited = (e for e in reversed(self._elements) if e.tag in ARTICLE_TAGS or e not in tagged)
+        return next(filter(holders.__contains__, suited), self._root)
+
+    def _inside(self, chosen: set[Element]) -> set[Element]:
+        """Add all that the chosen elements hold."""
+        for element in self._elements:
+            if element.parent in chosen:
+                chosen.add(element)
+        return chosen
+
+    def _around(self, chosen: set[Element]) -> set[Element]:
+        """Add all that hold a chosen element."""
+        for element in list(chosen):
+            while (element := element.parent) and element not in chosen:
+                chosen.add(element)
+        return chosen
+
+    def _prose(self, blocks: list[Block]) -> dict[Element, float]:
+        """For each element, the characters of these blocks that lie inside it and outside links."""
+        prose = dict.fromkeys(self._elements, 0.0)
+        for block in blocks:
+            prose[block.element] += _unlinked(block)
+        for element in self._elements[:0:-1]:
+            prose[element.parent] += prose[element]
+        return prose
 
 
 def _name_words(element: Element) -> set[str]:
     return {word.lower() for word in _NAME_WORDS.findall(_STATE_CLASS.sub("", element.names))}
 
 
-def _prose_inside(blocks: list[Block], elements: list[Element]) -> Counter:
-    """For each element, the characters of these blocks that lie inside it and outside links."""
-    prose = Counter()
-    for block in blocks:
-        prose[block.element] += len(block.text) * (1 - block.link_share)
-    for element in reversed(elements):
-        if element in prose:
-            prose[element.parent] += prose[element]
-    return prose
-
+def _titles(blocks: list[Block]) -> list[Element]:
+    return [block.element.block for block in blocks if block.element.block.tag == "h1"]
 
-def _article_root(blocks: list[Block], elements: list[Element], tagged: set[Element]) -> Element:
-    """The element that holds the article.
 
-    That is the innermost one with most of the prose of `tagged` articles. If those have little of
-    it, it is the innermost one with most of the page's prose in more than one block.
-    """
-    root, prose = elements[0], _prose_inside(blocks, elements)
-    inside = set(tagged)
-    for element in elements:
-        if element.parent in inside:
-            inside.add(element)
-    in_tagged = _prose_inside([block for block in blocks if block.element in inside], elements)
-    if 10 * in_tagged[root] > prose[root]:
-        prose = in_tagged
-    longest = max((len(block.text) for block in blocks if block.element in prose), default=0)
-    holders = (
-        element
-        for element in reversed(elements)
-        if 4 * prose[element] > 3 * prose[root]
-        and (element in tagged if element in inside else prose[element] > longest)
-    )
-    return next(holders, root)
+def _unlinked(block: Block) -> float:
+    return len(block.text) * (1 - block.link_share)
 
 
 def _features(block: Block, layout: _Layout) -> Iterator[tuple[str, float]]:

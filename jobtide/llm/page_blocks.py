@@ -1,7 +1,7 @@
 """Parting a web page into blocks of text, each with the element that holds it."""
 
 import re
-from collections import Counter
+from collections import defaultdict
 from dataclasses import dataclass
 from html.parser import HTMLParser
 
@@ -65,7 +65,7 @@ def read_blocks(html: str) -> tuple[list[Block], list[Element]]:
     """
     reader = _Reader()
     html = _OVERLONG_REFERENCE.sub(lambda found: f"&#{found[1].lstrip('0')[:8] or 0}", html)
-    reader.feed(html.removeprefix("﻿"))
+    reader.feed(html.removeprefix("\ufeff"))
     reader.close()
     return reader.blocks, reader.elements
 
@@ -78,7 +78,7 @@ class _Reader(HTMLParser):
         self._current = Element("")
         self._current.block = self._current
         self.blocks, self.elements = [], [self._current]
-        self._open = Counter()
+        self._open = defaultdict(list)
         self._parts, self._link_chars, self._holder, self._after_break = [], 0, None, False
 
     def handle_starttag(self, tag, attrs):
@@ -100,12 +100,15 @@ class _Reader(HTMLParser):
     def handle_endtag(self, tag):
         if tag in HEADINGS and self._current.block.tag in HEADINGS:
             tag = self._current.block.tag
+        if not self._open[tag]:
+            return
         # An inline element that was left open around a block does not take that block with it.
-        if not self._open[tag] or not (tag in BLOCKS or tag in UNREAD or self._is_inner(tag)):
+        is_inline = tag not in BLOCKS and tag not in UNREAD
+        if is_inline and self._open[tag][-1].block is not self._current.block:
             return
         while True:
             closed, self._current = self._current, self._current.parent
-            self._open[closed.tag] -= 1
+            self._open[closed.tag].pop()
             if closed.tag == tag:
                 break
         if tag in BLOCKS:
@@ -146,15 +149,9 @@ class _Reader(HTMLParser):
         self._current = Element(tag, names, parent, parent.block, parent.depth + 1, unread, linked)
         if tag in BLOCKS:
             self._current.block = self._current
-        self._open[tag] += 1
+        self._open[tag].append(self._current)
         self.elements.append(self._current)
 
-    def _is_inner(self, tag: str) -> bool:
-        element = self._current
-        while element.tag != tag and element is not element.block:
-            element = element.parent
-        return element.tag == tag
-
     def _end_block(self) -> None:
         if self._current.unread:
             return
