@@ -172,6 +172,8 @@ class _Words:
         if length == _WORD:
             return np.arange(len(kinds)), self.hashes[kinds]
         examples = self._examples[kinds]
-        starts = self.spans.starts[examples]
-        counts = np.maximum(self.spans.ends[examples] - starts + 2 - length + 1, 0)
+        starts, ends = self.spans.starts[examples], self.spans.ends[examples]
+        # A blank alone is in every word, so it is no evidence.
+        starts, ends = (starts + 1, ends + 1) if length == 1 else (starts, ends + 2)
+        counts = np.maximum(ends - starts - length + 1, 0)
         return owners_of(counts), hash_windows(self._padded, ranges(starts, counts), length)
