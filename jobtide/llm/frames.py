@@ -100,7 +100,7 @@ def packed(docs: DataFrame, *columns: Column | str) -> DataFrame:
 def unpacked(rows: DataFrame, docs: DataFrame, **results: Column) -> DataFrame:
     """The columns of `docs` out of their `packed` form, followed by the results."""
     passed = (F.col("row")[name].alias(name) for name in _passed(docs, list(results)))
-    return rows.select(*passed, *(value.alias(name) for name, value in results.items()))
+    return rows.withColumns(results).select(*passed, *results)
 
 
 def _passed(rows: DataFrame, results: Sequence[str]) -> list[str]:

@@ -85,22 +85,25 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 BASE_QUALITY_SQL = rf"""
 WITH worded AS (
-    SELECT row_number() OVER () AS line_no, doc_id, coalesce(text, '') AS text, {_WORDS_SQL} AS words
+    SELECT row_number() OVER () AS row_no, doc_id, coalesce(text, '') AS text, {_WORDS_SQL} AS words
     FROM documents
+), placed AS (
+    SELECT row_no, generate_subscripts(words, 1) AS place, unnest(words) AS word FROM worded
 ), windows AS (
-    SELECT line_no, unnest(range(1, len(words) - 1)) AS place,
-           unnest([words[i:i + 2] FOR i IN range(1, len(words) - 1)]) AS three
-    FROM worded
+    SELECT row_no, place,
+           word || ' ' || lead(word) OVER onwards || ' ' || lead(word, 2) OVER onwards AS three
+    FROM placed
+    WINDOW onwards AS (PARTITION BY row_no ORDER BY place)
 ), repeated AS (
-    SELECT line_no, place FROM windows QUALIFY count(*) OVER (PARTITION BY line_no, three) > 1
+    SELECT row_no, place FROM windows QUALIFY count(three) OVER (PARTITION BY row_no, three) > 1
 ), covered AS (
-    SELECT line_no, count(DISTINCT word) AS n
-    FROM (SELECT line_no, unnest([place, place + 1, place + 2]) AS word FROM repeated)
-    GROUP BY line_no
+    SELECT row_no, count(DISTINCT word) AS n
+    FROM (SELECT row_no, unnest([place, place + 1, place + 2]) AS word FROM repeated)
+    GROUP BY row_no
 ), counted AS (
     SELECT *, coalesce(n, 0) AS n_repeat_words,
            [l FOR l IN string_split(text, chr(10)) IF regexp_matches(l, '[^\x20\x09-\x0D]')] AS lines
-    FROM worded LEFT JOIN covered USING (line_no)
+    FROM worded LEFT JOIN covered USING (row_no)
 )
 SELECT doc_id, len(words) AS n_words,
        length(regexp_replace(text, '[\x20\x09-\x0D]', '', 'g')) AS word_chars,
