@@ -226,7 +226,12 @@ def _merge_ranges(repeats: DataFrame) -> DataFrame:
 
 def _without(data: Column, removed: Column) -> Column:
     """The bytes outside the sorted ranges."""
-    starts = F.array_prepend(removed["end"], F.lit(0).cast("long"))
-    ends = F.array_append(removed["start"], F.length(data).cast("long"))
-    parts = F.zip_with(starts, ends, lambda a, b: F.substring(data, a + 1, b - a).cast("string"))
-    return F.array_join(parts, "").cast("binary")
+
+    def joined(whole: Column) -> Column:
+        starts = F.array_prepend(removed["end"], F.lit(0).cast("long"))
+        ends = F.array_append(removed["start"], F.length(whole).cast("long"))
+        parts = F.zip_with(starts, ends, lambda a, b: F.substring(whole, a + 1, b - a))
+        return F.array_join(parts.cast("array<string>"), "").cast("binary")
+
+    # As the argument of a lambda the bytes are fetched once, and not again for every range.
+    return F.transform(F.array(data), joined)[0]
