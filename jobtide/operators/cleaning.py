@@ -142,7 +142,10 @@ def clean_listings(
 
 
 def assign_ids(
-    listings: DataFrame, start: int = 1, order: Sequence[str] = FEED_ORDER, store: Store = materialize
+    listings: DataFrame,
+    start: int = 1,
+    order: Sequence[str] = FEED_ORDER,
+    store: Store = materialize,
 ) -> DataFrame:
     """Give listings consecutive ids from `start`, by run and then by `order`."""
     return number_rows(listings, ["run_id", *order], "id", start, store)

@@ -8,13 +8,13 @@ shrinks the graph by a constant factor however long its chains are.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobtide.sources.scratch import Workspace, materialize
+from jobtide.sources.scratch import Store, Workspace, materialize
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, store: Store = materialize) -> DataFrame:
     """One row per `node` of the links (`a`, `b`), with the node that stands for its `component`.
 
-    A link from a node to itself is ignored.
+    A link from a node to itself is ignored. The result is kept by `store`.
     """
     with Workspace(links.sparkSession) as work:
         links, passes = work.store(links.select("a", "b").where("a != b")), []
@@ -27,7 +27,7 @@ def connected_components(links: DataFrame) -> DataFrame:
             components = leaders.join(of_leaders, "leader", "left").select(
                 "node", F.coalesce("component", "leader").alias("component")
             )
-        return materialize(components)
+        return store(components)
 
 
 def _leaders(links: DataFrame, seed: int) -> DataFrame:

@@ -103,12 +103,10 @@ def _end_items(lists: DataFrame, known: DataFrame, end: str) -> DataFrame:
         .groupBy("list")
         .agg(F.max(F.struct("n", "known", F.get("words", "n").alias("word"))).alias("found"))
     )
-    fences = (
-        recognised.groupBy("found.word").agg(F.count_distinct("found.known").alias("n")).where("n > 1")
-    )
+    beyond = recognised.groupBy("found.word").agg(F.count_distinct("found.known").alias("phrases"))
     cuts = (
         items.select("list", F.posexplode("words").alias("place", "word"))
-        .join(fences, "word", "semi")
+        .join(beyond.where("phrases > 1"), "word", "semi")
         .groupBy("list")
         .agg(F.min("place").alias("cut"))
     )

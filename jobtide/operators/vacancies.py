@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobtide.functions.dates import day_of, posted_date, week_start
-from jobtide.functions.labels import classify_job_type
 from jobtide.functions.measures import total
 from jobtide.functions.urls import advert_address
 from jobtide.operators.components import connected_components

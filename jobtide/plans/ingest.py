@@ -62,7 +62,7 @@ class PageIntake:
     def take_in(self, pages: DataFrame, run_ids: Collection[int]) -> None:
         """Journal the new pages of these runs, and rebuild the runs that have some.
 
-        A run that was stored in another way has no pages here to be rebuilt from, and stays as it is.
+        A run that was stored in another way has no pages to be rebuilt from, and stays as it is.
         """
         notes = self.history.notes(run_ids)
         if closed := [run_id for run_id, note in notes.items() if JOURNAL_FILES not in note]:

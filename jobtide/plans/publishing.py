@@ -55,7 +55,9 @@ def refresh_dashboard(
     with Workspace(spark) as work:
         cells = work.store(jobs.groupBy(*FACETS).agg(F.max("scraped_at").alias("scraped_at")))
         if cells.isEmpty():
-            raise NoDataError(f"No listings in {history_path} or a snapshot; ingest some pages first")
+            raise NoDataError(
+                f"No listings in {history_path} or a snapshot; ingest some pages first"
+            )
         with publication(spark, output_dir) as write:
             first = write(
                 {

@@ -65,7 +65,7 @@ def load_jobs(
 
 
 def restore_folder(
-    snapshots: SnapshotFolder, history_path: str, quarantine_path: str, runs: DataFrame | None = None
+    folder: SnapshotFolder, history_path: str, quarantine_path: str, runs: DataFrame | None = None
 ) -> DataFrame:
     """`restore_history` from a snapshot folder, with every run under the id that it had.
 
@@ -73,10 +73,10 @@ def restore_folder(
     their run, but the run log `runs` can. Of several snapshots of one run the last is taken.
     """
     logged = {} if runs is None else dict(name_snapshots(runs).collect())
-    run_of = {name: note.get("run_id", logged.get(name)) for name, note in snapshots.notes().items()}
+    run_of = {name: note.get("run_id", logged.get(name)) for name, note in folder.notes().items()}
     last_of = {run_id: name for name, run_id in run_of.items()}
     names = [name for name, run_id in run_of.items() if run_id is None or last_of[run_id] == name]
-    return restore_history(snapshots.lines(names), history_path, quarantine_path, run_of)
+    return restore_history(folder.lines(names), history_path, quarantine_path, run_of)
 
 
 def restore_history(
@@ -94,11 +94,11 @@ def restore_history(
     spark = lines.sparkSession
     is_restored = F.col("outcome") == RESTORED
     if_restored = {name: F.when(is_restored, F.col(name)) for name in schemas.LISTING.names}
-    known_runs = literal_table(spark, (run_of or {}).items(), _RUN_NAMES).toDF("file_name", "run_id")
+    named = literal_table(spark, (run_of or {}).items(), _RUN_NAMES).toDF("file_name", "run_id")
     checked = materialize(
         check_records(lines)
         .withColumns(if_restored | {"csv_text": F.when(~is_restored, F.col("csv_text"))})
-        .join(known_runs, "file_name", "left")
+        .join(named, "file_name", "left")
         .withColumn("run_id", F.coalesce("run_id", _run_id()))
     )
     RunTable(spark, quarantine_path, QUARANTINE).append(checked.where(~is_restored))

@@ -124,7 +124,7 @@ class Folder:
             archive.create().adopt(current, name)
 
     def _admit(self, name: str) -> None:
-        """Move waiting output into view, unless a reader and the writer both try and one is first."""
+        """Move waiting output into view. A reader may have done so just before the writer."""
         try:
             self.adopt(self / _incoming(name), name)
         except (OSError, Py4JJavaError):

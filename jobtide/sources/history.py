@@ -106,7 +106,8 @@ class RunTable:
             parts = {run_id: staged / f"{_PARTITION}{run_id}" for run_id in _runs_in(staged)}
             figures = self._figures(RunTable(spark, staged.path, self.schema), parts)
             full = {run_id: notes[run_id] | figures.get(run_id, {}) for run_id in parts}
-            concurrently(spark, lambda run: parts[run].write_note(full[run]), filter(full.get, full))
+            noted = [run_id for run_id in parts if full[run_id]]
+            concurrently(spark, lambda run_id: parts[run_id].write_note(full[run_id]), noted)
             for run_id, part in parts.items():
                 self.folder.install(part, f"{_PARTITION}{run_id}")
         return list(parts)

@@ -142,4 +142,5 @@ class Page:
 
 def _in_attribute(reference: re.Match) -> str:
     """Here only a whole name is a reference, so "?a=1&region=IE&copy=2" stays as it is."""
-    return unescape(reference[0]) if reference[1][0] == "#" else html5.get(reference[1], reference[0])
+    text, name = reference.group(0, 1)
+    return unescape(text) if name.startswith("#") else html5.get(name, text)

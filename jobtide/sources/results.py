@@ -101,7 +101,7 @@ class VersionedTable:
         return self.folder.spark.read.parquet(*((self.folder / name).path for name in names))
 
     def _add(self, rows: DataFrame, note: dict, suffix: str = "") -> None:
-        numbers = (int(name.removeprefix("v").removesuffix(_CHANGE)) for name in self.folder.names())
+        numbers = (int(name[1:].removesuffix(_CHANGE)) for name in self.folder.names())
         with self.folder.staging() as staged:
             rows.write.parquet(staged.path)
             if note:
@@ -113,8 +113,8 @@ class MergedTable(VersionedTable):
     """A table with one row per value of `keys`, in which a merge costs only as much as its rows.
 
     A merge is stored as a change beside the latest whole version. Readers `combine` the rows of the
-    changed keys and take all others as they are. `combine` must reduce rows to one per key, and must
-    not mind their order or copies. Keys are never null.
+    changed keys and take all others as they are. `combine` must reduce rows to one per key, and
+    must not mind their order or copies. Keys are never null.
     """
 
     def __init__(

@@ -116,7 +116,7 @@ def _names_an_internship() -> Column:
 
 
 def _known_internships(jobs: DataFrame, path: str) -> DataFrame:
-    """The history's internships, from a table that takes in only rows stored since the last time."""
+    """The history's internships, from a table that takes in only newly stored rows."""
     known = MergedTable(jobs.sparkSession, path, VACANCY_KEY, DataFrame.distinct)
     seen = known.note() or {"runs": [], "last_id": 0}
     new = jobs.where(~in_runs(seen["runs"]) | (F.col("id") > seen["last_id"]))

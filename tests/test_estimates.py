@@ -209,7 +209,7 @@ def test_the_rarest_of_many_labels_can_be_predicted(spark):
 @pytest.mark.parametrize("niches", [1, 6])
 def test_the_rarest_of_many_skills_separate_segments(spark, niches):
     shared = ", ".join(f"skill {n}" for n in range(128))
-    rows = ({"company": f"Firm {n}", "skills_mentioned": f"{shared}, {n % niches}"} for n in range(12))
+    rows = ({"company": f"F{n}", "skills_mentioned": f"{shared}, {n % niches}"} for n in range(12))
     members = segment_employers(jobs_of(spark, *rows), min_listings=1).members.collect()
     assert len({row.segment for row in members}) == niches
     assert [row.distance for row in members] == pytest.approx([0] * 12, abs=1e-6)

@@ -384,7 +384,7 @@ def test_scratch_space_is_in_the_shared_folder(spark):
     assert first.startswith(spark.conf.get("spark.checkpoint.dir"))
 
 
-def test_a_finished_weekly_cycle_is_not_reported_again(spark, landed, history, snapshot_dir, output):
+def test_a_finished_cycle_is_not_reported_again(spark, landed, history, snapshot_dir, output):
     for added in (3, 0):
         moves = weekly.weekly_refresh(spark, landed, history, snapshot_dir, output)
         assert tuples(moves, "total_roles", "added_roles") == [(3, added)]

@@ -11,7 +11,8 @@ from tests.support import MONDAY, frame, jobs_of, page, pages_of, raw_of, raw_ro
 
 
 def seen(title, days_later=0, **others):
-    return {"title": title, "company": "Acme", "scraped_at": MONDAY + timedelta(days_later)} | others
+    scraped_at = MONDAY + timedelta(days_later)
+    return {"title": title, "company": "Acme", "scraped_at": scraped_at} | others
 
 
 def day(days_later):
