@@ -7,7 +7,6 @@ a fluent sentence inside a menu.
 """
 
 import re
-from collections import Counter
 from collections.abc import Iterator, Mapping
 from functools import partial
 from itertools import pairwise
@@ -19,6 +18,7 @@ from pyspark.sql import DataFrame
 from jobtide.llm.frames import annotate
 from jobtide.llm.min_cut import cheapest_labels
 from jobtide.llm.page_blocks import HEADINGS, PARAGRAPHS, Block, Element, read_blocks
+from jobtide.llm.page_layout import Layout
 from jobtide.schemas import LONG, TEXT, struct_of
 
 # What each feature of a block adds to its log odds, and what each kind of edge costs to cut.
@@ -32,40 +32,20 @@ WEIGHTS = MappingProxyType(
         "link_share": -5.5,
         "reads_as_notice": -5.0,
         "in_article": 3.0,
-        "outside_article": -3.5,
+        "outside_article": -4.5,
         "in_furniture": -14.0,
         "adjacent_edge": 1.6,
         "sibling_edge": 0.6,
     }
 )
 
-# Tags, and words in a class, id or role, that commonly mark an article or what surrounds it.
-ARTICLE_TAGS = frozenset({"article", "main"})
-ARTICLE_NAMES = frozenset("article body content entry main post story text".split())
-FURNITURE_TAGS = frozenset("aside dialog footer menu nav".split())
-FURNITURE_NAMES = frozenset(
-    """
-    ad ads adsbygoogle advert advertisement advertising alert banner breadcrumb breadcrumbs comment
-    comments complementary consent contentinfo cookie cookies copyright disclaimer disqus foot footer
-    gdpr legal login masthead menu modal nav navbar navigation newsletter notice pager pagination
-    popup promo recommended related replies reply respond share sharing side sidebar signup social
-    sponsor sponsored subscribe tags toolbar topbar trending widget
-    """.split()
-)
 # Phrases that give away a short block as a notice.
 NOTICE = re.compile(
     r"^(©|copyright (©|\(c\)|\d{4})|advertisement$|sponsored\b|share (this|on)\b)"
     r"|all rights reserved|\buses? cookies|subscribe to our|sign up for our",
     re.IGNORECASE,
 )
-# Headings that announce readers' comments.
-REPLIES = re.compile(
-    r"(\d+ |reader )?(comments?|responses|replies)( \(\d+\))?|leave a (comment|reply)", re.IGNORECASE
-)
 
-_NAME_WORDS = re.compile("[A-Z]?[a-z]+|[A-Z]+")
-# Classes such as "has-sidebar" and "tag-social" say what goes with an element, not what it is.
-_STATE_CLASS = re.compile(r"(?<!\S)(has|with|no|is|tag|category)[-_]\S*")
 _SENTENCE_ENDS = tuple(".!?…:\"'”’)。！？")
 _NOTICE_CHARS = 200
 # Length counts in words of six characters, up to that of a full paragraph.
@@ -95,7 +75,7 @@ def extract_main_text(
 def main_text(html: str, weights: Mapping[str, float] = WEIGHTS) -> str:
     """The main text of one page."""
     blocks, elements = read_blocks(html)
-    layout = _Layout(blocks, elements)
+    layout = Layout(blocks, elements)
     gains = [
         round(_COST_STEPS * sum(weights[name] * value for name, value in _features(block, layout)))
         for block in blocks
@@ -108,108 +88,7 @@ def main_text(html: str, weights: Mapping[str, float] = WEIGHTS) -> str:
     return "\n".join(block.text for block, is_content in zip(blocks, labels) if is_content)
 
 
-class _Layout:
-    """Which elements of a page lie in its `furniture`, and which in its `article`."""
-
-    def __init__(self, blocks: list[Block], elements: list[Element]):
-        self._elements, self._root = elements, elements[0]
-        self.furniture = self._inside({*self._marked_furniture(blocks), *self._replies(blocks)})
-        rest = [block for block in blocks if block.element not in self.furniture]
-        self.article = self._inside({self._article_root(rest)})
-
-    def _marked_furniture(self, blocks: list[Block]) -> Iterator[Element]:
-        """The elements whose tag or names say that they are no part of the article."""
-        prose = self._prose(blocks)
-        landmarks = self._around({e for e in self._elements if e.tag in ("main", "h1")})
-        in_article = set()
-        for element in self._elements:
-            names = _name_words(element) if element.names else set()
-            if element.tag in ARTICLE_TAGS or element.parent in in_article or names & ARTICLE_NAMES:
-                in_article.add(element)
-            is_page_header = "header" in (element.tag, *names) and element not in in_article
-            if element.tag in FURNITURE_TAGS:
-                yield element
-            elif element.tag == "form" or is_page_header or names & FURNITURE_NAMES:
-                # Some pages wrap everything in a form, or in a class such as "sidebar-layout".
-                wraps = element in landmarks and 2 * prose[element] > prose[self._root]
-                if element.tag == "header" or not (wraps or element.tag in ("html", "body", "main")):
-                    yield element
-
-    def _replies(self, blocks: list[Block]) -> Iterator[Element]:
-        """Each heading that announces readers' comments, and the siblings after it."""
-        headings = {
-            block.element.block
-            for block in blocks
-            if block.element.block.tag in HEADINGS - {"h1"} and REPLIES.fullmatch(block.text)
-        }
-        parents = set()
-        for element in self._elements if headings else ():
-            if element in headings or element.parent in parents:
-                parents.add(element.parent)
-                yield element
-
-    def _article_root(self, blocks: list[Block]) -> Element:
-        """The innermost element that holds the title and the longest run of paragraphs.
-
-        Without a title it must hold most of the prose instead. Where elements are tagged as the
-        article and have a fair part of the prose, it is one of them or lies around them.
-        """
-        tagged = self._inside({e for e in self._elements if e.tag in ARTICLE_TAGS})
-        in_tagged = [block for block in blocks if block.element in tagged]
-        if _titles(in_tagged) or 10 * sum(map(_unlinked, in_tagged)) > sum(map(_unlinked, blocks)):
-            blocks = in_tagged
-
-        if titles := _titles(blocks):
-            runs = Counter()
-            for block in blocks:
-                if block.element.block.tag != "h1":
-                    runs[block.element.block.parent or self._root] += _unlinked(block)
-            longest = max(runs, key=runs.get, default=titles[0])
-            holders = self._around({longest}) & self._around(set(titles))
-        else:
-            prose, one_block = self._prose(blocks), max(map(_unlinked, blocks), default=0)
-            most = (element for element in prose if 4 * prose[element] > 3 * prose[self._root])
-            holders = {element for element in most if element in tagged or prose[element] > one_block}
-        suited = (e for e in reversed(self._elements) if e.tag in ARTICLE_TAGS or e not in tagged)
-        return next(filter(holders.__contains__, suited), self._root)
-
-    def _inside(self, chosen: set[Element]) -> set[Element]:
-        """Add all that the chosen elements hold."""
-        for element in self._elements:
-            if element.parent in chosen:
-                chosen.add(element)
-        return chosen
-
-    def _around(self, chosen: set[Element]) -> set[Element]:
-        """Add all that hold a chosen element."""
-        for element in list(chosen):
-            while (element := element.parent) and element not in chosen:
-                chosen.add(element)
-        return chosen
-
-    def _prose(self, blocks: list[Block]) -> dict[Element, float]:
-        """For each element, the characters of these blocks that lie inside it and outside links."""
-        prose = dict.fromkeys(self._elements, 0.0)
-        for block in blocks:
-            prose[block.element] += _unlinked(block)
-        for element in self._elements[:0:-1]:
-            prose[element.parent] += prose[element]
-        return prose
-
-
-def _name_words(element: Element) -> set[str]:
-    return {word.lower() for word in _NAME_WORDS.findall(_STATE_CLASS.sub("", element.names))}
-
-
-def _titles(blocks: list[Block]) -> list[Element]:
-    return [block.element.block for block in blocks if block.element.block.tag == "h1"]
-
-
-def _unlinked(block: Block) -> float:
-    return len(block.text) * (1 - block.link_share)
-
-
-def _features(block: Block, layout: _Layout) -> Iterator[tuple[str, float]]:
+def _features(block: Block, layout: Layout) -> Iterator[tuple[str, float]]:
     text, element = block.text, block.element
     in_article = element in layout.article
     yield "bias", 1

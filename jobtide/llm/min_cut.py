@@ -26,7 +26,7 @@ def _augment(
 ) -> None:
     """Send flow from `start` along a shortest path to the sink.
 
-    If there is none, no later path can pass through what was searched, so that is `reached` for good.
+    If there is none, no later path can pass through what was searched, so that stays `reached`.
     """
     came_from, queue = {start: start}, [start]
     for end in queue:

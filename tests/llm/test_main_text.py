@@ -1,4 +1,4 @@
-"""Minimum cuts against all labellings, and the extraction of pages that are made up for the tests."""
+"""Minimum cuts against all labellings, and extraction from pages made up for the tests."""
 
 import re
 import time
@@ -23,17 +23,27 @@ LINKS = "".join(f'<li><a href="/{n}">Section number {n}</a></li>' for n in range
 
 LAYOUTS = {
     "semantic": f"""<header><h1>Site</h1><p>{NOISE}</p></header><nav><ul>{LINKS}</ul></nav>
-        <main><article>{STORY}</article><aside><p>{NOISE}</p></aside></main><footer>{NOISE}</footer>""",
+        <main><article>{STORY}</article><aside><p>{NOISE}</p></aside></main>
+        <footer>{NOISE}</footer>""",
     "classes": f"""<div id="masthead">Site</div><div class="cookieBar">{NOISE}</div>
         <div class="post-body">{STORY}</div><div class="sidebar"><p>{NOISE}</p></div>""",
     "no hints": f"""<div><ul>{LINKS}</ul></div><div>{STORY}</div><div>Buy two and save today.</div>
         <div>© 2025 A Publisher. All rights reserved.</div>""",
     "table": f"<table><tr><td><ul>{LINKS}</ul><td>{STORY}<tr><td>Contact us today</table>",
     "comments": f"""<article>{STORY}<section id="comments"><h3>Replies</h3>
-        {f'<article><div class="content"><p>{NOISE}</p></div></article>' * 5}</section></article>""",
+        {f'<article><div class="content"><p>{NOISE}</p></div></article>' * 5}
+        </section></article>""",
     "unmarked comments": f"""<div>{STORY}</div><div><h3>3 comments</h3>
         {f'<div><b>reader</b><p>{NOISE}</p></div>' * 3}</div>""",
     "unmarked sidebar": f"<div><div>{STORY}</div><div><h3>About</h3><p>{NOISE}</p></div></div>",
+    "sections": f"""<div><div><h1>A title</h1></div><section><p>{FIRST}</p><p>Very short</p>
+        </section><section><h2>Part two</h2><p>{SECOND}</p></section></div><div>{NOISE}</div>""",
+    "linked site name": f"""<div><h1><a href="/">Site</a></h1><p>All the news.</p></div>
+        <div>{STORY.replace("h1>", "h2>")}</div><div><p>{NOISE}</p><p>More.</p></div>""",
+    "title outside": f"<div>{NOISE}</div>{STORY.replace('</h1>', '</h1><article>')}</article>",
+    "only divs": f"""<div class="a">{NOISE}</div>
+        <div class="b">{re.sub("p>|h.>", "div>", STORY)}</div>
+        <div class="c"><div>reader</div><div>{NOISE}</div></div>""",
     "inserts": "<article>"
     + STORY.replace("<h2>", f'<div class="ad-slot">{NOISE}</div><form><p>{NOISE}</p></form><h2>')
     + f'<div hidden>{NOISE}</div><p style="display: none">{NOISE}</p><ul>{LINKS}</ul></article>',
@@ -63,6 +73,11 @@ def test_the_article_is_found_in_any_layout(layout):
     assert main_text(LAYOUTS[layout]) == EXPECTED
 
 
+def test_a_short_article_beats_longer_text_far_from_its_title():
+    html = f"<div>{NOISE}</div><div><h1>Brief</h1><p>{FIRST[:60]}.</p></div><div>{NOISE[:99]}</div>"
+    assert main_text(html) == f"Brief\n{FIRST[:60]}."
+
+
 def test_neighbours_keep_a_block_that_would_go_alone():
     html = f'<article><p>{FIRST}</p><p><a href="/">The source</a></p><p>{SECOND}</p></article>'
     assert "The source" in main_text(html)
