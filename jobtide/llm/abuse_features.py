@@ -62,12 +62,12 @@ class Reading:
         self.is_letter = self.texts.each(str.isalpha)
         plain = self.texts.each(lambda char: ord(LOOKALIKES.get(char, char).lower()[0]), np.uint32)
 
-        # Lookalikes and stars hide letters between two letters, and so does a lone digit beside one.
+        # Between two letters, lookalikes and stars hide others. So does a lone digit beside one.
         starts, ends = runs(self.texts.each(lambda char: char in LOOKALIKES or char == "*"))
         before, after = self.is_letter[starts - 1], self.is_letter[ends]
         is_digit = self.texts.each(str.isdigit)
-        lone_digit = (ends - starts == 1) & is_digit[starts] & ~is_digit[starts - 1] & ~is_digit[ends]
-        hiding = np.where(lone_digit, before | after, before & after)
+        is_lone = (ends - starts == 1) & ~is_digit[starts - 1] & ~is_digit[ends]
+        hiding = np.where(is_lone & is_digit[starts], before | after, before & after)
         self.is_disguise = np.zeros(len(plain), bool)
         self.is_disguise[ranges(starts[hiding], (ends - starts)[hiding])] = True
 
@@ -127,11 +127,12 @@ class Lexicon:
         def rate(mask: np.ndarray, wholes: np.ndarray = n_words) -> np.ndarray:
             return share(characters.count(mask), wholes)
 
+        n_letters = characters.count(reading.is_letter)
         found |= {
             "addressed_density": share(words.count(insults[distances <= NEARBY_WORDS]), n_words),
             "address_proximity": proximity,
             "second_person_density": share(words.count(listed == _YOU), n_words),
-            "capital_share": rate(characters.each(str.isupper), characters.count(reading.is_letter)),
+            "capital_share": rate(characters.each(str.isupper), n_letters),
             "exclamation_rate": rate(characters.each("!?".__contains__)),
             "punctuation_rate": rate(characters.each(string.punctuation.__contains__)),
             "disguise_rate": rate(reading.is_disguise),

@@ -7,6 +7,7 @@ folds, and a row gets its features from a lexicon, and its margin from trees, of
 
 from dataclasses import dataclass
 from functools import partial, reduce
+from math import log
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -23,8 +24,10 @@ from jobtide.sources.scratch import Workspace
 
 FOLDS = 4
 
-# A term is taken to be in this many more clean documents than were seen, so chance lists few.
-_DOUBT = 2
+# A term becomes suspect when chance would have put it in toxic documents alone this rarely.
+_CHANCE = 0.015
+# Clean documents are weighted so that there are at least this many for each toxic one.
+_CLEAN_PER_TOXIC = 8
 
 
 @dataclass(frozen=True)
@@ -43,7 +46,7 @@ def fit_toxicity_model(
     docs: DataFrame,
     labels: DataFrame,
     max_rows: int = 20_000,
-    max_terms: int = 200_000,
+    max_terms: int = 1_000_000,
     boosting: Boosting = Boosting(trees=40),
 ) -> ToxicityModel:
     """Learn `labels` (`doc_id`, `toxic`) from at most `max_rows` labelled documents.
@@ -122,10 +125,13 @@ def _learn_lexicons(sample: DataFrame, max_terms: int) -> list[Lexicon]:
 
     One text speaks for a family, or all the words of a much copied toxic text would be learned.
     """
+    rate = sample.agg((F.count_if(F.col("label") == 1) + 1) / (F.count("*") + 2)).first()[0]
+    clean_weight = max(_CLEAN_PER_TOXIC * rate / (1 - rate), 1)
+    doubt = max(log(_CHANCE) / log(rate), 2)
 
     def toxic_share(without: int) -> Column:
-        counted = F.col("fold") != without
-        return F.count_if(counted & (F.col("label") == 1)) / (F.count_if(counted) + _DOUBT)
+        clean, toxic = (F.count_if(F.expr(f"fold != {without} AND label = {n}")) for n in (0, 1))
+        return toxic / (toxic + clean_weight * clean + doubt)
 
     voices = sample.groupBy("family", "fold", "label").agg(F.min_by("terms", "doc_id").alias("own"))
     table = (
@@ -137,7 +143,7 @@ def _learn_lexicons(sample: DataFrame, max_terms: int) -> list[Lexicon]:
         .toArrow()
     )
     if table.num_rows > max_terms:
-        raise ValueError(f"More than {max_terms} terms look toxic: raise max_terms or lower max_rows")
+        raise ValueError(f"More than {max_terms} terms look toxic; try fewer max_rows")
     terms = table["term"].to_numpy().view(np.uint64)
     shares = table["shares"].combine_chunks().flatten().to_numpy().reshape(-1, FOLDS + 1)
     return [Lexicon(terms, column) for column in shares.T]

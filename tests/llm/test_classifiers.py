@@ -100,8 +100,9 @@ def test_the_trees_reject_held_out_junk_that_passes_the_base_rules(spark, sample
     "text, expected",
     [
         ("You are an IDIOT!!", {"address_proximity": 1 / 3, "exclamation_rate": 0.5}),
-        ("what a stuuupid 1d10t", {"insult_variety": 2, "stretch_rate": 0.5, "disguise_rate": 0.75}),
-        ("a good book of 1930 for $15", {"abusive_density": 0, "disguise_rate": 0, "stretch_rate": 0}),
+        ("what a stuuupid 1d10t", {"insult_variety": 2, "stretch_rate": 0.5}),
+        ("what a dumb 1d10t", {"insult_variety": 2, "disguise_rate": 0.75}),
+        ("a book of 1930 for $15", {"abusive_density": 0, "disguise_rate": 0, "stretch_rate": 0}),
         ("fool fool", {"insult_density": 1, "insult_variety": 1, "address_proximity": 0}),
         ("", dict.fromkeys(DIRECTIONS, 0)),
     ],
@@ -112,12 +113,14 @@ def test_features_of_abuse(text, expected):
     assert {name: found[name] for name in expected} == pytest.approx(expected)
 
 
-def test_abuse_in_an_unlisted_language_is_learned_and_odd_rows_are_scored(spark):
+@pytest.mark.parametrize("one_in", [2, 6])
+def test_abuse_in_an_unlisted_language_is_learned_and_odd_rows_are_scored(spark, one_in):
     def abusive(seed):
         return f"{prose(20, seed)} zorvux{'aeiou'[seed % 5]} {prose(20, -seed - 1)} quyzzt"
 
-    rows = [(n, abusive(n) if n % 4 == 0 else prose(42, n)) for n in range(240)]
-    labels = literal_table(spark, [(n, 1, int(n % 4 == 0)) for n in [*range(240), 901]], LABELS)
+    rows = [(n, abusive(n) if n % one_in == 0 else prose(42, n)) for n in range(240)]
+    marks = [(n, 1, int(n % one_in == 0)) for n in [*range(240), 901]]
+    labels = literal_table(spark, marks, LABELS)
     model = fit_toxicity_model(with_clashes(docs_of(spark, rows + odd_rows())), labels)
     unseen = docs_of(spark, [(1, abusive(777)), (2, prose(42, 778)), *odd_rows()])
     scored = score_toxicity(with_clashes(unseen, "score", "predicted"), model)
