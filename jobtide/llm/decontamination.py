@@ -38,7 +38,7 @@ class LeakRule:
 
     def __post_init__(self):
         if not 1 <= self.min_item_tokens <= self.window_tokens or not 6 <= self.filter_bits <= 28:
-            raise ValueError("Need 1 <= min_item_tokens <= window_tokens and 6 <= filter_bits <= 28")
+            raise ValueError("Need 1 <= min_item_tokens <= window_tokens, 6 <= filter_bits <= 28")
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
@@ -104,7 +104,8 @@ class _BloomFilter:
 
 def _leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule) -> DataFrame:
     reader = WindowReader()
-    items = benchmark.select("item_id", F.hash("text").alias("item"), utf8("text").alias("text"))
+    text = utf8("text").alias("text")
+    items = benchmark.select("item_id", F.xxhash64("text").alias("item"), text)
     read_items = partial(reader.read, widths=range(rule.min_item_tokens, rule.window_tokens + 1))
     width = F.size("values")
     with Workspace(docs.sparkSession) as work:
@@ -115,14 +116,14 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule) -> DataFrame:
         )
         widths = sought.agg(F.collect_set(width)).first()[0] or [rule.window_tokens]
         read = partial(reader.read, widths=widths, wanted=_BloomFilter(sought, rule.filter_bits))
-        texts = docs.select("doc_id", *document_key(), utf8("text").alias("text"))
+        texts = docs.select("doc_id", *document_key(), text)
         leaks = _coverage(_alignments(expand(texts, read, WINDOWS), sought))
         enough = F.least(F.lit(rule.enough_tokens), F.col("item_tokens") * rule.enough_share)
         return materialize(leaks.where(F.col("matched_tokens") >= enough))
 
 
 def _alignments(seen: DataFrame, sought: DataFrame) -> DataFrame:
-    """The consistent alignments of documents with items, and the item's tokens that each `covers`."""
+    """The consistent alignments of documents with items, and the tokens that each `covers`."""
     sought = sought.selectExpr(
         "window",
         "item_id",

@@ -29,7 +29,7 @@ def utf8(column: str) -> Column:
 def document_key() -> list[Column]:
     """A key that is never null and also tells apart different texts under one id."""
     doc = F.coalesce(F.col("doc_id").cast("long"), F.lit(0))
-    checksum = F.hash(F.isnull("doc_id"), utf8("text"))
+    checksum = F.xxhash64(F.isnull("doc_id"), utf8("text"))
     return [part.alias(name) for part, name in zip((doc, checksum), DOCUMENT_KEY)]
 
 

@@ -1,13 +1,13 @@
 """An exact Jaccard self-join on word shingles, by adaptive prefixes (Wang, Li and Feng, 2012).
 
-List a text's shingles from the rarest to the commonest. If it may lack `spare` of them in a partner,
-its prefix for m matches is the first `spare` + m, and any partner shares m of those. Each text takes
+List a text's shingles from the rarest to the commonest. If a partner may lack `spare` of them, its
+prefix for m matches is the first `spare` + m, and any partner shares m of those. Each text takes
 the m that is estimated to cost it least, and a pair is verified only if its prefixes share as many
 shingles as the lower of its two m.
 
 Copies are joined as one text. Texts that share a prefix shingle form blocks of bounded size, and
-the join pairs blocks, not texts. A task filters and verifies the texts of two blocks and reports one
-row for each, so no group of near copies is gathered in one place or listed pair by pair.
+the join pairs blocks, not texts. A task filters and verifies the texts of two blocks, a *tile*, and
+reports one row for each. So no group of near copies is gathered in one place or listed in pairs.
 """
 
 from fractions import Fraction
@@ -101,7 +101,7 @@ def with_prefixes(sets: DataFrame, similarity: Fraction, max_matches: int) -> Da
     The rest come before those and can match nothing, so a set with too many of them is left out.
 
     A prefix costs the entries of its shingles' posting lists, plus a verification for each
-    candidate. A candidate needs m of those entries, so their number over m estimates the candidates.
+    candidate. A candidate needs m of those entries, which gives an estimate of their number.
     """
     ranked, needed = F.col("ranked"), _overlap_needed(similarity)
     shortest = (F.size(ranked) - needed + 1).cast("int")
@@ -296,7 +296,7 @@ def _bit_sets(codes: np.ndarray, lengths: np.ndarray) -> np.ndarray:
 
 def _classes(work: Workspace, texts: DataFrame, links: DataFrame) -> DataFrame:
     """The `size`, `component_id` and `n_links` of each distinct text, by `digest`."""
-    components = connected_components(links.selectExpr("node AS a", "root AS b"))
+    components = connected_components(links.selectExpr("node AS a", "root AS b"), work.store)
     degrees = links.groupBy("node").agg(F.sum("n_links").alias("n_links"))
     placed = work.store(
         texts.join(components, "node", "left")

@@ -64,7 +64,7 @@ class LanguageModel:
         }
 
     def _word_gains(self, words: "_Words") -> np.ndarray:
-        """The score of each distinct word in each language, backing off until something is known."""
+        """The score of each distinct word in each language, from the first known features."""
         gains = np.zeros((len(words.hashes), len(self.languages)))
         unknown = np.arange(len(words.hashes))
         for length in (_WORD, *range(LONGEST_GRAM, 0, -1)):

@@ -120,7 +120,7 @@ def _join_on_source(rows: DataFrame, others: DataFrame, how: str = "inner") -> D
 def _targets(
     sized: DataFrame, weights: DataFrame, volume: float, max_epochs: int, block_words: int
 ) -> DataFrame:
-    """Per source, the `target`, its `words` and `blocks`, and where its stretch of points begins."""
+    """Per source, the `target`, its `words` and `blocks`, and the first point of its stretch."""
     totals = sized.groupBy("source").agg(
         F.sum("size").alias("source_size"), F.count("*").alias("source_rows")
     )

@@ -70,8 +70,8 @@ def judge_quality(
 def statistics(texts: list[str]) -> dict[str, np.ndarray]:
     """The features of some texts, and five counts. Words are parted by ASCII white space.
 
-    `n_words` have `word_chars` code points, `n_symbols` of them `SYMBOLS`. `n_dup_lines` have a word
-    and equal an earlier line. `n_repeat_words` lie in a run of three words that the text has twice.
+    `n_words` have `word_chars` code points, `n_symbols` of them `SYMBOLS`. `n_dup_lines` have a
+    word and equal an earlier line. `n_repeat_words` lie in a run of three that the text has twice.
     """
     laid_out = Texts(texts)
     words = laid_out.words()

@@ -29,7 +29,7 @@ from jobtide.sources.scratch import Workspace, materialize
 # A fragment is text from byte `origin` of a document: all of it at first, later what is handed on.
 _FRAGMENT_KEY = (*DOCUMENT_KEY, "origin")
 _PIECES = struct_of(anchor=LONG, occurrences=INT, offset=INT, size=INT)
-_FINDINGS = "doc long, checksum int, start long, end long, text binary"
+_FINDINGS = "doc long, checksum long, start long, end long, text binary"
 
 _WINDOWS_PER_PIECE = 1 << 12
 _BYTES_PER_SORT = 1 << 21

@@ -56,7 +56,7 @@ class WindowReader:
     """Hashes every run of so many tokens twice: as it is written, and as a template.
 
     Case and punctuation are ignored, but a name is known by its capital. The literal reading is
-    there for copies that have lost theirs. A template that is mostly slots says too little to match.
+    there for copies that have lost theirs. A template of mostly slots says too little to match.
     """
 
     def __init__(self):

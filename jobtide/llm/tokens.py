@@ -101,7 +101,8 @@ class TokenCounter:
         edges = np.flatnonzero(begins[: len(joined) + 1])
         buffers = [None, pa.py_buffer(np.flatnonzero(is_lead_byte)[edges]), pa.py_buffer(data)]
         per_part = np.diff(np.searchsorted(edges, origins), append=len(edges) - 1)
-        return pa.Array.from_buffers(pa.large_binary(), len(edges) - 1, buffers), owners_of(per_part)
+        pre_tokens = pa.Array.from_buffers(pa.large_binary(), len(edges) - 1, buffers)
+        return pre_tokens, owners_of(per_part)
 
     def _merge(self, pre_tokens: list[bytes]) -> np.ndarray:
         """The number of symbols that each pre-token has when none of its pairs has a rank."""
@@ -110,7 +111,7 @@ class TokenCounter:
         symbols = self._byte_ids[np.frombuffer(b"".join(pre_tokens), np.uint8)]
         is_last = np.zeros(len(symbols), bool)
         is_last[np.cumsum(sizes) - 1] = True
-        # The rank of the pair that each symbol forms with the next; only `stale` ones are looked up.
+        # The rank of each symbol's pair with the next. Only `stale` ones are looked up.
         ranks, stale = np.empty(len(symbols), np.int32), np.arange(len(symbols))
         active = np.arange(len(sizes))
         while active.size:

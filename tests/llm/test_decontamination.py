@@ -1,4 +1,4 @@
-"""Benchmark items are found as written and re-parameterised. The items are made up for the tests."""
+"""Benchmark items are found as written and re-parameterised. They are made up for the tests."""
 
 import re
 
@@ -7,7 +7,14 @@ import pytest
 from jobtide.llm import queries
 from jobtide.llm.decontamination import LeakRule, decontaminate, find_leaks, flag_contaminated
 from jobtide.sources.tables import literal_table
-from tests.llm.corpus import BENCHMARK, assert_passed_through, docs_of, odd_rows, prose, with_clashes
+from tests.llm.corpus import (
+    BENCHMARK,
+    assert_passed_through,
+    docs_of,
+    odd_rows,
+    prose,
+    with_clashes,
+)
 from tests.support import read_rows, tuples
 
 QUESTION = (

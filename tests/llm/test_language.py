@@ -3,6 +3,7 @@
 import re
 from collections import Counter
 from math import exp, log, sqrt
+from statistics import fmean
 from zlib import crc32
 
 import pytest
@@ -41,14 +42,15 @@ def plain_prediction(text):
             floor = 0.1 / max(own.total() for own in seen.values())
             if known := [f for f in features(word, size) if any(f in own for own in seen.values())]:
                 for lang, own in seen.items():
-                    totals[lang] += sum(log(own[f] / own.total() or floor) for f in known) / len(known)
+                    totals[lang] += fmean(log(own[f] / own.total() or floor) for f in known)
                 break
     best = max(totals, key=totals.get)
-    return best, 1 / sum(exp((total - totals[best]) / sqrt(len(words))) for total in totals.values())
+    return best, 1 / sum(exp((own - totals[best]) / sqrt(len(words))) for own in totals.values())
 
 
 def test_scores_match_the_plain_version(spark, model):
-    texts = [prose(n % 5 + 1, f"new {n}", "abcdefghij") for n in range(40)] + [TRAINING[1][1].upper()]
+    texts = [prose(n % 5 + 1, f"new {n}", "abcdefghij") for n in range(40)]
+    texts.append(TRAINING[1][1].upper())
     found = identify_language(docs_of(spark, enumerate(texts)), model)
     for text, lang, score in tuples(found, "text", "lang_pred", "score"):
         expected_lang, expected_score = plain_prediction(text)
@@ -56,8 +58,8 @@ def test_scores_match_the_plain_version(spark, model):
 
 
 def test_odd_rows(spark, model):
-    docs = with_clashes(docs_of(spark, [*odd_rows(), (1, "\u0301"), (2, "語")]), "lang_pred", "score")
-    found = identify_language(docs, model)
+    docs = docs_of(spark, [*odd_rows(), (1, "\u0301"), (2, "語")])
+    found = identify_language(with_clashes(docs, "lang_pred", "score"), model)
     assert model.languages == ["aa", "bb"]
     undetermined = tuples(found.where("lang_pred = 'und'"), "doc_id", "score")
     assert undetermined == [(doc_id, 0) for doc_id in (None, 1, 900, 901, 902, 903)]

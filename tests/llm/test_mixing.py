@@ -95,8 +95,8 @@ def test_odd_rows(spark):
     assert_targets_met(mix.documents, tuples(docs, "text", "source"))
     mixed = mixed_documents(docs, mix)
     assert mixed.columns == docs.columns
-    expected = [(doc_id,) for doc_id, n in tuples(mix.documents, "doc_id", "epochs") for _ in range(n)]
-    assert tuples(mixed, "doc_id") == expected
+    copies = tuples(mix.documents, "doc_id", "epochs")
+    assert tuples(mixed, "doc_id") == [(doc_id,) for doc_id, n in copies for _ in range(n)]
 
 
 def test_sources_without_weight_give_nothing_even_if_the_others_run_out(spark):

@@ -33,7 +33,7 @@ def test_suffixes_are_sorted_and_ties_are_found(phrases, depth, n_buckets):
 
 
 def assert_like_brute_force(result, rows, size):
-    found = [(r.doc_id, r.text, list(map(tuple, r.removed)), bytes(r.kept)) for r in result.collect()]
+    found = [(r.doc_id, r.text, list(map(tuple, r.removed)), r.kept) for r in result.collect()]
     removed = repeats_removed([text for _, text in rows], size)
     expected = [(*row, *outcome) for row, outcome in zip(rows, removed)]
     assert sorted(found, key=repr) == sorted(expected, key=repr)

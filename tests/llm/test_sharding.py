@@ -24,7 +24,7 @@ def test_a_new_shard_moves_few_slots_between_the_others():
     assert moved < 0.01 * len(before)
 
 
-@pytest.mark.parametrize("shards, slots", [([], 7), (["a"], 9), (["a", "b", "c"], 2), (["a" * 65], 7)])
+@pytest.mark.parametrize("shards, slots", [([], 7), (["a"], 9), ([*"abc"], 2), (["a" * 65], 7)])
 def test_impossible_tables_are_refused(shards, slots):
     with pytest.raises(ValueError):
         lookup_table(shards, slots)
