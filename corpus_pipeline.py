@@ -66,7 +66,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's `documents`, each written as Parquet for the next to read."""
+    """Apply the stages to the folder's `documents`, each stored as Parquet for the next."""
     first, *middle, last = (stage for _, stage in STAGES)
     with Workspace(spark) as work:
         docs = work.store(first(spark, read_corpus_table(spark, sf_dir), sf_dir))
