@@ -15,6 +15,8 @@ from jobtide.llm.arrays import changes, starts_of
 
 # A task's working arrays are a small multiple of this, plus the longest text.
 CHUNK_BYTES = 1 << 18
+# A word is a run of anything but ASCII white space.
+WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 # The two columns of `document_key`.
 DOCUMENT_KEY = ("doc", "checksum")
 

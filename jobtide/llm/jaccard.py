@@ -20,19 +20,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from jobtide.llm.arrays import Texts, changes, hash_windows, owners_of, ranges, starts_of
-from jobtide.llm.frames import (
-    DOCUMENT_KEY,
-    annotate,
-    document_key,
-    list_array,
-    packed,
-    unpacked,
-    utf8,
-)
+from jobtide.llm.frames import WORD_PATTERN, annotate, list_array, packed, unpacked, utf8
 from jobtide.operators.components import connected_components
 from jobtide.schemas import LONG, struct_of
 from jobtide.sources.scratch import Workspace, materialize
 
+MAX_MATCHES = 8
+BLOCK_SHINGLES = 1 << 17
+
 _SHINGLES = struct_of(size=LONG, shingles=ArrayType(LONG))
 _BLOCK_TEXTS = 256
 
@@ -41,8 +36,8 @@ def jaccard_join(
     docs: DataFrame,
     shingle_words: int = 5,
     threshold: float = 0.8,
-    max_matches: int = 8,
-    block_shingles: int = 1 << 17,
+    max_matches: int = MAX_MATCHES,
+    block_shingles: int = BLOCK_SHINGLES,
 ) -> DataFrame:
     """Link the documents whose sets of shingles have a Jaccard similarity of `threshold` or more.
 
@@ -54,25 +49,9 @@ def jaccard_join(
     links lead to, or null if none has an id. `max_matches` bounds the length of prefixes and
     `block_shingles` the size of blocks; neither changes the result.
     """
-    if not 0 < threshold <= 1 or min(shingle_words, max_matches, block_shingles) < 1:
-        raise ValueError("Need a threshold above 0 and up to 1, and sizes of 1 or more")
-    similarity = Fraction(threshold).limit_denominator(1_000_000)
-    digest = F.unhex(F.sha2(utf8("text"), 256)).alias("digest")
-    keyed = docs.select("doc_id", "text", digest)
-    with Workspace(docs.sparkSession) as work:
-        texts = _distinct_texts(work, keyed, shingle_words, similarity)
-        sets = _shared_shingles(work, keyed, texts, shingle_words)
-        sets = work.store(with_prefixes(sets, similarity, max_matches))
-        members = _candidate_tiles(work, sets, similarity, block_shingles).join(sets, "node")
-        links = work.store(
-            members.groupBy("block", "other_block").applyInArrow(
-                lambda tile: _verify(tile, similarity), "node long, root long, n_links long"
-            )
-        )
-        classes = materialize(_classes(work, texts, links))
-
+    classes = _find_classes(docs, shingle_words, threshold, max_matches, block_shingles)
     return unpacked(
-        packed(docs, digest).join(classes, "digest", "left"),
+        packed(docs, _digest()).join(classes, "digest", "left"),
         docs,
         n_shingles=F.coalesce("size", F.lit(0)),
         component_id=F.coalesce("component_id", "row.doc_id"),
@@ -83,15 +62,17 @@ def jaccard_join(
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8
 ) -> DataFrame:
-    """Keep the document with the lowest id of each component of `jaccard_join`.
+    """Keep one document of each component of `jaccard_join`: that with the lowest id.
 
-    Of rows that are equal in id and text, any one stays. Different texts that tie for the lowest id
-    all stay, as do those of a component without any id.
+    Of rows that are equal in id and text, any one stays. If different texts share the lowest id, or
+    none has an id, their digests decide. Texts without words are linked with nothing, and stay.
     """
-    joined = jaccard_join(docs.select("doc_id", "text", *document_key()), shingle_words, threshold)
-    leaders = joined.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(*DOCUMENT_KEY)
-    distinct = packed(docs, *document_key()).dropDuplicates(list(DOCUMENT_KEY))
-    return unpacked(distinct.join(leaders, list(DOCUMENT_KEY), "semi"), docs)
+    classes = _find_classes(docs, shingle_words, threshold, MAX_MATCHES, BLOCK_SHINGLES)
+    leaders = classes.where("leads").withColumn("id_hash", F.xxhash64("component_id"))
+    rows = packed(docs, F.xxhash64("doc_id").alias("id_hash"), _digest())
+    is_wordless = ~F.coalesce(F.col("row.text").rlike(WORD_PATTERN), F.lit(False))
+    judged = rows.dropDuplicates(["id_hash", "digest"]).join(leaders, ["id_hash", "digest"], "left")
+    return unpacked(judged.where(F.col("leads") | is_wordless), docs)
 
 
 def with_prefixes(sets: DataFrame, similarity: Fraction, max_matches: int) -> DataFrame:
@@ -130,6 +111,31 @@ def with_prefixes(sets: DataFrame, similarity: Fraction, max_matches: int) -> Da
     )
 
 
+def _digest() -> Column:
+    return F.unhex(F.sha2(utf8("text"), 256)).alias("digest")
+
+
+def _find_classes(
+    docs: DataFrame, width: int, threshold: float, max_matches: int, block_shingles: int
+) -> DataFrame:
+    """The join itself, with one row per distinct text that has words."""
+    if not 0 < threshold <= 1 or min(width, max_matches, block_shingles) < 1:
+        raise ValueError("Need a threshold above 0 and up to 1, and sizes of 1 or more")
+    similarity = Fraction(threshold).limit_denominator(1_000_000)
+    keyed = docs.select("doc_id", "text", _digest())
+    with Workspace(docs.sparkSession) as work:
+        texts = _distinct_texts(work, keyed, width, similarity)
+        sets = _shared_shingles(work, keyed, texts, width)
+        sets = work.store(with_prefixes(sets, similarity, max_matches))
+        members = _candidate_tiles(work, sets, similarity, block_shingles).join(sets, "node")
+        links = work.store(
+            members.groupBy("block", "other_block").applyInArrow(
+                lambda tile: _verify(tile, similarity), "node long, root long, n_links long"
+            )
+        )
+        return materialize(_classes(work, texts, links))
+
+
 def _overlap_needed(similarity: Fraction) -> Column:
     """The fewest shingles that a set of `size` shares with any partner."""
     numerator, denominator = similarity.as_integer_ratio()
@@ -295,7 +301,7 @@ def _bit_sets(codes: np.ndarray, lengths: np.ndarray) -> np.ndarray:
 
 
 def _classes(work: Workspace, texts: DataFrame, links: DataFrame) -> DataFrame:
-    """The `size`, `component_id` and `n_links` of each distinct text, by `digest`."""
+    """Each distinct text's `size`, `component_id` and `n_links`, and whether it `leads`."""
     components = connected_components(links.selectExpr("node AS a", "root AS b"), work.store)
     degrees = links.groupBy("node").agg(F.sum("n_links").alias("n_links"))
     placed = work.store(
@@ -304,5 +310,12 @@ def _classes(work: Workspace, texts: DataFrame, links: DataFrame) -> DataFrame:
         .withColumn("component", F.coalesce("component", "node"))
         .withColumn("n_links", F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1)
     )
-    names = work.store(placed.groupBy("component").agg(F.min("first_id").alias("component_id")))
-    return placed.join(names, "component").select("digest", "size", "component_id", "n_links")
+    lowest = F.min(F.struct(F.isnull("first_id").alias("unnamed"), "first_id", "digest"))
+    leaders = work.store(placed.groupBy("component").agg(lowest.alias("leader")))
+    return placed.join(leaders, "component").selectExpr(
+        "digest",
+        "size",
+        "n_links",
+        "leader.first_id AS component_id",
+        "digest = leader.digest AS leads",
+    )

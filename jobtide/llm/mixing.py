@@ -15,11 +15,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from jobtide.llm.frames import packed, unpacked
+from jobtide.llm.frames import WORD_PATTERN, packed, unpacked
 from jobtide.sources.scratch import Workspace, materialize
 
-WORD_PATTERN = r"[^\x20\x09-\x0D]+"
-
 # Points are matched with the sources' stretches through cells of this many points.
 _CELL_POINTS = 1 << 8
 

@@ -63,7 +63,9 @@ def test_a_prefix_grows_until_it_would_take_in_a_common_shingle(spark):
 def test_one_row_of_each_group_stays(spark):
     text = prose(200, "group")
     rows = [(5, text), (3, f"{text} more"), (3, f"{text} more"), (9, text), (1, None), (2, None)]
-    assert tuples(drop_near_duplicates(docs_of(spark, rows)), "doc_id") == [(1,), (2,), (3,)]
+    rows += [(3, f"{text} other"), (None, text), *((None, prose(n, "no id")) for n in (90, 91))]
+    kept = drop_near_duplicates(docs_of(spark, rows))
+    assert tuples(kept, "doc_id") == [(None,), (1,), (2,), (3,)]
 
 
 def test_the_sample_corpus(spark, sample_dir):
