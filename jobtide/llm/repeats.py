@@ -27,7 +27,7 @@ from jobtide.schemas import INT, LONG, struct_of
 from jobtide.sources.scratch import Workspace, materialize
 
 # A fragment is text from byte `origin` of a document: all of it at first, later what is handed on.
-_FRAGMENT_KEY = (*DOCUMENT_KEY, "origin")
+_FRAGMENT_KEY = ("doc", "fragment")
 _PIECES = struct_of(anchor=LONG, occurrences=INT, offset=INT, size=INT)
 _FINDINGS = "doc long, checksum long, start long, end long, text binary"
 
@@ -76,7 +76,8 @@ def _deal(
 ) -> DataFrame:
     """The pieces whose anchors recur, with their bytes, partitioned and ordered by `bucket`."""
     locate = partial(_locate_pieces, window=window, anchor_bytes=anchor_bytes)
-    places = work.store(expand(fragments, locate, _PIECES))
+    fragments = fragments.withColumn("fragment", F.xxhash64("checksum", "origin"))
+    places = work.store(expand(fragments.select(*_FRAGMENT_KEY, "text"), locate, _PIECES))
     recurring = work.store(
         places.groupBy("anchor")
         .agg(F.sum("occurrences").alias("n"), F.ceil(F.sum("size") / bucket_bytes).alias("parts"))
@@ -98,9 +99,8 @@ def _deal(
     work.free(places, recurring)
 
     # A row that is repeated whole is cut up once, however often it came.
-    distinct = fragments.groupBy(*_FRAGMENT_KEY).agg(
-        F.any_value("text").alias("text"), F.count("*").alias("copies")
-    )
+    contents = (F.any_value(name).alias(name) for name in ("checksum", "origin", "text"))
+    distinct = fragments.groupBy(*_FRAGMENT_KEY).agg(*contents, F.count("*").alias("copies"))
     return (
         distinct.join(orders, list(_FRAGMENT_KEY))
         .select("*", F.inline("orders"))
