@@ -4,6 +4,8 @@ A linear classifier gives each block of a page its log odds of being content, fr
 the elements around it. Blocks that follow each other, or lie close in the tree, pay for taking
 different labels. The cheapest labelling thus keeps a two-word paragraph inside an article and drops
 a fluent sentence inside a menu.
+
+No labels are needed to train the classifier: pages that tag their article serve as examples.
 """
 
 import re
@@ -13,15 +15,21 @@ from itertools import pairwise
 from math import log
 from types import MappingProxyType
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from jobtide.llm.frames import annotate
+from jobtide.llm.boosting import sigmoid
+from jobtide.llm.frames import annotate, decoded, expand, utf8
 from jobtide.llm.min_cut import cheapest_labels
 from jobtide.llm.page_blocks import HEADINGS, PARAGRAPHS, Block, Element, read_blocks
-from jobtide.llm.page_layout import Layout
-from jobtide.schemas import LONG, TEXT, struct_of
+from jobtide.llm.page_layout import ARTICLE_TAGS, Layout
+from jobtide.schemas import DOUBLE, LONG, TEXT, struct_of
 
-# What each feature of a block adds to its log odds, and what each kind of edge costs to cut.
+# The features that a block has by itself. Their weights are learned.
+OWN_FEATURES = ("bias", "length", "ends_sentence", "heading", "title", "link_share")
+# What each feature adds to a block's log odds before training, and what each edge costs to cut.
 WEIGHTS = MappingProxyType(
     {
         "bias": -2.5,
@@ -32,7 +40,7 @@ WEIGHTS = MappingProxyType(
         "link_share": -5.5,
         "reads_as_notice": -5.0,
         "in_article": 3.0,
-        "outside_article": -4.5,
+        "outside_article": -6.0,
         "in_furniture": -14.0,
         "adjacent_edge": 1.6,
         "sibling_edge": 0.6,
@@ -53,6 +61,37 @@ _WORD_CHARS, _PARAGRAPH_CHARS = 6, 240
 _FAR_APART = 8
 # Costs are rounded to whole numbers of this fraction, so that the flow is exact.
 _COST_STEPS = 100
+_NEWTON_STEPS = 200
+
+
+def fit_block_weights(
+    pages: DataFrame, html_column: str = "html", max_pages: int = 2_000, stiffness: float = 0.05
+) -> dict[str, float]:
+    """Fit the classifier by logistic regression to at most `max_pages`, chosen by `page_id`.
+
+    On a page that tags its article, a block is taken for content if it lies there. The weights of
+    `OWN_FEATURES` learn to tell that without the tags. `stiffness` holds them near `WEIGHTS`, which
+    they stay at if there is no such page, so that one site's habits do not decide for all.
+    """
+    drawn = pages.select(F.xxhash64("page_id").alias("draw"), utf8(html_column).alias("text"))
+    chosen = drawn.select("draw").distinct().orderBy("draw").limit(max_pages)
+    versions = drawn.join(F.broadcast(chosen), "draw").groupBy("draw")
+    sample = versions.agg(F.min("text").alias("text")).drop("draw")
+    columns = (*OWN_FEATURES, "label")
+    examples = expand(sample, _examples, struct_of(**dict.fromkeys(columns, DOUBLE)))
+    table = examples.groupBy(*columns).count().toArrow()
+    table = table.sort_by([(name, "ascending") for name in columns])
+
+    rows = np.column_stack([table[name] for name in OWN_FEATURES])
+    labels, counts = table["label"].to_numpy(), table["count"].to_numpy()
+    weighted = rows.T * counts / max(counts.sum(), 1)
+    # The loss never curves more than this, so every step with it is a descent.
+    curvature = weighted @ rows / 4 + stiffness * np.eye(len(OWN_FEATURES))
+    fitted = prior = np.array([WEIGHTS[name] for name in OWN_FEATURES])
+    for _ in range(_NEWTON_STEPS):
+        slope = weighted @ (sigmoid(rows @ fitted) - labels) + stiffness * (fitted - prior)
+        fitted = fitted - np.linalg.solve(curvature, slope)
+    return WEIGHTS | dict(zip(OWN_FEATURES, fitted.tolist()))
 
 
 def extract_main_text(
@@ -88,6 +127,21 @@ def main_text(html: str, weights: Mapping[str, float] = WEIGHTS) -> str:
     return "\n".join(block.text for block, is_content in zip(blocks, labels) if is_content)
 
 
+def _examples(htmls: pa.Array) -> tuple[np.ndarray, dict]:
+    """The own features and the `label` of each block of those pages that tag their article."""
+    owners, rows = [], []
+    for owner, html in enumerate(decoded(htmls)):
+        blocks, elements = read_blocks(html)
+        layout = Layout(blocks, elements)
+        if any(element.tag in ARTICLE_TAGS for element in layout.article):
+            for found in (dict(_features(block, layout)) for block in blocks):
+                label = "in_article" in found and not found["in_furniture"]
+                owners.append(owner)
+                rows.append([*map(found.get, OWN_FEATURES), label])
+    columns = np.array(rows, float).reshape(-1, len(OWN_FEATURES) + 1).T
+    return np.array(owners, np.int64), dict(zip((*OWN_FEATURES, "label"), columns))
+
+
 def _features(block: Block, layout: Layout) -> Iterator[tuple[str, float]]:
     text, element = block.text, block.element
     in_article = element in layout.article

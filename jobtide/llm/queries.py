@@ -12,7 +12,7 @@ from jobtide.llm.decontamination import flag_contaminated
 from jobtide.llm.frames import utf8
 from jobtide.llm.jaccard import jaccard_join
 from jobtide.llm.language import fit_language_model, identify_language
-from jobtide.llm.main_text import extract_main_text
+from jobtide.llm.main_text import extract_main_text, fit_block_weights
 from jobtide.llm.mixing import cyclic_weights, mix_sources
 from jobtide.llm.quality import fit_quality_model, judge_quality
 from jobtide.llm.repeats import remove_repeats
@@ -130,9 +130,10 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The main text of every page."""
+    """The main text of every page, by a classifier that learns from those that tag theirs."""
     pages = read_corpus_table(spark, data_dir, "pages")
-    return extract_main_text(pages).select("page_id", "url", "text", "n_chars")
+    extracted = extract_main_text(pages, weights=fit_block_weights(pages))
+    return extracted.select("page_id", "url", "text", "n_chars")
 
 
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:

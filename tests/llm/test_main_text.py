@@ -10,8 +10,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from jobtide.llm import queries
-from jobtide.llm.main_text import WEIGHTS, extract_main_text, main_text
+from jobtide.llm.main_text import WEIGHTS, extract_main_text, fit_block_weights, main_text
 from jobtide.llm.min_cut import cheapest_labels
+from jobtide.llm.tables import read_corpus_table
 from jobtide.sources.tables import literal_table
 from tests.llm.corpus import PAGES, assert_passed_through, prose, with_clashes
 from tests.support import read_rows, tuples
@@ -68,9 +69,23 @@ def test_the_cut_is_the_cheapest_labelling(gains, edges):
     assert tuple(cheapest_labels(gains, edges)) == min(product([False, True], repeat=7), key=cost)
 
 
+@pytest.fixture(scope="module")
+def fitted(spark, sample_dir):
+    return fit_block_weights(read_corpus_table(spark, sample_dir, "pages"))
+
+
 @pytest.mark.parametrize("layout", LAYOUTS)
-def test_the_article_is_found_in_any_layout(layout):
-    assert main_text(LAYOUTS[layout]) == EXPECTED
+def test_the_article_is_found_in_layouts_that_training_never_saw(fitted, layout):
+    assert main_text(LAYOUTS[layout]) == main_text(LAYOUTS[layout], fitted) == EXPECTED
+
+
+def test_training_follows_tagged_pages_and_ignores_others(spark):
+    def fit(html):
+        return fit_block_weights(literal_table(spark, [(1, None, html), (None,) * 3], PAGES))
+
+    assert fit(LAYOUTS["classes"]) == WEIGHTS
+    verse = fit(f"<article>{'<p>A short line' * 9}</article><aside>{f'<p>{NOISE}' * 9}</aside>")
+    assert verse["length"] < WEIGHTS["length"] and verse["bias"] > WEIGHTS["bias"]
 
 
 def test_a_short_article_beats_longer_text_far_from_its_title():
