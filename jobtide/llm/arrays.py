@@ -1,13 +1,15 @@
 """NumPy building blocks with which a task handles many texts at once."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 
 # The increment and the two multipliers of the SplitMix64 generator.
 _INCREMENT = np.uint64(0x9E3779B97F4A7C15)
 _MULTIPLIERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
+_HASHED_AT_ONCE = 1 << 15
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -52,6 +54,12 @@ def changes(values: np.ndarray) -> np.ndarray:
     return differs
 
 
+def slices(lengths: np.ndarray, total: int) -> Iterator[slice]:
+    """Part sequences into consecutive groups whose lengths add up to about `total`."""
+    firsts = np.flatnonzero(changes(starts_of(lengths) // total)).tolist()
+    return (slice(first, end) for first, end in pairwise([*firsts, len(lengths)]))
+
+
 def runs(kinds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The starts and ends of the maximal runs of one value other than zero."""
     edges = np.append(np.flatnonzero(changes(kinds)), len(kinds))
@@ -61,10 +69,13 @@ def runs(kinds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def hash_spans(points: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each span of code points. No span may be empty."""
-    lengths = ends - starts
-    places = ranges(np.zeros_like(starts), lengths)
-    placed = (places << 32) | points[np.repeat(starts, lengths) + places]
-    return mix(np.add.reduceat(mix(placed.view(np.uint64)), starts_of(lengths)))
+    sums = np.empty(len(starts), np.uint64)
+    for part in slices(ends - starts, _HASHED_AT_ONCE):
+        lengths = ends[part] - starts[part]
+        places = ranges(np.zeros_like(lengths), lengths)
+        placed = (places << 32) | points[np.repeat(starts[part], lengths) + places]
+        sums[part] = np.add.reduceat(mix(placed.view(np.uint64)), starts_of(lengths))
+    return mix(sums)
 
 
 def hash_windows(values: np.ndarray, starts: np.ndarray, width: int) -> np.ndarray:

@@ -1,7 +1,6 @@
 """Handing texts to NumPy code in bounded chunks, and putting results beside their documents."""
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from jobtide.llm.arrays import changes, starts_of
+from jobtide.llm.arrays import slices
 
 # A task's working arrays are a small multiple of this, plus the longest text.
 CHUNK_BYTES = 1 << 18
@@ -37,9 +36,7 @@ def document_key() -> list[Column]:
 
 def chunks(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[slice]:
     """Slices of consecutive whole texts that have about `chunk_bytes` together."""
-    offsets = starts_of(pc.binary_length(texts).to_numpy().astype(np.int64))
-    firsts = np.flatnonzero(changes(offsets // chunk_bytes)).tolist()
-    return (slice(first, end) for first, end in pairwise([*firsts, len(texts)]))
+    return slices(pc.binary_length(texts).to_numpy(), chunk_bytes)
 
 
 def decoded(texts: pa.Array) -> list[str]:

@@ -26,11 +26,12 @@ from jobtide.llm.suffix_sorting import WORD_BYTES, machine_words, sort_suffixes
 from jobtide.schemas import INT, LONG, struct_of
 from jobtide.sources.scratch import Workspace, materialize
 
-# A fragment is text from byte `origin` of a document: all of it at first, later what is handed on.
+# A fragment is text from byte `origin` of a document: a part of it, or what is handed on.
 _FRAGMENT_KEY = ("doc", "fragment")
 _PIECES = struct_of(anchor=LONG, occurrences=INT, offset=INT, size=INT)
 _FINDINGS = "doc long, checksum long, start long, end long, text binary"
 
+_WINDOWS_PER_FRAGMENT = 1 << 18
 _WINDOWS_PER_PIECE = 1 << 12
 _BYTES_PER_SORT = 1 << 21
 
@@ -50,9 +51,7 @@ def remove_repeats(
     """
     if min_bytes < WORD_BYTES or bucket_bytes < 2 * min_bytes:
         raise ValueError(f"Need {WORD_BYTES} <= min_bytes <= bucket_bytes / 2")
-    fragments = docs.select(
-        *document_key(), F.lit(0).cast("long").alias("origin"), utf8("text").alias("text")
-    )
+    fragments = _fragments(docs, min_bytes)
     with Workspace(docs.sparkSession) as work:
         repeats = []
         for anchor_bytes in chain([min_bytes // 3, min_bytes * 11 // 12], repeat(min_bytes)):
@@ -71,6 +70,18 @@ def remove_repeats(
     return unpacked(rows, docs, removed=removed, kept=_without(utf8("row.text"), removed))
 
 
+def _fragments(docs: DataFrame, window: int) -> DataFrame:
+    """The texts in overlapping parts of bounded size, so that each window is in just one."""
+    last_window = F.length("text").cast("long") - window
+    origins = F.sequence(F.lit(0), last_window, F.lit(_WINDOWS_PER_FRAGMENT))
+    part = F.substring("text", F.col("origin") + 1, _WINDOWS_PER_FRAGMENT + window - 1)
+    return (
+        docs.select(*document_key(), utf8("text").alias("text"))
+        .withColumn("origin", F.explode(F.when(last_window >= 0, origins)))
+        .withColumn("text", part)
+    )
+
+
 def _deal(
     work: Workspace, fragments: DataFrame, window: int, anchor_bytes: int, bucket_bytes: int
 ) -> DataFrame:

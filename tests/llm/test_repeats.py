@@ -44,6 +44,7 @@ def test_repeats_at_the_limit_and_odd_rows(spark):
     texts = [
         *(f"<{passage}>", f"[{passage}]", f"<{short}>", f"[{short}]"),
         *(split[:100], split[100:], split),
+        *(prose(50_000, "edge")[: 2**18 + 250], prose(50_000, "edge")[2**18 - 1 :][:201]),
         *("y" * 200, "z" * 201, "ab" * 9_000),
         *(f"é{prose(60, 7)}é", f"©{prose(60, 7)}è"),
     ]
