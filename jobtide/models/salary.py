@@ -21,7 +21,9 @@ log = logging.getLogger(__name__)
 FEATURES = 1 << 16
 # Each weight is drawn towards zero about as strongly as this many offers would draw it.
 RIDGE_OFFERS = 2
+DESCENT_STEPS = 50
 
+_OFFERS_PER_TASK = 200_000
 _DESCRIBED_BY = ("title", "company", "location", "job_type", "seniority", "skills_mentioned")
 
 
@@ -51,7 +53,10 @@ def estimate_salary(jobs: DataFrame, cutoff: date) -> Predictions:
         # MLlib weighs the penalty against the mean loss, and divides it by the labels' spread.
         penalty = RIDGE_OFFERS * spread / n
         ridge = LinearRegression(solver="l-bfgs", regParam=penalty, standardization=False)
-        model = ridge.setMaxIter(300).setTol(1e-12).fit(encoding.transform(offers))
+        # The descent adds up in row order, so a layout that the rows decide makes it repeatable.
+        dealt = offers.repartition(-(-n // _OFFERS_PER_TASK), "traits")
+        training = encoding.transform(dealt.sortWithinPartitions("traits", "label"))
+        model = ridge.setMaxIter(DESCENT_STEPS).fit(training)
 
     described = encoding.transform(unseen.select("id", "stated_pay", _traits()))
     lowest, highest = F.lit(MIN_YEARLY_PAY), F.lit(MAX_YEARLY_PAY)
