@@ -21,6 +21,8 @@ from jobtide.sources.scratch import Workspace
 
 UNDETERMINED = "und"
 LONGEST_GRAM = 5
+# A column with more values than this does not hold languages, and would not bound the model.
+MAX_LANGUAGES = 1_000
 
 # Stands in the place of an n-gram's length for whole words.
 _WORD = 0
@@ -115,7 +117,10 @@ def _sample(work: Workspace, examples: DataFrame, sample_bytes: int) -> DataFram
     """Each language's distinct texts in the order of their hashes, until its share is full."""
     examples = examples.withColumn("draw", F.xxhash64("text"))
     sizes = work.store(examples.select("lang", "draw", F.length("text").alias("size")).distinct())
-    share = sample_bytes / max(sizes.select("lang").distinct().count(), 1)
+    n_languages = sizes.select("lang").distinct().count()
+    if n_languages > MAX_LANGUAGES:
+        raise ValueError(f"lang has {n_languages} values, and may have {MAX_LANGUAGES}")
+    share = sample_bytes / max(n_languages, 1)
 
     def within_share(rows: DataFrame, order: str) -> DataFrame:
         before = F.sum("size").over(Window.partitionBy("lang").orderBy(order)) - F.col("size")
