@@ -99,13 +99,14 @@ def mixed_documents(docs: DataFrame, mix: Mix) -> DataFrame:
 
     Rows that are equal in id, source and text are stood for by any one of them.
     """
-    wanted = (
-        mix.documents.where("epochs > 0")
-        .groupBy(F.struct("doc_id", "source", "text_hash").alias("key"))
-        .agg(F.sum("epochs").alias("copies"))
-    )
-    key = F.struct("doc_id", "source", F.xxhash64("text").alias("text_hash"))
-    rows = packed(docs, key.alias("key")).dropDuplicates(["key"]).join(wanted, "key")
+
+    def keys(text_hash: Column | str) -> tuple[Column, Column]:
+        return F.xxhash64("doc_id").alias("id"), F.xxhash64("source", text_hash).alias("content")
+
+    taken = mix.documents.where("epochs > 0")
+    wanted = taken.groupBy(*keys("text_hash")).agg(F.sum("epochs").alias("copies"))
+    distinct = packed(docs, *keys(F.xxhash64("text"))).dropDuplicates(["id", "content"])
+    rows = distinct.join(wanted, ["id", "content"])
     return unpacked(rows.select("row", F.explode(F.sequence(F.lit(1), "copies"))), docs)
 
 
