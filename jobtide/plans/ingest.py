@@ -21,7 +21,7 @@ from jobtide.operators.extraction import (
 )
 from jobtide.plans.snapshots import complete_snapshots
 from jobtide.sources.history import JOURNAL_FILES, History, RunJournal, in_runs, runs_of
-from jobtide.sources.results import concurrently
+from jobtide.sources.results import side_by_side
 from jobtide.sources.scratch import Workspace
 from jobtide.sources.sites import SITES, Site
 from jobtide.sources.tables import spread
@@ -31,6 +31,9 @@ log = logging.getLogger(__name__)
 # All unreadable pages and cards are counted; this many are also named in the log.
 LOGGED_ERRORS = 20
 
+# A page that is fetched again, as after a failure, is no copy of its first fetch.
+_FETCH_KEY = (*PAGE_KEY, "status", "fetched_at")
+
 
 @dataclass(frozen=True)
 class IngestReport:
@@ -59,8 +62,12 @@ class PageIntake:
         folder = history.folder.create() / "_pages"
         self.journal = RunJournal(folder.spark, folder.path, scanned_schema())
 
-    def take_in(self, pages: DataFrame, run_ids: Collection[int]) -> None:
-        """Journal the new pages of these runs, and rebuild the runs that have some.
+    def scan(self, pages: DataFrame) -> DataFrame:
+        """The pages with their cards in place of their HTML."""
+        return scan_pages(spread(pages, *PAGE_KEY), self.sites)
+
+    def take_in(self, scanned: DataFrame, run_ids: Collection[int]) -> None:
+        """Journal the new fetches of these runs, and rebuild the runs that have some.
 
         A run that was stored in another way has no pages to be rebuilt from, and stays as it is.
         """
@@ -69,13 +76,14 @@ class PageIntake:
             log.warning("Ignored the pages of runs that were not stored from pages: %s", closed)
         if not (run_ids := sorted(set(run_ids).difference(closed))):
             return
-        scanned = scan_pages(spread(pages.where(in_runs(run_ids)), *PAGE_KEY), self.sites)
-        self.journal.add(scanned.join(self.journal.read(run_ids), list(PAGE_KEY), "left_anti"))
+        scanned, known = scanned.where(in_runs(run_ids)), self.journal.read(run_ids)
+        same_fetch = [scanned[name].eqNullSafe(known[name]) for name in _FETCH_KEY]
+        self.journal.add(scanned.join(known, same_fetch, "left_anti"))
 
         if outdated := self.journal.ahead_of(self.history, run_ids):
             raw = collected_listings(self.paged(outdated), self.sites)
             first_id = self.history.next_id()
-            with Workspace(pages.sparkSession) as work:
+            with Workspace(scanned.sparkSession) as work:
                 rows = history_rows(raw, first_id, COLLECTION_ORDER, self.labelling, work.store)
                 self.history.replace(rows, outdated)
 
@@ -101,16 +109,16 @@ def ingest_pages(
     intake = PageIntake(history, sites, labelling)
     pages = history.unstored(spark.read.schema(schemas.LISTING_PAGES).parquet(pages_path))
     landed = runs_of(pages)
-    intake.take_in(pages, landed)
+    intake.take_in(intake.scan(pages), landed)
     notes = history.notes()
     added = [run_id for run_id in landed if run_id in notes]
     from_pages = [run_id for run_id, note in notes.items() if JOURNAL_FILES in note]
 
-    steps = {
-        "snapshots": lambda: complete_snapshots(history, from_pages, snapshot_dir),
-        "totals": lambda: _page_totals(intake.paged(landed), sites),
-    }
-    snapshots, totals = concurrently(spark, lambda name: steps[name](), steps).values()
+    snapshots, totals = side_by_side(
+        spark,
+        lambda: complete_snapshots(history, from_pages, snapshot_dir),
+        lambda: _page_totals(intake.paged(landed), sites),
+    )
     report = IngestReport(added, snapshots, **totals, clean_rows=history.count(added))
     log.info("Found %d raw listings and saved %d clean ones", report.listings, report.clean_rows)
     return report

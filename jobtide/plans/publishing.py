@@ -1,6 +1,7 @@
 """Publishing the market reports, the dashboard's datasets and CSV exports."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from jobtide.plans.snapshots import load_jobs
 from jobtide.sources.csv_files import read_csv, write_csv
 from jobtide.sources.folders import Folder
 from jobtide.sources.history import scan_jobs
-from jobtide.sources.results import concurrently, publication, publish, read_back
+from jobtide.sources.results import concurrently, publication, publish, read_back, side_by_side
 from jobtide.sources.scratch import Workspace
 
 
@@ -52,31 +53,28 @@ def refresh_dashboard(
     depend on the selection, and for the listing table. All charts are drawn from that table.
     """
     jobs = load_jobs(spark, history_path, snapshot_dir)
-    with Workspace(spark) as work:
-        cells = work.store(jobs.groupBy(*FACETS).agg(F.max("scraped_at").alias("scraped_at")))
+    cells = jobs.groupBy(*FACETS).agg(F.max("scraped_at").alias("scraped_at"))
+    with Workspace(spark) as work, publication(spark, output_dir) as write:
+        cells, table = side_by_side(
+            spark,
+            partial(work.store, cells),
+            partial(write, {"listings": dashboard.browse(jobs, facets)}),
+        )
+        listings, last_updated = table["listings"], dashboard.last_updated(cells)
+        widgets = {
+            "facet_options": dashboard.facet_options(cells),
+            "last_updated": last_updated,
+            "kpis": dashboard.kpis(listings).withColumn("last_updated", last_updated.scalar()),
+            "facet_counts": dashboard.facet_counts(listings),
+            "company_counts": dashboard.company_counts(listings),
+            "skill_counts": dashboard.skill_counts(listings),
+            "city_counts": dashboard.city_counts(listings),
+        }
         if cells.isEmpty():
-            raise NoDataError(
-                f"No listings in {history_path} or a snapshot; ingest some pages first"
-            )
-        with publication(spark, output_dir) as write:
-            first = write(
-                {
-                    "facet_options": dashboard.facet_options(cells),
-                    "last_updated": dashboard.last_updated(cells),
-                    "listings": dashboard.browse(jobs, facets),
-                }
-            )
-            listings, date_shown = first["listings"], first["last_updated"].scalar()
-            charts = write(
-                {
-                    "kpis": dashboard.kpis(listings).withColumn("last_updated", date_shown),
-                    "facet_counts": dashboard.facet_counts(listings),
-                    "company_counts": dashboard.company_counts(listings),
-                    "skill_counts": dashboard.skill_counts(listings),
-                    "city_counts": dashboard.city_counts(listings),
-                }
-            )
-    return read_back(spark, first | charts, output_dir)
+            problem = f"No listings in {history_path} or a snapshot; ingest some pages first"
+            raise NoDataError(problem)
+        write(widgets)
+    return read_back(spark, table | widgets, output_dir)
 
 
 def export_filtered(

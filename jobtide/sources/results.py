@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from operator import call
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +26,11 @@ def concurrently(spark: SparkSession, action: Callable, items: Iterable) -> dict
     return {item: run.result() for item, run in runs.items()}
 
 
+def side_by_side(spark: SparkSession, *actions: Callable) -> list:
+    """Run different Spark actions at the same time, and return their results in order."""
+    return list(concurrently(spark, call, actions).values())
+
+
 @contextmanager
 def publication(spark: SparkSession, path: str) -> Iterator[Callable[[Datasets], Datasets]]:
     """Yields a function that writes datasets and returns them as written, for others to build on.

@@ -21,6 +21,7 @@ from jobtide.operators.cleaning import (
 )
 from jobtide.plans.ingest import PageIntake
 from jobtide.sources.history import History, RunJournal, RunTable, runs_of
+from jobtide.sources.scratch import Workspace
 from jobtide.sources.sites import SITES, Site
 from jobtide.streaming.feed import Feed
 
@@ -43,8 +44,13 @@ def incremental_ingest(
     was imported, appended or restored are ignored with a warning.
     """
     intake = PageIntake(History(spark, history_path), sites, labelling)
-    pages = feed.read(spark, schemas.LISTING_PAGES)
-    return feed.drain(pages, lambda batch: intake.take_in(batch, runs_of(batch)))
+
+    def take_in(pages: DataFrame) -> None:
+        with Workspace(spark) as work:
+            scanned = work.store(intake.scan(pages))
+            intake.take_in(scanned, runs_of(scanned))
+
+    return feed.drain(feed.read(spark, schemas.LISTING_PAGES), take_in)
 
 
 def cleaned_table(spark: SparkSession, path: str) -> RunTable:

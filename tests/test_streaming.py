@@ -202,3 +202,8 @@ def test_alerts_follow_a_growing_history(spark, tmp_path):
     stored.append({"title": "Recent Intern", "company": "Acme", "run_id": 2})
     stream.deliver([raw_row(n, f"{age} intern") for n, age in enumerate(["old", "recent", "new"])])
     assert tuples(monitors.alerts_table(spark, stream.output).read(), "title") == [("New Intern",)]
+
+
+def test_a_page_that_is_fetched_again_after_a_failure_counts(spark, ingest):
+    ingest.deliver([page(None, status=None)], [page(board_cards("retried"))])
+    assert tuples(History(spark, ingest.output).read(), "title") == [("Retried",)]
