@@ -61,7 +61,8 @@ class Block:
 def read_blocks(html: str) -> tuple[list[Block], list[Element]]:
     """The visible blocks and all elements of a page, both in page order.
 
-    Markup may be broken: stray end tags are ignored, and open elements end with their parents.
+    Markup may be broken: open elements end with their parents, and of stray end tags only that of
+    a paragraph has an effect, as in a browser.
     """
     reader = _Reader()
     html = _OVERLONG_REFERENCE.sub(lambda found: f"&#{found[1].lstrip('0')[:8] or 0}", html)
@@ -101,6 +102,8 @@ class _Reader(HTMLParser):
         if tag in HEADINGS and self._current.block.tag in HEADINGS:
             tag = self._current.block.tag
         if not self._open[tag]:
+            if tag == "p":
+                self._end_block()
             return
         # An inline element that was left open around a block does not take that block with it.
         is_inline = tag not in BLOCKS and tag not in UNREAD

@@ -62,8 +62,9 @@ class Layout:
                 yield element
             elif element.tag == "form" or is_page_header or names & FURNITURE_NAMES:
                 # Some pages wrap everything in a form, or in a class such as "sidebar-layout".
-                wraps = element in landmarks and 2 * prose[element] > prose[self._root]
-                if element.tag == "header" or not (wraps or element.tag in (*_PAGE_TAGS, "main")):
+                is_large = element.tag == "article" or 2 * prose[element] > prose[self._root]
+                wraps = element.tag in (*_PAGE_TAGS, "main") or (is_large and element in landmarks)
+                if element.tag == "header" or not wraps:
                     yield element
 
     def _replies(self, blocks: list[Block]) -> Iterator[Element]:

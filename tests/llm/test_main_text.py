@@ -45,6 +45,7 @@ LAYOUTS = {
     "only divs": f"""<div class="a">{NOISE}</div>
         <div class="b">{re.sub("p>|h.>", "div>", STORY)}</div>
         <div class="c"><div>reader</div><div>{NOISE}</div></div>""",
+    "misleading class": f'<article class="sponsored">{STORY}</article><aside>{NOISE * 9}</aside>',
     "inserts": "<article>"
     + STORY.replace("<h2>", f'<div class="ad-slot">{NOISE}</div><form><p>{NOISE}</p></form><h2>')
     + f'<div hidden>{NOISE}</div><p style="display: none">{NOISE}</p><ul>{LINKS}</ul></article>',
@@ -101,8 +102,10 @@ def test_neighbours_keep_a_block_that_would_go_alone():
 
 def test_references_white_space_and_unclosed_tags():
     html = """<article><p> Fish &amp;amp;\n\tchi<b>ps</b>&nbsp;&lt;5&#x20AC;.<br>Next line.
-        <p><i>Open.<ul><li>One<li>Two</ul></span>Tail.<br><br>End.</article>"""
-    assert main_text(html) == "Fish &amp; chips <5€. Next line.\nOpen.\nOne\nTwo\nTail.\nEnd."
+        <p><i>Open.<ul><li>One<li>Two</ul></span>Tail.<br><br>Last.</p>End.</article>"""
+    first, *others = main_text(html).split("\n")
+    assert first == "Fish &amp; chips <5€. Next line."
+    assert others == ["Open.", "One", "Two", "Tail.", "Last.", "End."]
 
 
 MARKUP = [
