@@ -28,6 +28,8 @@ MAX_LANGUAGES = 1_000
 _WORD = 0
 # The floor is the frequency of this many occurrences in the largest language.
 _UNSEEN_COUNT = 0.1
+# With less text in a task, its partial counts would hardly be fewer than its n-grams.
+_SAMPLE_BYTES_PER_TASK = 1 << 20
 
 
 class LanguageModel:
@@ -95,6 +97,7 @@ def fit_language_model(docs: DataFrame, sample_bytes: int = 8 << 20) -> Language
     with Workspace(docs.sparkSession) as work:
         counts = (
             _sample(work, examples, sample_bytes)
+            .coalesce(-(-sample_bytes // _SAMPLE_BYTES_PER_TASK))
             .mapInArrow(_count_features, "lang string, length int, feature long, n long")
             .groupBy("lang", "length", "feature")
             .agg(F.sum("n").alias("n"))
