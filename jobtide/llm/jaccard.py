@@ -29,7 +29,9 @@ MAX_MATCHES = 8
 BLOCK_SHINGLES = 1 << 17
 
 _SHINGLES = struct_of(size=LONG, shingles=ArrayType(LONG))
+_LINKS = struct_of(node=LONG, root=LONG, n_links=LONG)
 _BLOCK_TEXTS = 256
+_TILE = ("block", "other_block")
 
 
 def jaccard_join(
@@ -128,11 +130,9 @@ def _find_classes(
         sets = _shared_shingles(work, keyed, texts, width)
         sets = work.store(with_prefixes(sets, similarity, max_matches))
         members = _candidate_tiles(work, sets, similarity, block_shingles).join(sets, "node")
-        links = work.store(
-            members.groupBy("block", "other_block").applyInArrow(
-                lambda tile: _verify(tile, similarity), "node long, root long, n_links long"
-            )
-        )
+        # Tiles differ much in size. Ranges of them even that out, where hashes would not.
+        tiles = members.repartitionByRange(*_TILE).groupBy(*_TILE)
+        links = work.store(tiles.applyInArrow(lambda tile: _verify(tile, similarity), _LINKS))
         return materialize(_classes(work, texts, links))
 
 
@@ -253,7 +253,7 @@ def _candidate_tiles(
         postings.join(others, "shingle")
         .where("block < other_block OR (block = other_block AND size(nodes) > 1)")
         .where("size >= other_needed AND other_size >= needed")
-        .groupBy("block", "other_block")
+        .groupBy(*_TILE)
         .agg(
             (F.count("*") >= F.min(F.least("matches", "other_matches"))).alias("enough"),
             union("nodes"),
@@ -261,7 +261,7 @@ def _candidate_tiles(
         )
         .where("enough")
         .select("*", F.posexplode(F.array_union("nodes", "other_nodes")).alias("place", "node"))
-        .select("block", "other_block", "node", (F.col("place") < F.size("nodes")).alias("is_left"))
+        .select(*_TILE, "node", (F.col("place") < F.size("nodes")).alias("is_left"))
     )
 
 
