@@ -5,9 +5,11 @@ prefix for m matches is the first `spare` + m, and any partner shares m of those
 the m that is estimated to cost it least, and a pair is verified only if its prefixes share as many
 shingles as the lower of its two m.
 
-Copies are joined as one text. Texts that share a prefix shingle form blocks of bounded size, and
-the join pairs blocks, not texts. A task filters and verifies the texts of two blocks, a *tile*, and
-reports one row for each. So no group of near copies is gathered in one place or listed in pairs.
+Copies are joined as one text, and so are texts of one *kind*: those that differ only in shingles
+that no other text has, as the pages of one template do. Texts that share a prefix shingle form
+blocks of bounded size, and the join pairs blocks, not texts. A task filters and verifies the texts
+of two blocks, a *tile*, and reports one row for each. So no group of near copies is gathered in one
+place or listed in pairs.
 """
 
 from fractions import Fraction
@@ -128,12 +130,15 @@ def _find_classes(
     with Workspace(docs.sparkSession) as work:
         texts = _distinct_texts(work, keyed, width, similarity)
         sets = _shared_shingles(work, keyed, texts, width)
-        sets = work.store(with_prefixes(sets, similarity, max_matches))
-        members = _candidate_tiles(work, sets, similarity, block_shingles).join(sets, "node")
+        sets = work.store(with_prefixes(sets, similarity, max_matches).withColumn("kind", _kind()))
+        kinds = work.store(_one_of_each_kind(sets))
+        members = _candidate_tiles(work, kinds, similarity, block_shingles).join(kinds, "node")
         # Tiles differ much in size. Ranges of them even that out, where hashes would not.
         tiles = members.repartitionByRange(*_TILE).groupBy(*_TILE)
         links = work.store(tiles.applyInArrow(lambda tile: _verify(tile, similarity), _LINKS))
-        return materialize(_classes(work, texts, links))
+        linked = work.store(_linked_texts(sets, kinds, links, similarity))
+        edges = links.union(linked).selectExpr("node AS a", "root AS b")
+        return materialize(_classes(work, texts, linked, connected_components(edges, work.store)))
 
 
 def _overlap_needed(similarity: Fraction) -> Column:
@@ -223,6 +228,17 @@ def _shared_shingles(work: Workspace, keyed: DataFrame, texts: DataFrame, width:
     )
 
 
+def _kind() -> Column:
+    return F.array(F.xxhash64("size", "shingles"), F.xxhash64("shingles", "size"))
+
+
+def _one_of_each_kind(sets: DataFrame) -> DataFrame:
+    """Sets of one kind compare alike with all others, so the first stands for all their copies."""
+    alike = (F.any_value(name).alias(name) for name in sets.drop("kind", "node", "copies").columns)
+    totals = F.min("node").alias("node"), F.sum("copies").alias("copies")
+    return sets.groupBy("kind").agg(*totals, *alike)
+
+
 def _candidate_tiles(
     work: Workspace, sets: DataFrame, similarity: Fraction, block_shingles: int
 ) -> DataFrame:
@@ -300,13 +316,31 @@ def _bit_sets(codes: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return rows
 
 
-def _classes(work: Workspace, texts: DataFrame, links: DataFrame) -> DataFrame:
+def _linked_texts(
+    sets: DataFrame, kinds: DataFrame, links: DataFrame, similarity: Fraction
+) -> DataFrame:
+    """The texts that link with another, each with the `root` of its kind and its `n_links`."""
+    overlap = F.size("shingles").cast("long")
+    union = 2 * F.col("size") - overlap
+    links_within = overlap * similarity.denominator >= union * similarity.numerator
+    outside = links.groupBy("node").agg(F.sum("n_links").alias("outside"))
+    per_kind = kinds.join(outside, "node", "left").select(
+        "kind",
+        F.col("node").alias("root"),
+        "outside",
+        F.when(links_within, F.col("copies")).alias("within"),
+    )
+    n_links = F.expr("ifnull(outside, 0) + ifnull(within - copies, 0) AS n_links")
+    return sets.join(per_kind, "kind").select("node", "root", n_links).where("n_links > 0")
+
+
+def _classes(
+    work: Workspace, texts: DataFrame, linked: DataFrame, components: DataFrame
+) -> DataFrame:
     """Each distinct text's `size`, `component_id` and `n_links`, and whether it `leads`."""
-    components = connected_components(links.selectExpr("node AS a", "root AS b"), work.store)
-    degrees = links.groupBy("node").agg(F.sum("n_links").alias("n_links"))
     placed = work.store(
         texts.join(components, "node", "left")
-        .join(degrees, "node", "left")
+        .join(linked.drop("root"), "node", "left")
         .withColumn("component", F.coalesce("component", "node"))
         .withColumn("n_links", F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1)
     )

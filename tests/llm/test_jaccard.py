@@ -52,6 +52,23 @@ def test_no_link_is_lost_in_large_groups(spark, width, threshold, max_matches, b
     assert_like_brute_force(result, rows, width, threshold)
 
 
+def test_texts_from_one_template_link_only_if_they_or_a_third_text_are_close_enough(spark):
+    def filled(template, n_words, n_own):
+        return [f"{prose(n_words, template)} {prose(n_own, f'{template}{n}')}" for n in range(6)]
+
+    close, apart, joined = filled("a", 60, 1), filled("b", 40, 3), filled("c", 40, 3)
+    rows = list(enumerate([*close, close[0], *apart, *joined, prose(40, "c")]))
+    result = jaccard_join(docs_of(spark, rows), 3, 0.9)
+    assert_like_brute_force(result, rows, 3, 0.9)
+    assert result.select("component_id").distinct().count() == 1 + 6 + 1
+
+
+def test_a_template_that_fills_a_whole_corpus_is_not_compared_pair_by_pair(spark):
+    text = f"concat('{prose(60, 'template')} ', id)"
+    docs = spark.range(100_000).selectExpr("id AS doc_id", f"{text} AS text")
+    assert tuples(jaccard_join(docs).select(*RESULTS).distinct()) == [(57, 0, 99_999)]
+
+
 def test_a_prefix_grows_until_it_would_take_in_a_common_shingle(spark):
     holders = {1: [2] * 20, 2: [2] * 5 + [9_000] * 15, 3: [2] * 3 + [9_000] * 17, 4: [2] * 17}
     rows = [(node, 20, list(zip(counts, range(20)))) for node, counts in holders.items()]
