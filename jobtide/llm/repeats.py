@@ -37,7 +37,7 @@ _BYTES_PER_SORT = 1 << 21
 
 
 def remove_repeats(
-    docs: DataFrame, min_bytes: int = 200, bucket_bytes: int = 1 << 17
+    docs: DataFrame, min_bytes: int = 200, bucket_bytes: int = 1 << 16
 ) -> DataFrame:
     """Cut out every byte covered by a string of `min_bytes` bytes that also starts elsewhere.
 
