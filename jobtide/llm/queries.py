@@ -141,5 +141,19 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return jaccard_join(_texts(spark, data_dir), shingle_words=3, threshold=0.9).drop("text")
 
 
+QUERIES = (
+    page_texts,
+    document_languages,
+    document_quality,
+    document_toxicity,
+    repeated_passages,
+    similar_documents,
+    benchmark_leaks,
+    token_counts,
+    source_mix,
+    document_shards,
+)
+
+
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_corpus_table(spark, data_dir).select("doc_id", "text")

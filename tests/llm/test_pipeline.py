@@ -5,7 +5,8 @@ from collections import Counter
 import pytest
 
 import corpus_pipeline
-from jobtide.llm import queries
+from jobtide.llm.__main__ import main
+from jobtide.llm.queries import QUERIES
 from jobtide.sources.scratch import materialize
 from jobtide.sources.tables import table_path
 from tests.llm import corpus
@@ -62,21 +63,12 @@ def test_the_sample_corpus_keeps_its_rows_unchanged(spark, sample_dir):
     assert len({row.text for row in rows}) == len(copies) > 0.7 * len(given)
 
 
-@pytest.mark.parametrize(
-    "query",
-    [
-        queries.repeated_passages,
-        queries.benchmark_leaks,
-        queries.document_shards,
-        queries.document_languages,
-        queries.token_counts,
-        queries.source_mix,
-        queries.document_quality,
-        queries.document_toxicity,
-        queries.page_texts,
-        queries.similar_documents,
-        corpus_pipeline.run,
-    ],
-)
+def test_a_query_runs_from_the_command_line(spark, tmp_path):
+    folder = write_corpus(tmp_path, pages=[{"page_id": 1, "html": "<article><p>A short note."}])
+    main(["page_texts", "--data", folder, "--output", f"{folder}/texts"])
+    assert spark.read.parquet(f"{folder}/texts").first().text == "A short note."
+
+
+@pytest.mark.parametrize("query", [*QUERIES, corpus_pipeline.run])
 def test_empty_tables_give_empty_results(spark, tmp_path, query):
     assert query(spark, write_corpus(tmp_path)).collect() == []
