@@ -54,7 +54,12 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule(
 def flag_contaminated(
     docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule()
 ) -> DataFrame:
-    """Add whether each document is `contaminated`, by `n_items`, with how many `matched_tokens`."""
+    """Add whether each document is `contaminated`, by `n_items`, with how many `matched_tokens`.
+
+    Long texts are searched whole, and null or empty ones are clean. Every row is judged by its own
+    text, also if its id is null or repeated, and keeps its other columns but for namesakes of those
+    three. An empty table stays empty.
+    """
     found = (
         _leaks(docs, benchmark, rule)
         .groupBy(*DOCUMENT_KEY)

@@ -52,6 +52,9 @@ def jaccard_join(
     Adds `n_shingles`, `n_links` (the number of linked rows) and `component_id`, the lowest id that
     links lead to, or null if none has an id. `max_matches` bounds the length of prefixes and
     `block_shingles` the size of blocks; neither changes the result.
+
+    Long texts are compared whole. Every row comes back, with its other columns but for namesakes of
+    those three. An empty table stays empty.
     """
     classes = _find_classes(docs, shingle_words, threshold, max_matches, block_shingles)
     return unpacked(

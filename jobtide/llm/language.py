@@ -112,6 +112,9 @@ def identify_language(
 
     A text without a letter, or any text if nothing was learned, is `und` with a score of 0. A tie
     goes to the first language by name, so text in an unknown script scores one over their number.
+
+    Long texts are read whole. Every row comes back, repeated or not, with its other columns but for
+    namesakes of those two. An empty table stays empty.
     """
     return annotate(docs, text_column, model, struct_of(lang_pred=TEXT, score=DOUBLE))
 

@@ -101,6 +101,10 @@ def extract_main_text(
 
     Blocks come in page order, one to a line, with character references decoded and each run of
     white space as one space. A page that is null, empty or all boilerplate gives an empty text.
+    Where both labels cost the same, a block is left out.
+
+    Long pages are read whole. Every row comes back, repeated or not, with its other columns but for
+    namesakes of those two. An empty table stays empty.
     """
     extract = partial(main_text, weights=dict(weights))
 

@@ -62,6 +62,9 @@ def mix_sources(
     Null is a source like any other. A source without a positive weight gives nothing, and nor does
     a text without words. The same input and `seed` give the same mix, however it is partitioned.
     `bucket_rows` is the least number of rows that are ranked together and does not change the mix.
+
+    Each row is a document, also if its id is null or repeated, and a long one spans several blocks.
+    Columns other than `doc_id`, `text` and `source` are ignored. An empty table gives an empty mix.
     """
     if volume < 0 or min(max_epochs, block_words, bucket_rows) < 1:
         raise ValueError("Need a volume of 0 or more, and epochs, blocks and buckets of 1 or more")

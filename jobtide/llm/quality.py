@@ -61,6 +61,9 @@ def judge_quality(
 
     A document fails the base rules with fewer than `min_words`, as null and empty ones do, or with
     more than `max_repeat_percent` of them repeated. Any other is kept from `min_score` upwards.
+
+    Long texts are counted whole. Every row comes back, repeated or not, with its other columns but
+    for namesakes of the results. An empty table stays empty.
     """
     rules = {"min_words": min_words, "max_repeat_percent": max_repeat_percent}
     judge = partial(_judge, model=model, min_score=min_score, **rules)

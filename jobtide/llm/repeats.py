@@ -48,6 +48,9 @@ def remove_repeats(
     Adds `removed`, the maximal byte ranges (`start`, `end`) that were cut, and `kept`, the other
     bytes. That is binary, since a cut may fall inside a character. `bucket_bytes` bounds what is
     sorted together and does not change the result.
+
+    Long texts are searched whole. Every row comes back, whatever its id, with its other columns but
+    for namesakes of those two. An empty table stays empty.
     """
     if min_bytes < WORD_BYTES or bucket_bytes < 2 * min_bytes:
         raise ValueError(f"Need {WORD_BYTES} <= min_bytes <= bucket_bytes / 2")

@@ -52,7 +52,9 @@ def assign_shards(docs: DataFrame, shards: Sequence[str], slots: int = TABLE_SLO
     """Add each document's `slot` and `shard`, without a shuffle.
 
     The slot comes from the id, so copies of a text and the rows of a large source spread evenly,
-    and rows with one id stay together. A row without an id is placed by its text.
+    and rows with one id stay together. A row without an id is placed by its whole text, null
+    counting as empty. Other columns stay, but for namesakes of those two, and so do repeated rows.
+    An empty table stays empty.
     """
     table = pa.table({"slot": range(slots), "shard": lookup_table(shards, slots)})
     key = F.xxhash64(F.col("doc_id").cast("long"), F.when(F.isnull("doc_id"), utf8("text")))

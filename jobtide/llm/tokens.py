@@ -40,7 +40,8 @@ def count_tokens(docs: DataFrame, vocabulary_path: str, text_column: str = "text
     """Add `n_tokens`, as the `tokenizers` library counts them with this byte-level BPE file.
 
     Nothing is added, cut off or padded, and a special token inside a text counts as one. A null or
-    empty text has none. Only the machine that starts the job reads the file.
+    empty text has none. Every row comes back, repeated or not, with its other columns but for an
+    earlier `n_tokens`, and an empty table stays empty. The executors need not see the file.
     """
     counter = TokenCounter(vocabulary_path)
     return annotate(docs, text_column, counter, struct_of(n_tokens=LONG), _CHUNK_BYTES)

@@ -85,7 +85,9 @@ def score_toxicity(
 ) -> DataFrame:
     """Add a `score` from 0 to 1, from the text alone, and `predicted`: 1 from `threshold` upwards.
 
-    A null or empty text is scored like any other, with every feature at zero.
+    A null or empty text is scored like any other, with every feature at zero, and a long one is
+    read whole. Every row comes back, repeated or not, with its other columns but for namesakes of
+    those two. An empty table stays empty.
     """
 
     def scored(texts: list[str]) -> dict[str, np.ndarray]:
