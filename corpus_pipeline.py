@@ -1,7 +1,8 @@
 """From raw documents to a sharded training mix.
 
 Each stage takes a session, all the documents that the stage before it kept, and the folder of the
-corpus's other tables. All but the last return the columns that they were given.
+corpus's other tables. All but the last return the columns that they were given, whatever their
+names; the last replaces any `slot` or `shard`. All read texts whole, and keep an empty table empty.
 """
 
 from pyspark.sql import DataFrame, SparkSession
