@@ -32,7 +32,7 @@ BLOCK_SHINGLES = 1 << 17
 
 _SHINGLES = struct_of(size=LONG, shingles=ArrayType(LONG))
 _LINKS = struct_of(node=LONG, root=LONG, n_links=LONG)
-_BLOCK_TEXTS = 256
+_BLOCK_TEXTS = 128
 _TILE = ("block", "other_block")
 
 
