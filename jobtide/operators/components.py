@@ -2,7 +2,8 @@
 
 The method is randomised contraction (Bögeholz, Brand and Todor, "In-database connected component
 analysis", 2020). Each pass merges every node into the neighbour with the lowest hash, which
-shrinks the graph by a constant factor however long its chains are.
+shrinks the graph by a constant factor however long its chains are. The first pass takes the lowest
+neighbour itself: groups usually come as links to their lowest member, and those then merge at once.
 """
 
 from pyspark.sql import DataFrame
@@ -31,11 +32,9 @@ def connected_components(links: DataFrame, store: Store = materialize) -> DataFr
 
 
 def _leaders(links: DataFrame, seed: int) -> DataFrame:
-    """For each node, whichever of itself and its neighbours has the lowest hash."""
-    ends = [
-        F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("leader"))
-        for end in ("a", "b")
-    ]
+    """For each node, the lowest of itself and its neighbours: by hash, or for seed 0 by value."""
+    hashes = {end: F.xxhash64(F.lit(seed), end) if seed else F.lit(0) for end in ("a", "b")}
+    ends = [F.struct(hashes[end].alias("hash"), F.col(end).alias("leader")) for end in hashes]
     return (
         links.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ends).alias("lower"))
         .groupBy("node")
