@@ -5,7 +5,7 @@ stored, and null is a value of its own. Ties at a limit go to the lower name, so
 depend on partitioning. Windows run only over grouped rows, never over listings.
 
 All reports but the two that need titles start from one of the `summaries`, and accept that
-summary in place of the history.
+summary in place of the history. Those two can take their company figures from one.
 """
 
 from collections.abc import Callable
@@ -18,6 +18,7 @@ from jobtide.functions.measures import comma_list, share_of_total, whole_percent
 from jobtide.functions.skills import split_at_separator
 from jobtide.operators.scaling import top
 from jobtide.operators.summaries import (
+    CompanyFigures,
     Listings,
     Summary,
     company_figures,
@@ -30,11 +31,18 @@ from jobtide.operators.summaries import (
 Report = Callable[[Listings], DataFrame]
 
 
-def overview(jobs: DataFrame) -> DataFrame:
-    """The size and the time span of the history, in one row."""
+def overview(jobs: DataFrame, companies: CompanyFigures | None = None) -> DataFrame:
+    """The size and the time span of the history, in one row.
+
+    With the history's `company_summary` as `companies`, only titles are left to count distinctly.
+    """
+    if companies is None:
+        n_companies = F.count_distinct("company")
+    else:
+        n_companies = companies.rows.agg(F.count("company")).scalar()
     return jobs.agg(
         F.count("*").alias("total_listings"),
-        F.count_distinct("company").alias("unique_companies"),
+        n_companies.alias("unique_companies"),
         F.count_distinct("title").alias("unique_job_titles"),
         F.min("scraped_at").alias("first_scraped"),
         F.max("scraped_at").alias("last_scraped"),
@@ -62,13 +70,19 @@ def top_companies(jobs: Listings, limit: int = 20) -> DataFrame:
     return top(companies, "open_roles", "company", limit)
 
 
-def intern_companies(jobs: DataFrame, limit: int = 20) -> DataFrame:
+def intern_companies(
+    jobs: DataFrame, limit: int = 20, companies: CompanyFigures | None = None
+) -> DataFrame:
     """The companies with the most internship listings, and all their distinct titles.
 
-    Titles are free text, so they are gathered only for the companies that make the cut.
+    Titles are free text, so they are gathered only for the companies that make the cut. With the
+    history's `company_summary` as `companies`, finding those takes no scan.
     """
     internships = jobs.where(is_internship())
-    counts = internships.groupBy("company").agg(F.count("*").alias("intern_roles"))
+    if companies is None:
+        counts = internships.groupBy("company").agg(F.count("*").alias("intern_roles"))
+    else:
+        counts = companies.rows.where("intern_roles > 0").select("company", "intern_roles")
     leaders = top(counts, "intern_roles", "company", limit)
     titles = internships.select(F.col("company").alias("employer"), "title")
     return (

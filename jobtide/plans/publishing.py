@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from jobtide.operators import dashboard
 from jobtide.operators.dashboard import EVERYTHING, FACETS, Facets
 from jobtide.operators.reports import SHARED_SUMMARY
+from jobtide.operators.summaries import company_summary
 from jobtide.plans.snapshots import load_jobs
 from jobtide.sources.csv_files import read_csv, write_csv
 from jobtide.sources.folders import Folder
@@ -26,15 +27,17 @@ def publish_reports(
 ) -> dict[str, DataFrame]:
     """Store each of the seventeen reports in a folder of its name; return them as read back.
 
-    Fifteen of them come from three shared summaries, each of which takes one pass to make.
-    The history is left registered as the view `jobs`, for follow-up questions in SQL.
+    Fifteen of them come from three shared summaries, each of which takes one pass to make, and the
+    other two take one pass each. The history is left registered as the view `jobs`, for follow-up
+    questions in SQL.
     """
     jobs = scan_jobs(spark, history_path)
     shared = set(SHARED_SUMMARY.values()) - {None}
     with Workspace(spark) as work:
         stored = concurrently(spark, lambda summary: summary(jobs).transform(work.store), shared)
+        figures = stored[company_summary]
         reports = {
-            report.__name__: report(stored.get(summary, jobs))
+            report.__name__: report(stored[summary]) if summary else report(jobs, companies=figures)
             for report, summary in SHARED_SUMMARY.items()
         }
         return publish(spark, reports, output_dir)
