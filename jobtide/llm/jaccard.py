@@ -10,6 +10,9 @@ that no other text has, as the pages of one template do. Texts that share a pref
 blocks of bounded size, and the join pairs blocks, not texts. A task filters and verifies the texts
 of two blocks, a *tile*, and reports one row for each. So no group of near copies is gathered in one
 place or listed in pairs.
+
+No prefix can prune among near copies that all link. Where they are many, `cliques` proves their
+links in linear work, and their blocks are paired only with those of other texts.
 """
 
 from fractions import Fraction
@@ -22,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from jobtide.llm.arrays import Texts, changes, hash_windows, owners_of, ranges, starts_of
+from jobtide.llm.cliques import find_cliques, links_in_cliques
 from jobtide.llm.frames import WORD_PATTERN, annotate, list_array, packed, unpacked, utf8
 from jobtide.operators.components import connected_components
 from jobtide.schemas import LONG, struct_of
@@ -135,10 +139,12 @@ def _find_classes(
         sets = _shared_shingles(work, keyed, texts, width)
         sets = work.store(with_prefixes(sets, similarity, max_matches).withColumn("kind", _kind()))
         kinds = work.store(_one_of_each_kind(sets))
-        members = _candidate_tiles(work, kinds, similarity, block_shingles).join(kinds, "node")
+        grouped = kinds.join(find_cliques(work, kinds, similarity, _BLOCK_TEXTS), "node", "left")
+        members = _candidate_tiles(work, grouped, similarity, block_shingles).join(kinds, "node")
         # Tiles differ much in size. Ranges of them even that out, where hashes would not.
         tiles = members.repartitionByRange(*_TILE).groupBy(*_TILE)
-        links = work.store(tiles.applyInArrow(lambda tile: _verify(tile, similarity), _LINKS))
+        verified = tiles.applyInArrow(lambda tile: _verify(tile, similarity), _LINKS)
+        links = work.store(verified.union(links_in_cliques(work, grouped)))
         linked = work.store(_linked_texts(sets, kinds, links, similarity))
         edges = links.union(linked).selectExpr("node AS a", "root AS b")
         return materialize(_classes(work, texts, linked, connected_components(edges, work.store)))
@@ -247,15 +253,17 @@ def _candidate_tiles(
 ) -> DataFrame:
     """For each two blocks whose prefixes match often enough, the nodes that take part in that.
 
-    A block holds sets with one `home`, the most widely held shingle of their prefixes.
+    A block holds sets of one `clique`, or of none, that have one `home`: the most widely held
+    shingle of their prefixes.
     """
+    sets = sets.withColumn("home", F.xxhash64("home", "clique"))
     weight = F.greatest(F.size("shingles") / block_shingles, F.lit(1 / _BLOCK_TEXTS))
     homes = work.store(sets.groupBy("home").agg(F.ceil(F.sum(weight)).alias("blocks")))
     block = F.xxhash64("home", F.pmod(F.xxhash64("node"), F.col("blocks")))
     postings = work.store(
         sets.join(homes, "home")
         .withColumn("shingle", F.explode(F.slice("shingles", 1, F.col("prefix"))))
-        .groupBy("shingle", block.alias("block"))
+        .groupBy("shingle", "clique", block.alias("block"))
         .agg(
             F.sort_array(F.collect_list("node")).alias("nodes"),
             F.min("matches").alias("matches"),
@@ -263,14 +271,12 @@ def _candidate_tiles(
             F.max("size").alias("size"),
         )
     )
-    others = postings.toDF("shingle", *(f"other_{name}" for name in postings.columns[1:]))
 
     def union(nodes: str) -> Column:
         return F.array_distinct(F.flatten(F.collect_set(nodes))).alias(nodes)
 
     return (
-        postings.join(others, "shingle")
-        .where("block < other_block OR (block = other_block AND size(nodes) > 1)")
+        _pair_postings(postings)
         .where("size >= other_needed AND other_size >= needed")
         .groupBy(*_TILE)
         .agg(
@@ -284,6 +290,19 @@ def _candidate_tiles(
     )
 
 
+def _pair_postings(postings: DataFrame) -> DataFrame:
+    """Each two blocks that have a shingle, once. Two blocks of one clique never meet in a join."""
+    others = postings.toDF("shingle", *(f"other_{name}" for name in postings.columns[1:]))
+    in_order = F.expr("block < other_block OR (block = other_block AND size(nodes) > 1)")
+    loose = postings.where(F.isnull("clique")).join(others, "shingle")
+    between_cliques = (
+        postings.join(others.select("shingle", "other_clique").distinct(), "shingle")
+        .where("clique < other_clique")
+        .join(others, ["shingle", "other_clique"])
+    )
+    return loose.where(in_order | F.isnotnull("other_clique")).unionByName(between_cliques)
+
+
 def _verify(tile: pa.Table, similarity: Fraction) -> pa.Table:
     """The linked nodes of one tile, each with its links there and a `root` that it is joined to."""
     node, size, copies, matches, prefix, is_left = (

@@ -6,7 +6,9 @@ from random import Random
 import pytest
 
 from jobtide.llm import queries
+from jobtide.llm.cliques import find_cliques
 from jobtide.llm.jaccard import drop_near_duplicates, jaccard_join, with_prefixes
+from jobtide.sources.scratch import Workspace
 from tests.llm.corpus import assert_passed_through, docs_of, odd_rows, prose, with_clashes
 from tests.llm.plain import jaccard_classes
 from tests.support import read_rows, tuples
@@ -69,6 +71,35 @@ def test_a_template_that_fills_a_whole_corpus_is_not_compared_pair_by_pair(spark
     assert tuples(jaccard_join(docs).select(*RESULTS).distinct()) == [(57, 0, 99_999)]
 
 
+@pytest.mark.parametrize("width, threshold", [(3, 0.9), (5, 0.8)])
+def test_links_in_between_and_around_two_crowds_are_each_counted_once(spark, width, threshold):
+    random, texts = Random(width), []
+    first = prose(130, "crowd").split()
+    second = [*first[:-6], *prose(6, "other ending").split()]
+    second[40] = "changed"
+    for original in (first, second):
+        for edits in [0] * 2 + [1] * 260 + [2, 3, 4] * 15:
+            words = list(original)
+            for _ in range(edits):
+                words[random.randrange(len(words))] = random.choice("xyz")
+            texts.append(" ".join(words))
+    rows = list(enumerate(texts))
+    result = jaccard_join(docs_of(spark, rows), width, threshold)
+    assert_like_brute_force(result, rows, width, threshold)
+
+
+def test_a_clique_reaches_exactly_as_far_as_links_are_certain(spark):
+    centre = set(range(38))
+    close = [centre - {gone} | {100 + gone} for gone in centre]
+    far = [centre - {36, 37}, centre | {200, 201, 202}, {0, 1, 2}, {300, 301}]
+    rows = [(node, len(own), list(own)) for node, own in enumerate(close + far)]
+    sets = spark.createDataFrame(rows, "node long, size long, shingles array<long>")
+    with Workspace(spark) as work:
+        found = find_cliques(work, sets, Fraction(9, 10), min_crowd=10)
+        assert {row.node for row in found.collect()} == set(range(len(close)))
+        assert found.select("clique").distinct().count() == 1
+
+
 def test_a_prefix_grows_until_it_would_take_in_a_common_shingle(spark):
     holders = {1: [2] * 20, 2: [2] * 5 + [9_000] * 15, 3: [2] * 3 + [9_000] * 17, 4: [2] * 17}
     rows = [(node, 20, list(zip(counts, range(20)))) for node, counts in holders.items()]
