@@ -4,6 +4,10 @@ Documents and items are read as templates, and their windows of tokens are joine
 windows that a document shares with an item at one offset form an alignment. It counts only if its
 slots are consistent: where the item repeats a value the document repeats one too, and different
 names stay different. That tells a re-parameterised question from text that is merely worded alike.
+
+Windows count however many slots they have. But slots alone do not tell an item from any other list
+of numbers or names, so an alignment as a whole must also keep some of the item's wording: half a
+window of words or, if the item has fewer, as many as it has and at least two.
 """
 
 from dataclasses import dataclass
@@ -122,12 +126,12 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule) -> DataFrame:
         widths = sought.agg(F.collect_set(width)).first()[0] or [rule.window_tokens]
         read = partial(reader.read, widths=widths, wanted=_BloomFilter(sought, rule.filter_bits))
         texts = docs.select("doc_id", *document_key(), text)
-        leaks = _coverage(_alignments(expand(texts, read, WINDOWS), sought))
+        leaks = _coverage(_alignments(expand(texts, read, WINDOWS), sought, rule))
         enough = F.least(F.lit(rule.enough_tokens), F.col("item_tokens") * rule.enough_share)
         return materialize(leaks.where(F.col("matched_tokens") >= enough))
 
 
-def _alignments(seen: DataFrame, sought: DataFrame) -> DataFrame:
+def _alignments(seen: DataFrame, sought: DataFrame, rule: LeakRule) -> DataFrame:
     """The consistent alignments of documents with items, and the tokens that each `covers`."""
     sought = sought.selectExpr(
         "window",
@@ -136,22 +140,28 @@ def _alignments(seen: DataFrame, sought: DataFrame) -> DataFrame:
         "types",
         "position AS item_position",
         "n_tokens AS item_tokens",
+        "n_words AS item_words",
         "values AS item_values",
+        "sequence(position, position + size(values) - 1) AS places",
     )
     first, slots = F.col("item_position"), F.col("slots")
     tokens = F.arrays_zip("types", "item_values", "values")
+    wording = F.filter("places", lambda _, n: _is_wording(tokens[n]))
+    enough_wording = F.least(F.lit(rule.window_tokens / 2), F.greatest("item_words", F.lit(2)))
     names = F.filter(slots, lambda slot: slot["types"] == NAME)
     variables = F.transform(slots, lambda slot: F.struct(slot["types"], slot["item_values"]))
     return (
         seen.drop("types")
         .join(sought, "window")
-        .groupBy(*_PAIR, "literal", (F.col("position") - first).alias("offset"))
+        .groupBy(*_PAIR, "item_words", "literal", (F.col("position") - first).alias("offset"))
         .agg(
-            _union(F.sequence(first, first + F.size("values") - 1)).alias("covers"),
+            _union(F.col("places")).alias("covers"),
+            F.size(_union(wording)).alias("wording"),
             _union(F.filter(tokens, lambda token: token["types"] != WORD)).alias("slots"),
             F.min("start").alias("start"),
             F.max("end").alias("end"),
         )
+        .where(F.col("literal") | (F.col("wording") >= enough_wording))
         .where(_all_differ(variables) & _all_differ(names["values"]))
         .withColumn("changed", F.exists(slots, lambda slot: slot["item_values"] != slot["values"]))
     )
@@ -170,6 +180,12 @@ def _coverage(alignments: DataFrame) -> DataFrame:
     )
 
 
+def _is_wording(token: Column) -> Column:
+    """An unchanged name counts as a word, since the first word of a sentence reads as a name."""
+    unchanged = token["item_values"] == token["values"]
+    return (token["types"] == WORD) | ((token["types"] == NAME) & unchanged)
+
+
 def _union(arrays: Column) -> Column:
     return F.array_distinct(F.flatten(F.collect_set(arrays)))
 

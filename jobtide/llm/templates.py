@@ -1,13 +1,13 @@
 """Reading text as a template, with typed slots in the place of numbers, names and units."""
 
 import unicodedata
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql.types import ArrayType, BooleanType, ByteType
 
-from jobtide.llm.arrays import Spans, Texts, WordLists, hash_windows, mix, ranges
+from jobtide.llm.arrays import Spans, Texts, WordLists, chain, hash_windows, mix, ranges
 from jobtide.llm.frames import decoded, list_array
 from jobtide.schemas import INT, LONG, struct_of
 
@@ -42,6 +42,7 @@ WINDOWS = struct_of(
     literal=BooleanType(),
     position=INT,
     n_tokens=INT,
+    n_words=INT,
     start=INT,
     end=INT,
     values=ArrayType(LONG),
@@ -56,7 +57,7 @@ class WindowReader:
     """Hashes every run of so many tokens twice: as it is written, and as a template.
 
     Case and punctuation are ignored, but a name is known by its capital. The literal reading is
-    there for copies that have lost theirs. A template of mostly slots says too little to match.
+    there for copies that have lost theirs.
     """
 
     def __init__(self):
@@ -74,13 +75,13 @@ class WindowReader:
         """The `WINDOWS` whose hashes are `wanted`, and the number of the text that each is in."""
         laid_out = Texts(decoded(texts))
         tokens, values, types, template = self._tokenize(laid_out)
-        slots_before = np.append(0, np.cumsum(types != WORD))
+        is_word = types == WORD
         found = []
         for width in widths:
             firsts = tokens.windows(width)
-            telling = firsts[2 * (slots_before[firsts + width] - slots_before[firsts]) <= width]
-            for literal, reading, at in ((True, values, firsts), (False, template, telling)):
-                hashes = hash_windows(reading, at, width)
+            readings = [(True, firsts, hash_windows(values, firsts, width))]
+            readings += [(False, *part) for part in _templates(tokens, template, is_word, width)]
+            for literal, at, hashes in readings:
                 chosen = wanted(hashes) if wanted else np.arange(len(at))
                 kind = np.full(len(chosen), width), np.full(len(chosen), literal)
                 found.append((at[chosen], hashes[chosen], *kind))
@@ -92,6 +93,7 @@ class WindowReader:
             "literal": literal,
             "position": firsts - np.searchsorted(tokens.owners, owners),
             "n_tokens": tokens.per_text[owners],
+            "n_words": tokens.count(is_word)[owners],
             "start": tokens.starts[firsts] - laid_out.starts[owners],
             "end": tokens.ends[firsts + lengths - 1] - laid_out.starts[owners],
             "values": list_array(values[covered].view(np.int64), lengths),
@@ -120,6 +122,28 @@ class WindowReader:
         return tokens, values, types, mix(np.where(placeholders, placeholders, values))
 
 
+def _templates(
+    tokens: Spans, template: np.ndarray, is_word: np.ndarray, width: int
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The first tokens and the hashes of the template windows, in several parts.
+
+    A window of nothing but slots would fit any table of numbers at every offset. So it is hashed
+    with the nearest word and its distance, once for each side on which its text has a word.
+    """
+    firsts, words = tokens.windows(width), np.flatnonzero(is_word)
+    hashes = hash_windows(template, firsts, width)
+    words_before = np.append(0, np.cumsum(is_word))
+    worded = words_before[firsts + width] > words_before[firsts]
+    yield firsts[worded], hashes[worded]
+
+    firsts, hashes = firsts[~worded], hashes[~worded]
+    for nearest in (words_before[firsts] - 1, words_before[firsts]):
+        tied = np.flatnonzero((nearest >= 0) & (nearest < len(words)))
+        tied = tied[tokens.owners[words[nearest[tied]]] == tokens.owners[firsts[tied]]]
+        at, word = firsts[tied], words[nearest[tied]]
+        yield at, mix(chain(chain(hashes[tied], template[word]), (word - at).view(np.uint64)))
+
+
 def _character_class(char: str) -> int:
     category = unicodedata.category(char)
     if category[0] in "LM":

@@ -66,6 +66,30 @@ def test_tables_of_other_numbers_are_no_leak(spark):
     assert tuples(decontaminate(docs_of(spark, rows), items), "doc_id") == [(50,)]
 
 
+def test_questions_of_mostly_slots_are_found_with_other_values(spark):
+    def numbers(first):
+        return ", ".join(map(str, range(first, first + 20)))
+
+    race = "{} runs {} km in {} minutes. {} runs {} km in {} minutes. Who is faster?"
+    items_and_variants = [
+        (race.format("Alice", 3, 20, "Bob", 5, 30), race.format("Omar", 4, 25, "Mei", 6, 45)),
+        (f"What is the mean of {numbers(0)}?", f"What is the mean of {numbers(50)}?"),
+        (f"{numbers(100)}: which are prime?", f"{numbers(150)}: which are prime?"),
+        ("Sort 5, 3, 8, 1 descending", "Sort 2, 9, 4, 7 descending"),
+    ]
+    items, variants = zip(*items_and_variants)
+    clean = [
+        race.format("Omar", 4, 25, "Omar", 6, 45),
+        f"a table of {numbers(50)} which goes on",
+        "Floors 9, 7, 4, 2 descending",
+    ]
+    texts = [f"{prose(30, 'start')} {text} {prose(30, 'end')}" for text in [*variants, *clean]]
+    benchmark = literal_table(spark, list(enumerate(items)), BENCHMARK)
+    leaks = find_leaks(docs_of(spark, enumerate(texts)), benchmark)
+    found = tuples(leaks, "doc_id", "item_id", "matched_tokens", "item_tokens", "reparameterised")
+    assert found == [(n, n, size, size, True) for n, size in enumerate([17, 25, 23, 6])]
+
+
 def test_odd_rows(spark, benchmark):
     leaky = [(907, ITEM), (None, f"{prose(60_000, 1)} {ITEM}"), (8, ITEM), (8, ITEM)]
     docs = with_clashes(docs_of(spark, odd_rows() + leaky), *RESULTS)
