@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from jobtide.llm.frames import DOCUMENT_KEY, document_key, expand, packed, unpacked, utf8
-from jobtide.llm.templates import NAME, WINDOWS, WORD, WindowReader
+from jobtide.llm.templates import CHARACTER, NAME, WINDOWS, WORD, WindowReader
 from jobtide.sources.scratch import Workspace, materialize
 
 _PAIR = ("doc_id", *DOCUMENT_KEY, "item_id", "item", "item_tokens")
@@ -29,9 +29,12 @@ class LeakRule:
     """When a document holds an item.
 
     Consistent windows of `window_tokens` must cover `enough_tokens` of the item, or `enough_share`
-    of it. An item shorter than a window is matched whole, and one of fewer than `min_item_tokens`
-    is not looked for, since ordinary text would hold it. `filter_bits` is the logarithm of the size
-    of a Bloom filter that keeps most windows out of the join; it does not change the result.
+    of it. In a script without blanks each character is a token, but counts half towards
+    `enough_tokens`, being less than a word. An item shorter than a window is matched whole. One of
+    fewer than `min_item_tokens` is matched with its own values, and only if it spans
+    `min_item_chars`, since ordinary text would hold a shorter one. `filter_bits` is the logarithm
+    of the size of a Bloom filter that keeps most windows out of the join; it does not change the
+    result.
     """
 
     window_tokens: int = 8
@@ -39,6 +42,7 @@ class LeakRule:
     enough_share: float = 0.7
     min_item_tokens: int = 5
     filter_bits: int = 24
+    min_item_chars: int = 20
 
     def __post_init__(self):
         if not 1 <= self.min_item_tokens <= self.window_tokens or not 6 <= self.filter_bits <= 28:
@@ -115,20 +119,23 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule) -> DataFrame:
     reader = WindowReader()
     text = utf8("text").alias("text")
     items = benchmark.select("item_id", F.xxhash64("text").alias("item"), text)
-    read_items = partial(reader.read, widths=range(rule.min_item_tokens, rule.window_tokens + 1))
+    read_items = partial(reader.read, widths=range(1, rule.window_tokens + 1))
     width = F.size("values")
+    is_long = F.col("end") - F.col("start") >= rule.min_item_chars
+    distinctive = (width >= rule.min_item_tokens) | (F.col("literal") & is_long)
     with Workspace(docs.sparkSession) as work:
         sought = work.store(
             expand(items.distinct(), read_items, WINDOWS).where(
-                width == F.least("n_tokens", F.lit(rule.window_tokens))
+                (width == F.least("n_tokens", F.lit(rule.window_tokens))) & distinctive
             )
         )
         widths = sought.agg(F.collect_set(width)).first()[0] or [rule.window_tokens]
         read = partial(reader.read, widths=widths, wanted=_BloomFilter(sought, rule.filter_bits))
         texts = docs.select("doc_id", *document_key(), text)
         leaks = _coverage(_alignments(expand(texts, read, WINDOWS), sought, rule))
-        enough = F.least(F.lit(rule.enough_tokens), F.col("item_tokens") * rule.enough_share)
-        return materialize(leaks.where(F.col("matched_tokens") >= enough))
+        many = F.col("matched_tokens") - F.col("characters") / 2 >= rule.enough_tokens
+        most = F.col("matched_tokens") >= F.col("item_tokens") * rule.enough_share
+        return materialize(leaks.where(many | most).drop("characters"))
 
 
 def _alignments(seen: DataFrame, sought: DataFrame, rule: LeakRule) -> DataFrame:
@@ -146,6 +153,7 @@ def _alignments(seen: DataFrame, sought: DataFrame, rule: LeakRule) -> DataFrame
     )
     first, slots = F.col("item_position"), F.col("slots")
     tokens = F.arrays_zip("types", "item_values", "values")
+    characters = F.filter("places", lambda _, n: F.col("types")[n] == CHARACTER)
     wording = F.filter("places", lambda _, n: _is_wording(tokens[n]))
     enough_wording = F.least(F.lit(rule.window_tokens / 2), F.greatest("item_words", F.lit(2)))
     names = F.filter(slots, lambda slot: slot["types"] == NAME)
@@ -156,8 +164,9 @@ def _alignments(seen: DataFrame, sought: DataFrame, rule: LeakRule) -> DataFrame
         .groupBy(*_PAIR, "item_words", "literal", (F.col("position") - first).alias("offset"))
         .agg(
             _union(F.col("places")).alias("covers"),
+            _union(characters).alias("characters"),
             F.size(_union(wording)).alias("wording"),
-            _union(F.filter(tokens, lambda token: token["types"] != WORD)).alias("slots"),
+            _union(F.filter(tokens, lambda token: token["types"] > WORD)).alias("slots"),
             F.min("start").alias("start"),
             F.max("end").alias("end"),
         )
@@ -172,6 +181,7 @@ def _coverage(alignments: DataFrame) -> DataFrame:
         alignments.groupBy(*_PAIR)
         .agg(
             F.size(_union(F.col("covers"))).alias("matched_tokens"),
+            F.size(_union(F.col("characters"))).alias("characters"),
             F.min("start").alias("start"),
             F.max("end").alias("end"),
             F.bool_or("changed").alias("reparameterised"),
@@ -183,7 +193,7 @@ def _coverage(alignments: DataFrame) -> DataFrame:
 def _is_wording(token: Column) -> Column:
     """An unchanged name counts as a word, since the first word of a sentence reads as a name."""
     unchanged = token["item_values"] == token["values"]
-    return (token["types"] == WORD) | ((token["types"] == NAME) & unchanged)
+    return (token["types"] <= WORD) | ((token["types"] == NAME) & unchanged)
 
 
 def _union(arrays: Column) -> Column:

@@ -11,8 +11,14 @@ from jobtide.llm.arrays import Spans, Texts, WordLists, chain, hash_windows, mix
 from jobtide.llm.frames import decoded, list_array
 from jobtide.schemas import INT, LONG, struct_of
 
-# The types of tokens. All but the first are slots.
-WORD, NUMBER, UNIT, NAME = range(4)
+# The types of tokens. Those after WORD are slots.
+CHARACTER, WORD, NUMBER, UNIT, NAME = range(-1, 4)
+
+# Scripts without blanks between words, as the Unicode names of their characters begin.
+UNSPACED_SCRIPTS = (
+    *("CJK", "IDEOGRAPHIC", "HIRAGANA", "KATAKANA", "HALFWIDTH KATAKANA", "BOPOMOFO", "YI "),
+    *("THAI", "LAO", "KHMER", "MYANMAR", "TAI ", "NEW TAI LUE", "JAVANESE", "BALINESE"),
+)
 
 NUMBER_WORDS = """
     zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen
@@ -50,14 +56,14 @@ WINDOWS = struct_of(
 )
 
 _PRONOUN, _OPENER = 4, 5
-_LETTER, _DIGIT, _SIGN, _SEPARATOR = range(1, 5)
+_LETTER, _UNSPACED, _UNSPACED_ODD, _DIGIT, _SIGN, _SEPARATOR = range(1, 7)
 
 
 class WindowReader:
     """Hashes every run of so many tokens twice: as it is written, and as a template.
 
     Case and punctuation are ignored, but a name is known by its capital. The literal reading is
-    there for copies that have lost theirs.
+    there for copies that have lost theirs. In a script without blanks each character is a token.
     """
 
     def __init__(self):
@@ -75,7 +81,7 @@ class WindowReader:
         """The `WINDOWS` whose hashes are `wanted`, and the number of the text that each is in."""
         laid_out = Texts(decoded(texts))
         tokens, values, types, template = self._tokenize(laid_out)
-        is_word = types == WORD
+        is_word = types <= WORD
         found = []
         for width in widths:
             firsts = tokens.windows(width)
@@ -108,6 +114,9 @@ class WindowReader:
         # "$5" and "5%" have a unit, and "1,250.5" is one number. Elsewhere these are punctuation.
         is_sign = classes[marks] == _SIGN
         classes[marks] = np.where(is_sign, _SIGN * (before | after), _DIGIT * (before & after))
+        # Neighbours get different classes, so that they form no run.
+        at_odd_places = classes[1::2]
+        at_odd_places[at_odd_places == _UNSPACED] = _UNSPACED_ODD
 
         tokens, lowered = texts.spans(classes), texts.lowered()
         values, first_classes = tokens.hashes(lowered), classes[tokens.starts]
@@ -119,6 +128,7 @@ class WindowReader:
         types = np.select([is_number, is_unit, is_name], [NUMBER, UNIT, NAME], WORD).astype(np.int8)
 
         placeholders = np.where(listed == _PRONOUN, listed, types).astype(np.uint64)
+        types[(first_classes == _UNSPACED) | (first_classes == _UNSPACED_ODD)] = CHARACTER
         return tokens, values, types, mix(np.where(placeholders, placeholders, values))
 
 
@@ -147,7 +157,7 @@ def _templates(
 def _character_class(char: str) -> int:
     category = unicodedata.category(char)
     if category[0] in "LM":
-        return _LETTER
+        return _UNSPACED if unicodedata.name(char, "").startswith(UNSPACED_SCRIPTS) else _LETTER
     if category[0] == "N":
         return _DIGIT
     if category == "Sc" or char in "%°":

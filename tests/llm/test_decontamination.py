@@ -90,6 +90,38 @@ def test_questions_of_mostly_slots_are_found_with_other_values(spark):
     assert found == [(n, n, size, size, True) for n, size in enumerate([17, 25, 23, 6])]
 
 
+def test_long_items_of_few_words_or_without_blanks_are_found(spark):
+    apples = "小明有{}个苹果，他又买了一些，现在有多少个？"
+    items = [
+        "世界上最长的河流是哪一条，它流经哪些国家？",
+        "次のうち正しいものはどれか。日本で一番高い山は富士山である。",
+        "แม่น้ำที่ยาวที่สุดในโลกคืออะไร",
+        "Who founded Constantinople?",
+        "Donaudampfschifffahrtsgesellschaft",
+        apples.format(3),
+        "是的",
+        "None of these",
+    ]
+    texts = [
+        f"请回答{items[0]}谢谢",
+        f"問題{items[1]}",
+        f"คำถาม{items[2]}ครับ",
+        f"{prose(30, 1)} {items[3]} {prose(30, 2)}",
+        items[4].upper(),
+        f"已知{apples.format(12)}",
+        # These share only a stock phrase with an item.
+        "次のうち正しいものはどれか。水は百度で沸騰する。",
+        "Who founded Carthage?",
+        "是的, none of these",
+    ]
+    benchmark = literal_table(spark, list(enumerate(items)), BENCHMARK)
+    leaks = find_leaks(docs_of(spark, enumerate(texts)), benchmark)
+    found = tuples(leaks, "doc_id", "item_id", "reparameterised")
+    assert found == [(n, n, n == 5) for n in range(6)]
+    start, end = leaks.where("doc_id = 0").select("start", "end").first()
+    assert texts[0][start:end] == items[0].removesuffix("？")
+
+
 def test_odd_rows(spark, benchmark):
     leaky = [(907, ITEM), (None, f"{prose(60_000, 1)} {ITEM}"), (8, ITEM), (8, ITEM)]
     docs = with_clashes(docs_of(spark, odd_rows() + leaky), *RESULTS)
