@@ -1,8 +1,9 @@
 """The CSV dialect of snapshots and exports, and the folder that holds the snapshots."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from operator import add
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -10,6 +11,7 @@ from jobtide import schemas
 from jobtide.functions.text import ColumnOrName, as_column
 from jobtide.sources.folders import Folder
 from jobtide.sources.results import concurrently
+from jobtide.sources.scratch import Workspace, materialize
 from jobtide.sources.tables import literal_table
 
 SNAPSHOT_SUFFIX = ".csv"
@@ -20,9 +22,12 @@ NEVER_NULL = ("summary", "skills_mentioned")
 # Spark's CSV parser repairs broken quoting without a word, so records are held to this grammar.
 FIELD = r'(?:"(?:[^"]++|"")*+"|[^,"\r\n]*+)'
 RECORD = rf"(?:{FIELD},){{{len(schemas.LISTING) - 1}}}+{FIELD}"
-_RECORD_OR_LINE = rf"(?!\z)(?:\A\uFEFF)?+({RECORD}|[^\n]*?)(?:\r?\n|\z)"
+_FIELDS = rf"\A(?:{FIELD},)*+{FIELD}\z"
 _RECORDS_PER_FILE = 50_000
 
+# The part of a file that one task reads, known by the byte at which it starts.
+_SPLIT = ["path", "split"]
+
 # RFC 4180 in UTF-8: quotes are doubled, backslashes are plain and nothing is trimmed.
 _DIALECT = {
     "encoding": "UTF-8",
@@ -97,24 +102,97 @@ class SnapshotFolder:
         """The records of the named snapshots as text, for files that may be damaged.
 
         Where no well-formed record begins, one line is taken as a record and reading resumes at the
-        next, so damage never spreads. Quotes can be paired only from the start of a file, so each
-        file is one task's work.
+        next, so damage never spreads. A large file is read and framed by many tasks. `line_id`
+        numbers the line on which a record begins, counting on from one file to the next.
         """
         spark = self.folder.spark
         if not names:
             return literal_table(spark, [], schemas.SNAPSHOT_LINES)
-        files = spark.read.text(self._paths(names), wholetext=True)
-        records = F.regexp_extract_all("value", F.lit(_RECORD_OR_LINE), 1)
-        return (
-            files.withColumn("file_name", _snapshot_being_read())
-            .select("file_name", F.explode(records).alias("csv_text"))
-            .select(F.monotonically_increasing_id().alias("line_id"), "*")
+        scanned = spark.read.text(self._paths(names), lineSep="\n").select(
+            F.col("_metadata.file_path").alias("path"),
+            F.col("_metadata.file_block_start").alias("split"),
+            F.monotonically_increasing_id().alias("place"),
+            _snapshot_being_read().alias("file_name"),
+            "value",
+            (F.regexp_count("value", F.lit('"')) % 2 == 1).alias("odd"),
         )
+        with Workspace(spark) as work:
+            lines = work.store(scanned)
+            counts = {"line_id": F.lit(1), "stretch": F.col("odd").cast("int")}
+            lines = work.replace(lines, _running(lines, "place", counts, F.sum, add))
+            return materialize(_records(lines, work.store(_stretches(lines))))
 
     def _paths(self, names: Sequence[str]) -> list[str]:
         return [f"{self.folder.path}/{name}" for name in names]
 
 
+def _running(
+    rows: DataFrame, order: str, values: Mapping[str, Column], total: Callable, combine: Callable
+) -> DataFrame:
+    """Add running totals over all splits in turn. Only one row per split goes to a single task."""
+    within = Window.partitionBy(*_SPLIT).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    earlier = Window.orderBy(*_SPLIT).rowsBetween(Window.unboundedPreceding, -1)
+    carried = (
+        rows.groupBy(*_SPLIT)
+        .agg(*(total(value).alias(name) for name, value in values.items()))
+        .withColumns({name: F.coalesce(total(name).over(earlier), F.lit(0)) for name in values})
+    )
+    return rows.join(carried, _SPLIT).withColumns(
+        {name: combine(F.col(name), total(value).over(within)) for name, value in values.items()}
+    )
+
+
+def _stretches(lines: DataFrame) -> DataFrame:
+    """Each `record` that may span lines, whether it is `well_formed`, and its lines' `keys`.
+
+    Such a record begins on a line with an `odd` number of quotes and ends on the next such line.
+    Lines are checked one by one, so a stray quote does not gather all that follows it in one row.
+    """
+    value, odd, stretch, quote = F.col("value"), F.col("odd"), F.col("stretch"), F.lit('"')
+    left_open = F.concat(F.when(odd, "").otherwise(quote), value, quote)
+    closing = F.concat(quote, _without_return(value))
+    parts = lines.withColumns({"record": stretch, "commas": _commas(left_open)}).unionByName(
+        lines.where(odd).withColumns({"record": stretch - 1, "commas": _commas(closing)})
+    )
+    well_formed = (F.count_if(odd) == 2) & (F.sum("commas") == len(schemas.LISTING) - 1)
+    return parts.groupBy("path", "record").agg(
+        F.collect_set(F.struct("split", "stretch", "odd")).alias("keys"),
+        F.min("split").alias("split"),
+        well_formed.alias("well_formed"),
+    )
+
+
+def _records(lines: DataFrame, stretches: DataFrame) -> DataFrame:
+    """Join the lines of the stretches that are records. Every other line stands for itself."""
+    # A line that ends a record begins none, so of adjoining stretches every other one is taken.
+    broken = {"last_broken": F.when(F.col("well_formed"), 0).otherwise(F.col("record"))}
+    taken = (
+        _running(stretches, "record", broken, F.max, F.greatest)
+        .where((F.col("record") - F.col("last_broken")) % 2 == 1)
+        .select("path", "record", F.inline("keys"))
+    )
+    lines = lines.join(taken, [*_SPLIT, "stretch", "odd"], "left")
+    in_order = F.sort_array(F.collect_list(F.struct("line_id", "value")))["value"]
+    joined = (
+        lines.where(F.isnotnull("record"))
+        .groupBy("file_name", "record")
+        .agg(F.array_join(in_order, "\n").alias("value"), F.min("line_id").alias("line_id"))
+        .drop("record")
+    )
+    records = lines.where(F.isnull("record")).select(*joined.columns).union(joined)
+    return records.select("line_id", "file_name", _without_return("value").alias("csv_text"))
+
+
+def _commas(text: Column) -> Column:
+    """The number of commas between fields or, if the quoting is broken, too many for a record."""
+    outside_quotes = F.length(F.regexp_replace(text, r'"[^"]*+"|[^,"]++', ""))
+    return F.when(text.rlike(_FIELDS), outside_quotes).otherwise(len(schemas.LISTING))
+
+
+def _without_return(line: ColumnOrName) -> Column:
+    return F.regexp_replace(line, r"\r\z", "")
+
+
 def _snapshot_being_read() -> Column:
     """The name of the file that a row comes from or, for a part file, that of its folder."""
     path = F.input_file_name()

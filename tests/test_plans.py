@@ -1,10 +1,12 @@
 """The batch jobs: what they store, and that stops and reruns do no harm."""
 
 import csv
+import re
 from contextlib import contextmanager
 from datetime import date, datetime, timedelta
 from itertools import count, product
 from pathlib import Path
+from random import Random
 
 import pytest
 from pyspark.sql import functions as F
@@ -20,7 +22,7 @@ from jobtide.queries import catalog, storage
 from jobtide.queries import publishing as publishing_queries
 from jobtide.queries import reports as report_queries
 from jobtide.sources import results
-from jobtide.sources.csv_files import SnapshotFolder
+from jobtide.sources.csv_files import RECORD, SnapshotFolder
 from jobtide.sources.folders import Folder
 from jobtide.sources.history import History, create_jobs_table
 from jobtide.sources.results import publish
@@ -444,6 +446,32 @@ def test_a_damaged_record_in_a_file_affects_no_other(spark, tmp_path, line_end):
     assert [row[1:] for row in found] == list(records.items())
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"], ids=["lf", "crlf"])
+def test_one_file_is_framed_by_many_tasks(spark, tmp_path, line_end):
+    rest = "," * 13
+    spanning, ends_or_begins = f'"é\n""b""\n\nc","d\ne"{rest[1:]}', f'{rest}"'
+    # The damage is made up for the test.
+    pieces = [f"plain{rest}", spanning, ends_or_begins, 'cut,"off', 'x"y', ""]
+    longer_than_a_split = '"' + "line\n" * 200 + f'"{rest}'
+    text = "\n".join([longer_than_a_split, *Random(1).choices(pieces, k=400), f"last{rest}"])
+    text = text.replace("\n", line_end)
+    (tmp_path / SNAPSHOTS[0]).write_text(text, encoding="utf-8-sig", newline="")
+
+    context, group = spark.sparkContext, str(tmp_path)
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        with setting(spark, "spark.sql.files.maxPartitionBytes", "300"):
+            found = tuples(SnapshotFolder(spark, tmp_path).lines(SNAPSHOTS[:1]))
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+
+    expected = re.findall(rf"(?!\Z)({RECORD}|[^\n]*?)(?:\r?\n|\Z)", text)
+    assert [row[1:] for row in found] == [(SNAPSHOTS[0], record) for record in expected]
+    tracker = context.statusTracker()
+    scan = min(tracker.getJobInfo(min(tracker.getJobIdsForGroup(group))).stageIds)
+    assert tracker.getStageInfo(scan).numTasks > 10
+
+
 @pytest.mark.parametrize("renames", [1, 2])
 def test_a_stop_between_the_renames_of_a_replacement_loses_no_run(spark, history, renames):
     table = History(spark, history)
