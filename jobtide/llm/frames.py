@@ -5,17 +5,16 @@ from collections.abc import Callable, Iterator, Mapping, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from jobtide.llm.arrays import slices
+from jobtide.operators.scaling import use_small_batches
 
 # A task's working arrays are a small multiple of this, plus the longest text.
 CHUNK_BYTES = 1 << 18
-# Texts reach Python in batches of this size, unless the session has a setting of its own.
-BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 1 << 22
 # A word is a run of anything but ASCII white space.
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 # The two columns of `document_key`.
@@ -59,7 +58,7 @@ def annotate(
     chunk_bytes: int = CHUNK_BYTES,
 ) -> DataFrame:
     """Add the columns that `measure` computes for a list of texts. Nothing is shuffled."""
-    _use_small_batches(rows.sparkSession)
+    use_small_batches(rows.sparkSession)
     arrow_schema = to_arrow_schema(schema)
 
     @F.arrow_udf(schema)
@@ -80,7 +79,7 @@ def expand(
 
     `find` takes some texts. It returns which of them each new row is for, and the new columns.
     """
-    _use_small_batches(rows.sparkSession)
+    use_small_batches(rows.sparkSession)
     result = StructType([*rows.drop("text").schema, *schema]).toNullable()
     arrow_schema = to_arrow_schema(result)
 
@@ -106,12 +105,6 @@ def unpacked(rows: DataFrame, docs: DataFrame, **results: Column) -> DataFrame:
     return rows.withColumns(results).select(*passed, *results)
 
 
-def _use_small_batches(spark: SparkSession) -> None:
-    """Spark's default is 64 MB, and both the JVM and Python hold several copies of a batch."""
-    if spark.conf.get(BATCH_SETTING, None) is None:
-        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
-
-
 def _passed(rows: DataFrame, results: Sequence[str]) -> list[str]:
     return [name for name in rows.columns if name.lower() not in results]
 

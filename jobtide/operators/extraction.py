@@ -14,7 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType, StructType
 
 from jobtide.functions.urls import absolute_url
-from jobtide.operators.scaling import number_rows
+from jobtide.operators.scaling import number_rows, use_small_batches
 from jobtide.schemas import LISTING_PAGES, LONG, TEXT, struct_of
 from jobtide.sources import markup
 from jobtide.sources import sites as site_profiles
@@ -31,6 +31,8 @@ PAGE_KEY = (*SEQUENCE_KEY, "page_no")
 CARD_FIELDS = ("title", "company", "location", "salary", "summary", "posted", "url")
 # The order in which a run meets its listings.
 COLLECTION_ORDER = ("term_idx", "source_rank", "page_no", "card_pos")
+# To skip copies, a task keeps the keys of at most this many pages that it has just scanned.
+REMEMBERED_PAGES = 20_000
 
 _PAGE_COLUMNS = (*PAGE_KEY, "search_term", "status", "fetched_at")
 
@@ -62,21 +64,25 @@ def scan_pages(
 ) -> DataFrame:
     """Replace each page's HTML by its `cards`, or by an `error` if it cannot be read.
 
-    Failed fetches and unknown sources have no cards. A task scans each page once however many
-    copies it is given, but copies in different tasks remain.
+    Failed fetches and unknown sources have no cards. Copies that lie close together in a task are
+    scanned once; all others remain. A task's memory does not grow with the number of its pages.
     """
+    use_small_batches(pages.sparkSession)
     schema = scanned_schema(fields)
     cards_type = to_arrow_type(schema["cards"].dataType)
 
     def scan(batches):
-        readers = {site.name: (site, tag_reader(site.selectors())) for site in sites}
         seen = set()
         for batch in batches:
+            # Readers remember tags of any length, such as inline images, so they last one batch.
+            readers = {site.name: (site, tag_reader(site.selectors())) for site in sites}
             kept, cards, errors = [], [], []
             keys = zip(*(batch[name].to_pylist() for name in PAGE_KEY))
             for index, (key, body) in enumerate(zip(keys, batch["html"])):
                 if key in seen:
                     continue
+                if len(seen) == REMEMBERED_PAGES:
+                    seen.clear()
                 seen.add(key)
                 found, error = [], None
                 if body.is_valid:

@@ -3,7 +3,7 @@
 from collections.abc import Mapping, Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from jobtide.sources.scratch import Store, materialize
@@ -13,6 +13,8 @@ HOT_GROUP_ROWS = 25_000
 # Data whose size depends on the input is broadcast only within both of these limits.
 MAX_BROADCAST_ROWS = 100_000
 MAX_BROADCAST_BYTES = 32 << 20
+# Texts reach Python in batches of this size, unless the session has a setting of its own.
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 1 << 22
 
 # `monotonically_increasing_id` counts a partition's rows in this many low bits.
 _ROW_BITS = 33
@@ -89,6 +91,15 @@ def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(value)))
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Have the session hand rows to Python in batches of `BATCH_BYTES`.
+
+    Spark's default is 64 MB, and both the JVM and Python hold several copies of a batch.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+
+
 def thin_copies(rows: DataFrame) -> DataFrame:
     """Drop the copies that lie close together, without a shuffle.
 

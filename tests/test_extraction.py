@@ -197,6 +197,19 @@ def test_copies_in_different_tasks_count_once(spark):
     assert tuples(audits.ingest_stats(pages), "pages", "listings") == [(1, 2)] * 3
 
 
+def test_copies_that_a_task_has_forgotten_count_once(spark, monkeypatch):
+    monkeypatch.setattr(extraction, "REMEMBERED_PAGES", 2)
+    landed = [page(board_cards(title), number) for number, title in enumerate("ABC", 1)]
+    pages = pages_of(spark, *landed * 2).coalesce(1)
+    assert extraction.scan_pages(pages).count() == 6
+    assert tuples(extraction.combine_sources(pages), "title") == [("A",), ("B",), ("C",)]
+    assert extraction.extract_listings(pages, BOARD).count() == 3
+    assert extraction.select_cards(pages).count() == 3
+    assert extraction.usable_pages(pages).count() == 3
+    run = audits.ingest_stats(pages).where("level = 'run'")
+    assert tuples(run, "pages", "listings", "clean_rows") == [(3, 3, 3)]
+
+
 def test_another_site_needs_only_a_profile(spark):
     campus = Site(
         name="Campus",

@@ -1,11 +1,13 @@
 """The paths that only large or skewed data takes, forced on small data, and the shape of plans."""
 
+import tracemalloc
 from random import Random
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from jobtide.operators import cleaning, dashboard, matching, scaling
+from jobtide.operators import cleaning, dashboard, extraction, matching, scaling
 from jobtide.operators.reports import REPORTS
 from jobtide.queries import cleaning as cleaning_queries
 from jobtide.queries import collection
@@ -13,7 +15,16 @@ from jobtide.sources.folders import Folder
 from jobtide.sources.scratch import Workspace
 from jobtide.sources.sites import Site
 from jobtide.sources.tables import read_jobs, read_table, spread
-from tests.support import assert_rows, board_cards, page, run_sql, setting, tuples, write_tables
+from tests.support import (
+    assert_rows,
+    board_cards,
+    page,
+    pages_of,
+    run_sql,
+    setting,
+    tuples,
+    write_tables,
+)
 
 
 def plan_of(result, capsys):
@@ -125,3 +136,38 @@ def test_each_page_is_scanned_once(spark, tmp_path, monkeypatch, query):
     terms = [{"term_idx": 0, "search_term": "data"}]
     query(spark, write_tables(tmp_path, listing_pages=pages, search_terms=terms)).collect()
     assert scans.value == 2
+
+
+@pytest.mark.parametrize(
+    "count, padding",
+    [
+        (150_000, "''"),
+        (1_000, "repeat('x', 50000)"),
+        (1_000, "concat('<img src=', id, repeat('x', 50000), '>')"),
+    ],
+    ids=["many pages", "long pages", "long tags"],
+)
+def test_a_task_scans_its_pages_in_bounded_memory(spark, monkeypatch, count, padding):
+    html = F.concat(F.expr(padding), F.lit(board_cards("A")))
+    pages = (
+        spark.range(count, numPartitions=1)
+        .crossJoin(F.broadcast(pages_of(spark, page(""))))
+        .withColumns({"term_idx": F.col("id"), "html": html})
+    )
+    peak, map_in_arrow = spark.sparkContext.accumulator(0), type(pages).mapInArrow
+
+    def traced(rows, function, schema):
+        def run(batches):
+            # A worker's first array imports pandas, which is no part of the scan.
+            pa.array([0])
+            tracemalloc.start()
+            yield from function(batches)
+            peak.add(tracemalloc.get_traced_memory()[1])
+            tracemalloc.stop()
+
+        return map_in_arrow(rows, run, schema)
+
+    monkeypatch.setattr(type(pages), "mapInArrow", traced)
+    spark.conf.unset("spark.sql.execution.arrow.maxBytesPerBatch")
+    assert tuples(extraction.scan_pages(pages).groupBy("card_count").count()) == [(1, count)]
+    assert 0 < peak.value < 24 << 20
